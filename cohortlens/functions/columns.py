@@ -3,11 +3,13 @@
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Label = TypeVar("Label", str, int)
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -26,7 +28,7 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def first_label(conditions: Mapping[str, Column], default: str | None = None) -> Column:
+def first_label(conditions: Mapping[Label, Column], default: Label | None = None) -> Column:
     """The first label whose condition holds. A null condition does not hold."""
     (label, condition), *rest = conditions.items()
     chain = F.when(condition, label)

@@ -1,56 +1,84 @@
-"""Group records by age and readings with k-means. The diagnosis plays no part."""
+"""Group records by age and readings with k-means. The diagnosis plays no part.
+
+MLlib places the first centres on a sample. They are then moved to the means of all records by plain
+aggregations, which needs only a few scans and no cached copy of the table.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import add_up
 from cohortlens.functions.measures import disease_fraction
-from cohortlens.models.features import as_vector
 from cohortlens.models.scaling import Scaling
 from cohortlens.operators.tallies import COUNTS, aggregates
 
 CLUSTERED_READINGS = ("age", "cholesterol", "resting_bp", "max_heart_rate", "bmi")
 
-# The centres have settled when none moves by more than this many standard deviations.
-_SETTLED = 0.01
-_MAX_ITERATIONS = 100
-_MAX_STARTS = 5
+Centre = Sequence[float]
+
+_AXES = tuple(f"_z_{reading}" for reading in CLUSTERED_READINGS)
+_SEEDING_ROWS = 50_000
+_MAX_PASSES = 100
+# The clusters have settled when at most this share of the records is nearer to another cluster's mean.
+_SETTLED_SHARE = 0.015
+
+
+def _distances(centres: Sequence[Centre]) -> Column:
+    """The squared distance to each centre."""
+
+    def squared(centre: Centre) -> str:
+        gaps = (f"({axis} - {float(value)!r}D)" for axis, value in zip(_AXES, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
+    return F.array(*(F.expr(squared(centre)) for centre in centres))
 
-def _nearest(point: list[Column], centres: list) -> Column:
-    distances = F.array(
-        *(add_up((value - float(c)) ** 2 for value, c in zip(point, centre)) for centre in centres)
-    )
+
+def _nearest(centres: Sequence[Centre]) -> Column:
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def cluster_records(patients: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Add a ``cluster`` number to the records that have all readings, which are standardised first.
+def _settle(points: DataFrame, centres: list[Centre], clusters: int, count: int) -> list[Centre]:
+    """Lloyd's iteration. An empty cluster is refilled from the point that is farthest from any centre."""
+    unchecked = None
+    for index in range(_MAX_PASSES):
+        moved = F.count_if(F.col("cluster") != _nearest(unchecked)) if unchecked else F.lit(count)
+        groups = (
+            points.withColumn("cluster", _nearest(centres))
+            .groupBy("cluster")
+            .agg(F.array(*map(F.avg, _AXES)).alias("mean"), moved.alias("moved"))
+            .collect()
+        )
+        if sum(group.moved for group in groups) <= _SETTLED_SHARE * count:
+            return unchecked
+        # The seeds saw only a sample, so they are never final.
+        unchecked, centres = centres if index else None, [group.mean for group in sorted(groups)]
+        if len(centres) < clusters:
+            remotest = F.max(F.struct(F.array_min(_distances(centres)), F.array(*_AXES)))
+            distance, point = points.agg(remotest).first()[0]
+            if distance > 1e-24:
+                unchecked, centres = None, [*centres, point]
+    raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
-    Among heavily repeated points a start can leave a cluster empty. It is then tried again with more
-    thorough seeding, unless there are too few distinct points to fill them all.
-    """
+
+def cluster_records(patients: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+    """Add a ``cluster`` number to the records that have all readings, which are standardised first."""
     records = patients.where(F.col("cholesterol") > 0).dropna(subset=list(CLUSTERED_READINGS))
     scaling = Scaling.of(records, CLUSTERED_READINGS)
     if scaling.count == 0:
         return records.withColumn("cluster", F.lit(0))
-    point = scaling.standardised()
-    for start in range(_MAX_STARTS):
-        seeding_steps = 2 + start * clusters
-        k_means = KMeans(
-            k=clusters, seed=seed + start, initSteps=seeding_steps, tol=_SETTLED, maxIter=_MAX_ITERATIONS
-        )
-        centres = k_means.fit(records.select(as_vector(point))).clusterCenters()
-        clustered = records.withColumn("cluster", _nearest(point, centres))
-        filled = clustered.select("cluster").distinct().count()
-        if filled == clusters or filled == records.select(*CLUSTERED_READINGS).distinct().count():
-            return clustered
-    raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")
+    points = records.withColumns(dict(zip(_AXES, scaling.standardised())))
+    sample = points.select(*_AXES).sample(min(1.0, _SEEDING_ROWS / scaling.count), seed).repartition(4)
+    vectors = sample.select(array_to_vector(F.array(*_AXES)).alias("features"))
+    seeds = KMeans(k=clusters, seed=seed, tol=0.02, maxIter=30).fit(vectors).clusterCenters()
+    return points.withColumn("cluster", _nearest(_settle(points, seeds, clusters, scaling.count))).drop(*_AXES)
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's size, mean readings and disease rate."""
-    means = (F.avg(reading).alias(f"avg_{reading}") for reading in CLUSTERED_READINGS)
+    means = (F.avg(F.col(name).cast("double")).alias(f"avg_{name}") for name in CLUSTERED_READINGS)
     profiles = clustered.groupBy("cluster").agg(*aggregates(clustered, COUNTS), *means)
     return profiles.select("*", disease_fraction())

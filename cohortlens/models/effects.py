@@ -1,11 +1,12 @@
 """The effect of each risk factor while the others are held constant."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.measures import has_disease
-from cohortlens.models.newton import Likelihood, linear_predictor, maximise, symmetric, weighted_products
+from cohortlens.models.hazards import fit_hazards
+from cohortlens.models.logistic import fit_logistic
 from cohortlens.models.scaling import Scaling
 from cohortlens.operators.visits import disease_free_entrants
 from cohortlens.runtime import cached, local_frame
@@ -14,7 +15,7 @@ ODDS_TERMS = ("age", "cholesterol", "resting_bp", "bmi", "male", "smoker")
 HAZARD_TERMS = ("age", "cholesterol", "resting_bp", "male", "smoker")
 
 
-def _complete(records: DataFrame, terms: tuple[str, ...], *outcome: Column | str) -> DataFrame:
+def _complete(records: DataFrame, terms: tuple[str, ...], *outcome: str) -> DataFrame:
     """The outcome and terms of the records that have every term, and a measured cholesterol."""
     indicators = {"male": F.col("gender") == "Male", "smoker": F.col("smoker") == 1}
     columns = [indicators[term].cast("int").alias(term) if term in indicators else term for term in terms]
@@ -25,84 +26,24 @@ def _exp(coefficient: float | None) -> float | None:
     return None if coefficient is None else float(np.exp(coefficient))
 
 
-def _fit_logistic(rows: DataFrame) -> np.ndarray | None:
-    """The intercept and the coefficients of ``ODDS_TERMS``. Each pass is one global aggregate."""
-    terms = [F.lit(1.0), *map(F.col, ODDS_TERMS)]
-    side = F.when(F.col("ill"), 1.0).otherwise(-1.0)
-    margin, miss, hit = F.col("margin"), F.col("miss"), F.col("hit")
-    # Both chances come from the margin directly: one minus the other would lose the small one.
-    chances = {"hit": 1 / (1 + F.exp(-margin)), "miss": 1 / (1 + F.exp(margin))}
-    sums = [
-        F.sum(F.least(margin, F.lit(0.0)) + F.log1p(-F.least(hit, miss))),
-        F.array(*(F.sum(side * miss * term) for term in terms)),
-        F.array(*weighted_products(terms, hit * miss)),
-    ]
-
-    def evaluate(coefficients: np.ndarray) -> Likelihood:
-        margins = rows.withColumn("margin", side * linear_predictor(terms, coefficients))
-        value, gradient, products = margins.withColumns(chances).agg(*sums).first()
-        information = symmetric(np.array(products), len(terms))
-        return Likelihood(value, np.array(gradient), information, information.diagonal())
-
-    return maximise(evaluate, len(terms))
-
-
 def adjusted_odds_ratios(patients: DataFrame) -> DataFrame:
     """The unpenalised logistic model of disease on age, readings, gender and smoking.
 
     Coefficients are per stored unit. All are null if the records have no unique finite best fit.
     """
-    fitted = {}
-    with cached(_complete(patients, ODDS_TERMS, has_disease().alias("ill"))) as rows:
-        scaling = Scaling.of(rows, ODDS_TERMS)
-        best = _fit_logistic(rows.select("ill", *scaling.standardised())) if scaling.all_vary else None
-    intercept = None
+    rows = _complete(patients, ODDS_TERMS, "target")
+    scaling = Scaling.of(rows, ODDS_TERMS)
+    best = fit_logistic(rows, has_disease(), scaling.standardised()) if scaling.all_vary else None
+    fitted, intercept = {}, None
     if best is not None:
-        fitted = scaling.in_stored_units(best[1:])
-        intercept = float(best[0]) - sum(fitted[term] * scaling.means[term] for term in ODDS_TERMS)
+        fitted = scaling.in_stored_units(best[0, 1:])
+        intercept = float(best[0, 0]) - sum(fitted[term] * scaling.means[term] for term in ODDS_TERMS)
     table = [("intercept", intercept, None, scaling.count)]
     table += [(term, fitted.get(term), _exp(fitted.get(term)), scaling.count) for term in ODDS_TERMS]
     schema = "term string, coefficient double, odds_ratio double, record_count bigint"
     return local_frame(patients.sparkSession, table, schema)
 
 
-def _daily(people: DataFrame, sums: Column) -> np.ndarray:
-    """An array of sums for each day of follow-up, latest day first. Its size depends on the calendar."""
-    table = people.groupBy("days").agg(sums.alias("sums")).toArrow().sort_by([("days", "descending")])
-    return table["sums"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-
-
-def _fit_hazards(people: DataFrame) -> np.ndarray | None:
-    """The coefficients of ``HAZARD_TERMS`` that maximise Breslow's partial likelihood.
-
-    Everyone whose time is at least a given day is at risk on it, so the sums over a risk set are
-    running totals of daily sums. Spark takes the daily sums; no risk set is ever formed.
-    """
-    terms = list(map(F.col, HAZARD_TERMS))
-    with_one = [F.lit(1.0), *terms]
-    of_onsets = _daily(people, F.array(*(F.sum(F.col("onset").cast("int") * term) for term in with_one)))
-    eventful = of_onsets[:, 0] > 0
-    onsets, onset_terms = of_onsets[eventful, 0], of_onsets[:, 1:].sum(axis=0)
-    products = F.array(*weighted_products(with_one, F.col("hazard")))
-
-    def evaluate(coefficients: np.ndarray) -> Likelihood:
-        daily = _daily(people.withColumn("hazard", F.exp(linear_predictor(terms, coefficients))), products)
-        at_risk = symmetric(daily.cumsum(axis=0)[eventful], len(with_one))
-        total = at_risk[:, 0, 0]
-        # A step that is far too long overflows here, and is then halved.
-        with np.errstate(all="ignore"):
-            means = at_risk[:, 0, 1:] / total[:, None]
-            second_moments = np.einsum("d,dij->ij", onsets / total, at_risk[:, 1:, 1:])
-            return Likelihood(
-                value=onset_terms @ coefficients - onsets @ np.log(total),
-                gradient=onset_terms - onsets @ means,
-                information=second_moments - np.einsum("d,di,dj->ij", onsets, means, means),
-                magnitude=second_moments.diagonal(),
-            )
-
-    return maximise(evaluate, len(terms))
-
-
 def onset_hazard_ratios(patients: DataFrame) -> DataFrame:
     """The proportional-hazards (Cox) model of the time to a diagnosis, on the first visit's values.
 
@@ -112,8 +53,8 @@ def onset_hazard_ratios(patients: DataFrame) -> DataFrame:
     with cached(_complete(entrants, HAZARD_TERMS, "days", "onset")) as people:
         scaling = Scaling.of(people, HAZARD_TERMS)
         onset_count = people.where("onset").count()
-        can_fit = scaling.all_vary and onset_count > 0
-        best = _fit_hazards(people.select("days", "onset", *scaling.standardised())) if can_fit else None
+        standardised = people.select("days", "onset", *scaling.standardised())
+        best = fit_hazards(standardised, HAZARD_TERMS) if scaling.all_vary else None
     fitted = {} if best is None else scaling.in_stored_units(best)
     table = [(term, _exp(fitted.get(term)), scaling.count, onset_count) for term in HAZARD_TERMS]
     schema = "term string, hazard_ratio double, subject_count bigint, onset_count bigint"

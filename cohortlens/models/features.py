@@ -4,9 +4,6 @@ The encoding is fixed, not learned, so nothing about held-out people can leak th
 needs no state for it. Zero is the typical value of every feature, and stands in for a missing one.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from cohortlens.schema import FIELDS
 
 CLINICAL_FACTORS = tuple(field for field in FIELDS if field != "target")
 ALL_FACTORS = (*CLINICAL_FACTORS, "bmi", "smoker")
+FOLDS = 5
 
 # A typical adult value and spread of each reading.
 _READINGS = {
@@ -42,24 +40,20 @@ _CODES = {
 }
 
 
-def encode(factor: str) -> list[Column]:
-    """The features of one factor, never null."""
+def _encode(factor: str) -> dict[str, Column]:
     if factor in _CODES:
-        return [F.col(factor).eqNullSafe(code).cast("double") for code in _CODES[factor]]
+        return {f"{factor}_{code}": F.col(factor).eqNullSafe(code).cast("byte") for code in _CODES[factor]}
     typical, spread = _READINGS[factor]
     reading = F.col(factor) if factor == "oldpeak" else measured(factor)
     distance = F.coalesce((reading.cast("double") - typical) / spread, F.lit(0.0))
-    return [F.greatest(F.least(distance, F.lit(_MAX_SPREADS)), F.lit(-_MAX_SPREADS))]
-
-
-def feature_columns(factors: Sequence[str]) -> list[Column]:
-    return [feature for factor in factors for feature in encode(factor)]
+    return {f"{factor}_scaled": F.greatest(F.least(distance, F.lit(_MAX_SPREADS)), F.lit(-_MAX_SPREADS))}
 
 
-def as_vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*features)).alias("features")
+def encode(*factors: str) -> dict[str, Column]:
+    """The features of the factors by name. None is ever null."""
+    return {name: feature for factor in factors for name, feature in _encode(factor).items()}
 
 
-def fold_of(person: Column, folds: int) -> Column:
+def fold_of(person: Column, folds: int = FOLDS) -> Column:
     """A fold by a hash of the person, so that all their records share it in every run."""
     return F.pmod(F.xxhash64(person), folds).cast("int").alias("fold")

@@ -4,18 +4,15 @@ MLlib has no proportional-hazards model, and its logistic regression returns num
 maximum exists. Effect sizes are meant to be quoted, so here that case is detected and gives nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import add_up
+# The last step is still taken, and the error that it leaves is about the square of this.
+TOLERANCE = 1e-5
 
 _MAX_PASSES = 60
-_TOLERANCE = 1e-6
 _SMALLEST_CURVATURE = 1e-12
 
 
@@ -47,19 +44,20 @@ class Likelihood:
         return bool(is_finite and self.value >= other.value - 1e-10 * abs(other.value))
 
 
-def maximise(evaluate: Callable[[np.ndarray], Likelihood], size: int) -> np.ndarray | None:
+def maximise(
+    evaluate: Callable[[np.ndarray], Likelihood], start: np.ndarray, tolerance: float = TOLERANCE
+) -> np.ndarray | None:
     """The coefficients at the maximum, or None if there is no unique finite one.
 
     Collinear terms show as a flat direction. Terms that separate the outcomes show as steps that
     never shrink. A step that overshoots is halved.
     """
-    coefficients = np.zeros(size)
-    current = evaluate(coefficients)
+    coefficients, current = start, evaluate(start)
     step = current.step()
     for _ in range(_MAX_PASSES):
         if step is None:
             return None
-        if np.all(np.abs(step) <= _TOLERANCE * (1 + np.abs(coefficients))):
+        if np.all(np.abs(step) <= tolerance * (1 + np.abs(coefficients))):
             return coefficients + step
         trial = evaluate(coefficients + step)
         if trial.is_no_worse_than(current):
@@ -67,20 +65,3 @@ def maximise(evaluate: Callable[[np.ndarray], Likelihood], size: int) -> np.ndar
         else:
             step = step / 2
     return None
-
-
-def linear_predictor(terms: Sequence[Column], coefficients: np.ndarray) -> Column:
-    return add_up(term * float(coefficient) for term, coefficient in zip(terms, coefficients, strict=True))
-
-
-def weighted_products(terms: Sequence[Column], weight: Column) -> list[Column]:
-    """Aggregates: the weighted sum of the product of every two terms, as an upper triangle."""
-    return [F.sum(weight * a * b) for a, b in combinations_with_replacement(terms, 2)]
-
-
-def symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
-    """Unfold upper triangles, along the last axis, into symmetric matrices."""
-    rows, columns = np.triu_indices(size)
-    matrices = np.empty((*triangles.shape[:-1], size, size))
-    matrices[..., rows, columns] = matrices[..., columns, rows] = triangles
-    return matrices

@@ -1,49 +1,23 @@
 """Learned probabilities of disease: now, and within two years of a first visit."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import add_up
 from cohortlens.functions.measures import has_disease
-from cohortlens.models.features import ALL_FACTORS, CLINICAL_FACTORS, as_vector, feature_columns, fold_of
+from cohortlens.models.features import ALL_FACTORS, CLINICAL_FACTORS, FOLDS, encode, fold_of
+from cohortlens.models.logistic import fit_logistic, probability
 from cohortlens.operators.visits import disease_free_entrants
-from cohortlens.runtime import concurrently
+from cohortlens.runtime import local_frame
 from cohortlens.storage import materialize
 
-FOLDS = 5
 HORIZON_DAYS = 730
 
-_RIDGE = 1e-3
-
-
-def training_rows(records: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    """The labelled records as ``features`` and ``label``, with Laplace's smoothing.
-
-    Smoothing counts one typical record with disease and one without. That is nothing in a real table,
-    and keeps every model defined on one that is empty or has a single outcome.
-    """
-    labelled = records.where(label.isNotNull()).select(as_vector(features), label.cast("double").alias("label"))
-    typical = as_vector([F.lit(0.0)] * len(features))
-    smoothing = records.sparkSession.range(2, numPartitions=1).select(typical, F.col("id").cast("double"))
-    return labelled.union(smoothing)
-
-
-def _fit(records: DataFrame, features: Sequence[Column], label: Column) -> LogisticRegressionModel:
-    return LogisticRegression(regParam=_RIDGE, family="binomial").fit(training_rows(records, features, label))
-
-
-def _weights(model: LogisticRegressionModel) -> np.ndarray:
-    return np.append(model.coefficients.toArray(), model.intercept)
-
-
-def _probability(features: Sequence[Column], weights: Sequence[Column]) -> Column:
-    """A logistic model's prediction as a plain expression. The last weight is the intercept."""
-    margin = add_up(value * weight for value, weight in zip([*features, F.lit(1.0)], weights, strict=True))
-    return (1 / (1 + F.exp(-margin))).alias("probability")
+# The ridge steadies the weights of a small table, and fades to nothing in a large one.
+_SETTINGS = {"ridge": 10.0, "tolerance": 0.02}
+_MODEL_SCHEMA = "feature string, weight double"
+_INTERCEPT = "intercept"
 
 
 def cross_fitted(records: DataFrame, label: Column, folds: int = FOLDS) -> DataFrame:
@@ -51,14 +25,10 @@ def cross_fitted(records: DataFrame, label: Column, folds: int = FOLDS) -> DataF
 
     ``records`` needs a ``fold`` column. Scoring is one scan, in which each row looks up its fold's weights.
     """
-    features = feature_columns(ALL_FACTORS)
-
-    def fit_without(fold: int) -> np.ndarray:
-        return _weights(_fit(records.where(F.col("fold") != fold), features, label))
-
-    by_fold = np.array(concurrently(records.sparkSession, fit_without, range(folds)))
+    features = list(encode(*ALL_FACTORS).values())
+    by_fold = fit_logistic(records, label, features, folds, **_SETTINGS)
     weights = [F.get(F.lit(weight), "fold") for weight in by_fold.T]
-    return records.select("*", _probability(features, weights))
+    return records.select("*", probability(features, weights))
 
 
 def disease_risk_scores(patients: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -85,15 +55,22 @@ def disease_onset_forecast(
 
 
 def train_risk_model(patients: DataFrame, model_dir: str) -> None:
-    """Learn the chance of disease from the 13 clinical fields of all records, and save the model."""
-    _fit(patients, feature_columns(CLINICAL_FACTORS), has_disease()).write().overwrite().save(model_dir)
+    """Learn the chance of disease from the 13 clinical fields of all records, and save the weights."""
+    features = encode(*CLINICAL_FACTORS)
+    (weights,) = fit_logistic(patients, has_disease(), list(features.values()), **_SETTINGS)
+    model = local_frame(patients.sparkSession, zip([_INTERCEPT, *features], weights), _MODEL_SCHEMA)
+    model.coalesce(1).write.mode("overwrite").json(model_dir)
 
 
-def load_risk_model(spark: SparkSession, model_dir: str) -> LogisticRegressionModel:
-    return LogisticRegressionModel.read().session(spark).load(model_dir)
+def load_risk_model(spark: SparkSession, model_dir: str) -> dict[str, float]:
+    """The weight of each feature in a saved model."""
+    return dict(spark.read.schema(_MODEL_SCHEMA).json(model_dir, mode="FAILFAST").collect())
 
 
-def score_records(records: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the ``probability`` that a model from :func:`train_risk_model` gives each typed record."""
-    weights = [F.lit(float(weight)) for weight in _weights(model)]
-    return records.select("*", _probability(feature_columns(CLINICAL_FACTORS), weights))
+def score_records(records: DataFrame, model: Mapping[str, float]) -> DataFrame:
+    """Add the ``probability`` that a saved model gives each typed record. Works on streams too."""
+    features = encode(*CLINICAL_FACTORS)
+    names = [_INTERCEPT, *features]
+    if set(model) != set(names):
+        raise ValueError(f"the model does not match the features: {sorted(set(model) ^ set(names))}")
+    return records.select("*", probability(list(features.values()), [F.lit(model[name]) for name in names]))

@@ -10,15 +10,15 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import as_rows
 from cohortlens.functions.measures import has_disease
 from cohortlens.models.evaluation import score_report
-from cohortlens.models.features import ALL_FACTORS, as_vector, encode, feature_columns, fold_of
-from cohortlens.models.risk import FOLDS, training_rows
+from cohortlens.models.features import ALL_FACTORS, FOLDS, encode, fold_of
 from cohortlens.runtime import cached, concurrently, local_frame
 
 _VALIDATION_FOLD, _TEST_FOLD = FOLDS - 2, FOLDS - 1
@@ -48,6 +48,25 @@ def default_candidates() -> dict[str, Estimator]:
     }
 
 
+def _assemble(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Add the features as one vector."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.transform(rows.withColumns(features)).drop(*features)
+
+
+def _training_rows(records: DataFrame) -> DataFrame:
+    """The records as ``features`` and ``label``, with Laplace's smoothing.
+
+    Smoothing counts one blank record with disease and one without. That is nothing in a real table,
+    and keeps every kind of model defined on one that is empty or has a single outcome.
+    """
+    blanks = records.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("int").alias("target"))
+    rows = _assemble(records.unionByName(blanks, allowMissingColumns=True), encode(*ALL_FACTORS))
+    # Declaring the two classes spares each candidate a pass to count them.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return rows.select("features", has_disease().cast("double").alias("label", metadata=classes))
+
+
 def _fit(candidate: Estimator, training: DataFrame) -> Model:
     model = candidate.fit(training)
     if getattr(model, "hasSummary", False):
@@ -62,13 +81,13 @@ def _with_probability(rows: DataFrame, model: Model, name: str = "probability")
     return model.transform(rows, columns).withColumn(name, vector_to_array("_chances")[1]).drop("_chances")
 
 
-def _auc_by(scored: DataFrame, key: str) -> dict[str, float | None]:
+def _auc_by(scored: DataFrame, key: str) -> dict:
     return dict(score_report(scored, has_disease(), [key]).select(key, "auc").collect())
 
 
 def _compare(records: DataFrame, models: Mapping[str, Model]) -> dict[str, float | None]:
     """Every model's area under the ROC curve, from one scan."""
-    rows = records.select("target", as_vector(feature_columns(ALL_FACTORS)))
+    rows = _assemble(records, encode(*ALL_FACTORS))
     for index, model in enumerate(models.values()):
         rows = _with_probability(rows, model, f"p{index}")
     scores = as_rows({"model": name, "probability": F.col(f"p{i}")} for i, name in enumerate(models))
@@ -77,16 +96,15 @@ def _compare(records: DataFrame, models: Mapping[str, Model]) -> dict[str, float
 
 def _hide_each_factor(records: DataFrame, model: Model) -> dict[str, float | None]:
     """The model's area under the ROC curve with each factor in turn set to typical, from one scan."""
-    encoded = [(factor, feature) for factor in ALL_FACTORS for feature in encode(factor)]
-    variants = records.select(
-        "target", *(feature.alias(f"f{index}") for index, (_, feature) in enumerate(encoded))
-    ).withColumn("hidden", F.explode(F.lit([_NOTHING, *ALL_FACTORS])))
-    shown = (
-        F.when(F.col("hidden") == factor, 0.0).otherwise(F.col(f"f{index}"))
-        for index, (factor, _) in enumerate(encoded)
-    )
-    rows = variants.select("target", "hidden", array_to_vector(F.array(*shown)).alias("features"))
-    return _auc_by(_with_probability(rows, model), "hidden")
+    variants = records.withColumns(encode(*ALL_FACTORS))
+    variants = variants.withColumn("hidden", F.explode(F.sequence(F.lit(0), F.lit(len(ALL_FACTORS)))))
+    shown = {
+        name: F.when(F.col("hidden") == number, 0.0).otherwise(F.col(name))
+        for number, factor in enumerate(ALL_FACTORS, start=1)
+        for name in encode(factor)
+    }
+    aucs = _auc_by(_with_probability(_assemble(variants, shown), model), "hidden")
+    return {factor: aucs.get(number) for number, factor in enumerate([_NOTHING, *ALL_FACTORS])}
 
 
 def _ranked(kind: str, aucs: Mapping[str, float | None], baseline: float | None) -> list[tuple]:
@@ -105,7 +123,7 @@ def select_risk_model(patients: DataFrame, candidates: Mapping[str, Estimator] |
     spark, candidates = patients.sparkSession, candidates or default_candidates()
     fold = fold_of(F.coalesce("subject_id", "patient_id"), FOLDS)
     learners = patients.where(fold < _VALIDATION_FOLD)
-    with cached(training_rows(learners, feature_columns(ALL_FACTORS), has_disease())) as training:
+    with cached(_training_rows(learners)) as training:
         fitted = concurrently(spark, lambda candidate: _fit(candidate, training), candidates.values())
     models = dict(zip(candidates, fitted))
 
@@ -123,5 +141,5 @@ def select_risk_model(patients: DataFrame, candidates: Mapping[str, Estimator] |
 
 def score_with_selected(patients: DataFrame, selected: PipelineModel) -> DataFrame:
     """Add the ``probability`` that a selected model, fresh or loaded, gives each record."""
-    rows = patients.select("*", as_vector(feature_columns(ALL_FACTORS)))
+    rows = _assemble(patients, encode(*ALL_FACTORS))
     return _with_probability(rows, selected.stages[0]).drop("features")

@@ -1,8 +1,9 @@
 """Lifestyle advice from a person's latest readings, smoking and progress.
 
-The wording is general health guidance, to be reviewed by a clinician before it is sent to anyone.
+The wording is general health guidance, and needs a clinician's approval before it is sent to anyone.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,6 @@ from cohortlens.functions.measures import measured
 from cohortlens.functions.risk import HEALTHY_LIMITS
 from cohortlens.operators.visits import first_known, last_known
 
-# What can be found about a topic, most pressing first.
-FINDINGS = ("smoking", "high", "raised", "rising", "unmeasured", "quit", "recovered", "healthy")
-
 
 @dataclass(frozen=True)
 class Topic:
@@ -34,50 +32,52 @@ TOPICS = (
     Topic("weight", "bmi", 30, 1, "Choose smaller portions and be active for 150 minutes a week."),
 )
 
-
-def _item(topic: str, finding: Column, advice: Column, reading=None, change=None) -> Column:
+# What can be found about a person, most pressing first, and what to tell them.
+FINDINGS = {
+    "smoking": "Stopping smoking is the best thing you can do for your heart. Ask for support.",
+    "high_and_rising": "Your {name} is high and has risen: see your doctor soon. {habit}",
+    "high": "Your {name} is high: talk to your doctor. {habit}",
+    "high_but_falling": "Your {name} is coming down but is still high: talk to your doctor. {habit}",
+    "raised_and_rising": "Your {name} is above the healthy range and has risen. {habit}",
+    "raised": "Your {name} is above the healthy range. {habit}",
+    "raised_but_falling": "Your {name} is coming down towards the healthy range. {habit}",
+    "nearing_limit": "Your {name} has risen and is nearing its limit. {habit}",
+    "unmeasured": "Have your {name} measured at your next visit.",
+    "quit": "You have stopped smoking. Staying smoke-free keeps lowering your risk.",
+    "recovered": "Your {name} is back below its limit. Keep it there.",
+    "healthy": "No reading is raised. Keep up your habits.",
+}
+_URGENCY = {finding: rank for rank, finding in enumerate(FINDINGS)}
+
+
+def _item(topic: int, findings: Mapping[str, Column], reading: Column, change: Column) -> Column:
+    """What was found about one topic, in a form that sorts by urgency."""
+    urgency = first_label({_URGENCY[name]: applies for name, applies in findings.items()}, _URGENCY["healthy"])
     return F.struct(
-        F.array_position(F.lit(list(FINDINGS)), finding).alias("urgency"),
+        urgency.alias("urgency"),
         F.lit(topic).alias("topic"),
-        finding.alias("finding"),
-        F.lit(reading).cast("double").alias("reading"),
-        F.lit(change).cast("double").alias("change"),
-        advice.alias("advice"),
+        reading.cast("double").alias("reading"),
+        change.cast("double").alias("change"),
     )
 
 
-def _reading_item(topic: Topic) -> Column:
+def _reading_item(number: int, topic: Topic) -> Column:
     first, last = F.col(f"first_{topic.column}"), F.col(topic.column)
     limit, change = HEALTHY_LIMITS[topic.column], last - first
+    high, raised = last >= topic.high_from, last >= limit
     rose, fell = change >= topic.notable_change, change <= -topic.notable_change
-    progress = first_label(
-        {"It has risen since your first visit.": rose, "It is already coming down.": fell}
-    )
-    cases = {
-        "unmeasured": (last.isNull(), f"Have your {topic.name} measured at your next visit."),
-        "high": (last >= topic.high_from, f"Your {topic.name} is high: talk to your doctor."),
-        "raised": (last >= limit, f"Your {topic.name} is above the healthy range."),
-        "rising": (rose & (last >= limit - topic.notable_change), f"Your {topic.name} is nearing its limit."),
-        "recovered": (fell & (first >= limit), f"Your {topic.name} is back below its limit. Keep it there."),
-    }
-    needs_action = cases["raised"][0] | cases["rising"][0]
-    advice = F.concat_ws(
-        " ",
-        first_label({text: applies for applies, text in cases.values()}),
-        F.when(needs_action, progress),
-        F.when(needs_action, topic.habit),
-    )
-    finding = first_label({name: applies for name, (applies, _) in cases.items()})
-    return _item(topic.name, finding, advice, last, change)
-
-
-def _smoking_item() -> Column:
-    smokes, has_smoked = F.col("smoker") == 1, F.col("has_smoked")
-    texts = {
-        "Stopping smoking is the best thing you can do for your heart. Ask for support.": smokes,
-        "You have stopped smoking. Staying smoke-free keeps lowering your risk.": has_smoked,
+    findings = {
+        "high_and_rising": high & rose,
+        "high_but_falling": high & fell,
+        "high": high,
+        "raised_and_rising": raised & rose,
+        "raised_but_falling": raised & fell,
+        "raised": raised,
+        "nearing_limit": rose & (last >= limit - topic.notable_change),
+        "recovered": fell & (first >= limit),
+        "unmeasured": last.isNull(),
     }
-    return _item("smoking", first_label({"smoking": smokes, "quit": has_smoked}), first_label(texts))
+    return _item(number, findings, last, change)
 
 
 def lifestyle_recommendations(patients: DataFrame) -> DataFrame:
@@ -97,13 +97,25 @@ def lifestyle_recommendations(patients: DataFrame) -> DataFrame:
             *(last_known(measured(topic.column)).alias(topic.column) for topic in TOPICS),
         )
     )
-    items = F.array(_smoking_item(), *map(_reading_item, TOPICS))
-    found = F.sort_array(F.filter(items, lambda item: item["finding"].isNotNull()))
-    all_clear = _item("general", F.lit("healthy"), F.lit("No reading is raised. Keep up your habits."))
-    plan = F.when(F.size("found") > 0, F.col("found")).otherwise(F.array(all_clear))
+    smoking = {"smoking": F.col("smoker") == 1, "quit": F.col("has_smoked")}
+    items = [_item(0, smoking, F.lit(None), F.lit(None))]
+    items += [_reading_item(number, topic) for number, topic in enumerate(TOPICS, start=1)]
+    wording = [{"name": "smoking", "habit": ""}, *map(vars, TOPICS)]
+    texts = [[text.format(**words) for text in FINDINGS.values()] for words in wording]
+
+    # Healthy items sort last, so one comes first only for a person with no other finding.
+    topic, urgency = F.col("item.topic"), F.col("item.urgency")
+    is_healthy = urgency == _URGENCY["healthy"]
     return (
-        people.select("subject_id", found.alias("found"))
-        .select("subject_id", F.posexplode(plan).alias("index", "item"))
-        .select("subject_id", (F.col("index") + 1).alias("priority"), "item.*")
-        .drop("urgency")
+        people.select("subject_id", F.posexplode(F.sort_array(F.array(*items))).alias("index", "item"))
+        .where(~is_healthy | (F.col("index") == 0))
+        .select(
+            "subject_id",
+            (F.col("index") + 1).alias("priority"),
+            F.when(is_healthy, "general").otherwise(F.lit([w["name"] for w in wording])[topic]).alias("topic"),
+            F.lit(list(FINDINGS))[urgency].alias("finding"),
+            "item.reading",
+            "item.change",
+            F.lit(texts)[topic][urgency].alias("advice"),
+        )
     )

@@ -17,6 +17,8 @@ CANDIDATES = ("revised.csv", "staged.csv", "backup.csv")
 OK, NO_FILE, BAD_HEADER = "ok", "no_file", "bad_header"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The lines of a larger file are spread over many tasks before they are parsed.
+_LARGE_FILE_BYTES = 4 * 1024**2
 
 
 def _first_candidate(files: DataFrame, candidates: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -28,7 +30,8 @@ def _first_candidate(files: DataFrame, candidates: Sequence[str], columns: Seque
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``lines``, the number of header names, and where each field is among them."""
-    lined = files.select("*", as_rows([{"lines": F.split("body", r"\r?\n")}])).drop("body")
+    lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
+    lined = files.select("*", as_rows([{"lines": lines}])).drop("body")
     header = F.regexp_replace(F.col("lines")[0], rf"\A{_BYTE_ORDER_MARK}", "")
     named = lined.withColumn("names", F.split(F.trim(header), " *, *"))
     places = F.array(*(F.array_position("names", field).cast("int") for field in FIELDS))
@@ -43,13 +46,17 @@ def _status(is_sound: Column) -> Column:
     return first_label({NO_FILE: F.isnull("file_name"), OK: is_sound}, BAD_HEADER).alias("status")
 
 
+def _field_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit(""))) + 1
+
+
 def upload_audit(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """Per folder, the file that would be read and whether its header and lines are sound.
 
     Files are measured where they lie, so only their counts are shuffled.
     """
     data_lines = F.filter("lines", lambda line, index: (index > 0) & (F.trim(line) != ""))
-    widths = F.transform(data_lines, lambda line: F.size(F.split(line, ",")))
+    widths = F.transform(data_lines, _field_count)
     counts = F.struct(
         "column_count",
         F.size("widths").cast("long").alias("line_count"),
@@ -72,22 +79,31 @@ def unreadable_folders(files: DataFrame, candidates: Sequence[str] = CANDIDATES)
     )
 
 
+def _data_lines(files: DataFrame) -> DataFrame:
+    return (
+        _with_header(files)
+        .where(_has_all_fields())
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .where((F.col("index") > 0) & (F.trim("line") != ""))
+        .withColumn("line_no", F.col("index") + 1)
+        .drop("lines", "index")
+    )
+
+
 def delivered_records(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """The lines of each folder's chosen file as 14 text fields, bound by the names in its header.
 
     A chosen file that lacks a field yields nothing; the next candidate is not tried. Blank lines are
     skipped, and a line with another number of fields than the header is kept in ``malformed_line``.
     """
-    chosen = _with_header(_first_candidate(files, candidates, ["body"])).where(_has_all_fields())
-    lines = (
-        chosen.select("*", F.posexplode("lines").alias("index", "line"))
-        .where((F.col("index") > 0) & (F.trim("line") != ""))
-        .withColumn("cells", F.split("line", ","))
-    )
+    chosen = _first_candidate(files, candidates, ["body"])
+    is_large = F.octet_length("body") > _LARGE_FILE_BYTES
+    spread = _data_lines(chosen.where(is_large)).repartition("folder_id", "line_no")
+    lines = _data_lines(chosen.where(~is_large)).union(spread).withColumn("cells", F.split("line", ","))
     return lines.select(
         "folder_id",
         "file_name",
-        (F.col("index") + 1).alias("line_no"),
+        "line_no",
         *(F.try_element_at("cells", F.col("places")[i]).alias(field) for i, field in enumerate(FIELDS)),
         F.when(F.size("cells") != F.col("column_count"), F.col("line")).alias(MALFORMED_LINE),
     )

@@ -11,11 +11,11 @@ from cohortlens.operators import cleaning
 from cohortlens.operators.extracts import master_extract
 from cohortlens.operators.lines import LINE_KEY, split_lines
 from cohortlens.operators.visits import latest_visits, visits
-from cohortlens.runtime import cached
+from cohortlens.runtime import local_frame
 from cohortlens.schema import PATIENTS, RAW_LINES, STAGED_RECORDS
 from cohortlens.sources.csv_files import CSV_DIALECT
 from cohortlens.streaming.feed import LARGE_STATE, Feed
-from cohortlens.streaming.sinks import MergeSink, append_batch
+from cohortlens.streaming.sinks import MergeSink
 
 _ALERT_LANES = 256
 _CURRENT_READINGS = ("age", "cholesterol", "resting_bp", "bmi", "target")
@@ -28,20 +28,26 @@ def refresh_extract(feed: Feed, extract_dir: str, as_csv: bool = False) -> None:
     feed.run(writer.format("csv").options(**CSV_DIALECT) if as_csv else writer.format("parquet"))
 
 
-def stream_load_lines(feed: Feed, table_dir: str, quarantine_dir: str) -> None:
-    """Validate raw lines as they land, and append each to the table or the quarantine once.
+def _screen_lines(lines: DataFrame) -> DataFrame:
+    return cleaning.stamp_created_at(cleaning.screen(split_lines(lines.select(*LINE_KEY, "line"))))
 
-    A line can be delivered again at any time, so the state keeps the place of every line seen: two
-    integers per line, on disk. Incomplete lines are dropped, as in a batch load.
+
+def stream_load_lines(feed: Feed, table_dir: str) -> None:
+    """Validate raw lines as they land, and append each to the table once, with its load time.
+
+    The table is partitioned by ``status``, so loaded and quarantined lines are committed together. A line
+    can be delivered again at any time, so the state keeps the place of every line seen: two integers
+    per line, on disk.
     """
+    screened = _screen_lines(feed.read(RAW_LINES).dropDuplicates(list(LINE_KEY)))
+    feed.run(screened.writeStream.format("parquet").partitionBy("status").option("path", table_dir), LARGE_STATE)
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        with cached(cleaning.screen(split_lines(lines))) as screened:
-            append_batch(cleaning.stamp_created_at(cleaning.accepted(screened)), batch_id, table_dir)
-            append_batch(cleaning.refused(screened), batch_id, quarantine_dir)
 
-    unseen = feed.read(RAW_LINES).select(*LINE_KEY, "line").dropDuplicates(list(LINE_KEY))
-    feed.run(unseen.writeStream.foreachBatch(store), LARGE_STATE)
+def read_streamed_lines(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What :func:`stream_load_lines` has loaded, and what it has quarantined, with the reason."""
+    schema = _screen_lines(local_frame(spark, [], RAW_LINES.toDDL())).schema
+    screened = spark.read.schema(schema).parquet(table_dir)
+    return cleaning.accepted(screened), cleaning.refused(screened)
 
 
 def high_risk_alerts(feed: Feed, alerts_dir: str) -> None:
@@ -60,8 +66,7 @@ def high_risk_alerts(feed: Feed, alerts_dir: str) -> None:
         .drop("lane")
         .dropDuplicates(day)
     )
-    writer = alerts.writeStream.foreachBatch(lambda rows, batch_id: append_batch(rows, batch_id, alerts_dir))
-    feed.run(writer, LARGE_STATE)
+    feed.run(alerts.writeStream.format("parquet").option("path", alerts_dir), LARGE_STATE)
 
 
 def _bucket_count(feed: Feed, wanted: int | None) -> int:

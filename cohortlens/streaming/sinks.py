@@ -14,11 +14,6 @@ def replacing(path: str) -> Callable[[DataFrame, int], None]:
     return lambda result, _: result.write.mode("overwrite").parquet(path)
 
 
-def append_batch(rows: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Add a batch to a table as a partition of its own, which a replay replaces."""
-    rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-
-
 @dataclass(frozen=True)
 class MergeSink:
     """Merges batches into a plain Parquet table, each exactly once.
