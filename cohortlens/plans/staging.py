@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.profiling import preview_rows
@@ -21,7 +21,7 @@ class StagingReport:
     column_count: int
     malformed_count: int
     non_null_counts: dict[str, int]
-    preview: list[Row]
+    preview: list[dict[str, str | None]]
 
 
 def stage_records(records: DataFrame, staged_dir: str, quarantine_dir: str) -> StagingReport:
@@ -37,13 +37,13 @@ def stage_records(records: DataFrame, staged_dir: str, quarantine_dir: str) -> S
     filled = (F.count(field).alias(field) for field in FIELDS)
     write_csv(sound.observe(staged, F.count("*").alias("rows"), *filled), staged_dir)
 
-    counts = staged.get
+    counts, preview = staged.get, preview_rows(read_csv(records.sparkSession, staged_dir, TEXT_RECORD))
     report = StagingReport(
         row_count=counts["rows"],
         column_count=len(FIELDS),
         malformed_count=malformed.get["rows"],
         non_null_counts={field: counts[field] for field in FIELDS},
-        preview=preview_rows(read_csv(records.sparkSession, staged_dir, TEXT_RECORD)).collect(),
+        preview=[row.asDict() for row in preview.collect()],
     )
     log.info("staged %d rows and set aside %d malformed lines", report.row_count, report.malformed_count)
     return report

@@ -1,38 +1,31 @@
 """A Parquet layout in which reads by age, gender, diagnosis or cholesterol skip most of the data.
 
 It stands in for four secondary indexes. The diagnosis picks a folder. Within it, rows are ordered by
-gender and then along a Z-curve over age and cholesterol, so the minimum and maximum that Parquet keeps
-per row group and page are narrow for all three at once.
+gender, by age band and by cholesterol, which runs up in one band and down in the next. The minimum and
+maximum that Parquet keeps per row group and page are then narrow for all three, even across two bands.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.functions.columns import add_up
 from cohortlens.schema import PATIENTS
 
-_CURVE_BITS = 6
+_BAND_YEARS = 5
 _ROW_GROUP_BYTES = 16 * 1024**2
 
 
-def _z_curve(*coordinates: Column) -> Column:
-    """Interleave the bits of the coordinates, each clamped to the curve's grid."""
-    cells, step = range(2**_CURVE_BITS), len(coordinates)
-    spread = F.lit([sum((cell >> bit & 1) << (bit * step) for bit in range(_CURVE_BITS)) for cell in cells])
-    clamped = (F.least(F.greatest(value, F.lit(0)), F.lit(cells[-1])).cast("int") for value in coordinates)
-    return add_up(spread[cell] * 2**axis for axis, cell in enumerate(clamped))
-
-
 def write_clustered(patients: DataFrame, path: str) -> None:
     """Replace the copy at ``path`` by all rows and columns of ``patients``, clustered."""
+    band = F.floor(F.col("age") / _BAND_YEARS)
+    course = {"_band": band, "_place": F.col("cholesterol") * (1 - 2 * band.bitwiseAND(1))}
     # The key comes last so that a crowd of equal records is still spread over several tasks.
-    order = ["target", "gender", "_curve", "patient_id"]
+    order = ["target", "gender", *course, "patient_id"]
     (
-        patients.withColumn("_curve", _z_curve(F.col("age") / 2, F.col("cholesterol") / 10))
+        patients.withColumns(course)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .drop("_curve")
+        .drop(*course)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("parquet.block.size", _ROW_GROUP_BYTES)

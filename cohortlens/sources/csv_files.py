@@ -73,5 +73,7 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder that :func:`write_csv` wrote."""
-    return spark.read.schema(schema).options(**CSV_DIALECT).csv(path)
+    """Read a folder that :func:`write_csv` wrote, line breaks within fields included."""
+    # An empty field is null under any marker. A marker that never occurs keeps a quoted "" as text.
+    exact = {"nullValue": "\N{NULL}null", "multiLine": True, "lineSep": "\n"}
+    return spark.read.schema(schema).options(**CSV_DIALECT | exact).csv(path)
