@@ -1,9 +1,10 @@
-"""Compare a DataFrame with the result of a DuckDB statement."""
+"""Independent answers to hold results against."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,3 +40,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path,
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_rows(actual, ordered), _rows(expected, ordered)):
         assert got == wanted or all(map(_same, got, wanted)), (got, wanted)
+
+
+def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
+    """The chance that a case outranks a non-case, from mid-ranks."""
+    cases = int((labels == 1).sum())
+    return (scores.rank()[labels == 1].sum() - cases * (cases + 1) / 2) / (cases * (len(labels) - cases))
