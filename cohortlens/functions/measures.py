@@ -25,24 +25,19 @@ def disease_fraction() -> Column:
     return ratio("disease_count", "patient_count").alias("disease_fraction")
 
 
-def wide(count: ColumnOrName) -> Column:
-    """An integer as a decimal, so that multiplying it is exact and cannot overflow 64 bits."""
-    return as_column(count).cast("decimal(19,0)")
+def rounded_ratio(numerator: str, count: str, places: int, times: int = 1) -> Column:
+    """``times * numerator / count`` for two integer columns, with halves rounded away from zero.
 
-
-def rounded_ratio(numerator: ColumnOrName, count: ColumnOrName, places: int, times: int = 1) -> Column:
-    """``times * numerator / count`` for integers, with halves rounded away from zero.
-
-    The rounding is done on integers. A double quotient can fall just short of a half, and would
-    then round the wrong way.
+    The rounding is done on whole decimals, which cannot overflow. A double quotient can fall just short
+    of a half, and would then round the wrong way.
     """
     unit = 10**places
-    scaled, count = wide(numerator) * (2 * times * unit), wide(count)
-    nudged = F.when(scaled < 0, scaled - count).otherwise(scaled + count)
-    return F.when(count > 0, F.call_function("div", nudged, count * 2) / unit)
+    scaled = f"CAST({numerator} AS DECIMAL(19, 0)) * {2 * times * unit}"
+    nudged = f"{scaled} + IF({numerator} < 0, -{count}, {count})"
+    return F.expr(f"(({nudged}) DIV NULLIF(2 * {count}, 0)) / {unit}")
 
 
-def percentage(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
+def percentage(part: str, whole: str, places: int = 2) -> Column:
     return rounded_ratio(part, whole, places, times=100)
 
 

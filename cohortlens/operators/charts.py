@@ -34,7 +34,7 @@ def _mean_age() -> Column:
 def prevalence_by_age_group(patients: DataFrame) -> DataFrame:
     """Bar chart: records by age group and outcome, for each gender and (as null) for all together."""
     bar = ["age_group", "has_disease"]
-    cells = tally(patients, [F.col("gender").alias("gender_filter"), age_group(), outcome()], COUNTS[:1])
+    cells = tally(patients, [F.col("gender").alias("gender_filter"), age_group(), outcome()], ["patient_count"])
     by_setting = cells.groupingSets([["gender_filter", *bar], bar], "gender_filter", *bar)
     return by_setting.agg(F.sum("patient_count").alias("patient_count"))
 
@@ -122,7 +122,8 @@ def chest_pain_breakdown(patients: DataFrame) -> DataFrame:
     """Stacked bars: each outcome's percentage within each kind of chest pain."""
     bar_total = F.sum("patient_count").over(Window.partitionBy("chest_pain_category"))
     stacks = tally(patients, [chest_pain_category(), outcome()], ["patient_count"])
-    return stacks.withColumn("percentage", percentage("patient_count", bar_total))
+    share = percentage("patient_count", "bar_total").alias("percentage")
+    return stacks.withColumn("bar_total", bar_total).select(*stacks.columns, share)
 
 
 def story_scenes(patients: DataFrame) -> DataFrame:

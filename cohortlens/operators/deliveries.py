@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import as_rows, first_label
+from cohortlens.operators.lines import field_count
 from cohortlens.schema import FIELDS, MALFORMED_LINE
 
 # The file names to look for in a folder, most preferred first.
@@ -46,17 +47,13 @@ def _status(is_sound: Column) -> Column:
     return first_label({NO_FILE: F.isnull("file_name"), OK: is_sound}, BAD_HEADER).alias("status")
 
 
-def _field_count(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit(""))) + 1
-
-
 def upload_audit(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """Per folder, the file that would be read and whether its header and lines are sound.
 
     Files are measured where they lie, so only their counts are shuffled.
     """
     data_lines = F.filter("lines", lambda line, index: (index > 0) & (F.trim(line) != ""))
-    widths = F.transform(data_lines, _field_count)
+    widths = F.transform(data_lines, field_count)
     counts = F.struct(
         "column_count",
         F.size("widths").cast("long").alias("line_count"),

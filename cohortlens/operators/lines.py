@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import as_rows
 from cohortlens.functions.numerals import MISSING_MARKERS
 from cohortlens.schema import FIELDS, MALFORMED_LINE
 
@@ -18,6 +17,11 @@ def drop_redelivered(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEY, "line").distinct()
 
 
+def field_count(line: Column) -> Column:
+    """The number of comma-separated fields, found without splitting the line."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit(""))) + 1
+
+
 def has_line_break(line: str = "line") -> Column:
     return F.col(line).contains("\r") | F.col(line).contains("\n")
 
@@ -29,11 +33,10 @@ def split_lines(lines: DataFrame, missing: str = RAW_MISSING_MARKER) -> DataFram
     of fields, or a line break in it, keeps its text in ``malformed_line`` and has no fields.
     """
     carried = [name for name in lines.columns if name != "line"]
-    split = lines.where(F.trim("line") != "").select("*", as_rows([{"_cells": F.split("line", ",")}]))
-    is_sound = (F.size("_cells") == len(FIELDS)) & ~has_line_break()
-    judged = split.select(
+    is_sound = (field_count(F.col("line")) == len(FIELDS)) & ~has_line_break()
+    judged = lines.where(F.trim("line") != "").select(
         *carried,
-        F.when(is_sound, F.col("_cells")).alias("_cells"),
+        F.when(is_sound, F.split("line", ",")).alias("_cells"),
         F.when(~is_sound, F.col("line")).alias(MALFORMED_LINE),
     )
     texts = {field: F.trim(F.col("_cells")[index]) for index, field in enumerate(FIELDS)}

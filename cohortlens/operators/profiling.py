@@ -40,14 +40,20 @@ def preview_rows(table: DataFrame, count: int = 5, order_by: Sequence[str] = ())
     return (table.orderBy(*order_by) if order_by else table).limit(count)
 
 
+def _repeated_keys(patients: DataFrame) -> DataFrame:
+    """Keys less distinct keys. Packing 64 neighbouring keys into one word shrinks the shuffle as much."""
+    bit = F.expr("shiftleft(1L, CAST(patient_id & 63 AS INT))")
+    words = patients.groupBy(F.shiftright("patient_id", 6))
+    repeats = words.agg((F.count("patient_id") - F.bit_count(F.bit_or(bit))).alias("repeats"))
+    return repeats.agg(sum_or_zero("repeats").alias("repeats"))
+
+
 def check_domains(patients: DataFrame) -> DataFrame:
     """The number of records that break each code domain, the required fields and the unique key."""
     breaches = {field: ~F.col(field).isin(*codes) for field, codes in DOMAINS.items()}
     breaches["required_fields"] = any_of(map(F.isnull, REQUIRED_COLUMNS))
     counts = patients.agg(*(F.count_if(breach).alias(rule) for rule, breach in breaches.items()))
-    # Counted on its own, so that only the key is shuffled and not nine counters with it.
-    repeats = F.count("patient_id") - F.count_distinct("patient_id")
-    key_rule = patients.agg(F.lit("unique_key").alias("rule"), repeats.alias("violations"))
+    key_rule = _repeated_keys(patients).select(F.lit("unique_key"), "repeats")
     return counts.select(as_rows({"rule": r, "violations": F.col(r)} for r in breaches)).union(key_rule)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.categories import age_group, bmi_category, cholesterol_category
 from cohortlens.functions.columns import ColumnOrName
-from cohortlens.functions.measures import wide
 from cohortlens.operators.tallies import COUNTS, disease_rate_by, grand_totals
 from cohortlens.operators.visits import latest_visits
 from cohortlens.runtime import broadcast_if_small
@@ -32,9 +31,9 @@ def raised_segments(patients: DataFrame, min_size: int = 10, min_lift: float = 1
     lift = Fraction(min_lift).limit_denominator(1000)
     rates = disease_rate_by(patients, *_segment())
     table = grand_totals(rates, *COUNTS)
-    # Cross-multiplied, so that a segment exactly on the threshold is not lost to rounding.
-    observed = wide("disease_count") * wide(table["patient_count"]) * lift.denominator
-    threshold = wide("patient_count") * wide(table["disease_count"]) * lift.numerator
+    # Cross-multiplied as decimals, so that a segment exactly on the threshold is not lost to rounding.
+    observed = F.col("disease_count").cast("decimal(19,0)") * table["patient_count"] * lift.denominator
+    threshold = F.col("patient_count").cast("decimal(19,0)") * table["disease_count"] * lift.numerator
     return rates.where((F.col("patient_count") >= min_size) & (observed >= threshold))
 
 

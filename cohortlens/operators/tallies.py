@@ -76,5 +76,5 @@ def grand_totals(groups: DataFrame, *counts: str) -> Column:
 def share_of_total(patients: DataFrame, key: ColumnOrName) -> DataFrame:
     """Records per value of ``key``, and their percentage of all records."""
     groups = tally(patients, [key], ["patient_count"])
-    everyone = grand_totals(groups, "patient_count")["patient_count"]
-    return groups.withColumn("percentage", percentage("patient_count", everyone))
+    share = percentage("patient_count", "everyone.patient_count").alias("percentage")
+    return groups.withColumn("everyone", grand_totals(groups, "patient_count")).select(*groups.columns, share)

@@ -38,7 +38,7 @@ class PatientStore:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :root", {"root": root})
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({STORED_RECORD.toDDL()}, delivery STRING) "
-            "USING parquet PARTITIONED BY (delivery) LOCATION :location",
+            "USING parquet OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY (delivery) LOCATION :location",
             {"location": self.location},
         )
         details = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {self.name}").collect()}
@@ -71,14 +71,11 @@ class PatientStore:
     def save(self, patients: DataFrame, mode: str = "errorifexists", delivery: str = FIRST_DELIVERY) -> None:
         """Store typed, keyed records as a delivery: the first one, one more, or in place of all."""
         self.check_writable(mode, delivery)
-        rows = patients.to(STORED_RECORD)
+        rows, folder = patients.to(STORED_RECORD), f"{self.location}/delivery={delivery}"
         if mode == "overwrite":
-            nothing = self.spark.range(0).withColumn("delivery", F.lit(delivery))
-            clear = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            clear.partitionBy("delivery").parquet(self.location)
-            self._publish()
-        folder = f"{self.location}/delivery={delivery}"
-        rows.write.mode("overwrite").parquet(folder)
+            rows.withColumn("delivery", F.lit(delivery)).write.insertInto(self.name, overwrite=True)
+        else:
+            rows.write.mode("overwrite").parquet(folder)
         storage.touch(self.spark, f"{folder}/{_LOADED_MARK}")
         self._publish()
 

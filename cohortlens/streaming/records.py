@@ -11,7 +11,7 @@ from cohortlens.operators import cleaning
 from cohortlens.operators.extracts import master_extract
 from cohortlens.operators.lines import LINE_KEY, split_lines
 from cohortlens.operators.visits import latest_visits, visits
-from cohortlens.runtime import local_frame
+from cohortlens.runtime import local_frame, shuffle_partitions
 from cohortlens.schema import PATIENTS, RAW_LINES, STAGED_RECORDS
 from cohortlens.sources.csv_files import CSV_DIALECT
 from cohortlens.streaming.feed import LARGE_STATE, Feed
@@ -75,7 +75,7 @@ def _bucket_count(feed: Feed, wanted: int | None) -> int:
     chosen = [int(path.rpartition("_")[2]) for path in storage.glob(feed.spark, f"{mark}*")]
     if chosen and wanted not in (None, *chosen):
         raise ValueError(f"the table was created with {chosen[0]} buckets, not {wanted}")
-    count = chosen[0] if chosen else wanted or feed.spark.sparkContext.defaultParallelism
+    count = chosen[0] if chosen else wanted or shuffle_partitions(feed.spark)
     storage.touch(feed.spark, f"{mark}{count}")
     return count
 
@@ -83,8 +83,8 @@ def _bucket_count(feed: Feed, wanted: int | None) -> int:
 def live_latest_record(feed: Feed, table_dir: str, buckets: int | None = None) -> None:
     """Upsert each person's latest examination. An older one that arrives late replaces nothing.
 
-    The table is partitioned into ``buckets`` by a hash of the subject, by default one per core. A batch
-    is first reduced to a row per person, and then merged with the buckets that it touches.
+    The table is partitioned into ``buckets`` by a hash of the subject, by default one per shuffle partition.
+    A batch is first reduced to a row per person, and then merged with the buckets that it touches.
     """
     bucket = F.pmod(F.hash("subject_id"), _bucket_count(feed, buckets)).alias("bucket")
 
