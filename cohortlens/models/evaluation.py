@@ -36,3 +36,17 @@ def score_report(scored: DataFrame, is_case: Column, by: Sequence[str]) -> DataF
             ratio(F.sum("cases"), size).alias("disease_fraction"),
         )
     )
+
+
+def calibration(scored: DataFrame, is_case: Column, bands: int = 10) -> DataFrame:
+    """The predicted and observed disease rates in equal bands of probability, which should agree."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    return (
+        scored.groupBy((band / bands).alias("band_start"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(is_case.cast("int")).alias("disease_fraction"),
+        )
+        .orderBy("band_start")
+    )

@@ -138,6 +138,22 @@ def story_scenes(patients: DataFrame) -> DataFrame:
     return disease_rate_by(cells.select(levels, *COUNTS), "scene", "dimension", "level")
 
 
+def story_findings(patients: DataFrame, min_z: float = 3.0) -> DataFrame:
+    """The story's closing scene: the levels whose disease rate is clearly above that of all other records.
+
+    A level counts if a two-proportion test gives at least ``min_z``. ``excess_cases`` is how many fewer
+    cases it would have at the others' rate, and the level with the most comes first.
+    """
+    dimension = Window.partitionBy("dimension")
+    size, rate = F.col("patient_count"), F.col("disease_fraction")
+    everyone, all_cases = (F.sum(count).over(dimension) for count in COUNTS)
+    overall, others = all_cases / everyone, ratio(all_cases - F.col("disease_count"), everyone - size)
+    error = F.sqrt(overall * (1 - overall) * (1 / size + ratio(F.lit(1), everyone - size)))
+    compared = {"others_fraction": others, "excess_cases": (rate - others) * size, "z": ratio(rate - others, error)}
+    findings = story_scenes(patients).withColumns(compared).where(F.col("z") >= min_z)
+    return findings.orderBy(F.desc("excess_cases"), "dimension", "level")
+
+
 def dashboard_tally(patients: DataFrame) -> DataFrame:
     """Everything the dashboard shows, from one scan, as two tallies told apart by ``is_scatter``.
 

@@ -1,4 +1,4 @@
-"""The population over time: prevalence, moves between risk levels, follow-up and survival."""
+"""The population over time: prevalence, incidence, moves between risk levels, follow-up and survival."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import as_rows
-from cohortlens.functions.measures import has_disease
+from cohortlens.functions.measures import has_disease, ratio
 from cohortlens.functions.risk import risk_level
 from cohortlens.operators.personal import risk_progress
 from cohortlens.operators.tallies import COUNTS, disease_rate_by, tally
@@ -14,6 +14,8 @@ from cohortlens.operators.visits import disease_free_entrants, visits
 
 GRAINS = ("year", "quarter", "month")
 
+_DAYS_PER_YEAR = 365.25
+
 
 def with_change(rates: DataFrame, series: str, period: str) -> DataFrame:
     """Add ``change``: the disease rate minus that of the series' latest earlier period."""
@@ -93,3 +95,25 @@ def disease_free_survival(patients: DataFrame) -> DataFrame:
     steps = exits.select("risk_level", "days", at_risk.alias("at_risk"), "onsets").where(F.col("onsets") > 0)
     survival = F.product(1 - F.col("onsets") / F.col("at_risk")).over(curve.orderBy("days"))
     return steps.withColumn("survival", survival)
+
+
+def disease_incidence(patients: DataFrame) -> DataFrame:
+    """New diagnoses per 1,000 years lived free of disease, by calendar year and first risk level.
+
+    Prevalence also moves with who happens to be examined; incidence counts only people who fall ill while
+    they are followed. Each person's time is split over the calendar years that it spans.
+    """
+    start, end, year = F.col("first_on"), F.date_add("first_on", "days"), F.col("year")
+    new_year = F.make_date(year, F.lit(1), F.lit(1))
+    days_in_year = F.datediff(F.least(end, F.add_months(new_year, 12)), F.greatest(start, new_year))
+    years = (
+        disease_free_entrants(patients, ["cholesterol", "resting_bp"])
+        .withColumn("year", F.explode(F.sequence(F.year(start), F.year(end))))
+        .groupBy("year", risk_level())
+        .agg(
+            F.count("*").alias("subject_count"),
+            (F.sum(days_in_year) / _DAYS_PER_YEAR).alias("person_years"),
+            F.count_if(F.col("onset") & (year == F.year(end))).alias("onsets"),
+        )
+    )
+    return years.withColumn("rate_per_1000", 1000 * ratio("onsets", "person_years"))

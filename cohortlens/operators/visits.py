@@ -47,7 +47,7 @@ def with_previous_visit(patients: DataFrame, columns: Sequence[str]) -> DataFram
 def disease_free_entrants(patients: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per person who was free of disease at their first visit, with that visit's columns.
 
-    ``onset`` says whether a diagnosis followed. ``days`` runs from the first visit to the first
+    ``onset`` says whether a diagnosis followed. ``days`` runs from ``first_on`` to the first
     diagnosis, or to the last visit if there was none.
     """
     people = (
@@ -61,6 +61,7 @@ def disease_free_entrants(patients: DataFrame, columns: Sequence[str]) -> DataFr
     )
     return people.where(F.col("entry.target") == 0).select(
         "subject_id",
+        F.col("entry.observed_on").alias("first_on"),
         *(f"entry.{name}" for name in columns),
         F.isnotnull("onset_on").alias("onset"),
         F.datediff(F.coalesce("onset_on", "last_on"), "entry.observed_on").alias("days"),

@@ -138,6 +138,22 @@ STORY_SCENES_SQL = " UNION ALL ".join(
 )
 
 
+def story_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story's key findings: the levels with clearly more disease than the rest, by excess cases."""
+    return charts.story_findings(read_patients(spark, data_dir))
+
+
+STORY_FINDINGS_SQL = f"""
+SELECT * EXCLUDE (n, cases), (cases - disease_count) / nullif(n - patient_count, 0) AS others_fraction,
+    disease_count - others_fraction * patient_count AS excess_cases,
+    (disease_fraction - others_fraction)
+        / nullif(sqrt(cases * (n - cases) / n / patient_count / nullif(n - patient_count, 0)), 0) AS z
+FROM (
+    SELECT *, (SELECT count(*) FROM patients) AS n, (SELECT {sql.CASES} FROM patients) AS cases
+    FROM ({STORY_SCENES_SQL}))
+WHERE z >= 3 ORDER BY excess_cases DESC, dimension, level NULLS FIRST"""
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the headline numbers and every chart under the standard range filters."""
     return publishing.dashboard_refresh(read_patients(spark, data_dir), output_folder(spark, output_dir))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.models import cutoffs, effects, risk, treatment
+from cohortlens.functions.measures import has_disease
+from cohortlens.models import cutoffs, effects, evaluation, risk, treatment
 from cohortlens.plans import modelling
 from cohortlens.queries.outputs import output_folder
 from cohortlens.sources.tables import read_patients
@@ -39,6 +40,11 @@ def disease_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     return modelling.score_patients(read_patients(spark, data_dir), output_folder(spark, output_dir))
 
 
+def risk_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the risk scores can be read as probabilities: predicted against observed, in ten bands."""
+    return evaluation.calibration(risk.disease_risk_scores(read_patients(spark, data_dir)), has_disease())
+
+
 def disease_onset_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a diagnosis within two years of a first, disease-free visit."""
     return risk.disease_onset_forecast(read_patients(spark, data_dir))

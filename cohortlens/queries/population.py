@@ -111,13 +111,14 @@ def disease_free_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.disease_free_survival(read_patients(spark, data_dir))
 
 
-DISEASE_FREE_SURVIVAL_SQL = f"""
-WITH people AS (
+_ENTRANTS = f"""
     SELECT first({sql.RISK_LEVEL} ORDER BY observed_on, patient_id) AS risk_level,
-        bool_or(target = 1) AS onset,
-        (coalesce(min(observed_on) FILTER (target = 1), max(observed_on)) - min(observed_on))::INT AS days
-    FROM {sql.VISITS} GROUP BY subject_id HAVING first(target ORDER BY observed_on, patient_id) = 0
-), steps AS (
+        bool_or(target = 1) AS onset, min(observed_on) AS first_on,
+        coalesce(min(observed_on) FILTER (target = 1), max(observed_on)) AS end_on, (end_on - first_on)::INT AS days
+    FROM {sql.VISITS} GROUP BY subject_id HAVING first(target ORDER BY observed_on, patient_id) = 0"""
+
+DISEASE_FREE_SURVIVAL_SQL = f"""
+WITH people AS ({_ENTRANTS}), steps AS (
     SELECT risk_level, days,
         (SELECT count(*) FROM people p WHERE p.risk_level = o.risk_level AND p.days >= o.days) AS at_risk,
         onsets
@@ -126,6 +127,19 @@ WITH people AS (
 SELECT *, product(1 - onsets / at_risk) OVER (PARTITION BY risk_level ORDER BY days) AS survival FROM steps"""
 
 
+def disease_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New diagnoses per 1,000 disease-free years, by calendar year and risk level at the first visit."""
+    return trends.disease_incidence(read_patients(spark, data_dir))
+
+
+DISEASE_INCIDENCE_SQL = f"""
+SELECT year::INT AS year, risk_level, count(*) AS subject_count,
+    sum(least(end_on, make_date(year + 1, 1, 1)) - greatest(first_on, make_date(year, 1, 1))) / 365.25 AS person_years,
+    count(*) FILTER (onset AND year(end_on) = year) AS onsets, 1000 * onsets / nullif(person_years, 0) AS rate_per_1000
+FROM (SELECT *, unnest(generate_series(year(first_on), year(end_on))) AS year FROM ({_ENTRANTS}))
+GROUP BY 1, 2"""
+
+
 def approx_distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of people behind the records, by year and risk level and in total."""
     return distributions.approx_distinct_subjects(read_patients(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import deliveries, profiling
+from cohortlens.operators import consistency, deliveries, profiling
 from cohortlens.queries import sql_terms as sql
 from cohortlens.schema import DOMAINS, FIELDS, STORED_RECORD
 from cohortlens.sources.tables import SCHEMAS, read_patients, read_table, table_path
@@ -116,3 +116,53 @@ SELECT patient_id, min(patient_id) OVER copies AS original_id, count(*) OVER cop
 FROM patients
 WINDOW copies AS (PARTITION BY {sql.FIELD_LIST}, bmi, smoker, area_type, subject_id, observed_on)
 QUALIFY patient_id <> original_id"""
+
+
+def subject_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects whose records do not fit one person."""
+    return consistency.subject_conflicts(read_patients(spark, data_dir))
+
+
+SUBJECT_CONFLICTS_SQL = """
+SELECT subject_id, count(*) AS record_count,
+    count(DISTINCT gender) FILTER (gender IN ('Male', 'Female')) = 2 AS two_genders,
+    max(year(observed_on) - age) - min(year(observed_on) - age) AS birth_year_spread,
+    coalesce(max(observed_on) FILTER (target = 0) > min(observed_on) FILTER (target = 1), false) AS diagnosis_reverted
+FROM patients WHERE subject_id IS NOT NULL
+GROUP BY 1 HAVING two_genders OR birth_year_spread > 2 OR diagnosis_reverted"""
+
+
+def chest_pain_coding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each staged file counts its chest pain codes from 0 or from 1."""
+    return consistency.chest_pain_coding(read_table(spark, data_dir, "staged_records"))
+
+
+CHEST_PAIN_CODING_SQL = f"""
+SELECT file_name, count(code) AS coded_count,
+    count(*) FILTER (code = 0) AS zero_count, count(*) FILTER (code = 4) AS four_count,
+    if(zero_count > 0, if(four_count > 0, 'mixed', 'from_0'), if(four_count > 0, 'from_1', 'unknown')) AS coding
+FROM (SELECT file_name, {sql.stored_value("chest_pain_type")} AS code FROM staged_records) GROUP BY 1"""
+
+
+def geography_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects and records that gaps in the address history affect."""
+    return consistency.geography_audit(read_patients(spark, data_dir), read_table(spark, data_dir, "geography"))
+
+
+GEOGRAPHY_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{issue}' AS issue, count(DISTINCT affected.subject_id) AS subject_count,
+        count(patient_id) AS record_count
+    FROM ({subjects}) affected LEFT JOIN patients ON affected.subject_id IS NOT DISTINCT FROM patients.subject_id"""
+    for issue, subjects in {
+        "no_subject": "SELECT NULL::BIGINT AS subject_id",
+        "never_registered": """SELECT subject_id FROM patients WHERE subject_id IS NOT NULL
+            EXCEPT SELECT subject_id FROM geography""",
+        "registered_late": """SELECT subject_id FROM patients JOIN geography USING (subject_id)
+            GROUP BY 1 HAVING min(valid_from) > min(observed_on)""",
+        "two_regions_on_one_day": """SELECT DISTINCT subject_id FROM geography
+            GROUP BY subject_id, valid_from HAVING count(DISTINCT region) > 1""",
+        "current_region_unnamed": """SELECT subject_id FROM geography
+            GROUP BY 1 HAVING first(region ORDER BY valid_from DESC, region NULLS LAST) IS NULL""",
+        "never_examined": "SELECT subject_id FROM geography EXCEPT SELECT subject_id FROM patients",
+    }.items()
+)

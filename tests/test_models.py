@@ -8,7 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
 from cohortlens.models import clusters, cutoffs, risk, selection
-from cohortlens.models.evaluation import score_report
+from cohortlens.models.evaluation import calibration, score_report
 from cohortlens.plans import modelling
 from cohortlens.runtime import local_frame
 from cohortlens.sources.tables import read_patients
@@ -39,6 +39,13 @@ def test_risk_scores_are_accurate_on_people_the_model_never_saw(spark, records,
     assert column(report, "auc", "fold") == pytest.approx(by_hand, abs=1e-4)
 
 
+def test_risk_scores_can_be_read_as_probabilities(records):
+    bands = calibration(risk.disease_risk_scores(records), F.col("target") == 1).toPandas()
+    assert list(bands.band_start) == [band / 10 for band in range(10)]
+    assert bands.record_count.sum() == records.count()
+    assert (bands.mean_probability - bands.disease_fraction).abs().max() < 0.05
+
+
 def test_a_folds_own_labels_do_not_move_its_scores(spark, small_tables):
     records = read_patients(spark, small_tables).withColumn("fold", F.pmod(F.hash("subject_id"), 5))
     flipped = records.withColumn("target", F.expr("if(fold = 2, 1 - target, target)"))

@@ -9,7 +9,7 @@ from cohortlens.functions.categories import age_group
 from cohortlens.operators import analyses, associations, charts, cohorts, personal, profiling, regions, segments
 from cohortlens.operators.cohorts import Cohort
 from cohortlens.operators.tallies import disease_rate_by
-from cohortlens.operators.trends import disease_free_survival, prevalence_over_time
+from cohortlens.operators.trends import disease_free_survival, disease_incidence, prevalence_over_time
 from cohortlens.runtime import local_frame
 from cohortlens.schema import GEOGRAPHY
 from cohortlens.sources.tables import read_patients
@@ -95,6 +95,12 @@ def test_survival_worked_out_by_hand(spark):
     assert sorted(curve.collect()) == [(10, 4, 1, 0.75), (20, 2, 1, 0.375)]
 
 
+def test_time_at_risk_is_split_at_new_year(spark):
+    records = patients(spark, {"observed_on": date(2019, 12, 22)}, {"observed_on": date(2021, 1, 6), "target": 1})
+    years = disease_incidence(records).select("year", F.round(F.col("person_years") * 365.25), "onsets")
+    assert sorted(years.collect()) == [(2019, 10, 0), (2020, 366, 0), (2021, 5, 1)]
+
+
 def test_meaningless_settings_are_refused(spark):
     with pytest.raises(ValueError):
         prevalence_over_time(patients(spark, {}), ["decade"])

@@ -19,6 +19,7 @@ SORTED = {
     "prevalence_by_chest_pain",
     "preview_rows",
     "statistics_extract",
+    "story_findings",
 }
 STAMPED = {"load_patients", "setup_patient_store"}
 
