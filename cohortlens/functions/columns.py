@@ -39,5 +39,5 @@ def first_label(conditions: Mapping[Label, Column], default: Label | None = None
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into the given rows of columns or constants."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
+    structs = [F.named_struct(*(F.lit(part) for member in row.items() for part in member)) for row in rows]
     return F.inline(F.array(*structs))

@@ -2,14 +2,13 @@
 
 A numeral is ASCII digits with an optional sign and decimal point, and may be padded with spaces.
 Nothing goes through a double, so a numeral of any length is compared and rounded exactly.
+
+These functions take and return Spark SQL text, for use in ``expr`` or ``selectExpr``. They are applied to
+14 fields at a time, and composing that from column objects takes longer than loading a small delivery.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.functions.columns import ColumnOrName, as_column, first_label
-
 # Texts that stand for a missing value in staged files.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null")
 
@@ -20,33 +19,46 @@ _ONE = r"\A *+\+?+0*+1(?:\.0*+)?+ *+\z"
 _STARTS_POSITIVE = r"\A *+\+?+[0.]*+[1-9]"
 
 
-def has_foreign_character(text: ColumnOrName) -> Column:
+def _matches(text: str, pattern: str) -> str:
+    return f"({text} RLIKE r'{pattern}')"
+
+
+def is_missing(text: str) -> str:
+    """Whether the text is null, blank or a marker for a missing value."""
+    return f"({text} IS NULL OR trim({text}) IN {MISSING_MARKERS})"
+
+
+def any_missing(*texts: str) -> str:
+    """Whether any of the texts is missing. It generates far less code than a test for each."""
+    # The overlap is null, not false, when no marker is found but some text is null.
+    trimmed = ", ".join(f"trim({text})" for text in texts)
+    return f"coalesce(arrays_overlap(array({trimmed}), array{MISSING_MARKERS}), true)"
+
+
+def has_foreign_character(text: str) -> str:
     """Whether the text holds a character that no numeral has."""
-    return as_column(text).rlike(_FOREIGN_CHARACTER)
+    return _matches(text, _FOREIGN_CHARACTER)
 
 
-def cast_rounded(text: ColumnOrName, kind: T.DataType) -> Column:
+def cast_rounded(text: str, kind: T.DataType) -> str:
     """Cast to an integer or decimal type, halves away from zero; null if the value does not fit.
 
     Like any Spark cast, this also takes exponents, tabs and digits of other scripts.
     """
-    if isinstance(kind, T.DecimalType):
-        return as_column(text).try_cast(kind.simpleString())
-    return as_column(text).try_cast("decimal(18,0)").try_cast(kind.simpleString())
+    rounded = text if isinstance(kind, T.DecimalType) else f"try_cast({text} AS DECIMAL(18, 0))"
+    return f"try_cast({rounded} AS {kind.simpleString()})"
 
 
-def to_number(text: ColumnOrName, kind: T.DataType) -> Column:
+def to_number(text: str, kind: T.DataType) -> str:
     """A numeral as a value of the given type; null for other text and for values that do not fit."""
-    return F.when(~has_foreign_character(text), cast_rounded(text, kind))
+    return f"if({has_foreign_character(text)}, NULL, {cast_rounded(text, kind)})"
 
 
-def to_gender(code: ColumnOrName) -> Column:
+def to_gender(code: str) -> str:
     """``Male`` for a numeral equal to 1, ``Female`` for one equal to 0, else null."""
-    code = as_column(code)
-    return first_label({"Male": code.rlike(_ONE), "Female": code.rlike(_ZERO)})
+    return f"CASE WHEN {_matches(code, _ONE)} THEN 'Male' WHEN {_matches(code, _ZERO)} THEN 'Female' END"
 
 
-def to_diagnosis(grade: ColumnOrName) -> Column:
+def to_diagnosis(grade: str) -> str:
     """1 for a positive numeral, 0 for any other numeral, else null."""
-    grade = as_column(grade)
-    return F.when(grade.rlike(_NUMERAL), grade.rlike(_STARTS_POSITIVE).cast("int"))
+    return f"CASE WHEN {_matches(grade, _NUMERAL)} THEN int({_matches(grade, _STARTS_POSITIVE)}) END"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.measures import ratio
 
 # Probabilities closer than one step count as tied. This bounds a group's rows after the first shuffle.
-_SCORE_STEPS = 100_000
+_SCORE_STEPS = 10_000
 
 
 def score_report(scored: DataFrame, is_case: Column, by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,6 @@ needs no state for it. Zero is the typical value of every feature, and stands in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions.measures import measured
 from cohortlens.schema import FIELDS
 
 CLINICAL_FACTORS = tuple(field for field in FIELDS if field != "target")
@@ -24,7 +23,7 @@ _READINGS = {
     "bmi": (27, 5),
 }
 # Implausible readings are held at this many spreads from the typical value.
-_MAX_SPREADS = 5.0
+_MAX_SPREADS = 5
 
 # The codes that get an indicator. Any other code counts as the field's baseline.
 _CODES = {
@@ -40,18 +39,19 @@ _CODES = {
 }
 
 
-def _encode(factor: str) -> dict[str, Column]:
+def _encode(factor: str) -> dict[str, str]:
     if factor in _CODES:
-        return {f"{factor}_{code}": F.col(factor).eqNullSafe(code).cast("byte") for code in _CODES[factor]}
+        return {f"{factor}_{code}": f"tinyint({factor} <=> {code!r})" for code in _CODES[factor]}
     typical, spread = _READINGS[factor]
-    reading = F.col(factor) if factor == "oldpeak" else measured(factor)
-    distance = F.coalesce((reading.cast("double") - typical) / spread, F.lit(0.0))
-    return {f"{factor}_scaled": F.greatest(F.least(distance, F.lit(_MAX_SPREADS)), F.lit(-_MAX_SPREADS))}
+    # ST depression is the one reading for which zero and below are real values.
+    is_known = f"{factor} IS NOT NULL" if factor == "oldpeak" else f"{factor} > 0"
+    distance = f"if({is_known}, (double({factor}) - {typical}) / {spread}, 0)"
+    return {f"{factor}_scaled": f"greatest(least({distance}, {_MAX_SPREADS}), -{_MAX_SPREADS})"}
 
 
 def encode(*factors: str) -> dict[str, Column]:
     """The features of the factors by name. None is ever null."""
-    return {name: feature for factor in factors for name, feature in _encode(factor).items()}
+    return {name: F.expr(feature) for factor in factors for name, feature in _encode(factor).items()}
 
 
 def fold_of(person: Column, folds: int = FOLDS) -> Column:

@@ -124,6 +124,8 @@ def select_risk_model(patients: DataFrame, candidates: Mapping[str, Estimator] |
     fold = fold_of(F.coalesce("subject_id", "patient_id"), FOLDS)
     learners = patients.where(fold < _VALIDATION_FOLD)
     with cached(_training_rows(learners)) as training:
+        # Fill the cache in parallel; the candidates start by fetching single partitions.
+        training.count()
         fitted = concurrently(spark, lambda candidate: _fit(candidate, training), candidates.values())
     models = dict(zip(candidates, fitted))
 

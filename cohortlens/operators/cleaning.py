@@ -4,14 +4,13 @@
 too, for data that needs only some of them. Columns other than the 14 fields pass through untouched.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import numerals
-from cohortlens.functions.columns import all_of, as_rows, first_label
 from cohortlens.schema import FIELD_TYPES, FIELDS, MALFORMED_LINE
 
 LOADED, MALFORMED, INCOMPLETE, REJECTED = "loaded", "malformed", "incomplete", "rejected"
@@ -20,35 +19,24 @@ _RECODED = {"gender": numerals.to_gender, "target": numerals.to_diagnosis}
 _NUMBERS = tuple(field for field in FIELDS if field not in _RECODED)
 
 
-def is_missing(field: str) -> Column:
-    """Whether a field is null, blank or a marker for a missing value."""
-    return F.isnull(field) | F.trim(field).isin(*numerals.MISSING_MARKERS)
-
-
-def _any_missing(fields: Sequence[str]) -> Column:
-    # The overlap is null, not false, when no marker is found but some field is null.
-    overlap = F.arrays_overlap(F.array(*map(F.trim, fields)), F.lit(list(numerals.MISSING_MARKERS)))
-    return F.coalesce(overlap, F.lit(True))
-
-
 def drop_incomplete(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Drop the records in which any of the fields is missing."""
-    return records.where(~_any_missing(fields))
+    return records.where(f"NOT {numerals.any_missing(*fields)}")
 
 
 def binarize_target(records: DataFrame) -> DataFrame:
     """Replace the graded diagnosis by 1 for any positive grade and 0 otherwise."""
-    return records.withColumn("target", numerals.to_diagnosis("target"))
+    return records.withColumn("target", F.expr(numerals.to_diagnosis("target")))
 
 
 def decode_gender(records: DataFrame) -> DataFrame:
     """Replace the gender code by its name; an unknown code becomes null."""
-    return records.withColumn("gender", numerals.to_gender("gender"))
+    return records.withColumn("gender", F.expr(numerals.to_gender("gender")))
 
 
 def conform_types(records: DataFrame) -> DataFrame:
     """Give the twelve numeric fields their stored types; a value that does not fit becomes null."""
-    return records.withColumns({field: numerals.to_number(field, FIELD_TYPES[field]) for field in _NUMBERS})
+    return records.withColumns({field: F.expr(numerals.to_number(field, FIELD_TYPES[field])) for field in _NUMBERS})
 
 
 def stamp_created_at(records: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -56,6 +44,16 @@ def stamp_created_at(records: DataFrame, at: datetime | None = None) -> DataFram
     return records.withColumn("created_at", F.current_timestamp() if at is None else F.lit(at))
 
 
+def _computed_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add columns through a generator. A filter on a plain projection would repeat their expressions."""
+    members = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({members})))")
+
+
+def _first_of(conditions: Mapping[str, str]) -> str:
+    return f"CASE {' '.join(f'WHEN {condition} THEN {label!r}' for label, condition in conditions.items())} END"
+
+
 def screen(records: DataFrame) -> DataFrame:
     """Convert the 14 text fields and decide the fate of every record.
 
@@ -69,23 +67,20 @@ def screen(records: DataFrame) -> DataFrame:
     values = {field: numerals.cast_rounded(field, FIELD_TYPES[field]) for field in _NUMBERS}
     values |= {field: recode(field) for field, recode in _RECODED.items()}
     # Searching the whole record for foreign characters is much cheaper than searching each field.
-    values["foreign"] = numerals.has_foreign_character(F.concat(*_NUMBERS))
-    # Filters cannot be pushed through a generator, so each value is converted once, not once per use.
-    converted = records.select("*", as_rows([{f"_{name}": value for name, value in values.items()}]))
-
-    verdicts = {MALFORMED: F.isnotnull(MALFORMED_LINE)} if MALFORMED_LINE in records.columns else {}
-    verdicts[LOADED] = ~F.col("_foreign") & all_of(F.isnotnull(f"_{field}") for field in FIELDS)
-    verdicts[INCOMPLETE] = _any_missing(FIELDS)
-    judged = converted.select("*", as_rows([{"status": first_label(verdicts, REJECTED)}]))
-
-    faults = {field: F.isnull(f"_{field}") | numerals.has_foreign_character(field) for field in FIELDS}
-    is_rejected = F.col("status") == REJECTED
-    return judged.select(
-        *(records[f"`{name}`"] for name in records.columns if name not in FIELDS),
-        *(F.col(f"_{field}").alias(field) for field in FIELDS),
+    values["foreign"] = numerals.has_foreign_character(f"concat({', '.join(_NUMBERS)})")
+    converted = _computed_once(records, {f"_{name}": value for name, value in values.items()})
+
+    verdicts = {MALFORMED: f"{MALFORMED_LINE} IS NOT NULL"} if MALFORMED_LINE in records.columns else {}
+    verdicts[LOADED] = " AND ".join(["NOT _foreign", *(f"_{field} IS NOT NULL" for field in FIELDS)])
+    verdicts[INCOMPLETE] = numerals.any_missing(*FIELDS)
+    verdicts[REJECTED] = "true"
+    faults = {field: f"_{field} IS NULL OR {numerals.has_foreign_character(field)}" for field in FIELDS}
+    return _computed_once(converted, {"status": _first_of(verdicts)}).selectExpr(
+        *(f"`{name}`" for name in records.columns if name not in FIELDS),
+        *(f"_{field} AS {field}" for field in FIELDS),
         "status",
-        F.when(is_rejected, first_label(faults)).alias("reject_reason"),
-        F.when(is_rejected, F.array(*FIELDS)).alias("raw"),
+        f"if(status = '{REJECTED}', {_first_of(faults)}, NULL) AS reject_reason",
+        f"if(status = '{REJECTED}', array({', '.join(FIELDS)}), NULL) AS raw",
     )
 
 
@@ -96,13 +91,12 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def refused(screened: DataFrame) -> DataFrame:
     """The rejected and malformed records as they came, with ``reject_reason`` and the ``raw_value``."""
-    raw = F.col("raw")
-    position = F.array_position(F.lit(list(FIELDS)), F.col("reject_reason")).cast("int")
+    faulty_text = F.expr(f"get(raw, int(array_position(array{FIELDS}, reject_reason)) - 1)")
     line = MALFORMED_LINE if MALFORMED_LINE in screened.columns else F.lit(None)
-    originals = {field: raw[index] for index, field in enumerate(FIELDS)}
+    originals = {field: F.expr(f"raw[{index}]") for index, field in enumerate(FIELDS)}
     return (
         screened.where(F.col("status").isin(REJECTED, MALFORMED))
-        .withColumn("raw_value", F.coalesce(F.get(raw, position - 1), line))
+        .withColumn("raw_value", F.coalesce(faulty_text, line))
         .withColumns({**originals, "reject_reason": F.coalesce("reject_reason", "status")})
         .drop("status", "raw", MALFORMED_LINE)
     )

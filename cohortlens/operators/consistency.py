@@ -40,7 +40,7 @@ def chest_pain_coding(records: DataFrame, by: str = "file_name") -> DataFrame:
     """
     code = F.col("code")
     files = (
-        records.select(by, to_number("chest_pain_type", FIELD_TYPES["chest_pain_type"]).alias("code"))
+        records.select(by, F.expr(to_number("chest_pain_type", FIELD_TYPES["chest_pain_type"])).alias("code"))
         .groupBy(by)
         .agg(
             F.count(code).alias("coded_count"),

@@ -32,13 +32,16 @@ def split_lines(lines: DataFrame, missing: str = RAW_MISSING_MARKER) -> DataFram
     Blank lines are skipped. Nothing is quoted, so every comma separates. A line with another number
     of fields, or a line break in it, keeps its text in ``malformed_line`` and has no fields.
     """
-    carried = [name for name in lines.columns if name != "line"]
     is_sound = (field_count(F.col("line")) == len(FIELDS)) & ~has_line_break()
-    judged = lines.where(F.trim("line") != "").select(
-        *carried,
-        F.when(is_sound, F.split("line", ",")).alias("_cells"),
-        F.when(~is_sound, F.col("line")).alias(MALFORMED_LINE),
+    judged = lines.where(F.trim("line") != "").withColumns(
+        {
+            MALFORMED_LINE: F.when(~is_sound, F.col("line")),
+            "_cells": F.when(is_sound, F.split("line", ",")),
+            "_markers": F.lit([missing, *MISSING_MARKERS]),
+        }
+    )
+    return (
+        judged.withColumns({field: F.expr(f"trim(_cells[{index}])") for index, field in enumerate(FIELDS)})
+        .withColumns({field: F.expr(f"if(array_contains(_markers, {field}), NULL, {field})") for field in FIELDS})
+        .drop("line", "_cells", "_markers")
     )
-    texts = {field: F.trim(F.col("_cells")[index]) for index, field in enumerate(FIELDS)}
-    fields = (F.when(~text.isin(missing, *MISSING_MARKERS), text).alias(name) for name, text in texts.items())
-    return judged.select(*carried, *fields, MALFORMED_LINE)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import add_up, any_of, as_rows
+from cohortlens.functions.columns import any_of, as_rows
 from cohortlens.functions.measures import ratio
+from cohortlens.functions.numerals import is_missing
 from cohortlens.operators import cleaning
 from cohortlens.operators.skew import hot_values
 from cohortlens.operators.tallies import grand_totals, sum_or_zero
@@ -73,9 +74,9 @@ def load_audit(records: DataFrame, by: str = "file_name") -> DataFrame:
 def missing_field_patterns(records: DataFrame) -> DataFrame:
     """How often each combination of fields is missing together; the empty one is a complete record."""
     bits = {field: 2**index for index, field in enumerate(FIELDS)}
-    pattern = add_up(cleaning.is_missing(field).cast("int") * bit for field, bit in bits.items())
-    patterns = records.groupBy(pattern.alias("pattern")).agg(F.count("*").alias("row_count"))
-    names = (F.when(F.col("pattern").bitwiseAND(bit) > 0, field) for field, bit in bits.items())
+    pattern = " + ".join(f"if({is_missing(field)}, {bit}, 0)" for field, bit in bits.items())
+    patterns = records.groupBy(F.expr(pattern).alias("pattern")).agg(F.count("*").alias("row_count"))
+    names = (F.expr(f"if(pattern & {bit} > 0, '{field}', NULL)") for field, bit in bits.items())
     return patterns.select(
         F.concat_ws(",", *names).alias("missing_fields"),
         F.bit_count("pattern").alias("field_count"),

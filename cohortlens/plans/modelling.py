@@ -15,8 +15,9 @@ log = logging.getLogger(__name__)
 
 
 def score_patients(patients: DataFrame, output_dir: str) -> DataFrame:
-    """Return every record's cross-fitted risk score, and write each fold's accuracy to ``folds``."""
-    scores = disease_risk_scores(patients)
+    """Write every record's cross-fitted risk score to ``scores``, and each fold's accuracy to ``folds``."""
+    disease_risk_scores(patients).write.mode("overwrite").parquet(f"{output_dir}/scores")
+    scores = patients.sparkSession.read.parquet(f"{output_dir}/scores")
     write_csv(score_report(scores, has_disease(), ["fold"]), f"{output_dir}/folds")
     log.info("the area under the ROC curve of each fold is in %s/folds", output_dir)
     return scores

@@ -46,6 +46,7 @@ def stage_records(records: DataFrame, staged_dir: str, quarantine_dir: str) -> S
         preview=[row.asDict() for row in preview.collect()],
     )
     log.info("staged %d rows and set aside %d malformed lines", report.row_count, report.malformed_count)
+    log.info("filled values in the %d columns: %s", report.column_count, report.non_null_counts)
     return report
 
 

@@ -52,9 +52,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Its lineage stays, so lost blocks are recomputed."""
-    frame.persist()
+def cached(frame: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so lost blocks are recomputed.
+
+    Small shuffle partitions are merged first, unless later joins are to reuse the partitioning.
+    """
+    may_merge = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": str(not keep_partitioning)}
+    with settings(frame.sparkSession, may_merge):
+        frame.persist()
     try:
         yield frame
     finally:

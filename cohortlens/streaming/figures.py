@@ -76,7 +76,7 @@ def live_regional_prevalence(feed: Feed, geography: DataFrame, output_dir: str)
     addresses are worked out once per run.
     """
     sink = MergeSink(output_dir, feed.checkpoint_dir, lambda rows: disease_rate_by(rows, "region", "area"))
-    with cached(current_regions(geography)) as regions:
+    with cached(current_regions(geography), keep_partitioning=True) as regions:
 
         def merge(batch: DataFrame, batch_id: int) -> None:
             sink.merge(tally_by_region(batch, regions, ["area"]).select("*", disease_fraction()), batch_id)

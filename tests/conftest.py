@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
-        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

@@ -93,10 +93,10 @@ def read_by_hand(text):
 @given(st.lists(st.text("0001459.+- e\n", max_size=7) | st.text("0123456789.", max_size=50), min_size=50))
 @example([*ODD_TEXT, "1\n", "-2147483648.49", "-2147483648.5"])
 def test_numerals_are_read_as_exact_decimals(spark, texts):
-    readings = F.struct(
+    readings = (
         numerals.to_number("x", FIELD_TYPES["age"]),
         numerals.to_number("x", FIELD_TYPES["oldpeak"]),
         numerals.to_gender("x"),
         numerals.to_diagnosis("x"),
     )
-    assert evaluate(spark, readings, zip(texts), "x string") == list(map(read_by_hand, texts))
+    assert evaluate(spark, F.struct(*map(F.expr, readings)), zip(texts), "x string") == list(map(read_by_hand, texts))

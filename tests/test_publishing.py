@@ -1,5 +1,6 @@
 import json
 
+import pandas as pd
 import pyarrow.dataset as ds
 import pytest
 
@@ -11,7 +12,7 @@ from cohortlens.runtime import settings
 from cohortlens.sources.clustered import read_clustered, write_clustered
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.tables import read_patients
-from tests.rows import bag, patients
+from tests.rows import bag, column, patients
 
 
 @pytest.fixture
@@ -37,6 +38,14 @@ def test_the_report_holds_what_each_analysis_gives_on_its_own(spark, records, tm
         assert bag(read_csv(spark, f"{tmp_path}/{name}", alone.schema)) == bag(alone)
 
 
+def test_a_sorted_result_stays_sorted_across_its_files(spark, records, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        publishing.analysis_report(records, str(tmp_path))
+    parts = [pd.read_csv(file) for file in sorted((tmp_path / "high_risk_patients").glob("*.csv"))]
+    assert len(parts) > 1
+    assert list(pd.concat(parts).patient_id) == column(analyses.high_risk_patients(records), "patient_id")
+
+
 @pytest.mark.parametrize("cohort", [Cohort(), Cohort(gender="Female", age=(40, None)), Cohort(risk_levels=[])])
 def test_a_refresh_replaces_the_last_and_publishes_the_headline_numbers(spark, records, tmp_path, cohort):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
