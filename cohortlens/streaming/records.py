@@ -15,9 +15,9 @@ from cohortlens.runtime import local_frame, shuffle_partitions
 from cohortlens.schema import PATIENTS, RAW_LINES, STAGED_RECORDS
 from cohortlens.sources.csv_files import CSV_DIALECT
 from cohortlens.streaming.feed import LARGE_STATE, Feed
+from cohortlens.streaming.repeats import first_seen
 from cohortlens.streaming.sinks import MergeSink
 
-_ALERT_LANES = 256
 _CURRENT_READINGS = ("age", "cholesterol", "resting_bp", "bmi", "target")
 _CURRENT_COLUMNS = ("subject_id", "patient_id", "observed_on", *_CURRENT_READINGS)
 
@@ -39,7 +39,7 @@ def stream_load_lines(feed: Feed, table_dir: str) -> None:
     can be delivered again at any time, so the state keeps the place of every line seen: two integers
     per line, on disk.
     """
-    screened = _screen_lines(feed.read(RAW_LINES).dropDuplicates(list(LINE_KEY)))
+    screened = _screen_lines(first_seen(feed.read(RAW_LINES).drop("landed_at"), LINE_KEY))
     feed.run(screened.writeStream.format("parquet").partitionBy("status").option("path", table_dir), LARGE_STATE)
 
 
@@ -51,21 +51,10 @@ def read_streamed_lines(spark: SparkSession, table_dir: str) -> tuple[DataFrame,
 
 
 def high_risk_alerts(feed: Feed, alerts_dir: str) -> None:
-    """Append an alert for a high-risk record as it arrives, at most once per person and day.
-
-    Streaming deduplication does not combine rows before its shuffle, and a shared subject number can
-    hold much of a day's records. They are thinned out in parallel lanes first.
-    """
+    """Append an alert for a high-risk record as it arrives, at most once per person and day."""
     day = ["subject_id", "observed_on"]
-    alerts = (
-        visits(feed.read(PATIENTS))
-        .where(on_high_risk_list())
-        .select(*day, "patient_id", "cholesterol", "resting_bp")
-        .withColumn("lane", F.pmod(F.hash("patient_id"), _ALERT_LANES))
-        .dropDuplicates([*day, "lane"])
-        .drop("lane")
-        .dropDuplicates(day)
-    )
+    qualifying = visits(feed.read(PATIENTS)).where(on_high_risk_list())
+    alerts = first_seen(qualifying.select(*day, "patient_id", "cholesterol", "resting_bp"), day)
     feed.run(alerts.writeStream.format("parquet").option("path", alerts_dir), LARGE_STATE)
 
 
