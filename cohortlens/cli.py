@@ -10,6 +10,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens import storage
 from cohortlens.functions.risk import RISK_LEVELS
 from cohortlens.models.risk import train_risk_model
 from cohortlens.operators.cohorts import AGE_RANGE, BP_RANGE, CHOLESTEROL_RANGE, Cohort
@@ -17,10 +18,10 @@ from cohortlens.operators.deliveries import CANDIDATES
 from cohortlens.plans import chain, loading, publishing, staging
 from cohortlens.queries.catalog import named_queries
 from cohortlens.runtime import build_session
-from cohortlens.sources.csv_files import INPUT_ORDER, scan_header_csv, scan_raw_csv
+from cohortlens.sources.csv_files import INPUT_ORDER, scan_delivery_folders, scan_header_csv, scan_raw_csv
 from cohortlens.sources.jdbc import Database, scan_jdbc
 from cohortlens.sources.store import PatientStore
-from cohortlens.streaming import figures, records
+from cohortlens.streaming import figures, latest, records
 from cohortlens.streaming.feed import Feed
 
 # Credentials come from the environment, so that they show in no process list or shell history.
@@ -65,6 +66,12 @@ def _patient_source(parser: argparse.ArgumentParser) -> None:
     _DATABASE(parser)
 
 
+def _delivery_source(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--folders", metavar="PATH", help="a folder with one subfolder per delivery")
+    source.add_argument("--uploads", metavar="PATH", help="a Parquet table of delivered files")
+
+
 def _feed_options(parser: argparse.ArgumentParser) -> None:
     _path("--landing", "the folder in which Parquet files land")(parser)
     _path("--checkpoint", "this job's own checkpoint folder")(parser)
@@ -99,8 +106,8 @@ def _patients(spark: SparkSession, args: Arguments) -> DataFrame:
         return scan_jdbc(spark, _database(args), args.table)
     if args.parquet:
         return spark.read.parquet(args.parquet)
-    store = _store(spark, args)
-    if not store.deliveries():
+    store = _store(spark, args) if storage.exists(spark, args.store) else None
+    if not (store and store.deliveries()):
         raise FileNotFoundError(f"nothing has been loaded into {args.store}")
     return store.read()
 
@@ -131,7 +138,7 @@ def _append(spark: SparkSession, args: Arguments):
 
 @_command(
     "setup-store",
-    _path("--uploads", "a Parquet table of delivered files"),
+    _delivery_source,
     _option("--candidates", nargs="+", default=CANDIDATES, metavar="NAME", help="most preferred first"),
     _STORE,
     _DATABASE,
@@ -140,8 +147,8 @@ def _append(spark: SparkSession, args: Arguments):
 )
 def _setup_store(spark: SparkSession, args: Arguments):
     """Load the first candidate file of every delivery folder into a new patient store."""
-    uploads, store = spark.read.parquet(args.uploads), _store(spark, args)
-    return loading.setup_patient_store(uploads, store, args.quarantine, args.candidates, args.replace)
+    uploads = scan_delivery_folders(spark, args.folders) if args.folders else spark.read.parquet(args.uploads)
+    return loading.setup_patient_store(uploads, _store(spark, args), args.quarantine, args.candidates, args.replace)
 
 
 @_command(
@@ -200,6 +207,12 @@ def _train(spark: SparkSession, args: Arguments):
     train_risk_model(_patients(spark, args), args.output)
 
 
+@_command("refresh-extract", _feed_options, _option("--as-csv", action="store_true", help="instead of Parquet"))
+def _refresh_extract(spark: SparkSession, args: Arguments):
+    """Append newly landed records to the master extract."""
+    records.refresh_extract(_feed(spark, args), args.output, args.as_csv)
+
+
 @_command("live-risk-scoring", _feed_options, _path("--model", "a folder written by train"))
 def _live_risk_scoring(spark: SparkSession, args: Arguments):
     """Score staged records with a saved model as they land."""
@@ -222,10 +235,9 @@ def _stream_command(job: Callable[[Feed, str], None]) -> None:
     _command(job.__name__.replace("_", "-"), _feed_options)(handler)
 
 
-_stream_command(records.refresh_extract)
 _stream_command(records.stream_load_lines)
 _stream_command(records.high_risk_alerts)
-_stream_command(records.live_latest_record)
+_stream_command(latest.live_latest_record)
 _stream_command(figures.live_kpis)
 _stream_command(figures.live_monthly_prevalence)
 _stream_command(figures.refresh_statistics)

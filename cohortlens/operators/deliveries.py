@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import as_rows, first_label
 from cohortlens.operators.lines import field_count
+from cohortlens.runtime import shuffle_partitions
 from cohortlens.schema import FIELDS, MALFORMED_LINE
 
 # The file names to look for in a folder, most preferred first.
@@ -95,7 +96,8 @@ def delivered_records(files: DataFrame, candidates: Sequence[str] = CANDIDATES)
     """
     chosen = _first_candidate(files, candidates, ["body"])
     is_large = F.octet_length("body") > _LARGE_FILE_BYTES
-    spread = _data_lines(chosen.where(is_large)).repartition("folder_id", "line_no")
+    tasks = shuffle_partitions(files.sparkSession)
+    spread = _data_lines(chosen.where(is_large)).repartition(tasks, "folder_id", "line_no")
     lines = _data_lines(chosen.where(~is_large)).union(spread).withColumn("cells", F.split("line", ","))
     return lines.select(
         "folder_id",

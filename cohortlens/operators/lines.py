@@ -37,11 +37,12 @@ def split_lines(lines: DataFrame, missing: str = RAW_MISSING_MARKER) -> DataFram
         {
             MALFORMED_LINE: F.when(~is_sound, F.col("line")),
             "_cells": F.when(is_sound, F.split("line", ",")),
-            "_markers": F.lit([missing, *MISSING_MARKERS]),
+            "_marker": F.lit(missing),
         }
     )
+    markers = ", ".join(["_marker", *map(repr, MISSING_MARKERS)])
     return (
         judged.withColumns({field: F.expr(f"trim(_cells[{index}])") for index, field in enumerate(FIELDS)})
-        .withColumns({field: F.expr(f"if(array_contains(_markers, {field}), NULL, {field})") for field in FIELDS})
-        .drop("line", "_cells", "_markers")
+        .withColumns({field: F.expr(f"if({field} IN ({markers}), NULL, {field})") for field in FIELDS})
+        .drop("line", "_cells", "_marker")
     )

@@ -67,6 +67,19 @@ def scan_header_csv(spark: SparkSession, candidates: Sequence[str], ordered: boo
     return scan.select(*fields, MALFORMED_LINE)
 
 
+def scan_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The non-empty files in the subfolders of ``root``, each as one row under its folder's name.
+
+    A file has to fit in memory. Read larger ones with :func:`scan_header_csv`, which splits them.
+    """
+    parts = F.split("path", "/")
+    return spark.read.load(f"{root}/*/*", format="binaryFile").select(
+        F.element_at(parts, -2).alias("folder_id"),
+        F.element_at(parts, -1).alias("file_name"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by the table as CSV, one file per partition."""
     table.write.mode("overwrite").options(**CSV_DIALECT).csv(path)

@@ -35,6 +35,7 @@ class PatientStore:
         self.name = f"`{database}`.`{table}`"
         self.location = f"{root}/{table}"
 
+        storage.make_folder(spark, self.location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :root", {"root": root})
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({STORED_RECORD.toDDL()}, delivery STRING) "

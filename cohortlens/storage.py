@@ -19,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = locate(spark, path)
+    files.mkdirs(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    files, location = locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     files, location = locate(spark, path)
@@ -36,6 +47,12 @@ def touch(spark: SparkSession, path: str) -> None:
     files.create(location, True).close()
 
 
+def marked_number(spark: SparkSession, prefix: str) -> int | None:
+    """The highest number that follows ``prefix`` in the path of a marker file, if there is one."""
+    stem = prefix.rpartition("/")[2]
+    return max((int(path.rpartition(stem)[2]) for path in glob(spark, f"{prefix}*")), default=None)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -51,8 +68,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Create a uniquely named folder under the shared root."""
     folder = f"{shared_root(spark)}/cohortlens-{purpose}-{uuid.uuid4().hex}"
-    files, location = locate(spark, folder)
-    files.mkdirs(location)
+    make_folder(spark, folder)
     return folder
 
 

@@ -1,25 +1,18 @@
-"""Streams that keep tables of records current. No record is ever dropped for being late."""
+"""Streams that append to tables of records. No record is ever dropped for being late."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohortlens import storage
-from cohortlens.functions.risk import on_high_risk_list, risk_level
+from cohortlens.functions.risk import on_high_risk_list
 from cohortlens.models.risk import load_risk_model, score_records
 from cohortlens.operators import cleaning
 from cohortlens.operators.extracts import master_extract
 from cohortlens.operators.lines import LINE_KEY, split_lines
-from cohortlens.operators.visits import latest_visits, visits
-from cohortlens.runtime import local_frame, shuffle_partitions
+from cohortlens.operators.visits import visits
+from cohortlens.runtime import local_frame
 from cohortlens.schema import PATIENTS, RAW_LINES, STAGED_RECORDS
 from cohortlens.sources.csv_files import CSV_DIALECT
 from cohortlens.streaming.feed import LARGE_STATE, Feed
 from cohortlens.streaming.repeats import first_seen
-from cohortlens.streaming.sinks import MergeSink
-
-_CURRENT_READINGS = ("age", "cholesterol", "resting_bp", "bmi", "target")
-_CURRENT_COLUMNS = ("subject_id", "patient_id", "observed_on", *_CURRENT_READINGS)
 
 
 def refresh_extract(feed: Feed, extract_dir: str, as_csv: bool = False) -> None:
@@ -58,39 +51,6 @@ def high_risk_alerts(feed: Feed, alerts_dir: str) -> None:
     feed.run(alerts.writeStream.format("parquet").option("path", alerts_dir), LARGE_STATE)
 
 
-def _bucket_count(feed: Feed, wanted: int | None) -> int:
-    """The number of buckets, which the first run chooses for good."""
-    mark = f"{feed.checkpoint_dir}/_BUCKETS_"
-    chosen = [int(path.rpartition("_")[2]) for path in storage.glob(feed.spark, f"{mark}*")]
-    if chosen and wanted not in (None, *chosen):
-        raise ValueError(f"the table was created with {chosen[0]} buckets, not {wanted}")
-    count = chosen[0] if chosen else wanted or shuffle_partitions(feed.spark)
-    storage.touch(feed.spark, f"{mark}{count}")
-    return count
-
-
-def live_latest_record(feed: Feed, table_dir: str, buckets: int | None = None) -> None:
-    """Upsert each person's latest examination. An older one that arrives late replaces nothing.
-
-    The table is partitioned into ``buckets`` by a hash of the subject, by default one per shuffle partition.
-    A batch is first reduced to a row per person, and then merged with the buckets that it touches.
-    """
-    bucket = F.pmod(F.hash("subject_id"), _bucket_count(feed, buckets)).alias("bucket")
-
-    def latest(records: DataFrame) -> DataFrame:
-        return latest_visits(records, _CURRENT_READINGS).select(*_CURRENT_COLUMNS, risk_level(), bucket)
-
-    sink = MergeSink(table_dir, feed.checkpoint_dir, latest, partition="bucket")
-    records = feed.read(PATIENTS).select(*_CURRENT_COLUMNS)
-    feed.run(records.writeStream.foreachBatch(lambda batch, batch_id: sink.merge(latest(batch), batch_id)))
-
-
-def read_latest_records(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table that :func:`live_latest_record` keeps, even while it has no rows."""
-    schema = StructType([PATIENTS[name] for name in _CURRENT_COLUMNS]).add("risk_level", "string")
-    return spark.read.schema(schema).parquet(table_dir).select(*schema.names)
-
-
 def live_risk_scoring(feed: Feed, model_dir: str, scores_dir: str) -> None:
     """Append a saved model's probability of disease for every staged record that would load."""
     records = cleaning.accepted(cleaning.screen(feed.read(STAGED_RECORDS)))

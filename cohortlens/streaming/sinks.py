@@ -3,11 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import storage
 
+_BATCH_MARK = "_BATCH_"
+
 
 def replacing(path: str) -> Callable[[DataFrame, int], None]:
     """A sink for streams that emit their complete result in every batch."""
@@ -31,20 +33,23 @@ class MergeSink:
     combine: Callable[[DataFrame], DataFrame]
     partition: str | None = None
 
+    @property
+    def _pending_dir(self) -> str:
+        return f"{self.checkpoint_dir}/merged"
+
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The batch whose result was last worked out; None if the last attempt stopped, or at the start."""
+        return storage.marked_number(spark, f"{self._pending_dir}/{_BATCH_MARK}")
+
     def merge(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch, and return the rows that were rewritten."""
-        spark, pending_dir = changes.sparkSession, f"{self.checkpoint_dir}/merged"
-        mark = f"{pending_dir}/_BATCH_"
-        marked = [int(path.rpartition("_")[2]) for path in storage.glob(spark, f"{mark}*")]
-        latest = max(marked, default=-1)
-        if batch_id > latest:
+        spark, pending_dir = changes.sparkSession, self._pending_dir
+        latest = self.last_batch(spark)
+        if latest is None or batch_id > latest:
             # A new checkpoint reads the landing folder from its start, so batch 0 starts the table anew.
             rows = changes.unionByName(self._stored(changes)) if batch_id > 0 else changes
-            merged = self.combine(rows)
-            if self.partition:
-                merged = merged.hint("rebalance", self.partition)
-            merged.write.mode("overwrite").parquet(pending_dir)
-            storage.touch(spark, f"{mark}{batch_id}")
+            self.combine(rows).write.mode("overwrite").parquet(pending_dir)
+            storage.touch(spark, f"{pending_dir}/{_BATCH_MARK}{batch_id}")
             latest = batch_id
 
         merged = spark.read.schema(changes.schema).parquet(pending_dir)

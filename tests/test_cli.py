@@ -5,15 +5,15 @@ import pytest
 
 from cohortlens.cli import main
 from cohortlens.sources.embedded import embedded_database
-from tests.rows import EDGE_LINES, HEADER, column, patients, staged
+from tests.rows import EDGE_LINES, HEADER, column, line, patients, staged
 
 
 @pytest.fixture
 def run(spark, tmp_path, database_name, capsys):
     """Run a command line in which ``~`` is the test's folder, and return what it printed."""
 
-    def command(line: str) -> str:
-        main([word.replace("~", str(tmp_path)) for word in line.replace("$DB", database_name).split()])
+    def command(text: str) -> str:
+        main([word.replace("~", str(tmp_path)) for word in text.replace("$DB", database_name).split()])
         return capsys.readouterr().out
 
     (tmp_path / "raw").mkdir()
@@ -49,6 +49,14 @@ def test_a_store_from_uploads(run, small_tables):
     assert json.loads(run(f"setup-store {uploads} --store ~/s --database $DB --quarantine ~/q"))["rows_loaded"]
 
 
+def test_a_store_from_delivery_folders(spark, run, tmp_path, database_name):
+    for path, age in {"week 2/staged.csv": "42", "week 1/backup.csv": "9", "week 1/revised.csv": "41"}.items():
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_text(f"{HEADER}\n{line(age=age)}\n")
+    run("setup-store --folders ~/in --store ~/s --database $DB --quarantine ~/q")
+    assert column(spark.table(f"{database_name}.patients"), "age", "patient_id") == [41, 42]
+
+
 def test_through_a_relational_database(spark, run, tmp_path):
     (tmp_path / "staged.csv").write_text(f"{HEADER}\n{EDGE_LINES}")
     with embedded_database(spark) as database:

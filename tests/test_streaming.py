@@ -19,7 +19,7 @@ from cohortlens.operators.visits import latest_visits, visits
 from cohortlens.runtime import local_frame, settings
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.tables import read_patients, read_table
-from cohortlens.streaming import figures, records
+from cohortlens.streaming import figures, latest, records
 from cohortlens.streaming.feed import Feed
 from cohortlens.streaming.sinks import MergeSink
 from tests.comparison import area_under_roc
@@ -135,27 +135,46 @@ def test_one_alert_per_person_and_day(spark, feed, stored, output):
 
 
 def test_the_latest_record_wins_in_any_order_of_arrival(spark, feed, stored, output):
-    run_with_mishaps(feed, stored, lambda: records.live_latest_record(feed, output))
-    current = records.read_latest_records(spark, output)
-    latest = latest_visits(stored, ["age", "cholesterol", "resting_bp", "bmi", "target"])
-    assert bag(current) == bag(latest.select("*", risk_level()).select(*current.columns))
+    run_with_mishaps(feed, stored, lambda: latest.live_latest_record(feed, output))
+    current = latest.read_latest_records(spark, output)
+    expected = latest_visits(stored, ["age", "cholesterol", "resting_bp", "bmi", "target"])
+    assert bag(current) == bag(expected.select("*", risk_level()).select(*current.columns))
 
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, feed, output):
     def upsert(*changes, buckets=None):
         land(feed, patients(spark, *changes).toArrow())
-        records.live_latest_record(feed, output, buckets)
-        return set(records.read_latest_records(spark, output).inputFiles())
+        latest.live_latest_record(feed, output, buckets)
+        return set(latest.read_latest_records(spark, output).inputFiles())
 
     assert not upsert({"subject_id": None}, buckets=4)
     before = upsert(*({"subject_id": person} for person in range(40)))
     after = upsert({"subject_id": 3, "patient_id": 99})
     assert (len(before), len(after), len(before & after)) == (4, 4, 3)
-    assert records.read_latest_records(spark, output).where("subject_id = 3").first().patient_id == 99
+    assert latest.read_latest_records(spark, output).where("subject_id = 3").first().patient_id == 99
     with pytest.raises(ValueError, match="4 buckets"):
         upsert({}, buckets=5)
 
 
+def test_small_batches_are_visible_at_once_but_merged_together(spark, feed, output, monkeypatch):
+    monkeypatch.setattr(latest, "_PARKING_SLOTS", 3)
+    land(feed, patients(spark, *({"subject_id": person} for person in range(20_000))).toArrow())
+    latest.live_latest_record(feed, output)
+    was_merged = []
+    for person in range(5):
+        files = set(Path(output).glob("current/*/*.parquet"))
+        newer = {"subject_id": person, "observed_on": date(2021, 1, 1), "age": 56}
+        older = {"subject_id": 99, "observed_on": date(2019, 1, 1), "age": 54}
+        land(feed, patients(spark, newer, older).toArrow())
+        latest.live_latest_record(feed, output)
+        forget_last_commit(feed)
+        latest.live_latest_record(feed, output)
+        was_merged.append(files != set(Path(output).glob("current/*/*.parquet")))
+        ages = bag(latest.read_latest_records(spark, output).select("age"))
+        assert ages == {(55,): 19_999 - person, (56,): person + 1}
+    assert was_merged == [False, False, True, False, False]
+
+
 def test_a_merge_recovers_from_a_stop_at_either_write(spark, tmp_path, output, monkeypatch):
     sink = MergeSink(output, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
     one = local_frame(spark, [("a", 1)], "key string, n long")
