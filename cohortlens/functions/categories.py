@@ -8,12 +8,14 @@ from pyspark.sql import Column
 from cohortlens.functions.columns import ColumnOrName, as_column, first_label
 from cohortlens.functions.measures import bin_start
 
+AGE_GROUPS = ("Under 40", "40-50", "51-60", "Over 60")
+
 
 def age_group(age: ColumnOrName = "age") -> Column:
     """The four age bands of the analyses and extracts."""
     age = as_column(age)
-    bands = {"Under 40": age < 40, "40-50": age <= 50, "51-60": age <= 60}
-    return first_label(bands, "Over 60").alias("age_group")
+    bands = dict(zip(AGE_GROUPS, (age < 40, age <= 50, age <= 60)))
+    return first_label(bands, AGE_GROUPS[-1]).alias("age_group")
 
 
 def age_decade(age: ColumnOrName = "age") -> Column:

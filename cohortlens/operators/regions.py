@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.categories import age_group
-from cohortlens.functions.columns import ColumnOrName, first_label
-from cohortlens.functions.measures import disease_fraction, ratio
+from cohortlens.functions.categories import AGE_GROUPS, age_group
+from cohortlens.functions.columns import ColumnOrName, as_rows, first_label
+from cohortlens.functions.measures import disease_fraction, has_disease, ratio
 from cohortlens.operators.tallies import COUNTS, aggregates, disease_rate_by, sum_or_zero, tally
 from cohortlens.operators.trends import with_change
 
+AREAS = ("Rural", "Urban", "Other")
+
 
 def area(area_type: ColumnOrName = "area_type") -> Column:
     """``Rural`` or ``Urban`` whatever the case and padding; anything else is ``Other``."""
@@ -30,11 +32,26 @@ def current_regions(geography: DataFrame) -> DataFrame:
     return geography.groupBy("subject_id").agg(home["region"].alias("region"))
 
 
-def tally_by_region(patients: DataFrame, regions: DataFrame, dimensions: Sequence[ColumnOrName]) -> DataFrame:
-    """Records and cases by region and further dimensions. ``regions`` has one row per person."""
-    people = tally(patients, [*dimensions, "subject_id"])
-    names = people.columns[: len(dimensions)]
-    return tally(people.join(regions, "subject_id", "left"), ["region", *names])
+def tally_by_region(
+    patients: DataFrame, regions: DataFrame, dimension: ColumnOrName, levels: Sequence[str]
+) -> DataFrame:
+    """Records and cases by region and by the levels of one more dimension that occur there.
+
+    ``regions`` has one row per person. So has the tally that meets it, which holds the levels side by side.
+    The join can then reuse the partitioning of both, and needs no shuffle of its own.
+    """
+    records = patients.select(dimension, "subject_id", "target")
+    name = records.columns[0]
+    counters = {}
+    for index, level in enumerate(levels):
+        counters[f"patient_count_{index}"] = F.col(name) == level
+        counters[f"disease_count_{index}"] = (F.col(name) == level) & has_disease()
+    people = records.groupBy("subject_id").agg(*(F.count_if(counted).alias(c) for c, counted in counters.items()))
+    totals = people.join(regions, "subject_id", "left").groupBy("region").agg(*(F.sum(c).alias(c) for c in counters))
+    by_level = as_rows(
+        {name: level, **{count: F.col(f"{count}_{index}") for count in COUNTS}} for index, level in enumerate(levels)
+    )
+    return totals.select("region", by_level).where(F.col("patient_count") > 0)
 
 
 def regional_prevalence(patients: DataFrame, geography: DataFrame) -> DataFrame:
@@ -47,7 +64,7 @@ def regional_prevalence(patients: DataFrame, geography: DataFrame) -> DataFrame:
         return ratio(total("disease_count", kind), total("patient_count", kind))
 
     return (
-        tally_by_region(patients, current_regions(geography), [area()])
+        tally_by_region(patients, current_regions(geography), area(), AREAS)
         .groupBy("region")
         .agg(
             F.sum("patient_count").alias("patient_count"),
@@ -65,7 +82,7 @@ def age_standardized_prevalence(patients: DataFrame, geography: DataFrame) -> Da
 
     The standardized rate is null for a region that lacks an age group which the table has.
     """
-    cells = tally_by_region(patients, current_regions(geography), [age_group()])
+    cells = tally_by_region(patients, current_regions(geography), age_group(), AGE_GROUPS)
     band_size = F.sum("patient_count").over(Window.partitionBy("age_group"))
     regions = (
         cells.withColumn("band_size", band_size)

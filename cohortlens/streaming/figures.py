@@ -15,7 +15,7 @@ from cohortlens.operators.extracts import (
     present_statistics,
     statistics_tally,
 )
-from cohortlens.operators.regions import area, current_regions, tally_by_region
+from cohortlens.operators.regions import AREAS, area, current_regions, tally_by_region
 from cohortlens.operators.tallies import COUNTS, aggregates, disease_rate_by, tally
 from cohortlens.runtime import cached
 from cohortlens.schema import PATIENTS
@@ -79,6 +79,6 @@ def live_regional_prevalence(feed: Feed, geography: DataFrame, output_dir: str)
     with cached(current_regions(geography), keep_partitioning=True) as regions:
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            sink.merge(tally_by_region(batch, regions, ["area"]).select("*", disease_fraction()), batch_id)
+            sink.merge(tally_by_region(batch, regions, "area", AREAS).select("*", disease_fraction()), batch_id)
 
         feed.run(feed.read(PATIENTS).select("subject_id", area(), "target").writeStream.foreachBatch(merge))

@@ -96,3 +96,10 @@ def test_summaries_scan_the_records_once(plan_of, name):
 @pytest.mark.parametrize("name", ["regional_prevalence", "regional_trends", "age_standardized_prevalence"])
 def test_the_address_history_is_never_forced_into_a_broadcast(plan_of, name):
     assert "Broadcast" not in plan_of(name)
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"), [("regional_prevalence", 2), ("age_standardized_prevalence", 2), ("risk_progress", 1)]
+)
+def test_each_table_is_shuffled_by_person_only_once(plan_of, name, tables):
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*subject_id", plan_of(name))) == tables
