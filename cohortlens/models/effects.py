@@ -33,11 +33,11 @@ def adjusted_odds_ratios(patients: DataFrame) -> DataFrame:
     """
     rows = _complete(patients, ODDS_TERMS, "target")
     scaling = Scaling.of(rows, ODDS_TERMS)
-    best = fit_logistic(rows, has_disease(), scaling.standardised()) if scaling.all_vary else None
+    best = fit_logistic(rows, has_disease(), scaling.standardised())[0] if scaling.all_vary else None
     fitted, intercept = {}, None
     if best is not None:
-        fitted = scaling.in_stored_units(best[0, 1:])
-        intercept = float(best[0, 0]) - sum(fitted[term] * scaling.means[term] for term in ODDS_TERMS)
+        fitted = scaling.in_stored_units(best[1:])
+        intercept = float(best[0]) - sum(fitted[term] * scaling.means[term] for term in ODDS_TERMS)
     table = [("intercept", intercept, None, scaling.count)]
     table += [(term, fitted.get(term), _exp(fitted.get(term)), scaling.count) for term in ODDS_TERMS]
     schema = "term string, coefficient double, odds_ratio double, record_count bigint"

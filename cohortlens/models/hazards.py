@@ -59,4 +59,5 @@ def fit_hazards(people: DataFrame, features: Sequence[str]) -> np.ndarray | None
                 magnitude=second_moments.diagonal(),
             )
 
-    return maximise(evaluate, np.zeros(len(terms)))
+    (best,) = maximise(lambda points: map(evaluate, points), [np.zeros(len(terms))])
+    return best

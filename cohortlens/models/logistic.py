@@ -17,6 +17,8 @@ from cohortlens.models.newton import TOLERANCE, Likelihood, maximise
 from cohortlens.runtime import cached
 
 _WARM_START_ROWS = 50_000
+_WARM_START_TOLERANCE = 0.05
+# The intercept is held back just enough to stay finite, so that the mean prediction stays right.
 _INTERCEPT_RIDGE_SHARE = 0.01
 
 
@@ -44,26 +46,24 @@ def _derivative_sums(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
     return task
 
 
-def _likelihood(rows: DataFrame, weights: np.ndarray, ridge: float) -> Likelihood:
-    """The joint likelihood of all models. They share no weights, so its information is block-diagonal."""
+def _likelihoods(rows: DataFrame, weights: np.ndarray, ridge: float) -> Iterator[Likelihood]:
+    """Each model's penalised likelihood at its row of ``weights``, from one pass."""
     models, size = weights.shape
     partial = rows.mapInArrow(_derivative_sums(weights), "slot int, total double")
     slots, totals = partial.groupBy("slot").sum("total").toArrow().columns
     sums = np.zeros((models, 1 + size + size**2))
     sums.flat[slots.to_numpy()] = totals.to_numpy()
 
-    point = weights.ravel()
-    penalty = np.tile([ridge * _INTERCEPT_RIDGE_SHARE] + [ridge] * (size - 1), models)
-    information = np.diag(penalty)
-    for model, products in enumerate(sums[:, 1 + size :]):
-        block = slice(model * size, (model + 1) * size)
-        information[block, block] += products.reshape(size, size)
-    return Likelihood(
-        value=sums[:, 0].sum() - penalty @ point**2 / 2,
-        gradient=sums[:, 1 : 1 + size].ravel() - penalty * point,
-        information=information,
-        magnitude=information.diagonal(),
-    )
+    penalty = np.array([ridge * _INTERCEPT_RIDGE_SHARE] + [ridge] * (size - 1))
+    for point, model_sums in zip(weights, sums):
+        (value,), gradient, products = np.split(model_sums, [1, 1 + size])
+        information = products.reshape(size, size) + np.diag(penalty)
+        yield Likelihood(
+            value=value - penalty @ point**2 / 2,
+            gradient=gradient - penalty * point,
+            information=information,
+            magnitude=information.diagonal(),
+        )
 
 
 def fit_logistic(
@@ -73,28 +73,22 @@ def fit_logistic(
     folds: int | None = None,
     ridge: float = 0.0,
     tolerance: float = TOLERANCE,
-) -> np.ndarray | None:
-    """The weights that best predict ``label`` where it is known: one row per model, intercept first.
+) -> list[np.ndarray | None]:
+    """The weights that best predict ``label`` where it is known: one array per model, intercept first.
 
     With ``folds``, model ``k`` learns from all records whose ``fold`` column is not ``k``. Features must
-    not be null. The result is None if there is no unique finite best fit, which any ``ridge`` rules out.
+    not be null. A model is None if it has no unique finite best fit, which any ``ridge`` rules out.
     On a large table a fit to a sample gives the starting point, and saves most of the full passes.
     """
     fold = F.col("fold") if folds else F.lit(-1)
     columns = [label.cast("int"), fold, *features]
     rows = records.where(label.isNotNull()).select(*(c.alias(f"c{i}") for i, c in enumerate(columns)))
-    shape = (folds or 1, 1 + len(features))
-
-    def fit(part: DataFrame, start: np.ndarray | None, tolerance: float) -> np.ndarray | None:
-        start = np.zeros(shape).ravel() if start is None else start
-        return maximise(lambda point: _likelihood(part, point.reshape(shape), ridge), start, tolerance)
-
-    start, count = None, rows.count()
+    starts, count = np.zeros((folds or 1, 1 + len(features))), rows.count()
     if count > 10 * _WARM_START_ROWS:
         with cached(rows.sample(_WARM_START_ROWS / count, seed=0).repartition(4)) as sample:
-            start = fit(sample, None, tolerance=0.05)
-    best = fit(rows, start, tolerance)
-    return None if best is None else best.reshape(shape)
+            guesses = maximise(lambda weights: _likelihoods(sample, weights, ridge), starts, _WARM_START_TOLERANCE)
+        starts = [start if guess is None else guess for start, guess in zip(starts, guesses)]
+    return maximise(lambda weights: _likelihoods(rows, weights, ridge), starts, tolerance)
 
 
 def probability(features: Sequence[Column], weights: Sequence[Column]) -> Column:

@@ -4,7 +4,7 @@ MLlib has no proportional-hazards model, and its logistic regression returns num
 maximum exists. Effect sizes are meant to be quoted, so here that case is detected and gives nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,24 +44,45 @@ class Likelihood:
         return bool(is_finite and self.value >= other.value - 1e-10 * abs(other.value))
 
 
+class _Search:
+    """One model's way to its maximum: the point to try next, and in the end the result."""
+
+    def __init__(self, start: np.ndarray, tolerance: float):
+        self.trial = start
+        self.result: np.ndarray | None = None
+        self.is_over = False
+        self._tolerance = tolerance
+        self._best_point, self._best = start, None
+
+    def advance(self, at_trial: Likelihood) -> None:
+        if self._best is not None and not at_trial.is_no_worse_than(self._best):
+            self.trial = (self._best_point + self.trial) / 2
+            return
+        self._best_point, self._best = self.trial, at_trial
+        step = at_trial.step()
+        if step is None:
+            self.is_over = True
+        elif np.all(np.abs(step) <= self._tolerance * (1 + np.abs(self.trial))):
+            self.is_over, self.result = True, self.trial + step
+        else:
+            self.trial = self.trial + step
+
+
 def maximise(
-    evaluate: Callable[[np.ndarray], Likelihood], start: np.ndarray, tolerance: float = TOLERANCE
-) -> np.ndarray | None:
-    """The coefficients at the maximum, or None if there is no unique finite one.
+    evaluate: Callable[[np.ndarray], Iterable[Likelihood]], starts: Iterable[np.ndarray], tolerance: float = TOLERANCE
+) -> list[np.ndarray | None]:
+    """Each model's coefficients at its maximum, or None if it has no unique finite one.
 
-    Collinear terms show as a flat direction. Terms that separate the outcomes show as steps that
-    never shrink. A step that overshoots is halved.
+    ``evaluate`` gets one row of coefficients per model, so that independent models can share their passes
+    over the data. Collinear terms show as a flat direction, and terms that separate the outcomes as steps
+    that never shrink. A step that overshoots is halved.
     """
-    coefficients, current = start, evaluate(start)
-    step = current.step()
+    searches = [_Search(start, tolerance) for start in starts]
     for _ in range(_MAX_PASSES):
-        if step is None:
-            return None
-        if np.all(np.abs(step) <= tolerance * (1 + np.abs(coefficients))):
-            return coefficients + step
-        trial = evaluate(coefficients + step)
-        if trial.is_no_worse_than(current):
-            coefficients, current, step = coefficients + step, trial, trial.step()
-        else:
-            step = step / 2
-    return None
+        likelihoods = evaluate(np.array([search.trial for search in searches]))
+        for search, likelihood in zip(searches, likelihoods, strict=True):
+            if not search.is_over:
+                search.advance(likelihood)
+        if all(search.is_over for search in searches):
+            break
+    return [search.result for search in searches]

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def cross_fitted(records: DataFrame, label: Column, folds: int = FOLDS) -> DataF
     """
     features = list(encode(*ALL_FACTORS).values())
     by_fold = fit_logistic(records, label, features, folds, **_SETTINGS)
-    weights = [F.get(F.lit(weight), "fold") for weight in by_fold.T]
+    weights = [F.get(F.lit(weight), "fold") for weight in np.transpose(by_fold)]
     return records.select("*", probability(features, weights))
 
 

@@ -32,7 +32,7 @@ def raw_to_extracts(records: DataFrame, work_dir: str, database: str = "cardiac"
         load_patients(staged, store, f"{work_dir}/quarantine/records", INPUT_ORDER, replace)
 
     steps = {
-        "stage": lambda: stage_records(records, staged_dir, f"{work_dir}/quarantine/lines"),
+        "stage": lambda: stage_records(records, staged_dir, f"{work_dir}/quarantine"),
         "load": load,
         "export": lambda: export_extracts(store.read(), extracts_dir),
     }

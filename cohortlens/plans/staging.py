@@ -25,13 +25,13 @@ class StagingReport:
 
 
 def stage_records(records: DataFrame, staged_dir: str, quarantine_dir: str) -> StagingReport:
-    """Replace the staged folder by the well-formed records, and the quarantine by the malformed lines.
+    """Replace the staged folder by the well-formed records, and the quarantine's ``lines`` by the others.
 
     The counts are taken while writing, and cost no pass of their own.
     """
     malformed, staged = Observation(), Observation()
-    set_aside = records.where(F.isnotnull(MALFORMED_LINE)).drop(*FIELDS)
-    set_aside.observe(malformed, F.count("*").alias("rows")).write.mode("overwrite").parquet(quarantine_dir)
+    set_aside = records.where(F.isnotnull(MALFORMED_LINE)).drop(*FIELDS).observe(malformed, F.count("*").alias("rows"))
+    set_aside.write.mode("overwrite").parquet(f"{quarantine_dir}/lines")
 
     sound = records.where(F.isnull(MALFORMED_LINE)).select(*FIELDS)
     filled = (F.count(field).alias(field) for field in FIELDS)

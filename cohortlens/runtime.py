@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation takes longer than a small query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A dashboard's queries need more than the default 100 generated classes, and would keep recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

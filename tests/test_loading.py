@@ -35,7 +35,7 @@ def test_staging_reports_what_arrived(spark, landing, tmp_path):
     assert (report.row_count, report.column_count, report.malformed_count) == (12, 14, 1)
     assert report.non_null_counts == dict.fromkeys(FIELDS, 12) | {"num_major_vessels": 11, "thal": 11}
     assert [row["age"] for row in report.preview] == ["39.0", "40", "50", "51", "60"]
-    assert column(spark.read.parquet(f"{tmp_path}/bad"), "malformed_line") == ["1,2,3"]
+    assert column(spark.read.parquet(f"{tmp_path}/bad/lines"), "malformed_line") == ["1,2,3"]
 
 
 def test_the_edge_file_loads_and_gives_the_figures_worked_out_by_hand(spark, landing, store, tmp_path):

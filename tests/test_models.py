@@ -48,7 +48,7 @@ def test_risk_scores_can_be_read_as_probabilities(records):
 
 def test_a_folds_own_labels_do_not_move_its_scores(spark, small_tables):
     records = read_patients(spark, small_tables).withColumn("fold", F.pmod(F.hash("subject_id"), 5))
-    flipped = records.withColumn("target", F.expr("if(fold = 2, 1 - target, target)"))
+    flipped = records.withColumn("target", F.expr("if(fold = 2, int(age < 45), target)"))
     before, after = (
         risk.cross_fitted(table, F.col("target")).select("fold", "probability").toPandas()
         for table in (records, flipped)

@@ -1,7 +1,10 @@
 """Streams give what the batch operators give, through restarts, replays and late arrivals."""
 
 import os
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -44,8 +47,9 @@ def stored(spark, odd_tables):
 
 def land(feed: Feed, rows) -> Path:
     file = Path(feed.landing_dir) / f"{len(os.listdir(feed.landing_dir))}.parquet"
-    pq.write_table(rows, file)
-    return file
+    hidden = file.with_name("_writing")
+    pq.write_table(rows, hidden)
+    return hidden.rename(file)
 
 
 def forget_last_commit(feed: Feed) -> None:
@@ -203,6 +207,24 @@ def test_arriving_records_are_scored_by_the_saved_model(spark, feed, output, sam
     assert scores.probability.mean() == pytest.approx(scores.target.mean(), abs=0.08)
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, feed, output):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(figures.live_kpis, replace(feed, interval="100 milliseconds"), output)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for total in (1, 2):
+                land(feed, patients(spark, {}).toArrow())
+                # The first wait can be ended by a listing that began before the file landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert spark.read.parquet(output).first().total_patients == total
+        finally:
+            query.stop()
+        running.result()
+
+
 def test_a_failing_stream_raises(feed, output):
     (Path(feed.landing_dir) / "broken.parquet").write_text("made up for the test, and not Parquet")
     with pytest.raises(StreamingQueryException):
