@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ AGE_RANGE = (20, 80)
 CHOLESTEROL_RANGE = (100, 400)
 BP_RANGE = (80, 200)
 
+# Nearly all ages, cholesterol readings and blood pressures are below this.
+_PLAUSIBLE_SPAN = 512
+
 
 def _within(reading: str, low: Column | int | None, high: Column | int | None) -> Column:
     value, low, high = F.col(reading), F.lit(low), F.lit(high)
@@ -157,14 +161,34 @@ def _age_slot(age: ColumnOrName) -> Column:
     return F.greatest(F.lit(0), F.least(F.floor(as_column(age) / 10), F.lit(10)))
 
 
+def _coarsened_readings(states: DataFrame) -> list[Column]:
+    """Age, cholesterol and blood pressure, each lowered to the first value that no state tells from it.
+
+    Values outside the plausible span stay as they are, which bounds what has to be fetched.
+    """
+    readings = {"age": "age", "cholesterol": "cholesterol", "resting_bp": "bp"}
+
+    def starts(setting: str) -> Column:
+        edges = F.col(f"{setting}_min").cast("long"), F.col(f"{setting}_max").cast("long") + 1
+        return F.concat(*(F.collect_set(F.when(edge.between(0, _PLAUSIBLE_SPAN - 1), edge)) for edge in edges))
+
+    coarsened = []
+    for reading, edges in zip(readings, states.agg(*map(starts, readings.values())).first()):
+        lowered = np.zeros(_PLAUSIBLE_SPAN, dtype=np.int32)
+        lowered[edges] = edges
+        table = ", ".join(map(str, np.maximum.accumulate(lowered)))
+        coarsened.append(F.expr(f"coalesce(get(array({table}), {reading}), {reading}) AS {reading}"))
+    return coarsened
+
+
 def saved_filter_kpis(patients: DataFrame, states: DataFrame) -> DataFrame:
     """The four headline numbers for every saved filter state, from one scan of the records.
 
-    Records are tallied by the five values that filters look at, which leaves far fewer cells than
-    records. A cell meets only the states that admit its risk level and decade of life.
+    Records that no state tells apart are tallied into one cell, so the number of cells does not grow with
+    the table. A cell meets only the states that admit its risk level and decade of life.
     """
-    cells = tally(patients, ["age", "gender", "cholesterol", "resting_bp", "target"], KPI_TOTALS)
-    cells = cells.select("*", risk_level(), _age_slot("age").alias("age_slot"))
+    cells = tally(patients, [*_coarsened_readings(states), "gender", "target", risk_level()], KPI_TOTALS)
+    cells = cells.withColumn("age_slot", _age_slot("age"))
 
     first_slot = _age_slot(F.coalesce("age_min", F.lit(0)))
     last_slot = _age_slot(F.coalesce("age_max", F.lit(100)))

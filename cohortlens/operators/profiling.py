@@ -37,8 +37,16 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 
 def preview_rows(table: DataFrame, count: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first rows in the given order, or any rows without one."""
-    return (table.orderBy(*order_by) if order_by else table).limit(count)
+    """The first rows in the given order, or any rows without one.
+
+    The last leading value is found first, from that column alone. As a filter it then lets the scan of
+    the other columns skip nearly everything.
+    """
+    if not order_by:
+        return table.limit(count)
+    leading = F.col(order_by[0])
+    last = table.select(leading).orderBy(leading).limit(count).agg(F.max(leading)).first()[0]
+    return table.where(leading.isNull() | (leading <= last)).orderBy(*order_by).limit(count)
 
 
 def _repeated_keys(patients: DataFrame) -> DataFrame:

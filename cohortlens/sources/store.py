@@ -7,7 +7,7 @@ beside the data, so a store can be opened again from any catalog. A store has on
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import storage
@@ -16,7 +16,8 @@ from cohortlens.schema import STORED_RECORD
 FIRST_DELIVERY = "initial"
 SAVE_MODES = ("errorifexists", "append", "overwrite")
 
-_LOADED_MARK = "_LOADED"
+# A mark's name ends in the delivery's largest key, so an append need not scan the table to find it.
+_LOADED_MARK = "_LOADED_"
 
 
 def _checked(name: str, pattern: str) -> str:
@@ -47,17 +48,20 @@ class PatientStore:
             raise ValueError(f"{self.name} is stored at {details['Location']}, not at {self.location}")
         self._publish()
 
-    def deliveries(self) -> list[str]:
-        """The names of the deliveries that are completely loaded."""
-        marks = storage.glob(self.spark, f"{self.location}/delivery=*/{_LOADED_MARK}")
-        return [mark.split("/")[-2].removeprefix("delivery=") for mark in marks]
+    def deliveries(self) -> dict[str, int | None]:
+        """The deliveries that are completely loaded, each with its largest key if it has records."""
+        found = {}
+        for path in storage.glob(self.spark, f"{self.location}/delivery=*/{_LOADED_MARK}*"):
+            folder, mark = path.split("/")[-2:]
+            largest = mark.removeprefix(_LOADED_MARK)
+            found[folder.removeprefix("delivery=")] = int(largest) if largest else None
+        return found
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*STORED_RECORD.names)
 
     def next_patient_id(self) -> int:
-        largest = self.read().agg(F.max("patient_id")).first()[0] if self.deliveries() else None
-        return 1 if largest is None else largest + 1
+        return max((key for key in self.deliveries().values() if key is not None), default=0) + 1
 
     def check_writable(self, mode: str, delivery: str = FIRST_DELIVERY) -> None:
         """Raise the error that :meth:`save` would, before any work is spent on the records."""
@@ -72,12 +76,14 @@ class PatientStore:
     def save(self, patients: DataFrame, mode: str = "errorifexists", delivery: str = FIRST_DELIVERY) -> None:
         """Store typed, keyed records as a delivery: the first one, one more, or in place of all."""
         self.check_writable(mode, delivery)
-        rows, folder = patients.to(STORED_RECORD), f"{self.location}/delivery={delivery}"
+        written, folder = Observation(), f"{self.location}/delivery={delivery}"
+        rows = patients.to(STORED_RECORD).observe(written, F.max("patient_id").alias("largest"))
         if mode == "overwrite":
             rows.withColumn("delivery", F.lit(delivery)).write.insertInto(self.name, overwrite=True)
         else:
             rows.write.mode("overwrite").parquet(folder)
-        storage.touch(self.spark, f"{folder}/{_LOADED_MARK}")
+        largest = written.get["largest"]
+        storage.touch(self.spark, f"{folder}/{_LOADED_MARK}{'' if largest is None else largest}")
         self._publish()
 
     def _publish(self) -> None:

@@ -2,6 +2,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cohortlens import storage
 from cohortlens.operators import analyses, deliveries
@@ -12,7 +13,7 @@ from cohortlens.runtime import local_frame
 from cohortlens.schema import FIELDS, STORED_RECORD, UPLOAD_FILES
 from cohortlens.sources.csv_files import INPUT_ORDER, scan_raw_csv
 from cohortlens.sources.store import PatientStore
-from tests.rows import EDGE_LINES, HEADER, bag, column, line, staged
+from tests.rows import EDGE_LINES, HEADER, bag, column, line, patients, staged
 
 
 class Stop(Exception):
@@ -92,7 +93,21 @@ def test_a_store_can_be_opened_from_another_catalog(spark, tmp_path, database_na
     loading.append_patients(staged(spark, {}, {}), store, "007", f"{tmp_path}/bad")
     spark.sql(f"DROP TABLE {store.name}")
     reopened = PatientStore(spark, root, database_name)
-    assert (reopened.deliveries(), reopened.next_patient_id()) == (["007"], 3)
+    assert (reopened.deliveries(), reopened.next_patient_id()) == ({"007": 2}, 3)
+
+
+def test_keys_continue_from_the_largest_stored_one_past_empty_deliveries(spark, store, tmp_path):
+    store.save(patients(spark, {"patient_id": -9}, {"patient_id": -4}))
+    assert loading.append_patients(staged(spark, {"age": None}), store, "empty", f"{tmp_path}/bad").rows_loaded == 0
+    loading.append_patients(staged(spark, {}), store, "one", f"{tmp_path}/bad")
+    assert column(store.read(), "patient_id", "patient_id") == [-9, -4, -3]
+
+
+def test_a_store_cannot_be_overwritten_from_itself(spark, store):
+    store.save(patients(spark, {}))
+    with pytest.raises(AnalysisException):
+        store.save(store.read(), "overwrite")
+    assert store.read().count() == 1
 
 
 def test_a_store_refuses_unsafe_names_and_a_second_location(spark, store, tmp_path, database_name):

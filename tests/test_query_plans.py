@@ -46,6 +46,7 @@ def test_no_python_no_cross_join_and_no_window_over_everything(plan_of, name):
     ("name", "pushed"),
     [
         ("high_risk_patients", ["GreaterThan(cholesterol,240)", "GreaterThan(resting_bp,140)", "GreaterThan(age,50)"]),
+        ("preview_rows", ["LessThanOrEqual(patient_id,"]),
         ("select_cohort", ["LessThanOrEqual(age,80)", "EqualTo(gender,Male)", "EqualTo(target,0)"]),
     ],
 )
