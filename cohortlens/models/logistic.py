@@ -32,8 +32,8 @@ def _derivative_sums(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((models, 1 + size + size**2))
         for batch in batches:
-            label, fold, *features = (column.to_numpy() for column in batch.columns)
-            terms = np.vstack([np.ones(len(label)), *features]) * (2 * label - 1)
+            side, fold = 2 * batch["label"].to_numpy() - 1, batch["fold"].to_numpy()
+            terms = np.multiply(batch["terms"].flatten().to_numpy().reshape(-1, size).T, side, order="C")
             for model, margin in enumerate(weights @ terms):
                 used = fold != model
                 # Working from the logarithm keeps both chances accurate when one of them is tiny.
@@ -81,8 +81,9 @@ def fit_logistic(
     On a large table a fit to a sample gives the starting point, and saves most of the full passes.
     """
     fold = F.col("fold") if folds else F.lit(-1)
-    columns = [label.cast("int"), fold, *features]
-    rows = records.where(label.isNotNull()).select(*(c.alias(f"c{i}") for i, c in enumerate(columns)))
+    # One array crosses into Arrow in about half the time that a column per feature takes.
+    terms = F.array(F.lit(1.0), *features).alias("terms")
+    rows = records.where(label.isNotNull()).select(label.cast("int").alias("label"), fold.alias("fold"), terms)
     starts, count = np.zeros((folds or 1, 1 + len(features))), rows.count()
     if count > 10 * _WARM_START_ROWS:
         with cached(rows.sample(_WARM_START_ROWS / count, seed=0).repartition(4)) as sample:
