@@ -63,6 +63,7 @@ def _patient_source(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--parquet", metavar="PATH", help="read stored records from Parquet files")
     source.add_argument("--jdbc-url", help="read from a relational database")
     parser.add_argument("--table", default="patients", help="with --jdbc-url: a table or a SELECT")
+    parser.add_argument("--key", default="patient_id", help="with --jdbc-url: the column that divides the read")
     _DATABASE(parser)
 
 
@@ -103,7 +104,7 @@ def _staged(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _patients(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.jdbc_url:
-        return scan_jdbc(spark, _database(args), args.table)
+        return scan_jdbc(spark, _database(args), args.table, args.key)
     if args.parquet:
         return spark.read.parquet(args.parquet)
     store = _store(spark, args) if storage.exists(spark, args.store) else None

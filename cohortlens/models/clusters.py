@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.columns import any_of
 from cohortlens.functions.measures import disease_fraction
 from cohortlens.models.scaling import Scaling
 from cohortlens.operators.tallies import COUNTS, aggregates
@@ -42,25 +43,28 @@ def _nearest(centres: Sequence[Centre]) -> Column:
 
 
 def _settle(points: DataFrame, centres: list[Centre], clusters: int, count: int) -> list[Centre]:
-    """Lloyd's iteration. An empty cluster is refilled from the point that is farthest from any centre."""
-    unchecked = None
+    """Lloyd's iteration. Each pass also checks the centres of the pass before, by counting who moves.
+
+    An empty cluster is refilled from the remotest point, unless every distinct point has its own already.
+    """
+    is_mixed = any_of(F.min(axis) < F.max(axis) for axis in _AXES)
+    previous = None
     for index in range(_MAX_PASSES):
-        moved = F.count_if(F.col("cluster") != _nearest(unchecked)) if unchecked else F.lit(count)
+        moved = F.count_if(F.col("cluster") != _nearest(previous)) if previous else F.lit(count)
         groups = (
             points.withColumn("cluster", _nearest(centres))
             .groupBy("cluster")
-            .agg(F.array(*map(F.avg, _AXES)).alias("mean"), moved.alias("moved"))
+            .agg(F.array(*map(F.avg, _AXES)).alias("mean"), moved.alias("moved"), is_mixed.alias("is_mixed"))
             .collect()
         )
         if sum(group.moved for group in groups) <= _SETTLED_SHARE * count:
-            return unchecked
+            return previous
         # The seeds saw only a sample, so they are never final.
-        unchecked, centres = centres if index else None, [group.mean for group in sorted(groups)]
-        if len(centres) < clusters:
-            remotest = F.max(F.struct(F.array_min(_distances(centres)), F.array(*_AXES)))
-            distance, point = points.agg(remotest).first()[0]
-            if distance > 1e-24:
-                unchecked, centres = None, [*centres, point]
+        previous = centres if index > 0 else None
+        centres = [group.mean for group in sorted(groups)]
+        if len(centres) < clusters and any(group.is_mixed for group in groups):
+            remotest = F.max_by(F.array(*_AXES), F.array_min(_distances(centres)))
+            previous, centres = None, [*centres, points.agg(remotest).first()[0]]
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
