@@ -244,9 +244,17 @@ _stream_command(figures.live_monthly_prevalence)
 _stream_command(figures.refresh_statistics)
 
 
+class _ListQueries(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        for name, query in named_queries().items():
+            print(f"{name:<29}{query.__doc__}")
+        parser.exit()
+
+
 @_command(
     "query",
-    _option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
+    _option("--list", action=_ListQueries, nargs=0, help="describe every query and exit"),
+    _option("name", choices=sorted(named_queries()), metavar="NAME", help="see --list"),
     _path("--data", "the folder of Parquet tables"),
     _option("--output", metavar="PATH", help="write the whole result here, under 'result'"),
 )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
@@ -126,7 +127,7 @@ def select_risk_model(patients: DataFrame, candidates: Mapping[str, Estimator] |
     with cached(_training_rows(learners)) as training:
         # Fill the cache in parallel; the candidates start by fetching single partitions.
         training.count()
-        fitted = concurrently(spark, lambda candidate: _fit(candidate, training), candidates.values())
+        fitted = concurrently(spark, *(partial(_fit, candidate, training) for candidate in candidates.values()))
     models = dict(zip(candidates, fitted))
 
     validated = _compare(patients.where(fold == _VALIDATION_FOLD), models)

@@ -1,6 +1,7 @@
 """Publish the extracts, the analysis report and the dashboard's datasets from stored records."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -35,13 +36,13 @@ def export_extracts(patients: DataFrame, output_dir: str) -> DataFrame:
 
     spark = patients.sparkSession
     schema = "extract string, row_count bigint, column_count int, disease_count bigint"
-    return local_frame(spark, concurrently(spark, export, EXTRACTS), schema)
+    return local_frame(spark, concurrently(spark, *(partial(export, name) for name in EXTRACTS)), schema)
 
 
 def analysis_report(patients: DataFrame, output_dir: str) -> DataFrame:
     """Write the seven standard analyses as CSV, and say how many rows and records each covers.
 
-    The records are scanned twice: once for the high-risk list and once for all six grouped analyses.
+    The six grouped analyses share one scan of the records.
     """
     spark = patients.sparkSession
     with cached(analyses.analysis_tally(patients)) as cells:
@@ -53,7 +54,7 @@ def analysis_report(patients: DataFrame, output_dir: str) -> DataFrame:
             covered = sum_or_zero(sizes.pop()) if sizes else F.count("*")
             return name, *_write_counted(results[name], f"{output_dir}/{name}", covered)
 
-        summary = concurrently(spark, deliver, results)
+        summary = concurrently(spark, *(partial(deliver, name) for name in results))
     return local_frame(spark, summary, "analysis string, row_count bigint, records_covered bigint")
 
 
@@ -62,11 +63,13 @@ def dashboard_refresh(patients: DataFrame, output_dir: str, cohort: Cohort = STA
 
     ``charts`` gets one Parquet dataset per chart, and ``kpis`` the headline numbers as a JSON record.
     """
-    charts_dir = f"{output_dir}/charts"
+    spark, charts_dir = patients.sparkSession, f"{output_dir}/charts"
     with cached(charts.dashboard_tally(select_cohort(patients, cohort))) as cells:
-        marks = charts.dashboard_marks(cells)
-        replace_all = marks.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        replace_all.partitionBy("chart").parquet(charts_dir)
-        kpis = analyses.kpi_summary(cells.where(~F.col("is_scatter")))
-        kpis.write.mode("overwrite").json(f"{output_dir}/kpis", ignoreNullFields=False)
-    return patients.sparkSession.read.schema(marks.schema).parquet(charts_dir).select(*marks.columns)
+        marks, kpis = charts.dashboard_marks(cells), analyses.kpi_summary(cells.where(~F.col("is_scatter")))
+        by_chart = marks.write.option("partitionOverwriteMode", "static").partitionBy("chart")
+        concurrently(
+            spark,
+            lambda: by_chart.parquet(charts_dir, mode="overwrite"),
+            lambda: kpis.write.json(f"{output_dir}/kpis", mode="overwrite", ignoreNullFields=False),
+        )
+    return spark.read.schema(marks.schema).parquet(charts_dir).select(*marks.columns)

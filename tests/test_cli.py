@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortlens.cli import main
+from cohortlens.queries.catalog import named_queries
 from cohortlens.sources.embedded import embedded_database
 from tests.rows import EDGE_LINES, HEADER, column, line, patients, staged
 
@@ -82,6 +83,12 @@ def test_a_named_query_is_shown_or_written(spark, run, small_tables, tmp_path):
     assert (tmp_path / "out" / "master").exists()
 
 
+def test_the_queries_are_listed_with_their_descriptions(run, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        run("query --list")
+    assert [entry.split()[0] for entry in capsys.readouterr().out.splitlines()] == list(named_queries())
+
+
 def test_errors_are_not_swallowed(run):
     with pytest.raises(FileNotFoundError):
         run("load --csv ~/absent --store ~/store --database $DB --quarantine ~/bad")

@@ -39,4 +39,4 @@ def test_settings_are_restored(spark):
 
 def test_a_failure_among_concurrent_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
-        runtime.concurrently(spark, lambda n: 1 / n, [1, 0, 2])
+        runtime.concurrently(spark, lambda: 1, lambda: 1 / 0, lambda: 2)
