@@ -8,6 +8,7 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     NaiveBayes,
     RandomForestClassifier,
 )
@@ -20,6 +21,7 @@ from cohortlens.functions.columns import as_rows
 from cohortlens.functions.measures import has_disease
 from cohortlens.models.evaluation import score_report
 from cohortlens.models.features import ALL_FACTORS, FOLDS, encode, fold_of
+from cohortlens.models.logistic import probability
 from cohortlens.runtime import cached, concurrently, local_frame
 
 _VALIDATION_FOLD, _TEST_FOLD = FOLDS - 2, FOLDS - 1
@@ -50,9 +52,9 @@ def default_candidates() -> dict[str, Estimator]:
 
 
 def _assemble(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """Add the features as one vector."""
+    """Add the features, each as a column and all together as a vector."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(rows.withColumns(features)).drop(*features)
+    return assembler.transform(rows.withColumns(features))
 
 
 def _training_rows(records: DataFrame) -> DataFrame:
@@ -78,6 +80,10 @@ def _fit(candidate: Estimator, training: DataFrame) -> Model:
 
 
 def _with_probability(rows: DataFrame, model: Model, name: str = "probability") -> DataFrame:
+    if isinstance(model, LogisticRegressionModel) and model.coefficientMatrix.numRows == 1:
+        # As a plain expression it stays in generated code, and the vector is never built.
+        weights = [F.lit(float(weight)) for weight in (model.intercept, *model.coefficients.toArray())]
+        return rows.withColumn(name, probability(list(map(F.col, encode(*ALL_FACTORS))), weights))
     columns = {model.probabilityCol: "_chances", model.rawPredictionCol: "", model.predictionCol: ""}
     return model.transform(rows, columns).withColumn(name, vector_to_array("_chances")[1]).drop("_chances")
 
@@ -144,5 +150,5 @@ def select_risk_model(patients: DataFrame, candidates: Mapping[str, Estimator] |
 
 def score_with_selected(patients: DataFrame, selected: PipelineModel) -> DataFrame:
     """Add the ``probability`` that a selected model, fresh or loaded, gives each record."""
-    rows = _assemble(patients, encode(*ALL_FACTORS))
-    return _with_probability(rows, selected.stages[0]).drop("features")
+    features = encode(*ALL_FACTORS)
+    return _with_probability(_assemble(patients, features), selected.stages[0]).drop("features", *features)

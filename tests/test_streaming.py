@@ -24,6 +24,7 @@ from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.tables import read_patients, read_table
 from cohortlens.streaming import figures, latest, records
 from cohortlens.streaming.feed import Feed
+from cohortlens.streaming.repeats import first_seen
 from cohortlens.streaming.sinks import MergeSink
 from tests.comparison import area_under_roc
 from tests.rows import bag, patients
@@ -138,6 +139,17 @@ def test_one_alert_per_person_and_day(spark, feed, stored, output):
     assert bag(alerts.select("subject_id", "observed_on")) == Counter({row[:2] for row in qualifying})
 
 
+def test_a_flood_of_repeats_is_thinned_out_before_the_shuffle(spark, feed):
+    flood = spark.range(50_000).select(F.least("id", F.lit(9)).alias("key"), "id")
+    land(feed, flood.toArrow())
+    writer = first_seen(feed.read(flood.schema), ["key"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=feed.checkpoint_dir)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == 10
+    assert state.customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_the_latest_record_wins_in_any_order_of_arrival(spark, feed, stored, output):
     run_with_mishaps(feed, stored, lambda: latest.live_latest_record(feed, output))
     current = latest.read_latest_records(spark, output)
