@@ -30,6 +30,15 @@ def spare_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back to its rows, among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of a join are shuffled for it. Left alone,
+    the aggregate would be joined where it lies, and one task would get all rows of that key.
+    """
+    return summary.hint("rebalance")
+
+
 def attach(frame: DataFrame, key: Column, lookup: DataFrame) -> tuple[DataFrame, str]:
     """Look each row's key up in a table of ``(key, value)``. Returns the frame and its new column's name.
 

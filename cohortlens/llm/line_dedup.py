@@ -49,8 +49,9 @@ def drop_boilerplate_lines(
     text_col: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_col: str = "n_lines_dropped",
 ) -> DataFrame:
-    """Every page without its host's boilerplate lines, and with their number as ``n_lines_dropped``.
+    """Every page without its host's boilerplate lines, and with their number in ``count_col``.
 
     A line is boilerplate if more than ``max_ratio`` of the host's pages hold it, and at least
     ``min_pages`` do, which protects the content of small sites. A share equal to the ratio stays.
@@ -76,6 +77,6 @@ def drop_boilerplate_lines(
     return (
         joined.withColumn(before, F.split(text_col, "\n"))
         .withColumn(after, F.filter(before, stays))
-        .withColumns({text_col: F.array_join(after, "\n"), "n_lines_dropped": dropped})
+        .withColumns({text_col: F.array_join(after, "\n"), count_col: dropped})
         .drop(listed, before, after)
     )

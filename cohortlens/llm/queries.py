@@ -5,13 +5,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.archiving import archive_inventory, archive_pages
 from cohortlens.llm.chat import rotate_perspectives
+from cohortlens.llm.decontamination import find_leaks
+from cohortlens.llm.licenses import scan_licenses
 from cohortlens.llm.line_dedup import drop_boilerplate_lines
 from cohortlens.llm.minhash import MinHasher
 from cohortlens.llm.near_duplicates import near_duplicate_groups
 from cohortlens.llm.packing import pack_documents, sequence_pieces
 from cohortlens.llm.quality import judge_quality
+from cohortlens.llm.style_tree import extract_main_text
 from cohortlens.llm.tables import read_corpus_table
+from cohortlens.llm.toxicity import score_toxicity, train_toxicity_model
+from cohortlens.storage import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -25,14 +31,59 @@ def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, TOKENIZER_FILE)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+        FROM pages
+    ), referring AS (
+        SELECT *, CASE WHEN payload_bytes >= 100
+                       THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+        FROM payloads
+    )
+    SELECT page_id, payload_bytes, payload_digest,
+           CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+    FROM referring
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, and list each page's record as read back from them."""
+    folder = archive_dir or new_folder(spark, "archives")
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    page_ids = {name: F.col(name).cast("long") for name in ("page_id", "refers_to")}
+    return archive_inventory(spark, folder).withColumns(page_ids)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with each item's place and edit distance."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, their strictest category, and the sentences behind them."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
+
+
+def piece_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 2,048 tokens, and list each piece with a checksum in place of its ids."""
     pieces = sequence_pieces(pack_documents(docs, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    return piece_checksums(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, its robust distance within its language and source, and whether it is kept."""
     verdicts = judge_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -55,3 +106,11 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, which share 80% of their word pairs."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), MinHasher(shingle_words=2))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that saw no label of the third of the ids that is held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_toxicity_model(docs, labels.where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -16,23 +16,39 @@ _SLICE_BYTES = 4 * 1024**2
 _WORDS_PER_CALL = 4096
 _MAX_KNOWN_WORDS = 1_000_000
 _MAX_KNOWN_IDS = 8_000_000
-_PROBE = " It's 12  words,\tor\n\nso: é ́x\r\n(end) "
+_PROBE = " It's 12.5  Words, U.S.A.,\tOr\n\nso...: É \N{COMBINING ACUTE ACCENT}x\r\n(The End.) "
+
+
+def _plainer(texts: pa.Array) -> pa.Array:
+    """The texts with fewer distinct words: no ASCII initials, and full stops and commas set off from letters."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].copy()
+    is_letter = (data | 0x20) - ord("a") < 26
+    data[1:] |= (is_letter[1:] & (data[:-1] == ord(" "))) * np.uint8(0x20)
+    stops = np.flatnonzero(is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    offsets = offsets - offsets[0]
+    buffers = offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` definition, without special tokens, padding or truncation.
 
-    Many tokenizers drop white space and treat the words between it independently. For those, each
-    distinct word is encoded once and remembered, in a store that is emptied when it is full. As a
-    broadcast value, the encoder keeps that store from task to task. Others get the texts whole.
+    Many tokenizers ignore case and white space, and treat words and punctuation independently. For those,
+    found by a probe, each distinct word is encoded once and remembered in a store that is emptied when
+    full. As a broadcast value, the encoder keeps that store from task to task. Others get the texts whole.
     """
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self.by_word = self._encode([_PROBE])[0] == list(chain.from_iterable(self._encode(_PROBE.split())))
         self._forget()
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = f"{_PROBE}{added} {added.title()}"
+        self.by_word = self._encode([probe])[0] == self._encode_by_word(pa.array([probe]))[0].tolist()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. A null text has none."""
@@ -67,7 +83,7 @@ class TextEncoder:
         return slots
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(_plainer(texts))
         coded = words.flatten().dictionary_encode()
         slots = self._slots_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         starts, ends = self._bounds[slots], self._bounds[slots + 1]
