@@ -1,7 +1,7 @@
 """Group records by age and readings with k-means. The diagnosis plays no part.
 
-MLlib places the first centres on a sample. They are then moved to the means of all records by plain
-aggregations, which needs only a few scans and no cached copy of the table.
+MLlib seeds and fits the centres on all records. It can leave a cluster empty and stops by how far the
+centres move, so plain aggregations then refill such clusters and check how many records would still move.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,6 @@ CLUSTERED_READINGS = ("age", "cholesterol", "resting_bp", "max_heart_rate", "bmi
 Centre = Sequence[float]
 
 _AXES = tuple(f"_z_{reading}" for reading in CLUSTERED_READINGS)
-_SEEDING_ROWS = 50_000
 _MAX_PASSES = 100
 # The clusters have settled when at most this share of the records is nearer to another cluster's mean.
 _SETTLED_SHARE = 0.015
@@ -49,7 +48,7 @@ def _settle(points: DataFrame, centres: list[Centre], clusters: int, count: int)
     """
     is_mixed = any_of(F.min(axis) < F.max(axis) for axis in _AXES)
     previous = None
-    for index in range(_MAX_PASSES):
+    for _ in range(_MAX_PASSES):
         moved = F.count_if(F.col("cluster") != _nearest(previous)) if previous else F.lit(count)
         groups = (
             points.withColumn("cluster", _nearest(centres))
@@ -59,8 +58,8 @@ def _settle(points: DataFrame, centres: list[Centre], clusters: int, count: int)
         )
         if sum(group.moved for group in groups) <= _SETTLED_SHARE * count:
             return previous
-        # The seeds saw only a sample, so they are never final.
-        previous = centres if index > 0 else None
+        # Centres that leave a cluster empty are never final.
+        previous = centres if len(groups) == len(centres) else None
         centres = [group.mean for group in sorted(groups)]
         if len(centres) < clusters and any(group.is_mixed for group in groups):
             remotest = F.max_by(F.array(*_AXES), F.array_min(_distances(centres)))
@@ -75,10 +74,9 @@ def cluster_records(patients: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     if scaling.count == 0:
         return records.withColumn("cluster", F.lit(0))
     points = records.withColumns(dict(zip(_AXES, scaling.standardised())))
-    sample = points.select(*_AXES).sample(min(1.0, _SEEDING_ROWS / scaling.count), seed).repartition(4)
-    vectors = sample.select(array_to_vector(F.array(*_AXES)).alias("features"))
-    seeds = KMeans(k=clusters, seed=seed, tol=0.02, maxIter=30).fit(vectors).clusterCenters()
-    return points.withColumn("cluster", _nearest(_settle(points, seeds, clusters, scaling.count))).drop(*_AXES)
+    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
+    fitted = KMeans(k=clusters, seed=seed, tol=0.02, maxIter=30).fit(vectors).clusterCenters()
+    return points.withColumn("cluster", _nearest(_settle(points, fitted, clusters, scaling.count))).drop(*_AXES)
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:

@@ -7,27 +7,42 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.measures import ratio
 
-# Probabilities closer than one step count as tied. This bounds a group's rows after the first shuffle.
-_SCORE_STEPS = 10_000
+# Scores are ranked within ranges of this many per unit of log-odds. The ranges only divide the work.
+_RANGES_PER_LOG_ODDS = 256
+
+
+def _score_range() -> Column:
+    """A number that never falls as the probability rises, and tells apart those close to 0 or 1 as well."""
+    tiny = F.lit(1e-300)
+    log_odds = F.ln(F.greatest("probability", tiny)) - F.ln(F.greatest(1 - F.col("probability"), tiny))
+    return F.floor(log_odds * _RANGES_PER_LOG_ODDS).alias("range")
 
 
 def score_report(scored: DataFrame, is_case: Column, by: Sequence[str]) -> DataFrame:
     """Per group: its size, the area under the ROC curve, and the predicted and observed disease rates.
 
-    The area is the chance that a case outranks a non-case, with ties counting half. It is null for a
-    group that lacks either.
+    The area is exactly the chance that a case outranks a non-case, with ties counting half. It is null for
+    a group that lacks either. Equal scores are counted together first, then ranked within narrow ranges,
+    and the ranges' totals supply the rest, so no group is ever sorted in one task.
     """
-    steps = scored.groupBy(*by, F.floor(F.col("probability") * _SCORE_STEPS).alias("step")).agg(
+    cases, others = F.col("cases").cast("double"), F.col("others")
+    ties = scored.groupBy(*by, "probability").agg(
         F.count_if(is_case).alias("cases"),
         F.count_if(~is_case).alias("others"),
         F.sum("probability").alias("expected"),
     )
-    others = F.col("others")
-    outranked = F.sum(others).over(Window.partitionBy(*by).orderBy("step")) - others / 2
+    outranked_nearby = F.sum(others).over(Window.partitionBy(*by, "range").orderBy("probability")) - others / 2
+    ranges = (
+        ties.select("*", _score_range())
+        .withColumn("wins", cases * outranked_nearby)
+        .groupBy(*by, "range")
+        .agg(*(F.sum(total).alias(total) for total in ("cases", "others", "expected", "wins")))
+    )
+    outranked_below = F.sum(others).over(Window.partitionBy(*by).orderBy("range")) - others
     size = F.sum("cases") + F.sum(others)
     pairs = F.sum("cases").cast("double") * F.sum(others)
     return (
-        steps.withColumn("wins", F.col("cases") * outranked)
+        ranges.withColumn("wins", F.col("wins") + cases * outranked_below)
         .groupBy(*by)
         .agg(
             size.alias("record_count"),

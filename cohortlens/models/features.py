@@ -49,9 +49,14 @@ def _encode(factor: str) -> dict[str, str]:
     return {f"{factor}_scaled": f"greatest(least({distance}, {_MAX_SPREADS}), -{_MAX_SPREADS})"}
 
 
+def feature_terms(*factors: str) -> dict[str, str]:
+    """The features of the factors by name, as Spark SQL. None is ever null."""
+    return {name: feature for factor in factors for name, feature in _encode(factor).items()}
+
+
 def encode(*factors: str) -> dict[str, Column]:
-    """The features of the factors by name. None is ever null."""
-    return {name: F.expr(feature) for factor in factors for name, feature in _encode(factor).items()}
+    """The features of the factors by name, as columns."""
+    return {name: F.expr(feature) for name, feature in feature_terms(*factors).items()}
 
 
 def fold_of(person: Column, folds: int = FOLDS) -> Column:

@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import add_up
 from cohortlens.models.newton import TOLERANCE, Likelihood, maximise
-from cohortlens.runtime import cached
 
-_WARM_START_ROWS = 50_000
-_WARM_START_TOLERANCE = 0.05
 # The intercept is held back just enough to stay finite, so that the mean prediction stays right.
 _INTERCEPT_RIDGE_SHARE = 0.01
 
@@ -78,17 +75,12 @@ def fit_logistic(
 
     With ``folds``, model ``k`` learns from all records whose ``fold`` column is not ``k``. Features must
     not be null. A model is None if it has no unique finite best fit, which any ``ridge`` rules out.
-    On a large table a fit to a sample gives the starting point, and saves most of the full passes.
     """
     fold = F.col("fold") if folds else F.lit(-1)
     # One array crosses into Arrow in about half the time that a column per feature takes.
     terms = F.array(F.lit(1.0), *features).alias("terms")
     rows = records.where(label.isNotNull()).select(label.cast("int").alias("label"), fold.alias("fold"), terms)
-    starts, count = np.zeros((folds or 1, 1 + len(features))), rows.count()
-    if count > 10 * _WARM_START_ROWS:
-        with cached(rows.sample(_WARM_START_ROWS / count, seed=0).repartition(4)) as sample:
-            guesses = maximise(lambda weights: _likelihoods(sample, weights, ridge), starts, _WARM_START_TOLERANCE)
-        starts = [start if guess is None else guess for start, guess in zip(starts, guesses)]
+    starts = np.zeros((folds or 1, 1 + len(features)))
     return maximise(lambda weights: _likelihoods(rows, weights, ridge), starts, tolerance)
 
 

@@ -12,7 +12,8 @@ import numpy as np
 # The last step is still taken, and the error that it leaves is about the square of this.
 TOLERANCE = 1e-5
 
-_MAX_PASSES = 60
+_MAX_PASSES = 200
+_SMALLEST_GAIN = 1e-10
 _SMALLEST_CURVATURE = 1e-12
 
 
@@ -53,6 +54,7 @@ class _Search:
         self.is_over = False
         self._tolerance = tolerance
         self._best_point, self._best = start, None
+        self._last_stride = np.inf
 
     def advance(self, at_trial: Likelihood) -> None:
         if self._best is not None and not at_trial.is_no_worse_than(self._best):
@@ -64,8 +66,10 @@ class _Search:
             self.is_over = True
         elif np.all(np.abs(step) <= self._tolerance * (1 + np.abs(self.trial))):
             self.is_over, self.result = True, self.trial + step
+        elif at_trial.gradient @ step < _SMALLEST_GAIN and np.linalg.norm(step) > self._last_stride / 2:
+            self.is_over = True
         else:
-            self.trial = self.trial + step
+            self.trial, self._last_stride = self.trial + step, np.linalg.norm(step)
 
 
 def maximise(
@@ -75,7 +79,8 @@ def maximise(
 
     ``evaluate`` gets one row of coefficients per model, so that independent models can share their passes
     over the data. Collinear terms show as a flat direction, and terms that separate the outcomes as steps
-    that never shrink. A step that overshoots is halved.
+    that do not shrink although they gain nothing. A step that overshoots is halved. A search that reaches
+    no verdict either way raises an error.
     """
     searches = [_Search(start, tolerance) for start in starts]
     for _ in range(_MAX_PASSES):
@@ -84,5 +89,5 @@ def maximise(
             if not search.is_over:
                 search.advance(likelihood)
         if all(search.is_over for search in searches):
-            break
-    return [search.result for search in searches]
+            return [search.result for search in searches]
+    raise RuntimeError(f"the fit did not converge in {_MAX_PASSES} passes")

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -12,7 +12,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,19 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import as_rows
 from cohortlens.functions.measures import has_disease
 from cohortlens.models.evaluation import score_report
-from cohortlens.models.features import ALL_FACTORS, FOLDS, encode, fold_of
+from cohortlens.models.features import ALL_FACTORS, FOLDS, encode, feature_terms, fold_of
 from cohortlens.models.logistic import probability
 from cohortlens.runtime import cached, concurrently, local_frame
 
+MAX_TRAINING_ROWS = 1_000_000
+
 _VALIDATION_FOLD, _TEST_FOLD = FOLDS - 2, FOLDS - 1
 _NOTHING = ""
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The winning model, and a ranking with one row per candidate and one per factor.
+    """The winning model behind its preparation of features, and a ranking of the candidates and the factors.
 
     For a ``model`` row, ``auc`` is measured on the validation people and ``auc_loss`` is the distance to
     the winner. For a ``factor`` row, ``auc`` is the winner's on the test people with that factor hidden,
@@ -57,6 +59,13 @@ def _assemble(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     return assembler.transform(rows.withColumns(features))
 
 
+def _preparation() -> list[Transformer]:
+    """The stages that turn a record into its features, in a form that can be saved with a model."""
+    terms = feature_terms(*ALL_FACTORS)
+    statement = f"SELECT *, {', '.join(f'{term} AS {name}' for name, term in terms.items())} FROM __THIS__"
+    return [SQLTransformer(statement=statement), VectorAssembler(inputCols=list(terms), outputCol="features")]
+
+
 def _training_rows(records: DataFrame) -> DataFrame:
     """The records as ``features`` and ``label``, with Laplace's smoothing.
 
@@ -121,19 +130,29 @@ def _ranked(kind: str, aucs: Mapping[str, float | None], baseline: float | None)
     ]
 
 
-def select_risk_model(patients: DataFrame, candidates: Mapping[str, Estimator] | None = None) -> Selection:
+def select_risk_model(
+    patients: DataFrame,
+    candidates: Mapping[str, Estimator] | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    concurrent_fits: int = 2,
+) -> Selection:
     """Train every candidate, pick the best, and rank the factors by how much it relies on them.
 
     People, not records, are split: three fifths train, one fifth picks the winner, and the last fifth
     measures it. Where the held-out people cannot tell the models apart, the first candidate wins.
+
+    Each running fit keeps a working copy of the training rows. These are therefore thinned, by a hash of
+    their key, to about ``max_training_rows``. All held-out records are always used.
     """
     spark, candidates = patients.sparkSession, candidates or default_candidates()
     fold = fold_of(F.coalesce("subject_id", "patient_id"), FOLDS)
     learners = patients.where(fold < _VALIDATION_FOLD)
-    with cached(_training_rows(learners)) as training:
+    ticket = F.pmod(F.xxhash64(F.lit("training"), "patient_id"), max(learners.count(), 1))
+    with cached(_training_rows(learners.where(ticket < max_training_rows))) as training:
         # Fill the cache in parallel; the candidates start by fetching single partitions.
         training.count()
-        fitted = concurrently(spark, *(partial(_fit, candidate, training) for candidate in candidates.values()))
+        fits = (partial(_fit, candidate, training) for candidate in candidates.values())
+        fitted = concurrently(spark, *fits, at_once=concurrent_fits)
     models = dict(zip(candidates, fitted))
 
     validated = _compare(patients.where(fold == _VALIDATION_FOLD), models)
@@ -145,10 +164,14 @@ def select_risk_model(patients: DataFrame, candidates: Mapping[str, Estimator] |
     rows = _ranked("model", {name: validated.get(name) for name in best_first}, validated.get(best_first[0]))
     rows += _ranked("factor", {name: tested.get(name) for name in most_missed_first}, tested.get(_NOTHING))
     ranking = local_frame(spark, rows, "kind string, rank int, name string, auc double, auc_loss double")
-    return Selection(PipelineModel([winner]), ranking)
+    return Selection(PipelineModel([*_preparation(), winner]), ranking)
+
 
+def score_with_selected(records: DataFrame, selected: PipelineModel) -> DataFrame:
+    """Add the ``probability`` that a selected model, fresh or loaded, gives each typed record.
 
-def score_with_selected(patients: DataFrame, selected: PipelineModel) -> DataFrame:
-    """Add the ``probability`` that a selected model, fresh or loaded, gives each record."""
-    features = encode(*ALL_FACTORS)
-    return _with_probability(_assemble(patients, features), selected.stages[0]).drop("features", *features)
+    Only the model's own stages are applied. A factor that is null or absent counts as typical.
+    """
+    absent = {factor: F.lit(None).cast("int") for factor in ALL_FACTORS if factor not in records.columns}
+    scored = selected.transform(records.withColumns(absent))
+    return scored.select(*records.columns, vector_to_array("probability")[1].alias("probability"))

@@ -1,12 +1,13 @@
 """Estimate what a treatment changes, by comparing treated people with others like them.
 
-The design is a landmark study with exact matching. Whether someone counts as treated is settled within
-a fixed time of their first visit, and outcomes are taken only after it. Without the landmark, people
-who stay in care for longer would have both more chances to be treated and more to be diagnosed.
-Differences that the records do not show can still bias the result.
+The design is a landmark study with exact matching. Everyone is classified at their *check-up*, the last
+return visit within a fixed time of their first, and outcomes are taken only after that time. Treated and
+controls alike need a check-up, and are matched on when it was. Otherwise early disease would be seen, and
+excluded, in one arm more often than in the other. Differences that the records do not show can still bias
+the result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.categories import age_group
@@ -16,91 +17,105 @@ from cohortlens.functions.risk import risk_level
 from cohortlens.operators.tallies import sum_or_zero
 from cohortlens.operators.visits import VISIT_ORDER, first_known, visits
 
+LANDMARK_DAYS = 365
+
 _READINGS = {"cholesterol_change": "cholesterol", "bp_change": "resting_bp", "bmi_change": "bmi"}
 _LONG_FOLLOW_UP_DAYS = 365
+_CHECK_UP_PERIODS = 4
 
 
-def smoking_cessation(patients: DataFrame) -> DataFrame:
-    """A treatment that the records themselves show: everyone who smoked at first, and when they stopped."""
-    stopped_on = F.min(F.when(F.col("smoker") == 0, F.col("observed_on")))
-    people = visits(patients).groupBy("subject_id")
-    histories = people.agg(first_known("smoker").alias("smoker"), stopped_on.alias("started_on"))
-    return histories.where(F.col("smoker") == 1).drop("smoker")
-
-
-def _outcomes(patients: DataFrame, candidates: DataFrame, landmark_days: int) -> DataFrame:
-    """One row per person followed past the landmark and known outcome, with their ``stratum``."""
+def _histories(patients: DataFrame, landmark_days: int, *more: Column) -> DataFrame:
+    """One row per person who was followed past the landmark, with ``more`` aggregates of their visits."""
     visit = F.struct(*VISIT_ORDER, "age", "gender", *(measured(r).alias(r) for r in _READINGS.values()))
-    histories = (
-        visits(patients)
-        .groupBy("subject_id")
-        .agg(
-            F.min(visit).alias("first"),
-            F.max(visit).alias("last"),
-            F.min(F.when(has_disease(), F.col("observed_on"))).alias("diagnosed_on"),
-        )
+    people = visits(patients).groupBy("subject_id")
+    histories = people.agg(
+        F.min(visit).alias("first"),
+        F.max(visit).alias("last"),
+        F.min(F.when(has_disease(), F.col("observed_on"))).alias("diagnosed_on"),
+        F.collect_set("observed_on").alias("days"),
+        *more,
     )
-    starts = candidates.groupBy("subject_id").agg(F.min("started_on").alias("started_on"))
-    landmark = F.date_add("first.observed_on", landmark_days)
-    follow_up = F.datediff("last.observed_on", landmark)
-    has_baseline = F.isnull("started_on") | (F.col("started_on") >= F.col("first.observed_on"))
-    people = histories.join(starts, "subject_id").where(has_baseline & (follow_up > 0))
+    returns = F.filter("days", lambda day: (day > F.col("first.observed_on")) & (day <= F.col("landmark")))
+    return (
+        histories.withColumn("landmark", F.date_add("first.observed_on", landmark_days))
+        .withColumn("check_up", F.array_max(returns))
+        .where(F.col("last.observed_on") > F.col("landmark"))
+    )
+
 
+def _outcomes(people: DataFrame) -> DataFrame:
+    """One row per person and known outcome. Controls have no ``treatment``, and the unclassified no ``stratum``."""
     values = {
         outcome: F.col(f"last.{reading}").cast("double") - F.col(f"first.{reading}")
         for outcome, reading in _READINGS.items()
     }
-    values["new_diagnosis"] = F.when(F.isnull("diagnosed_on"), 0.0).when(F.col("diagnosed_on") > landmark, 1.0)
+    diagnosed_later = F.col("diagnosed_on") > F.col("landmark")
+    values["new_diagnosis"] = F.when(F.isnull("diagnosed_on"), 0.0).when(diagnosed_later, 1.0)
+    waited, allowed = (F.datediff(day, "first.observed_on") for day in ("check_up", "landmark"))
     stratum = F.struct(
         age_group("first.age"),
         "first.gender",
         risk_level("first.cholesterol", "first.resting_bp"),
-        (follow_up > _LONG_FOLLOW_UP_DAYS).alias("long_follow_up"),
+        F.ceil(ratio(_CHECK_UP_PERIODS * waited, allowed)).alias("check_up_period"),
+        (F.datediff("last.observed_on", "landmark") > _LONG_FOLLOW_UP_DAYS).alias("long_follow_up"),
     )
-    return people.select(
-        stratum.alias("stratum"),
-        (F.col("started_on") <= landmark).eqNullSafe(True).alias("treated"),
+    has_baseline = F.isnull("started_on") | (F.col("started_on") >= F.col("first.observed_on"))
+    outcomes = people.where(has_baseline).select(
+        F.when(F.isnotnull("check_up"), stratum).alias("stratum"),
+        F.when(F.col("started_on") <= F.col("check_up"), F.col("treatment")).alias("treatment"),
         as_rows({"outcome": outcome, "value": value} for outcome, value in values.items()),
-    ).where(F.isnotnull("value"))
-
+    )
+    return outcomes.where(F.isnotnull("value"))
 
-def treatment_effectiveness(
-    patients: DataFrame, candidates: DataFrame, landmark_days: int = 365
-) -> DataFrame:
-    """The average effect on the treated, for the change in each reading and for new diagnoses.
 
-    ``candidates`` lists everyone who could have had the treatment: ``subject_id`` and ``started_on``,
-    null for those who never did. People are matched on age group, gender, risk level at the first visit
-    and length of follow-up. ``control_mean`` weights the controls to the mix of the treated, and
-    ``unmatched_count`` counts the treated who have no control and are left out.
-    """
-    treated, control = F.when(F.col("treated"), F.col("value")), F.when(~F.col("treated"), F.col("value"))
-    strata = (
-        _outcomes(patients, candidates, landmark_days)
-        .groupBy("outcome", "stratum")
-        .agg(
-            F.count(treated).alias("treated"),
-            F.count(control).alias("controls"),
-            F.avg(treated).alias("treated_mean"),
-            F.avg(control).alias("control_mean"),
-            (F.var_pop(treated) * F.count(treated) + F.var_pop(control) * F.count(control)).alias("squares"),
-        )
-    )
-    size, controls = F.col("treated"), F.col("controls")
+def _matched_effects(people: DataFrame) -> DataFrame:
+    """Each ``treatment``'s average effect on its treated, against the untreated of the same strata."""
+    arms = _outcomes(people).groupBy("outcome", "stratum", "treatment")
+    squares = F.var_pop("value") * F.count("*")
+    arms = arms.agg(F.struct(F.count("*").alias("size"), F.avg("value").alias("mean"), squares.alias("squares")).alias("arm"))
+    controls = F.max(F.when(F.isnull("treatment"), F.col("arm"))).over(Window.partitionBy("outcome", "stratum"))
+    unclassified = F.sum(F.when(F.isnull("stratum"), F.col("arm.size")).otherwise(0)).over(Window.partitionBy("outcome"))
+    strata = arms.withColumns({"unclassified": unclassified, "controls": controls}).where(F.isnotnull("treatment"))
+    size, others = F.col("arm.size"), F.col("controls.size")
 
     def matched(value: Column) -> Column:
-        return sum_or_zero(F.when((size > 0) & (controls > 0), value))
+        return sum_or_zero(F.when(others > 0, value))
 
-    treated_mean = ratio(matched(size * F.col("treated_mean")), matched(size))
-    control_mean = ratio(matched(size * F.col("control_mean")), matched(size))
-    pooled_variance = ratio(matched(F.col("squares")), matched(size + controls - 2))
-    squared_weights = ratio(matched(size + ratio(size**2, controls)), matched(size) ** 2)
-    return strata.groupBy("outcome").agg(
+    treated_mean = ratio(matched(size * F.col("arm.mean")), matched(size))
+    control_mean = ratio(matched(size * F.col("controls.mean")), matched(size))
+    pooled_variance = ratio(matched(F.col("arm.squares") + F.col("controls.squares")), matched(size + others - 2))
+    squared_weights = ratio(matched(size + ratio(size**2, others)), matched(size) ** 2)
+    return strata.groupBy("treatment", "outcome").agg(
         matched(size).alias("treated_count"),
-        matched(controls).alias("control_count"),
+        matched(others).alias("control_count"),
         (F.sum(size) - matched(size)).alias("unmatched_count"),
+        F.max("unclassified").alias("unclassified_count"),
         treated_mean.alias("treated_mean"),
         control_mean.alias("control_mean"),
         (treated_mean - control_mean).alias("effect"),
         F.sqrt(pooled_variance * squared_weights).alias("std_error"),
     )
+
+
+def treatment_effectiveness(patients: DataFrame, courses: DataFrame, landmark_days: int = LANDMARK_DAYS) -> DataFrame:
+    """Per treatment, its average effect on the treated: on the change in each reading, and on new diagnoses.
+
+    ``courses`` has ``subject_id``, ``treatment`` and ``started_on``. Names are compared without case and
+    padding, and a person's first named and dated course counts. Whoever began it before their first visit
+    is left out, and whoever had begun none by their check-up is a control.
+
+    People are matched on age group, gender, risk level at the first visit, time of the check-up and length
+    of follow-up. ``control_mean`` weights the controls to the mix of the treated. Left out are the treated
+    without any control (``unmatched_count``) and all people without a check-up (``unclassified_count``).
+    """
+    named = courses.withColumn("treatment", F.lower(F.trim("treatment"))).where("treatment <> '' AND started_on IS NOT NULL")
+    firsts = named.groupBy("subject_id").agg(F.min(F.struct("started_on", "treatment")).alias("course"))
+    people = _histories(patients, landmark_days).join(firsts.select("subject_id", "course.*"), "subject_id", "left")
+    return _matched_effects(people)
+
+
+def smoking_cessation_effects(patients: DataFrame, landmark_days: int = LANDMARK_DAYS) -> DataFrame:
+    """The same study of a treatment that the records themselves show: stopping, among those who smoked at first."""
+    stopped_on = F.min(F.when(F.col("smoker") == 0, F.col("observed_on"))).alias("started_on")
+    people = _histories(patients, landmark_days, first_known("smoker").alias("smoker"), stopped_on)
+    return _matched_effects(people.where("smoker = 1").withColumn("treatment", F.lit("stopping smoking")))

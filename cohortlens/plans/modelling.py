@@ -2,13 +2,19 @@
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortlens import storage
 from cohortlens.functions.measures import has_disease
 from cohortlens.models.clusters import cluster_profiles, cluster_records
 from cohortlens.models.evaluation import score_report
+from cohortlens.models.features import CLINICAL_FACTORS
 from cohortlens.models.risk import disease_risk_scores
-from cohortlens.models.selection import select_risk_model
+from cohortlens.models.selection import score_with_selected, select_risk_model
+from cohortlens.operators.cleaning import binarize_target, conform_types, decode_gender
+from cohortlens.schema import FIELDS
 from cohortlens.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -35,3 +41,26 @@ def risk_model_selection(patients: DataFrame, output_dir: str) -> DataFrame:
     selection = select_risk_model(patients)
     selection.model.write().overwrite().save(f"{output_dir}/model")
     return selection.ranking
+
+
+def batch_risk_scoring(records: DataFrame, model_dir: str, scores_dir: str) -> DataFrame:
+    """Score staged text records with the model that selection saved, and replace the table of scores.
+
+    Incomplete and undiagnosed records are scored too: ``unknown_count`` counts the features that could not
+    be read, and the ``probability`` is null only without age or gender. The diagnosis is passed on for
+    checking, and never used. ``model`` names the model, and columns besides the 14 fields are carried along.
+    """
+    spark = records.sparkSession
+    if not storage.exists(spark, f"{model_dir}/metadata"):
+        raise FileNotFoundError(f"{model_dir} holds no saved model")
+    model = PipelineModel.load(model_dir)
+    typed = records.transform(conform_types).transform(decode_gender).transform(binarize_target)
+    scores = score_with_selected(typed, model).select(
+        *records.drop(*FIELDS).columns,
+        F.expr(" + ".join(f"int({factor} IS NULL)" for factor in CLINICAL_FACTORS)).alias("unknown_count"),
+        "target",
+        F.when(F.isnotnull("age") & F.isnotnull("gender"), F.col("probability")).alias("probability"),
+        F.lit(model.stages[-1].uid).alias("model"),
+    )
+    scores.write.mode("overwrite").parquet(scores_dir)
+    return spark.read.schema(scores.schema).parquet(scores_dir)

@@ -6,7 +6,7 @@ from cohortlens.functions.measures import has_disease
 from cohortlens.models import cutoffs, effects, evaluation, risk, treatment
 from cohortlens.plans import modelling
 from cohortlens.queries.outputs import output_folder
-from cohortlens.sources.tables import read_patients
+from cohortlens.sources.tables import read_patients, read_table
 
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,12 @@ def onset_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stopping smoking within a year changes, against comparable people who went on."""
-    patients = read_patients(spark, data_dir)
-    return treatment.treatment_effectiveness(patients, treatment.smoking_cessation(patients))
+    return treatment.smoking_cessation_effects(read_patients(spark, data_dir))
+
+
+def treatment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recorded treatment changes, against comparable people who had begun none."""
+    return treatment.treatment_effectiveness(read_patients(spark, data_dir), read_table(spark, data_dir, "treatments"))
 
 
 def patient_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,3 +57,11 @@ def disease_onset_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Disease models ranked on held-out people, and the factors that the best one relies on."""
     return modelling.risk_model_selection(read_patients(spark, data_dir), output_folder(spark, output_dir))
+
+
+def batch_risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every staged examination's probability of disease, from the saved winner of model selection."""
+    output_dir = output_folder(spark, output_dir)
+    modelling.risk_model_selection(read_patients(spark, data_dir), output_dir)
+    records = read_table(spark, data_dir, "staged_records").drop("file_name")
+    return modelling.batch_risk_scoring(records, f"{output_dir}/model", f"{output_dir}/scores").drop("model")

@@ -67,9 +67,11 @@ def cached(frame: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFr
         frame.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Result], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group. Any failure is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
 

@@ -62,6 +62,7 @@ PATIENTS = _schema(
     observed_on=T.DateType(),
 )
 GEOGRAPHY = _schema(subject_id=_LONG, region=_TEXT, valid_from=T.DateType())
+TREATMENTS = _schema(subject_id=_LONG, treatment=_TEXT, started_on=T.DateType())
 RAW_LINES = _schema(file_id=_LONG, line_no=_LONG, line=_TEXT, landed_at=T.TimestampType())
 STAGED_RECORDS = _schema(record_no=_LONG, file_name=_TEXT, **_TEXT_FIELDS)
 UPLOAD_FILES = _schema(folder_id=_LONG, file_name=_TEXT, body=_TEXT)

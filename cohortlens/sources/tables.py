@@ -7,6 +7,7 @@ from cohortlens import schema
 SCHEMAS = {
     "patients": schema.PATIENTS,
     "geography": schema.GEOGRAPHY,
+    "treatments": schema.TREATMENTS,
     "raw_lines": schema.RAW_LINES,
     "staged_records": schema.STAGED_RECORDS,
     "upload_files": schema.UPLOAD_FILES,

@@ -85,6 +85,16 @@ def _geography(draw: random.Random) -> list[dict]:
     ]
 
 
+def _treatments(draw: random.Random) -> list[dict]:
+    days = [None, date(1999, 1, 1), date(2019, 12, 31), date(2020, 1, 1), date(2030, 1, 1)]
+    names = ["Madeupol", " MADEUPOL ", "Fictine, à part", "", None]
+    subjects = [7] * 40 + [5000, *range(150)]
+    return [
+        {"subject_id": draw.choice(subjects), "treatment": draw.choice(names), "started_on": draw.choice(days)}
+        for _ in range(300)
+    ]
+
+
 def _raw_lines(draw: random.Random) -> list[dict]:
     broken = [None, "", "   ", "\t", "," * 13, HEADER, LINE + ",", LINE[:9], LINE + "\r", f"{LINE}\n{LINE}"]
     lines = [BOM + LINE, *broken, LINE, LINE, *(_line(draw) for _ in range(600))]
@@ -162,6 +172,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     builders = {
         "patients": _patients,
         "geography": _geography,
+        "treatments": _treatments,
         "raw_lines": _raw_lines,
         "staged_records": _staged_records,
         "upload_files": _upload_files,

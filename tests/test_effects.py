@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.models import effects, logistic, treatment
+from cohortlens.models import effects, treatment
 from cohortlens.runtime import local_frame
+from cohortlens.schema import TREATMENTS
 from cohortlens.sources.tables import read_patients
 from tests.rows import column, patients
 
@@ -23,9 +24,7 @@ def design(records: pd.DataFrame, terms) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-@pytest.mark.parametrize("warm_start_rows", [50, 10**6])
-def test_odds_ratios_solve_the_likelihood_equations(spark, request, monkeypatch, tables, warm_start_rows):
-    monkeypatch.setattr(logistic, "_WARM_START_ROWS", warm_start_rows)
+def test_odds_ratios_solve_the_likelihood_equations(spark, request, tables):
     records = read_patients(spark, request.getfixturevalue(tables))
     fit = effects.adjusted_odds_ratios(records.repartition(3)).toPandas().set_index("term")
     everyone = records.toPandas()
@@ -92,15 +91,16 @@ def test_hazard_ratios_are_null_without_a_unique_finite_fit(spark, falls_ill):
 
 def test_a_planted_effect_is_found_despite_confounding(spark):
     """The treatment lowers blood pressure by 10, but mostly goes to the old, whose pressure rises by 20."""
-    draw, records, candidates = random.Random(3), [], []
+    draw, records, courses = random.Random(3), [], []
     for subject in range(1500):
         old = draw.random() < 0.5
         treated = draw.random() < (0.7 if old else 0.1)
         first = {"subject_id": subject, "age": 70 if old else 30}
         pressure = 130 + 20 * old - 10 * treated + round(draw.gauss(0, 5))
         records += [first, first | {"observed_on": START + timedelta(500), "resting_bp": pressure}]
-        candidates.append((subject, START + timedelta(30) if treated else None))
-    listed = local_frame(spark, candidates * 2, "subject_id long, started_on date")
+        records.append(first | {"observed_on": START + timedelta(200)})
+        courses += [(subject, name, START + timedelta(30) if treated else None) for name in ("Madeupol", " MADEUPOL")]
+    listed = local_frame(spark, courses, TREATMENTS.toDDL())
     found = {row.outcome: row for row in treatment.treatment_effectiveness(patients(spark, *records), listed).collect()}
     assert found["bp_change"].effect == pytest.approx(-10, abs=1)
     assert found["bp_change"].std_error == pytest.approx(0.36, abs=0.05)
@@ -108,7 +108,24 @@ def test_a_planted_effect_is_found_despite_confounding(spark):
     assert found["cholesterol_change"].effect == found["new_diagnosis"].effect == 0
 
 
-def test_only_what_happens_by_the_landmark_decides_who_is_compared(spark):
+@pytest.mark.parametrize("mean_days_if_stopped", [900, 2700], ids=["no effect", "planted effect"])
+def test_uneven_visits_neither_fake_nor_hide_an_effect_on_diagnoses(spark, mean_days_if_stopped):
+    """Everyone is seen on days 0 and 730, and 30% on day 330 too. Another 30% stop smoking just before that day."""
+    draw, records = random.Random(4), []
+    for subject in range(20_000):
+        stops, onset = draw.random() < 0.3, draw.expovariate(1 / 900)
+        if stops and onset > 330:
+            onset = 330 + draw.expovariate(1 / mean_days_if_stopped)
+        for day in (0, 330, 730) if draw.random() < 0.3 else (0, 730):
+            state = {"smoker": int(not (stops and day)), "target": int(onset < day)}
+            records.append({"subject_id": subject, "observed_on": START + timedelta(day), **state})
+    found = treatment.smoking_cessation_effects(patients(spark, *records)).where("outcome = 'new_diagnosis'").first()
+    truth = np.exp(-400 / 900) - np.exp(-400 / mean_days_if_stopped)
+    assert abs(found.effect - truth) < 3 * found.std_error < 0.06
+    assert found.unclassified_count == pytest.approx(14_000, rel=0.02)
+
+
+def test_only_what_a_check_up_by_the_landmark_shows_decides_who_is_compared(spark):
     def history(subject, *visits, age=55):
         person = {"subject_id": subject, "age": age, "bmi": Decimal("0.0")}
         return [person | {"observed_on": START + timedelta(d), "smoker": s, "target": t} for d, s, t in visits]
@@ -116,13 +133,15 @@ def test_only_what_happens_by_the_landmark_decides_who_is_compared(spark):
     records = patients(
         spark,
         *history(1, (0, 1, 0), (365, 0, 0), (400, 0, 0)),
-        *history(2, (0, 1, 0), (366, 0, 0), (400, 0, 1)),
-        *history(3, (0, 1, 0), (100, 1, 1), (400, 1, 1)),
-        *history(4, (0, 1, 0), (100, 0, 0)),
-        *history(5, (0, 0, 0), (400, 0, 0)),
-        *history(6, (0, 1, 0), (10, 0, 0), (400, 0, 0), age=20),
+        *history(2, (0, 1, 0), (300, 1, 0), (366, 0, 0), (400, 0, 1)),
+        *history(3, (0, 1, 0), (100, 1, 1), (300, 1, 1), (400, 1, 1)),
+        *history(4, (0, 1, 0), (300, 0, 0)),
+        *history(5, (0, 0, 0), (300, 0, 0), (400, 0, 0)),
+        *history(6, (0, 1, 0), (300, 0, 0), (400, 0, 0), age=20),
+        *history(7, (0, 1, 0), (0, 1, 0), (366, 1, 1)),
+        *history(8, (0, 1, 0), (10, 1, 0), (400, 1, 0)),
     )
-    found = treatment.treatment_effectiveness(records, treatment.smoking_cessation(records))
-    counts = found.select("outcome", F.struct("treated_count", "control_count", "unmatched_count", "effect"))
-    readings = dict.fromkeys(["bp_change", "cholesterol_change"], (1, 2, 1, 0))
-    assert dict(counts.collect()) == readings | {"new_diagnosis": (1, 1, 1, -1)}
+    counts = F.struct("treated_count", "control_count", "unmatched_count", "unclassified_count", "effect")
+    found = treatment.smoking_cessation_effects(records).select("outcome", counts)
+    readings = dict.fromkeys(["bp_change", "cholesterol_change"], (1, 2, 1, 1, 0))
+    assert dict(found.collect()) == readings | {"new_diagnosis": (1, 1, 1, 1, -1)}

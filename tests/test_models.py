@@ -11,9 +11,9 @@ from cohortlens.models import clusters, cutoffs, risk, selection
 from cohortlens.models.evaluation import calibration, score_report
 from cohortlens.plans import modelling
 from cohortlens.runtime import local_frame
-from cohortlens.sources.tables import read_patients
+from cohortlens.sources.tables import read_patients, read_table
 from tests.comparison import area_under_roc, run_sql
-from tests.rows import column, patients
+from tests.rows import column, patients, staged
 
 
 @pytest.fixture
@@ -27,6 +27,15 @@ def test_ties_count_half_and_one_outcome_has_no_area(spark):
     assert column(report, "auc", "g") == [0.875, None]
 
 
+@pytest.mark.parametrize(("lowest", "spread"), [(0, 1), (0, 1e-7), (0.5, 1e-9), (1 - 1e-7, 1e-7)])
+def test_the_area_is_exact_however_close_the_scores_lie(spark, lowest, spread):
+    draw = np.random.default_rng(1)
+    grades = draw.integers(0, 200, 2000, endpoint=True) / 200
+    rows = pd.DataFrame({"probability": lowest + spread * grades, "y": (draw.random(2000) < grades).astype(int)})
+    (area,) = column(score_report(spark.createDataFrame(rows), F.col("y") == 1, []), "auc")
+    assert area == pytest.approx(area_under_roc(rows.y, rows.probability), abs=1e-12)
+
+
 def test_risk_scores_are_accurate_on_people_the_model_never_saw(spark, records, tmp_path):
     scores = modelling.score_patients(records, str(tmp_path)).toPandas()
     assert len(scores) == records.count() and scores.probability.between(0, 1).all()
@@ -36,7 +45,7 @@ def test_risk_scores_are_accurate_on_people_the_model_never_saw(spark, records,
     assert scores.probability.mean() == pytest.approx(scores.target.mean(), abs=0.01)
     report = spark.read.csv(f"{tmp_path}/folds", header=True, inferSchema=True)
     by_hand = [area_under_roc(fold.target, fold.probability) for _, fold in scores.groupby("fold")]
-    assert column(report, "auc", "fold") == pytest.approx(by_hand, abs=1e-4)
+    assert column(report, "auc", "fold") == pytest.approx(by_hand, abs=1e-12)
 
 
 def test_risk_scores_can_be_read_as_probabilities(records):
@@ -86,8 +95,7 @@ def test_a_model_for_other_features_is_refused(records):
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
-def test_clusters_are_tight_and_settled(spark, request, tmp_path, monkeypatch, tables):
-    monkeypatch.setattr(clusters, "_SEEDING_ROWS", 500)
+def test_clusters_are_tight_and_settled(spark, request, tmp_path, tables):
     records = read_patients(spark, request.getfixturevalue(tables))
     assigned = modelling.cluster_patients(records, str(tmp_path)).toPandas().set_index("patient_id").cluster
     readings = records.toPandas().set_index("patient_id")[list(clusters.CLUSTERED_READINGS)].astype(float)
@@ -107,13 +115,20 @@ def test_clusters_are_tight_and_settled(spark, request, tmp_path, monkeypatch, t
 
 
 @pytest.mark.parametrize("rare_ages", [[], [20, 30], [20, 30, 31, 10**6]])
-def test_rare_points_fill_the_clusters_that_a_crowd_leaves_empty(spark, monkeypatch, rare_ages):
-    monkeypatch.setattr(clusters, "_SEEDING_ROWS", 30)
+def test_rare_points_fill_the_clusters_that_a_crowd_leaves_empty(spark, rare_ages):
     records = patients(spark, *[{}] * 500, *({"age": age} for age in rare_ages))
     found = clusters.cluster_records(records).select("age", "cluster").distinct()
     assert column(found, "cluster", "cluster") == [*range(len(rare_ages) + 1)]
 
 
+def test_clusters_are_seeded_and_fitted_on_every_record(spark, monkeypatch):
+    fit, sizes = clusters.KMeans.fit, []
+    monkeypatch.setattr(clusters.KMeans, "fit", lambda self, rows: sizes.append(rows.count()) or fit(self, rows))
+    readings = (f"1 + pmod(hash(id, '{name}'), 200) AS {name}" for name in clusters.CLUSTERED_READINGS)
+    clusters.cluster_records(spark.range(120_000).selectExpr(*readings))
+    assert sizes == [120_000]
+
+
 def test_learned_segments_tile_all_values_and_separate_the_rates(records):
     segments = cutoffs.learned_risk_segments(records).toPandas()
     used = records.where("cholesterol > 0 AND resting_bp IS NOT NULL").toPandas()
@@ -148,6 +163,28 @@ def test_the_best_model_is_kept_and_can_be_applied_again(spark, records, small_t
     scored = selection.score_with_selected(others, PipelineModel.load(f"{tmp_path}/model")).toPandas()
     assert area_under_roc(scored.target, scored.probability) > 0.8
 
+    def batch(examinations):
+        return modelling.batch_risk_scoring(examinations, f"{tmp_path}/model", f"{tmp_path}/scores").toPandas()
+
+    arrivals = batch(read_table(spark, small_tables, "staged_records")).dropna()
+    assert area_under_roc(arrivals.target, arrivals.probability) > 0.78 and arrivals.model.nunique() == 1
+    changes = [{}, {"target": "3", "age": " 54.5"}, {"target": "?", "thal": "x", "oldpeak": "100"}, {"gender": "2"}]
+    by_hand = batch(staged(spark, *changes)).sort_values("record_no")
+    assert list(by_hand.unknown_count) == [0, 0, 2, 1] and list(by_hand.target.fillna(-1)) == [0, 1, -1, 0]
+    assert list(by_hand.probability.isna()) == [False, False, False, True] and by_hand.probability[:2].nunique() == 1
+
+
+def test_batch_scoring_fails_without_a_saved_model(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        modelling.batch_risk_scoring(staged(spark, {}), str(tmp_path), f"{tmp_path}/scores")
+
+
+def test_training_rows_are_bounded_on_request(records, monkeypatch):
+    fit, sizes = selection._fit, []
+    monkeypatch.setattr(selection, "_fit", lambda candidate, rows: sizes.append(rows.count()) or fit(candidate, rows))
+    ranking = selection.select_risk_model(records, {"line": LogisticRegression()}, max_training_rows=1000).ranking
+    assert sizes == [pytest.approx(1000, rel=0.1)] and ranking.first().auc > 0.78
+
 
 def test_selection_finds_the_kind_of_model_and_the_factor_that_matter(spark, small_tables):
     middle_aged = read_patients(spark, small_tables).withColumn("target", F.col("age").between(48, 60).cast("int"))

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cohortlens.models import newton
 from cohortlens.models.newton import Likelihood, maximise
 
 
@@ -24,3 +25,9 @@ def test_overshooting_steps_are_halved_and_models_end_on_their_own():
 def test_a_ridge_of_equally_good_points_has_no_maximum():
     flat = Likelihood(0.0, np.zeros(2), np.ones((2, 2)), np.ones(2))
     assert maximise(lambda _: [flat], np.zeros((1, 2))) == [None]
+
+
+def test_running_out_of_passes_is_an_error_and_not_a_missing_maximum(monkeypatch):
+    monkeypatch.setattr(newton, "_MAX_PASSES", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        maximise(lambda points: [peak_at_three(points[0])], np.zeros((1, 1)))
