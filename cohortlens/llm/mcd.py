@@ -32,14 +32,23 @@ def chi_square_quantile(share: float, freedom: int) -> float:
     return high
 
 
-def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of the column ``point`` under the column ``model``."""
-    gaps = [f"(point[{i}] - model.centre[{i}])" for i in range(dimensions)]
-    terms = [
-        f"{1 if i == j else 2} * model.precision[{i * dimensions + j}] * {gaps[i]} * {gaps[j]}"
-        for i, j in combinations_with_replacement(range(dimensions), 2)
-    ]
-    return F.expr(" + ".join(terms))
+def _coordinates(points: DataFrame, size: int) -> DataFrame:
+    return points.selectExpr("*", *(f"point[{i}] AS x{i}" for i in range(size))).drop("point")
+
+
+def with_distances(points: DataFrame, models: DataFrame, size: int, how: str = "inner") -> DataFrame:
+    """Join points to the models of their ``group``, giving coordinates ``x0``... and the ``squared_distance``.
+
+    Both sides are spread into plain columns first. Code that indexes arrays in every term of the
+    distance grows too long for the JVM to compile.
+    """
+    pairs = list(combinations_with_replacement(range(size), 2))
+    parts = {f"centre{i}": f"model.centre[{i}]" for i in range(size)}
+    parts |= {f"weight{i}_{j}": f"model.precision[{i * size + j}] * {1 if i == j else 2}" for i, j in pairs}
+    spread = models.selectExpr("*", *(f"{value} AS {name}" for name, value in parts.items())).drop("model")
+    distance = " + ".join(f"weight{i}_{j} * (x{i} - centre{i}) * (x{j} - centre{j})" for i, j in pairs)
+    joined = _coordinates(points, size).join(spread, "group", how)
+    return joined.withColumn("squared_distance", F.expr(distance)).drop(*parts)
 
 
 def _model(centre: Sequence[str], scatter: Sequence[str], floors: Sequence[float]) -> Column:
@@ -65,27 +74,30 @@ def _moment_model(floors: Sequence[float], share: float = 1.0) -> Column:
     """Aggregate mean and covariance. The latter is widened as befits the central ``share`` of a normal sample."""
     size = len(floors)
     widening = share / chi_square_cdf(chi_square_quantile(share, size), size + 2) if share < 1 else 1.0
-    means = [f"avg(point[{i}])" for i in range(size)]
+    means = [f"avg(x{i})" for i in range(size)]
     pairs = map(sorted, product(range(size), repeat=2))
-    scatter = [f"{widening}D * (avg(point[{i}] * point[{j}]) - {means[i]} * {means[j]})" for i, j in pairs]
+    scatter = [f"{widening}D * (avg(x{i} * x{j}) - {means[i]} * {means[j]})" for i, j in pairs]
     return _model(means, scatter, floors)
 
 
 def _median_model(floors: Sequence[float]) -> Column:
     """Aggregate the medians, and a diagonal scatter from the quartiles."""
-    quartiles = [f"percentile_approx(point[{i}], array(0.25, 0.5, 0.75))" for i in range(len(floors))]
+    quartiles = [f"percentile_approx(x{i}, array(0.25, 0.5, 0.75))" for i in range(len(floors))]
     scatter = [f"pow(({a}[2] - {a}[0]) / {_IQR_PER_SIGMA}D, 2)" if a == b else "0D" for a in quartiles for b in quartiles]
     return _model([f"{each}[1]" for each in quartiles], scatter, floors)
 
 
 def _concentrate(points: DataFrame, fits: DataFrame, floors: Sequence[float], support: float, folder: str) -> DataFrame:
-    """Refit each model to the ``support`` share of its group that lies nearest, noting the ``gain`` in log_det."""
-    distance = squared_distance(len(floors))
-    radii = points.join(fits, "group").groupBy("group", "start").agg(F.percentile_approx(distance, support).alias("radius"))
-    balls = materialize(fits.join(radii, ["group", "start"]), folder)
-    inside = points.join(balls, "group").where(distance <= F.col("radius")).groupBy("group", "start")
-    refitted = inside.agg(_moment_model(floors, support).alias("model"), F.max("model.log_det").alias("before"))
-    return materialize(refitted.selectExpr("group", "start", "model", "before - model.log_det AS gain"), folder)
+    """Refit each model to the ``support`` share of its group that lies nearest, noting the ``gain`` in log_det.
+
+    Rows are grouped by ``fit`` and not by the join key, which leaves Spark free to split a huge group's join.
+    """
+    measured = with_distances(points, fits, len(floors)).groupBy("fit")
+    radii = measured.agg(F.percentile_approx("squared_distance", support).alias("radius"))
+    balls = materialize(fits.join(radii, "fit").withColumn("before", F.col("model.log_det")), folder)
+    inside = with_distances(points, balls, len(floors)).where("squared_distance <= radius").groupBy("fit")
+    refitted = inside.agg(_moment_model(floors, support).alias("model"), F.max("before").alias("before"))
+    return materialize(refitted.selectExpr("fit.group", "fit", "model", "before - model.log_det AS gain"), folder)
 
 
 def fit_mcd(
@@ -109,8 +121,9 @@ def fit_mcd(
     if not 0.5 <= support <= 1 or min(floors) <= 0 or tolerance <= 0:
         raise ValueError("support must lie between 0.5 and 1, and floors and tolerance must be positive")
     starts = F.array(_median_model(floors), _moment_model(floors))
-    groups = points.groupBy("group").agg(F.count("*").alias("size"), starts.alias("starts"))
+    groups = _coordinates(points, len(floors)).groupBy("group").agg(F.count("*").alias("size"), starts.alias("starts"))
     fits = groups.where(F.col("size") >= min_points).select("group", F.posexplode("starts").alias("start", "model"))
+    fits = fits.select("group", F.struct("group", "start").alias("fit"), "model")
 
     # A start's determinant belongs to no subset, so the first step's gain says nothing.
     moving = visited = _concentrate(points, materialize(fits, folder), floors, support, folder)
@@ -118,7 +131,9 @@ def fit_mcd(
         fits = _concentrate(points, moving, floors, support, folder)
         moving, visited = fits.where(F.col("gain") > tolerance), visited.union(fits)
 
-    best = visited.groupBy("group").agg(F.min_by("model", F.struct("model.log_det", "start")).alias("model"))
+    lowest = F.min_by(F.struct("fit", "model"), F.struct("model.log_det", "fit")).alias("lowest")
+    best = materialize(visited.groupBy("group").agg(lowest).select("group", "lowest.*"), folder)
     limit = chi_square_quantile(REWEIGHTING_SHARE, len(floors))
-    regular = points.join(materialize(best, folder), "group").where(squared_distance(len(floors)) <= limit)
-    return materialize(regular.groupBy("group").agg(_moment_model(floors, REWEIGHTING_SHARE).alias("model")), folder)
+    regular = with_distances(points, best, len(floors)).where(F.col("squared_distance") <= limit)
+    reweighted = regular.groupBy("fit").agg(_moment_model(floors, REWEIGHTING_SHARE).alias("model"))
+    return materialize(reweighted.select("fit.group", "model"), folder)

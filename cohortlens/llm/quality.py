@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import match_rows
-from cohortlens.llm.mcd import chi_square_quantile, fit_mcd, squared_distance
+from cohortlens.llm.mcd import chi_square_quantile, fit_mcd, with_distances
 from cohortlens.llm.text_statistics import text_statistics
 from cohortlens.storage import materialize, scratch_folder
 
@@ -56,22 +56,19 @@ def _judge(
         _groups(group_cols).alias("groups"),
         F.col(text_col).alias("text"),
     )
-    rows = materialize(text_statistics(texts), folder).withColumn("base_failed", rules.base_failed())
-    rows = rows.withColumn("point", F.when(~F.col("base_failed"), F.array(*map(F.expr, COORDINATES))))
+    counts = materialize(text_statistics(texts), folder).withColumn("base_failed", rules.base_failed())
+    rows = counts.withColumn("point", F.when(~F.col("base_failed"), F.array(*map(F.expr, COORDINATES))))
     originals = materialize(rows.where("NOT base_failed").select("groups", "point").distinct(), folder)
     points = originals.select(F.explode("groups").alias("group"), "point")
     models = fit_mcd(points, list(COORDINATES.values()), folder, rules.support, rules.min_group_size)
 
     options = originals.select("groups").distinct().select("groups", F.posexplode("groups").alias("width", "group"))
-    nearest = options.join(models, "group").groupBy(F.col("groups")[0].alias("own_group"))
+    nearest = options.join(models, "group").groupBy(F.col("groups")[0].alias("group"))
     nearest = materialize(nearest.agg(F.min_by("model", "width").alias("model")), folder)
-    outlying = F.coalesce(F.col("distance") > rules.distance_limit(), F.lit(False))
-    return (
-        rows.join(nearest, F.col("groups")[0] == F.col("own_group"), "left")
-        .withColumn("distance", F.sqrt(F.abs(squared_distance(len(COORDINATES)))))
-        .withColumn("kept", ~F.col("base_failed") & ~outlying)
-        .drop("groups", "own_group", "point", "model")
-    )
+    measured = with_distances(rows.withColumn("group", F.col("groups")[0]), nearest, len(COORDINATES), "left")
+    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= rules.distance_limit(), F.lit(True))
+    distances = measured.withColumn("distance", F.sqrt(F.abs("squared_distance")))
+    return distances.select(*counts.drop("groups").columns, "distance", kept.alias("kept"))
 
 
 def judge_quality(

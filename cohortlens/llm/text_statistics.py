@@ -1,5 +1,7 @@
 """Counts that describe a text, from built-in functions and without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,23 +9,39 @@ SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every run of ``REPEAT_WINDOW`` words with its position, sorted so that equal runs are neighbours."""
-    count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+def _window_at(words: Column, at: Column) -> list[Column]:
+    return [words[at + step] if step else words[at] for step in range(REPEAT_WINDOW)]
+
+
+def _with_equal_neighbour(ordered: Column, equal: Callable[[Column, Column], Column]) -> Column:
+    return F.filter(ordered, lambda own, rank: equal(own, F.get(ordered, rank - 1)) | equal(own, F.get(ordered, rank + 1)))
+
+
+def _hashed_windows(words: Column) -> Column:
+    """A sorted number per run of ``REPEAT_WINDOW`` words, with its hash in the high half and its position in the low."""
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    return F.sort_array(F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*_window_at(words, at)), 32).bitwiseOR(at)))
+
+
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The few runs that share their hash with another, spelled out and sorted so that equal ones are neighbours."""
+    suspects = _with_equal_neighbour(hashed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    positions = F.transform(suspects, lambda number: number.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+    def spelled_out(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window_at(words, at)).cast("binary").alias("run"), at.alias("at"))
 
-    def window(word: Column, at: Column) -> Column:
-        following = [words[at + step] for step in range(1, REPEAT_WINDOW)]
-        return F.struct(F.concat_ws(" ", word, *following).cast("binary").alias("run"), at.alias("at"))
+    return F.sort_array(F.transform(positions, spelled_out))
 
-    return F.sort_array(F.transform(F.slice(words, 1, count), window))
 
+def _words_in_repeats(suspects: Column) -> Column:
+    starts = F.sort_array(_with_equal_neighbour(suspects, lambda a, b: a["run"] == b["run"])["at"])
 
-def _words_in_repeats(windows: Column) -> Column:
-    def repeated(window: Column, rank: Column) -> Column:
-        return (window["run"] == F.get(windows, rank - 1)["run"]) | (window["run"] == F.get(windows, rank + 1)["run"])
+    def cover(done: Column, at: Column) -> Column:
+        end = at + REPEAT_WINDOW
+        return F.struct((done["count"] + end - F.greatest(at, done["end"])).alias("count"), end.alias("end"))
 
-    covered = F.transform(F.filter(windows, repeated), lambda w: F.sequence(w["at"], w["at"] + REPEAT_WINDOW - 1))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    return F.aggregate(starts, F.struct(F.lit(0).alias("count"), F.lit(0).alias("end")), cover)["count"]
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:
@@ -40,18 +58,20 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)),
+        "n_symbols": F.regexp_count("unusual", F.lit(SYMBOLS)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(F.col("suspects")),
         "n_lines": F.size(lines),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_capitals": F.regexp_count("unusual", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("unusual", F.lit(r"[^\p{L}\p{M}]")),
     }
     return (
         texts.withColumn("text", F.coalesce("text", F.lit("")))
         .withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")))
-        .withColumn("windows", _sorted_windows(words))
+        .withColumn("unusual", F.regexp_replace("text", r"[a-z \t-\r]+", ""))
+        .withColumn("hashed", _hashed_windows(words))
+        .withColumn("suspects", _suspect_windows(words, F.col("hashed")))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .drop("text", "words", "lines", "windows")
+        .drop("text", "words", "lines", "unusual", "hashed", "suspects")
     )
