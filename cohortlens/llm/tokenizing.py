@@ -1,19 +1,19 @@
 """Fast, exact token ids for large amounts of text."""
 
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from cohortlens.llm.batches import runs, text_slices
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 4 * 1024**2
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 _MAX_KNOWN_WORDS = 1_000_000
 _MAX_KNOWN_IDS = 8_000_000
 _PROBE = " It's 12.5  Words, U.S.A.,\tOr\n\nso...: É \N{COMBINING ACUTE ACCENT}x\r\n(The End.) "
@@ -48,7 +48,7 @@ class TextEncoder:
         self._forget()
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = f"{_PROBE}{added} {added.title()}"
-        self.by_word = self._encode([probe])[0] == self._encode_by_word(pa.array([probe]))[0].tolist()
+        self.by_word = self._encode(probe).ids == self._encode_by_word(pa.array([probe]))[0].tolist()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. A null text has none."""
@@ -56,10 +56,23 @@ class TextEncoder:
             if self.by_word:
                 yield from self._encode_by_word(part)
             else:
-                yield from (np.array(self._encode([text])[0], TOKEN_TYPE) for text in part.to_pylist())
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                yield from (np.array(self._encode(text).ids, TOKEN_TYPE) for text in part.to_pylist())
+
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def _remember(self, words: list[str]) -> None:
+        """Add new words to the store. Encoding them as one text and cutting by offsets halves the time per word."""
+        ids, bounds = [], [self._bounds]
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words[at : at + _WORDS_PER_CALL]
+            encoding = self._encode(" ".join(some))
+            word_ends = np.cumsum([len(word) + 1 for word in some]) - 1
+            token_starts = [start for start, _ in encoding.offsets]
+            bounds.append(len(self._ids) + len(ids) + np.searchsorted(token_starts, word_ends))
+            ids += encoding.ids
+        self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words))))
+        self._ids, self._bounds = np.concatenate([self._ids, np.array(ids, TOKEN_TYPE)]), np.concatenate(bounds)
 
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
@@ -72,14 +85,8 @@ class TextEncoder:
             self._forget()
         slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(slots < 0)
-        new_words = [words[index] for index in missing.tolist()]
         slots[missing] = len(self._slots) + np.arange(len(missing))
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        encoded = [ids for at in calls for ids in self._encode(new_words[at : at + _WORDS_PER_CALL])]
-        ends = len(self._ids) + np.cumsum(np.fromiter(map(len, encoded), np.int64))
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), TOKEN_TYPE)])
-        self._bounds = np.concatenate([self._bounds, ends])
-        self._slots.update(zip(new_words, slots[missing].tolist()))
+        self._remember([words[index] for index in missing.tolist()])
         return slots
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
