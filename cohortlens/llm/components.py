@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.frames import splittable
 from cohortlens.storage import materialize
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Each edge with the smallest node below one of its ends. A hub's edges are reduced per task first."""
     least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return edges.join(least, end, "left")
+    return edges.join(splittable(least), end, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components, with_roots
-from cohortlens.llm.frames import match_rows, spare_name
+from cohortlens.llm.frames import match_rows, spare_name, splittable
 from cohortlens.llm.minhash import MinHasher
 from cohortlens.storage import materialize, scratch_folder
 
@@ -25,11 +25,11 @@ def _stars(nodes: DataFrame, folder: str) -> DataFrame:
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = entries.join(shared, "bucket").groupBy("node")
+    members = entries.join(splittable(shared), "bucket").groupBy("node")
     members = materialize(members.agg(F.sum("size").alias("company"), F.collect_list("bucket").alias("own")), folder)
     entries = members.select("node", "company", F.explode("own").alias("bucket"))
     centres = entries.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
-    return materialize(entries.join(centres, "bucket").where("node <> centre").drop("company"), folder)
+    return materialize(entries.join(splittable(centres), "bucket").where("node <> centre").drop("company"), folder)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -43,7 +43,7 @@ def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
     """``(node, root)`` in the buckets where a link that avoids the centre could still join two components."""
     members = with_roots(stars, components)
     mixed = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    return members.join(mixed, "bucket", "left_semi").select("node", "root").distinct()
+    return members.join(splittable(mixed), "bucket", "left_semi").select("node", "root").distinct()
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -54,7 +54,7 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     entries = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spread = entries.groupBy("shingle").agg(F.count("*").alias("sets"), (F.min("root") < F.max("root")).alias("mixed"))
     return (
-        entries.join(spread.where("mixed"), "shingle")
+        entries.join(splittable(spread.where("mixed")), "shingle")
         .groupBy("node", "root", "size")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle")), asc=False).alias("commonest_first"))
         .select("node", "root", "size", F.posexplode("commonest_first.shingle").alias("place", "shingle"))
@@ -63,16 +63,20 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pairs_across_components(entries: DataFrame, percent: int) -> DataFrame:
+def _pairs_across_components(entries: DataFrame, percent: int, folder: str) -> DataFrame:
     """Every pair from different components that the prefix and position bounds allow (Xiao et al., 2008).
 
     The join key keeps the members of a shingle's largest component from meeting each other, so a huge
     group of near copies is held against its few outsiders only.
     """
-    counts = entries.groupBy("shingle", "root").count()
-    largest = counts.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    entries = entries.join(largest, "shingle").withColumn("inside", F.col("root") == F.col("largest"))
-    smaller = entries.where(_reaches(F.col("rest"), 2 * F.col("size"), percent))
+    suits_smaller = _reaches(F.col("rest"), 2 * F.col("size"), percent)
+    counts = entries.groupBy("shingle", "root").agg(F.count("*").alias("count"), F.max(suits_smaller).alias("useful"))
+    shingles = counts.groupBy("shingle").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), (F.max("useful") & (F.count("*") > 1)).alias("useful")
+    )
+    entries = entries.join(splittable(shingles.where("useful")), "shingle")
+    entries = materialize(entries.withColumn("inside", F.expr("root = largest")).drop("largest", "useful"), folder)
+    smaller = entries.where(suits_smaller)
     may_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
     larger = entries.withColumn("inside", F.explode(may_meet))
     return (
@@ -96,7 +100,7 @@ def _components(texts: DataFrame, nodes: DataFrame, hasher: MinHasher, percent:
 
     unsettled = materialize(_unsettled(stars, components), folder)
     entries = materialize(_rarest_shingles(sets.join(unsettled, "node"), percent), folder)
-    further_links = _confirmed(_pairs_across_components(entries, percent), sets, percent)
+    further_links = _confirmed(_pairs_across_components(entries, percent, folder), sets, percent)
     return connected_components(further_links.union(components), folder)
 
 
@@ -116,7 +120,7 @@ def _grouped(docs: DataFrame, hasher: MinHasher, percent: int, id_col: str, text
     rows = materialize(rows, folder)
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     firsts = rows.groupBy("root").agg(F.min(itself).alias("first"))
-    return rows.join(firsts, "root", "left").withColumn("first", F.coalesce("first", itself)).drop("root")
+    return rows.join(splittable(firsts), "root", "left").withColumn("first", F.coalesce("first", itself)).drop("root")
 
 
 def near_duplicate_groups(
