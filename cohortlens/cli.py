@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens import storage
 from cohortlens.functions.risk import RISK_LEVELS
 from cohortlens.models.risk import train_risk_model
-from cohortlens.operators.cohorts import AGE_RANGE, BP_RANGE, CHOLESTEROL_RANGE, Cohort
+from cohortlens.operators.cohorts import STANDARD_COHORT, Cohort, Range
 from cohortlens.operators.deliveries import CANDIDATES
-from cohortlens.plans import chain, loading, publishing, staging
+from cohortlens.plans import chain, database_loading, loading, modelling, publishing, scenarios, staging
 from cohortlens.queries.catalog import named_queries
 from cohortlens.runtime import build_session
-from cohortlens.sources.csv_files import INPUT_ORDER, scan_delivery_folders, scan_header_csv, scan_raw_csv
+from cohortlens.schema import PATIENTS
+from cohortlens.sources.csv_files import INPUT_ORDER, scan_delivery_folders, scan_header_csv, scan_numbered_raw_csv
 from cohortlens.sources.jdbc import Database, scan_jdbc
 from cohortlens.sources.store import PatientStore
 from cohortlens.streaming import figures, latest, records
@@ -49,7 +50,7 @@ def _path(flag: str, meaning: str) -> Option:
     return _option(flag, required=True, metavar="PATH", help=meaning)
 
 
-def _range(flag: str, default: tuple[int, int]) -> Option:
+def _range(flag: str, default: Range | None) -> Option:
     def end(text: str) -> int | None:
         return None if text == "any" else int(text)
 
@@ -57,6 +58,17 @@ def _range(flag: str, default: tuple[int, int]) -> Option:
     return _option(flag, nargs=2, type=end, default=default, metavar=("LOW", "HIGH"), help=meaning)
 
 
+def _filters(defaults: Cohort) -> list[Option]:
+    return [
+        _range("--age", defaults.age),
+        _option("--gender"),
+        _range("--cholesterol", defaults.cholesterol),
+        _range("--bp", defaults.resting_bp),
+        _option("--disease-status", type=int, choices=(0, 1)),
+        _option("--risk-levels", nargs="+", choices=RISK_LEVELS),
+    ]
+
+
 def _patient_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--store", metavar="PATH", help="read the patient store in this folder")
@@ -67,6 +79,16 @@ def _patient_source(parser: argparse.ArgumentParser) -> None:
     _DATABASE(parser)
 
 
+def _staged_source(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--csv", nargs="+", required=True, metavar="PATH", help="the first that exists is read")
+    parser.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
+
+
+def _database_target(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", required=True)
+    parser.add_argument("--table", default="patients")
+
+
 def _delivery_source(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--folders", metavar="PATH", help="a folder with one subfolder per delivery")
@@ -86,7 +108,7 @@ _QUARANTINE = _path("--quarantine", "where refused rows go")
 _RAW_FILES = _path("--landing", "the folder of headerless CSV files")
 _STORE = _path("--store", "the patient store's folder")
 _DATABASE = _option("--database", default="cardiac", help="the store's database in the Spark catalog")
-_STAGED = _option("--csv", nargs="+", required=True, metavar="PATH", help="the first that exists is read")
+_GEOGRAPHY = _path("--geography", "a Parquet table of addresses")
 _REPLACE = _option("--replace", action="store_true", help="replace a table that is already loaded")
 
 
@@ -94,12 +116,16 @@ def _database(args: Arguments) -> Database:
     return Database(args.jdbc_url, {k: os.environ[v] for k, v in _CREDENTIALS.items() if v in os.environ})
 
 
+def _cohort(args: Arguments) -> Cohort:
+    return Cohort(args.age, args.gender, args.cholesterol, args.bp, args.disease_status, args.risk_levels)
+
+
 def _store(spark: SparkSession, args: Arguments) -> PatientStore:
     return PatientStore(spark, args.store, args.database)
 
 
 def _staged(spark: SparkSession, args: Arguments) -> DataFrame:
-    return scan_header_csv(spark, args.csv, ordered=True)
+    return scan_header_csv(spark, args.csv, ordered=True, multi_line=args.multi_line)
 
 
 def _patients(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -110,7 +136,7 @@ def _patients(spark: SparkSession, args: Arguments) -> DataFrame:
     store = _store(spark, args) if storage.exists(spark, args.store) else None
     if not (store and store.deliveries()):
         raise FileNotFoundError(f"nothing has been loaded into {args.store}")
-    return store.read()
+    return store.read(with_context=True)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> Feed:
@@ -123,14 +149,14 @@ def _stage(spark: SparkSession, args: Arguments):
     return staging.stage_raw_files(spark, args.landing, args.output, args.quarantine)
 
 
-@_command("load", _STAGED, _STORE, _DATABASE, _QUARANTINE, _REPLACE)
+@_command("load", _staged_source, _STORE, _DATABASE, _QUARANTINE, _REPLACE)
 def _load(spark: SparkSession, args: Arguments):
     """Clean staged CSV and load it into a new patient store."""
     store = _store(spark, args)
     return loading.load_patients(_staged(spark, args), store, args.quarantine, INPUT_ORDER, args.replace)
 
 
-@_command("append", _STAGED, _STORE, _DATABASE, _QUARANTINE, _option("--delivery", required=True))
+@_command("append", _staged_source, _STORE, _DATABASE, _QUARANTINE, _option("--delivery", required=True))
 def _append(spark: SparkSession, args: Arguments):
     """Add staged CSV to the store as a named delivery. Safe to run again."""
     store = _store(spark, args)
@@ -154,16 +180,29 @@ def _setup_store(spark: SparkSession, args: Arguments):
 
 @_command(
     "load-database",
-    _STAGED,
-    _option("--jdbc-url", required=True),
-    _option("--table", default="patients"),
-    _option("--first-id", type=int, help="to finish a load that stopped: the first key that it logged"),
+    _staged_source,
+    _database_target,
+    _option("--delivery", help="a name under which it is stored only once; by default its content"),
     _QUARANTINE,
 )
 def _load_database(spark: SparkSession, args: Arguments):
-    """Clean staged CSV and insert it into a relational database."""
+    """Clean staged CSV and insert it into a relational database in one commit. Safe to run again."""
     staged, database = _staged(spark, args), _database(args)
-    return loading.load_database(staged, database, args.table, args.quarantine, INPUT_ORDER, args.first_id)
+    return database_loading.load_database(staged, database, args.table, args.quarantine, INPUT_ORDER, args.delivery)
+
+
+@_command("commit-deliveries", _staged_source, _database_target, _OUTPUT)
+def _commit_deliveries(spark: SparkSession, args: Arguments):
+    """Insert those files of a folder of staged CSV that a relational database does not hold yet."""
+    staged, (file, *order) = _staged(spark, args), INPUT_ORDER
+    return database_loading.commit_deliveries(staged, _database(args), args.table, args.output, file, order)
+
+
+@_command("load-to-scenarios", _staged_source, _GEOGRAPHY, _STORE, _DATABASE, _OUTPUT, _REPLACE)
+def _load_to_scenarios(spark: SparkSession, args: Arguments):
+    """Load staged CSV into a new store, and publish the clinical, policy and personal views from it."""
+    staged, geography = _staged(spark, args), spark.read.parquet(args.geography)
+    return scenarios.load_to_scenarios(staged, geography, _store(spark, args), args.output, args.replace)
 
 
 @_command("export", _patient_source, _OUTPUT)
@@ -178,28 +217,25 @@ def _report(spark: SparkSession, args: Arguments):
     return publishing.analysis_report(_patients(spark, args), args.output)
 
 
-@_command(
-    "dashboard",
-    _patient_source,
-    _OUTPUT,
-    _range("--age", AGE_RANGE),
-    _option("--gender"),
-    _range("--cholesterol", CHOLESTEROL_RANGE),
-    _range("--bp", BP_RANGE),
-    _option("--disease-status", type=int, choices=(0, 1)),
-    _option("--risk-levels", nargs="+", choices=RISK_LEVELS),
-)
+@_command("dashboard", _patient_source, _OUTPUT, *_filters(STANDARD_COHORT))
 def _dashboard(spark: SparkSession, args: Arguments):
     """Publish the headline numbers and every chart's data under the given filters."""
-    cohort = Cohort(args.age, args.gender, args.cholesterol, args.bp, args.disease_status, args.risk_levels)
-    marks = publishing.dashboard_refresh(_patients(spark, args), args.output, cohort)
+    marks = publishing.dashboard_refresh(_patients(spark, args), args.output, _cohort(args))
+    return marks.groupBy("chart").count().withColumnRenamed("count", "marks")
+
+
+@_command("linked-dashboard", _patient_source, _path("--picks", "a Parquet table of marks"), _OUTPUT, *_filters(Cohort()))
+def _linked_dashboard(spark: SparkSession, args: Arguments):
+    """Publish the whole dashboard for each selection of clicked marks."""
+    picks = spark.read.parquet(args.picks)
+    marks = publishing.linked_dashboard(_patients(spark, args), picks, args.output, _cohort(args))
     return marks.groupBy("chart").count().withColumnRenamed("count", "marks")
 
 
 @_command("raw-to-extracts", _RAW_FILES, _path("--work-dir", "use the same folder to resume"), _DATABASE)
 def _raw_to_extracts(spark: SparkSession, args: Arguments):
     """Stage, load and export headerless files in one resumable run."""
-    return chain.raw_to_extracts(scan_raw_csv(spark, args.landing, ordered=True), args.work_dir, args.database)
+    return chain.raw_to_extracts(scan_numbered_raw_csv(spark, args.landing), args.work_dir, args.database)
 
 
 @_command("train", _patient_source, _OUTPUT)
@@ -208,6 +244,18 @@ def _train(spark: SparkSession, args: Arguments):
     train_risk_model(_patients(spark, args), args.output)
 
 
+@_command("select-model", _patient_source, _OUTPUT)
+def _select_model(spark: SparkSession, args: Arguments):
+    """Compare disease models on held-out people, and save the best under 'model'."""
+    return modelling.risk_model_selection(_patients(spark, args).to(PATIENTS), args.output)
+
+
+@_command("score", _staged_source, _path("--model", "the 'model' folder written by select-model"), _OUTPUT)
+def _score(spark: SparkSession, args: Arguments):
+    """Score staged CSV with a saved model, incomplete and undiagnosed records included."""
+    return modelling.batch_risk_scoring(_staged(spark, args), args.model, args.output)
+
+
 @_command("refresh-extract", _feed_options, _option("--as-csv", action="store_true", help="instead of Parquet"))
 def _refresh_extract(spark: SparkSession, args: Arguments):
     """Append newly landed records to the master extract."""
@@ -220,7 +268,7 @@ def _live_risk_scoring(spark: SparkSession, args: Arguments):
     records.live_risk_scoring(_feed(spark, args), args.model, args.output)
 
 
-@_command("live-regional-prevalence", _feed_options, _path("--geography", "a Parquet table of addresses"))
+@_command("live-regional-prevalence", _feed_options, _GEOGRAPHY)
 def _live_regional_prevalence(spark: SparkSession, args: Arguments):
     """Keep the disease rate per region and kind of area current."""
     figures.live_regional_prevalence(_feed(spark, args), spark.read.parquet(args.geography), args.output)

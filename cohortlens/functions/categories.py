@@ -9,6 +9,7 @@ from cohortlens.functions.columns import ColumnOrName, as_column, first_label
 from cohortlens.functions.measures import bin_start
 
 AGE_GROUPS = ("Under 40", "40-50", "51-60", "Over 60")
+CHOLESTEROL_BANDS = ("Normal", "Borderline High", "High")
 
 
 def age_group(age: ColumnOrName = "age") -> Column:

@@ -41,3 +41,9 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into the given rows of columns or constants."""
     structs = [F.named_struct(*(F.lit(part) for member in row.items() for part in member)) for row in rows]
     return F.inline(F.array(*structs))
+
+
+def fingerprint(columns: Iterable[str]) -> Column:
+    """Aggregate: a short text that stands for the rows' values in these columns, whatever the rows' order."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(28, 0)")
+    return F.md5(F.concat_ws(" ", F.count("*"), F.sum(row_hash))).alias("fingerprint")

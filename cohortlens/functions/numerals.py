@@ -45,7 +45,8 @@ def cast_rounded(text: str, kind: T.DataType) -> str:
 
     Like any Spark cast, this also takes exponents, tabs and digits of other scripts.
     """
-    rounded = text if isinstance(kind, T.DecimalType) else f"try_cast({text} AS DECIMAL(18, 0))"
+    digits = 19 if isinstance(kind, T.LongType) else 18
+    rounded = text if isinstance(kind, T.DecimalType) else f"try_cast({text} AS DECIMAL({digits}, 0))"
     return f"try_cast({rounded} AS {kind.simpleString()})"
 
 

@@ -9,7 +9,7 @@ from cohortlens.functions.categories import age_decade, age_group
 from cohortlens.functions.columns import ColumnOrName
 from cohortlens.functions.measures import percentage, rounded_mean
 from cohortlens.functions.risk import on_high_risk_list, risk_level
-from cohortlens.operators.tallies import COUNTS, aggregates, means_of, share_of_total, tally
+from cohortlens.operators.tallies import COUNTS, aggregates, is_tally, means_of, share_of_total, sorted_groups, tally
 
 # What a list of records shows of each one.
 LISTED_COLUMNS = ("patient_id", "age", "gender", "cholesterol", "resting_bp", "max_heart_rate", "target")
@@ -25,8 +25,9 @@ def disease_distribution(patients: DataFrame) -> DataFrame:
 
 def cholesterol_by_age_gender(patients: DataFrame) -> DataFrame:
     """Mean cholesterol by age group and gender, over the records in which it was measured."""
+    rows = patients if is_tally(patients) else patients.where(F.col("cholesterol") > 0)
     return (
-        tally(patients, [age_group(), "gender"], means_of("measured_cholesterol"))
+        tally(rows, [age_group(), "gender"], means_of("measured_cholesterol"))
         .select(
             "age_group",
             "gender",
@@ -34,7 +35,7 @@ def cholesterol_by_age_gender(patients: DataFrame) -> DataFrame:
             F.col("measured_cholesterol_count").alias("patient_count"),
         )
         .where(F.col("patient_count") > 0)
-        .orderBy("age_group", "gender")
+        .transform(sorted_groups, "age_group", "gender")
     )
 
 
@@ -53,7 +54,7 @@ def prevalence_by_chest_pain(patients: DataFrame) -> DataFrame:
             F.col("disease_count").alias("with_disease"),
             percentage("disease_count", "patient_count").alias("disease_rate"),
         )
-        .orderBy(F.desc("disease_rate"), "chest_pain_type")
+        .transform(sorted_groups, F.desc("disease_rate"), "chest_pain_type")
     )
 
 
@@ -75,7 +76,7 @@ def heart_rate_by_decade(patients: DataFrame) -> DataFrame:
             F.col("heart_rate_max").alias("max_max_hr"),
             "patient_count",
         )
-        .orderBy("age_decade")
+        .transform(sorted_groups, "age_decade")
     )
 
 

@@ -1,11 +1,13 @@
 """The table behind each dashboard chart and story scene."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.categories import age_group, bp_category, chest_pain_category, cholesterol_category
+from cohortlens.functions.categories import age_group, bmi_category, bp_category, chest_pain_category, cholesterol_category
 from cohortlens.functions.columns import ColumnOrName, as_column, as_rows
-from cohortlens.functions.measures import bin_start, has_disease, percentage, ratio
+from cohortlens.functions.measures import bin_start, has_disease, measured, percentage, ratio
 from cohortlens.operators.analyses import KPI_TOTALS
 from cohortlens.operators.extracts import outcome
 from cohortlens.operators.tallies import COUNTS, aggregates, disease_rate_by, means_of, share_of_total, tally
@@ -126,49 +128,56 @@ def chest_pain_breakdown(patients: DataFrame) -> DataFrame:
     return stacks.withColumn("bar_total", bar_total).select(*stacks.columns, share)
 
 
-def story_scenes(patients: DataFrame) -> DataFrame:
-    """The disease rate at each level of each scene's dimensions, from one tally of the records."""
-    keys = [cholesterol_category(), bp_category(), age_group(), "gender", *STORY_SCENES["clinical"]]
+def _rates_by_level(patients: DataFrame, scenes: Mapping[str, Sequence[str]], *more_keys: ColumnOrName) -> DataFrame:
+    keys = [cholesterol_category(), bp_category(), age_group(), "gender", *STORY_SCENES["clinical"], *more_keys]
     cells = tally(patients, keys).withColumn("total", F.lit("All"))
     levels = as_rows(
         {"scene": scene, "dimension": dimension, "level": _text(dimension)}
-        for scene, dimensions in STORY_SCENES.items()
+        for scene, dimensions in scenes.items()
         for dimension in dimensions
     )
     return disease_rate_by(cells.select(levels, *COUNTS), "scene", "dimension", "level")
 
 
+def story_scenes(patients: DataFrame) -> DataFrame:
+    """The disease rate at each level of each scene's dimensions, from one tally of the records."""
+    return _rates_by_level(patients, STORY_SCENES)
+
+
 def story_findings(patients: DataFrame, min_z: float = 3.0) -> DataFrame:
     """The story's closing scene: the levels whose disease rate is clearly above that of all other records.
 
     A level counts if a two-proportion test gives at least ``min_z``. ``excess_cases`` is how many fewer
-    cases it would have at the others' rate, and the level with the most comes first.
+    cases it would have at the others' rate, and the level with the most comes first. Smoking and body mass
+    are judged along with the scenes' dimensions; an unmeasured body mass has a null level.
     """
+    weight_class = F.when(F.isnotnull(measured("bmi")), bmi_category()).alias("bmi_category")
+    rates = _rates_by_level(patients, STORY_SCENES | {"lifestyle": ("smoker", "bmi_category")}, "smoker", weight_class)
     dimension = Window.partitionBy("dimension")
     size, rate = F.col("patient_count"), F.col("disease_fraction")
     everyone, all_cases = (F.sum(count).over(dimension) for count in COUNTS)
     overall, others = all_cases / everyone, ratio(all_cases - F.col("disease_count"), everyone - size)
     error = F.sqrt(overall * (1 - overall) * (1 / size + ratio(F.lit(1), everyone - size)))
     compared = {"others_fraction": others, "excess_cases": (rate - others) * size, "z": ratio(rate - others, error)}
-    findings = story_scenes(patients).withColumns(compared).where(F.col("z") >= min_z)
+    findings = rates.withColumns(compared).where(F.col("z") >= min_z)
     return findings.orderBy(F.desc("excess_cases"), "dimension", "level")
 
 
-def dashboard_tally(patients: DataFrame) -> DataFrame:
+def dashboard_tally(patients: DataFrame, *by: str) -> DataFrame:
     """Everything the dashboard shows, from one scan, as two tallies told apart by ``is_scatter``.
 
     The scatter plot's axes get a tally of their own: crossed with the other keys, they would leave
-    nearly as many cells as records.
+    nearly as many cells as records. The columns ``by`` are keys of both.
     """
     binned = patients.withColumn("bin_start", bin_start("cholesterol", HISTOGRAM_WIDTH))
     keys = ["age", "gender", "target", "chest_pain_type", "bin_start"]
-    return binned.groupingSets([keys, list(_SCATTER_AXES)], *keys, *_SCATTER_AXES).agg(
+    return binned.groupingSets([[*by, *keys], [*by, *_SCATTER_AXES]], *by, *keys, *_SCATTER_AXES).agg(
         (F.grouping("resting_bp") == 0).alias("is_scatter"), *aggregates(binned, KPI_TOTALS)
     )
 
 
-def dashboard_marks(cells: DataFrame) -> DataFrame:
-    """Every chart's marks in one long table ``(chart, x, series, ...)``, from a dashboard tally."""
+def dashboard_marks(cells: DataFrame, *by: str) -> DataFrame:
+    """Every chart's marks in one long table ``(*by, chart, x, series, ...)``, from a dashboard tally."""
     everyone, band = F.lit("All"), cholesterol_category("bin_start")
     axes = {
         "kpi": (everyone, everyone),
@@ -183,7 +192,7 @@ def dashboard_marks(cells: DataFrame) -> DataFrame:
     marks = as_rows(
         {"chart": chart, "x": _text(x), "series": _text(series)} for chart, (x, series) in axes.items()
     )
-    keys, totals = ["chart", "x", "series"], [*COUNTS, *means_of("age")]
-    placed = cells.select(marks, "is_scatter", *totals)
+    keys, totals = [*by, "chart", "x", "series"], [*COUNTS, *means_of("age")]
+    placed = cells.select(*by, marks, "is_scatter", *totals)
     placed = placed.where(F.col("is_scatter") == (F.col("chart") == "scatter"))
     return tally(placed, keys, totals).select(*keys, *COUNTS, _mean_age())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import numerals
-from cohortlens.schema import FIELD_TYPES, FIELDS, MALFORMED_LINE
+from cohortlens.schema import CONTEXT_TYPES, FIELD_TYPES, FIELDS, MALFORMED_LINE
 
 LOADED, MALFORMED, INCOMPLETE, REJECTED = "loaded", "malformed", "incomplete", "rejected"
 
@@ -39,6 +39,14 @@ def conform_types(records: DataFrame) -> DataFrame:
     return records.withColumns({field: F.expr(numerals.to_number(field, FIELD_TYPES[field])) for field in _NUMBERS})
 
 
+def conform_context(records: DataFrame) -> DataFrame:
+    """Type those optional columns that the records have as text. Empty or unreadable text becomes null."""
+    typed = {name: numerals.to_number(name, CONTEXT_TYPES[name]) for name in ("bmi", "smoker", "subject_id")}
+    typed |= {"area_type": "nullif(area_type, '')", "observed_on": "try_cast(observed_on AS DATE)"}
+    texts = [name for name, kind in records.dtypes if name in typed and kind == "string"]
+    return records.withColumns({name: F.expr(typed[name]) for name in texts})
+
+
 def stamp_created_at(records: DataFrame, at: datetime | None = None) -> DataFrame:
     """Add the load time, by default the moment the query starts."""
     return records.withColumn("created_at", F.current_timestamp() if at is None else F.lit(at))

@@ -2,17 +2,17 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, product
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.categories import age_group, cholesterol_category
+from cohortlens.functions.categories import AGE_GROUPS, CHOLESTEROL_BANDS, age_group, cholesterol_category
 from cohortlens.functions.columns import ColumnOrName, all_of, as_column, as_rows
 from cohortlens.functions.risk import RISK_LEVELS, risk_level
 from cohortlens.operators.analyses import KPI_TOTALS, kpi_columns
-from cohortlens.operators.tallies import COUNTS, disease_rate_by, tally
+from cohortlens.operators.tallies import disease_rate_by, tally
 
 Range = tuple[int | None, int | None]
 
@@ -21,6 +21,8 @@ AGE_RANGE = (20, 80)
 CHOLESTEROL_RANGE = (100, 400)
 BP_RANGE = (80, 200)
 
+HEATMAP_AXES = {"age_group": AGE_GROUPS, "cholesterol_category": CHOLESTEROL_BANDS}
+
 # Nearly all ages, cholesterol readings and blood pressures are below this.
 _PLAUSIBLE_SPAN = 512
 
@@ -141,19 +143,23 @@ def filter_by_marks(patients: DataFrame, marks: DataFrame, on: Sequence[ColumnOr
     return patients.join(picked, same, "left_semi")
 
 
+def cells_per_selection(cells: DataFrame, picks: DataFrame) -> DataFrame:
+    """The rows of a tally with the heat map's axes, once for each ``selection_id`` that has a pick for them.
+
+    A null label in ``picks`` stands for any label. Spelling those out makes the match an equi-join.
+    """
+    for axis, labels in HEATMAP_AXES.items():
+        picks = picks.withColumn(axis, F.explode(F.when(F.isnull(axis), F.lit(list(labels))).otherwise(F.array(axis))))
+    return cells.join(picks.select("selection_id", *HEATMAP_AXES).distinct(), list(HEATMAP_AXES))
+
+
 def cross_filter(patients: DataFrame, picks: DataFrame, by: str = "gender") -> DataFrame:
     """For each selection of heat map marks, the disease rate per ``by`` among the records behind it.
 
-    A null label in ``picks`` stands for any label. Records are tallied into heat map cells first.
-    Each cell then lists the four picks that address it, which makes the match an equi-join.
+    Records are tallied into heat map cells first, so none is multiplied by the selections.
     """
-    axes = ["age_group", "cholesterol_category"]
     cells = tally(patients, [age_group(), cholesterol_category(), by])
-    addresses = product(*((F.col(axis), F.lit(None).cast("string")) for axis in axes))
-    addressed = cells.withColumn("mark", F.explode(F.array(*(F.array(*labels) for labels in addresses))))
-    marks = picks.select("selection_id", F.array(*axes).alias("mark"))
-    selected = addressed.join(marks, "mark").select("selection_id", *axes, by, *COUNTS).distinct()
-    return disease_rate_by(selected, "selection_id", by)
+    return disease_rate_by(cells_per_selection(cells, picks), "selection_id", by)
 
 
 def _age_slot(age: ColumnOrName) -> Column:

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import as_rows, first_label
 from cohortlens.operators.lines import field_count
-from cohortlens.runtime import shuffle_partitions
-from cohortlens.schema import FIELDS, MALFORMED_LINE
+from cohortlens.runtime import broadcast_if_small
+from cohortlens.schema import CONTEXT_TYPES, FIELDS, MALFORMED_LINE
 
 # The file names to look for in a folder, most preferred first.
 CANDIDATES = ("revised.csv", "staged.csv", "backup.csv")
 
 OK, NO_FILE, BAD_HEADER = "ok", "no_file", "bad_header"
 
+_BOUND_NAMES = (*FIELDS, *CONTEXT_TYPES)
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# The lines of a larger file are spread over many tasks before they are parsed.
-_LARGE_FILE_BYTES = 4 * 1024**2
 
 
 def _first_candidate(files: DataFrame, candidates: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -36,12 +35,12 @@ def _with_header(files: DataFrame) -> DataFrame:
     lined = files.select("*", as_rows([{"lines": lines}])).drop("body")
     header = F.regexp_replace(F.col("lines")[0], rf"\A{_BYTE_ORDER_MARK}", "")
     named = lined.withColumn("names", F.split(F.trim(header), " *, *"))
-    places = F.array(*(F.array_position("names", field).cast("int") for field in FIELDS))
+    places = F.array(*(F.expr(f"int(array_position(names, '{name}'))") for name in _BOUND_NAMES))
     return named.select("*", as_rows([{"column_count": F.size("names"), "places": places}])).drop("names")
 
 
 def _has_all_fields() -> Column:
-    return F.array_min("places") > 0
+    return F.array_min(F.slice("places", 1, len(FIELDS))) > 0
 
 
 def _status(is_sound: Column) -> Column:
@@ -66,43 +65,36 @@ def upload_audit(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> Da
     return folders.select("folder_id", "file_name", _status(F.isnotnull("counts")), "counts.*")
 
 
-def unreadable_folders(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
-    """The folders that yield no records, with the reason and the file names that were tried."""
-    headers = files.withColumn("body", F.regexp_extract("body", r"\A[^\n]*+\n?", 0))
-    judged = _with_header(headers).withColumn("is_sound", _has_all_fields())
-    return (
-        _first_candidate(judged, candidates, ["is_sound"])
-        .select("folder_id", "file_name", _status(F.col("is_sound")), F.lit(list(candidates)).alias("tried"))
-        .where(F.col("status") != OK)
-    )
+def chosen_files(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
+    """Each folder's most preferred ``file_name``, null if it has none. No body is read."""
+    return _first_candidate(files, candidates, [])
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    return (
-        _with_header(files)
-        .where(_has_all_fields())
-        .select("*", F.posexplode("lines").alias("index", "line"))
-        .where((F.col("index") > 0) & (F.trim("line") != ""))
-        .withColumn("line_no", F.col("index") + 1)
-        .drop("lines", "index")
-    )
+def unreadable_folders(choices: DataFrame, records: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
+    """The folders that yield no records, with the reason and the file names that were tried."""
+    no_file = choices.where(F.isnull("file_name")).withColumn("status", F.lit(NO_FILE))
+    bad_header = records.where(F.isnull("line_no")).select("folder_id", "file_name", F.lit(BAD_HEADER))
+    return no_file.union(bad_header).withColumn("tried", F.lit(list(candidates)))
 
 
-def delivered_records(files: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
-    """The lines of each folder's chosen file as 14 text fields, bound by the names in its header.
+def delivered_records(files: DataFrame, choices: DataFrame) -> DataFrame:
+    """The lines of each folder's chosen file as text fields, the optional ones too, bound by its header.
 
-    A chosen file that lacks a field yields nothing; the next candidate is not tried. Blank lines are
-    skipped, and a line with another number of fields than the header is kept in ``malformed_line``.
+    A chosen file that lacks a field yields just one row, without a ``line_no``; the next candidate is not
+    tried. Blank lines are skipped, and a line with another number of fields than the header is kept in
+    ``malformed_line``. Bodies are scanned once, and stay where they lie if the choices can be broadcast.
     """
-    chosen = _first_candidate(files, candidates, ["body"])
-    is_large = F.octet_length("body") > _LARGE_FILE_BYTES
-    tasks = shuffle_partitions(files.sparkSession)
-    spread = _data_lines(chosen.where(is_large)).repartition(tasks, "folder_id", "line_no")
-    lines = _data_lines(chosen.where(~is_large)).union(spread).withColumn("cells", F.split("line", ","))
+    winners = files.join(broadcast_if_small(choices), ["folder_id", "file_name"], "left_semi")
+    lines = (
+        _with_header(winners)
+        .select("*", F.posexplode_outer(F.when(_has_all_fields(), F.col("lines"))).alias("index", "line"))
+        .where(F.isnull("index") | ((F.col("index") > 0) & (F.trim("line") != "")))
+        .withColumns({"line_no": F.col("index") + 1, "cells": F.split("line", ",")})
+    )
     return lines.select(
         "folder_id",
         "file_name",
         "line_no",
-        *(F.try_element_at("cells", F.col("places")[i]).alias(field) for i, field in enumerate(FIELDS)),
+        *(F.expr(f"get(cells, places[{index}] - 1) AS {name}") for index, name in enumerate(_BOUND_NAMES)),
         F.when(F.size("cells") != F.col("column_count"), F.col("line")).alias(MALFORMED_LINE),
     )

@@ -11,7 +11,7 @@ from cohortlens.functions.categories import (
     cholesterol_category,
 )
 from cohortlens.functions.measures import rounded_mean
-from cohortlens.operators.tallies import COUNTS, means_of, tally
+from cohortlens.operators.tallies import COUNTS, means_of, sorted_groups, tally
 from cohortlens.schema import FIELDS
 
 STATISTICS_KEYS = ("gender", "age_decade")
@@ -53,7 +53,7 @@ def present_statistics(totals: DataFrame) -> DataFrame:
         F.col("patient_count").alias("total_patients"),
         "disease_count",
         *(rounded_mean(name, 2).alias(f"avg_{name}") for name in ("cholesterol", "bp", "heart_rate")),
-    ).orderBy("age_decade", "gender")
+    ).transform(sorted_groups, "age_decade", "gender")
 
 
 def statistics_extract(patients: DataFrame) -> DataFrame:

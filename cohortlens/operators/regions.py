@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.categories import AGE_GROUPS, age_group
 from cohortlens.functions.columns import ColumnOrName, as_rows, first_label
 from cohortlens.functions.measures import disease_fraction, has_disease, ratio
-from cohortlens.operators.tallies import COUNTS, aggregates, disease_rate_by, sum_or_zero, tally
+from cohortlens.operators.tallies import COUNTS, aggregates, as_total, disease_rate_by, sum_or_zero, tally
 from cohortlens.operators.trends import with_change
 
 AREAS = ("Rural", "Urban", "Other")
@@ -25,11 +25,15 @@ def area(area_type: ColumnOrName = "area_type") -> Column:
     return first_label({"Rural": word == "rural", "Urban": word == "urban"}, "Other").alias("area")
 
 
-def current_regions(geography: DataFrame) -> DataFrame:
-    """Each person's latest region. Of two on one day the first by name wins, and a name beats null."""
+def _latest_region() -> Column:
+    """Aggregate: the latest region. Of two on one day the first by name wins, and a name beats null."""
     newest_first = (-F.unix_date("valid_from")).alias("recency")
-    home = F.min(F.struct(newest_first, F.isnull("region").alias("unnamed"), "region"))
-    return geography.groupBy("subject_id").agg(home["region"].alias("region"))
+    return F.min(F.struct(newest_first, F.isnull("region").alias("unnamed"), "region"))["region"].alias("region")
+
+
+def current_regions(geography: DataFrame) -> DataFrame:
+    """Each person's latest region."""
+    return geography.groupBy("subject_id").agg(_latest_region())
 
 
 def tally_by_region(
@@ -51,7 +55,8 @@ def tally_by_region(
     by_level = as_rows(
         {name: level, **{count: F.col(f"{count}_{index}") for count in COUNTS}} for index, level in enumerate(levels)
     )
-    return totals.select("region", by_level).where(F.col("patient_count") > 0)
+    occurring = totals.select("region", by_level).where(F.col("patient_count") > 0)
+    return occurring.select("region", name, *(as_total(F.col(count), count) for count in COUNTS))
 
 
 def regional_prevalence(patients: DataFrame, geography: DataFrame) -> DataFrame:
@@ -121,3 +126,31 @@ def regional_trends(patients: DataFrame, geography: DataFrame) -> DataFrame:
     home = F.last(F.when(F.col("is_move"), F.struct("region")), ignorenulls=True).over(so_far)
     placed = days.withColumn("region", home["region"]).where(~F.col("is_move"))
     return with_change(disease_rate_by(placed, "region", F.year("day").alias("year")), "region", "year")
+
+
+def population_coverage(patients: DataFrame, geography: DataFrame) -> DataFrame:
+    """Per region and year of examinations: its residents on 31 December, how many were examined, and known cases.
+
+    Unlike the other rates these count people, including those who were never examined. A diagnosis counts
+    from its year on, whatever follows. Both tables are reduced to years per person before they meet.
+    """
+    dated = patients.select("subject_id", "target", F.year("observed_on").alias("year")).dropna(subset="year")
+    years = F.lit(dated.agg(F.collect_set("year")).first()[0]).cast("array<int>")
+    people = dated.groupBy("subject_id").agg(
+        F.collect_set("year").alias("seen_in"), F.min(F.when(has_disease(), F.col("year"))).alias("ill_since")
+    )
+    moves = geography.groupBy("subject_id", F.year("valid_from").alias("since")).agg(_latest_region())
+    stays = moves.withColumn("left_in", F.lead("since").over(Window.partitionBy("subject_id").orderBy("since")))
+    lived = F.filter(years, lambda year: (year >= F.col("since")) & (F.isnull("left_in") | (year < F.col("left_in"))))
+    return (
+        stays.join(people, "subject_id", "left")
+        .withColumn("year", F.explode(lived))
+        .groupBy("region", "year")
+        .agg(
+            F.count("*").alias("residents"),
+            F.count_if(F.expr("array_contains(seen_in, year)")).alias("examined"),
+            F.count_if(F.expr("seen_in IS NULL OR array_min(seen_in) > year")).alias("never_examined"),
+            F.count_if(F.expr("ill_since <= year")).alias("known_cases"),
+        )
+        .selectExpr("*", "examined / residents AS coverage", "1000 * known_cases / residents AS cases_per_1000")
+    )

@@ -2,7 +2,8 @@
 
 A tally can be tallied again by any of its keys, and two tallies can be united and tallied, with
 the same result as tallying the records. Every operator built on :func:`tally` therefore takes
-either records or an earlier tally that has the keys and totals it needs.
+either records or an earlier tally that has the keys and totals it needs. A tally is known by a mark
+on its totals, never by their names.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from cohortlens.functions.risk import on_high_risk_list
 
 COUNTS = ("patient_count", "disease_count")
 
+_TOTAL_MARK = "cohortlens.total"
+
 # A total is named <value>_<statistic>, as in "bp_sum". Null values are left out of it.
 _VALUES = {
     "patient": lambda: F.lit(1),
@@ -42,17 +45,26 @@ def means_of(*readings: str) -> list[str]:
     return [f"{reading}_{statistic}" for reading in readings for statistic in ("count", "sum")]
 
 
+def as_total(value: Column, name: str) -> Column:
+    """Name a column and mark it as a total, which makes its frame a tally."""
+    return value.alias(name, metadata={_TOTAL_MARK: True})
+
+
+def is_tally(rows: DataFrame) -> bool:
+    return any(_TOTAL_MARK in column.metadata for column in rows.schema)
+
+
 def aggregates(rows: DataFrame, totals: Sequence[str]) -> list[Column]:
     """The aggregate expressions that compute the named totals over ``rows``."""
-    is_tally = "patient_count" in rows.columns
+    merges = is_tally(rows)
 
     def aggregate(total: str) -> Column:
         value, _, statistic = total.rpartition("_")
-        if is_tally:
+        if merges:
             return _OVER_TALLIES[statistic](total)
         return _OVER_RECORDS[statistic](_VALUES[value]())
 
-    return [aggregate(total).alias(total) for total in totals]
+    return [as_total(aggregate(total), total) for total in totals]
 
 
 def tally(rows: DataFrame, keys: Sequence[ColumnOrName], totals: Sequence[str] = COUNTS) -> DataFrame:
@@ -60,6 +72,11 @@ def tally(rows: DataFrame, keys: Sequence[ColumnOrName], totals: Sequence[str] =
     return rows.groupBy(*keys).agg(*aggregates(rows, totals))
 
 
+def sorted_groups(groups: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Sort a tally of few groups in the task that merges them, which spares a sampling job and a second shuffle."""
+    return groups.coalesce(1).sortWithinPartitions(*order)
+
+
 def disease_rate_by(patients: DataFrame, *dimensions: ColumnOrName) -> DataFrame:
     """Records, cases and the disease rate (0 to 1) at any grain."""
     return tally(patients, dimensions).select("*", disease_fraction())

@@ -13,7 +13,7 @@ from cohortlens.models.evaluation import score_report
 from cohortlens.models.features import CLINICAL_FACTORS
 from cohortlens.models.risk import disease_risk_scores
 from cohortlens.models.selection import score_with_selected, select_risk_model
-from cohortlens.operators.cleaning import binarize_target, conform_types, decode_gender
+from cohortlens.operators.cleaning import binarize_target, conform_context, conform_types, decode_gender
 from cohortlens.schema import FIELDS
 from cohortlens.sources.csv_files import write_csv
 
@@ -54,7 +54,7 @@ def batch_risk_scoring(records: DataFrame, model_dir: str, scores_dir: str) -> D
     if not storage.exists(spark, f"{model_dir}/metadata"):
         raise FileNotFoundError(f"{model_dir} holds no saved model")
     model = PipelineModel.load(model_dir)
-    typed = records.transform(conform_types).transform(decode_gender).transform(binarize_target)
+    typed = conform_context(binarize_target(decode_gender(conform_types(records))))
     scores = score_with_selected(typed, model).select(
         *records.drop(*FIELDS).columns,
         F.expr(" + ".join(f"int({factor} IS NULL)" for factor in CLINICAL_FACTORS)).alias("unknown_count"),

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cohortlens.functions.categories import age_group, cholesterol_category
 from cohortlens.operators import analyses, charts
-from cohortlens.operators.cohorts import STANDARD_COHORT, Cohort, select_cohort
+from cohortlens.operators.cohorts import HEATMAP_AXES, STANDARD_COHORT, Cohort, cells_per_selection, select_cohort
 from cohortlens.operators.extracts import EXTRACTS
-from cohortlens.operators.tallies import sum_or_zero
+from cohortlens.operators.tallies import sum_or_zero, tally
 from cohortlens.runtime import cached, concurrently, local_frame
 from cohortlens.sources.csv_files import write_csv
 
@@ -58,18 +59,36 @@ def analysis_report(patients: DataFrame, output_dir: str) -> DataFrame:
     return local_frame(spark, summary, "analysis string, row_count bigint, records_covered bigint")
 
 
+def _publish_dashboard(marks: DataFrame, kpis: DataFrame, output_dir: str) -> DataFrame:
+    spark, charts_dir = marks.sparkSession, f"{output_dir}/charts"
+    by_chart = marks.write.option("partitionOverwriteMode", "static").partitionBy("chart")
+    concurrently(
+        spark,
+        lambda: by_chart.parquet(charts_dir, mode="overwrite"),
+        lambda: kpis.write.json(f"{output_dir}/kpis", mode="overwrite", ignoreNullFields=False),
+    )
+    return spark.read.schema(marks.schema).parquet(charts_dir).select(*marks.columns)
+
+
 def dashboard_refresh(patients: DataFrame, output_dir: str, cohort: Cohort = STANDARD_COHORT) -> DataFrame:
     """Filter the records once and replace everything the dashboard reads. Returns the published marks.
 
     ``charts`` gets one Parquet dataset per chart, and ``kpis`` the headline numbers as a JSON record.
     """
-    spark, charts_dir = patients.sparkSession, f"{output_dir}/charts"
     with cached(charts.dashboard_tally(select_cohort(patients, cohort))) as cells:
-        marks, kpis = charts.dashboard_marks(cells), analyses.kpi_summary(cells.where(~F.col("is_scatter")))
-        by_chart = marks.write.option("partitionOverwriteMode", "static").partitionBy("chart")
-        concurrently(
-            spark,
-            lambda: by_chart.parquet(charts_dir, mode="overwrite"),
-            lambda: kpis.write.json(f"{output_dir}/kpis", mode="overwrite", ignoreNullFields=False),
-        )
-    return spark.read.schema(marks.schema).parquet(charts_dir).select(*marks.columns)
+        kpis = analyses.kpi_summary(cells.where(~F.col("is_scatter")))
+        return _publish_dashboard(charts.dashboard_marks(cells), kpis, output_dir)
+
+
+def linked_dashboard(patients: DataFrame, picks: DataFrame, output_dir: str, cohort: Cohort = Cohort()) -> DataFrame:
+    """Like :func:`dashboard_refresh`, for each selection of clicked heat map marks, over the records behind it.
+
+    The records are scanned once for all selections. One that matches nothing still gets its headline numbers.
+    """
+    labelled = select_cohort(patients, cohort).select("*", age_group(), cholesterol_category())
+    with cached(charts.dashboard_tally(labelled, *HEATMAP_AXES)) as cells:
+        selected = cells_per_selection(cells, picks)
+        totals = tally(selected.where(~F.col("is_scatter")), ["selection_id"], analyses.KPI_TOTALS)
+        totals = picks.select("selection_id").distinct().join(totals, "selection_id", "left").fillna(0)
+        kpis = totals.select("selection_id", *analyses.kpi_columns())
+        return _publish_dashboard(charts.dashboard_marks(selected, "selection_id"), kpis, output_dir)

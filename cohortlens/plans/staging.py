@@ -1,13 +1,14 @@
 """Stage landed headerless files as CSV with named columns and real nulls."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.profiling import preview_rows
-from cohortlens.schema import FIELDS, MALFORMED_LINE, TEXT_RECORD
+from cohortlens.schema import FIELDS, MALFORMED_LINE
 from cohortlens.sources.csv_files import read_csv, scan_raw_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -24,20 +25,22 @@ class StagingReport:
     preview: list[dict[str, str | None]]
 
 
-def stage_records(records: DataFrame, staged_dir: str, quarantine_dir: str) -> StagingReport:
+def stage_records(records: DataFrame, staged_dir: str, quarantine_dir: str, origin: Sequence[str] = ()) -> StagingReport:
     """Replace the staged folder by the well-formed records, and the quarantine's ``lines`` by the others.
 
-    The counts are taken while writing, and cost no pass of their own.
+    The ``origin`` columns are staged after the fields. The counts are taken while writing, and cost no
+    pass of their own.
     """
     malformed, staged = Observation(), Observation()
     set_aside = records.where(F.isnotnull(MALFORMED_LINE)).drop(*FIELDS).observe(malformed, F.count("*").alias("rows"))
     set_aside.write.mode("overwrite").parquet(f"{quarantine_dir}/lines")
 
-    sound = records.where(F.isnull(MALFORMED_LINE)).select(*FIELDS)
+    sound = records.where(F.isnull(MALFORMED_LINE)).select(*FIELDS, *origin)
     filled = (F.count(field).alias(field) for field in FIELDS)
     write_csv(sound.observe(staged, F.count("*").alias("rows"), *filled), staged_dir)
 
-    counts, preview = staged.get, preview_rows(read_csv(records.sparkSession, staged_dir, TEXT_RECORD))
+    written = read_csv(records.sparkSession, staged_dir, sound.schema, multi_line=False)
+    counts, preview = staged.get, preview_rows(written.select(*FIELDS))
     report = StagingReport(
         row_count=counts["rows"],
         column_count=len(FIELDS),

@@ -6,7 +6,7 @@ from cohortlens.operators import charts
 from cohortlens.plans import publishing
 from cohortlens.queries import sql_terms as sql
 from cohortlens.queries.outputs import output_folder
-from cohortlens.sources.tables import read_patients
+from cohortlens.sources.tables import read_patients, read_table
 
 _CHOLESTEROL_BIN = "(floor(cholesterol / 20) * 20)::INT"
 
@@ -124,17 +124,21 @@ def story_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.story_scenes(read_patients(spark, data_dir))
 
 
-STORY_SCENES_SQL = " UNION ALL ".join(
-    f"""SELECT '{scene}' AS scene, '{dimension}' AS dimension, level, {sql.RATES}
-    FROM (SELECT ({level})::VARCHAR AS level, target FROM patients) GROUP BY level"""
-    for scene, dimension, level in [
-        ("overview", "total", "'All'"),
-        ("risk_factors", "cholesterol_category", sql.CHOLESTEROL_CATEGORY),
-        ("risk_factors", "bp_category", sql.BP_CATEGORY),
-        ("demographics", "age_group", sql.AGE_GROUP),
-        ("demographics", "gender", "gender"),
-        *(("clinical", code, code) for code in ("resting_ecg", "slope", "num_major_vessels", "thal")),
-    ]
+def _rates_by_level(*dimensions: tuple[str, str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{scene}' AS scene, '{dimension}' AS dimension, level, {sql.RATES}
+        FROM (SELECT ({level})::VARCHAR AS level, target FROM patients) GROUP BY level"""
+        for scene, dimension, level in dimensions
+    )
+
+
+STORY_SCENES_SQL = _rates_by_level(
+    ("overview", "total", "'All'"),
+    ("risk_factors", "cholesterol_category", sql.CHOLESTEROL_CATEGORY),
+    ("risk_factors", "bp_category", sql.BP_CATEGORY),
+    ("demographics", "age_group", sql.AGE_GROUP),
+    ("demographics", "gender", "gender"),
+    *(("clinical", code, code) for code in ("resting_ecg", "slope", "num_major_vessels", "thal")),
 )
 
 
@@ -143,6 +147,10 @@ def story_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.story_findings(read_patients(spark, data_dir))
 
 
+_LIFESTYLE_RATES = _rates_by_level(
+    ("lifestyle", "smoker", "smoker"), ("lifestyle", "bmi_category", f"if(bmi > 0, {sql.BMI_CATEGORY}, NULL)")
+)
+
 STORY_FINDINGS_SQL = f"""
 SELECT * EXCLUDE (n, cases), (cases - disease_count) / nullif(n - patient_count, 0) AS others_fraction,
     disease_count - others_fraction * patient_count AS excess_cases,
@@ -150,7 +158,7 @@ SELECT * EXCLUDE (n, cases), (cases - disease_count) / nullif(n - patient_count,
         / nullif(sqrt(cases * (n - cases) / n / patient_count / nullif(n - patient_count, 0)), 0) AS z
 FROM (
     SELECT *, (SELECT count(*) FROM patients) AS n, (SELECT {sql.CASES} FROM patients) AS cases
-    FROM ({STORY_SCENES_SQL}))
+    FROM ({STORY_SCENES_SQL} UNION ALL {_LIFESTYLE_RATES}))
 WHERE z >= 3 ORDER BY excess_cases DESC, dimension, level NULLS FIRST"""
 
 
@@ -159,19 +167,39 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     return publishing.dashboard_refresh(read_patients(spark, data_dir), output_folder(spark, output_dir))
 
 
+_CHART_AXES = [
+    ("kpi", "'All'", "'All'"),
+    ("age_bars", sql.AGE_GROUP, "target"),
+    ("histogram", _CHOLESTEROL_BIN, sql.CHOLESTEROL_CATEGORY),
+    ("heatmap", sql.AGE_GROUP, sql.CHOLESTEROL_CATEGORY),
+    ("gender_pie", "gender", "'All'"),
+    ("scatter", "resting_bp", "max_heart_rate"),
+    ("age_trend", "age", "gender"),
+    ("chest_pain", sql.CHEST_PAIN_CATEGORY, "target"),
+]
+
 DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
     f"""SELECT '{chart}' AS chart, x, series, {sql.COUNTS}, avg(age) AS avg_age
     FROM (SELECT *, ({x})::VARCHAR AS x, ({series})::VARCHAR AS series FROM patients)
     WHERE age BETWEEN 20 AND 80 AND cholesterol BETWEEN 100 AND 400 AND resting_bp BETWEEN 80 AND 200
     GROUP BY x, series"""
-    for chart, x, series in [
-        ("kpi", "'All'", "'All'"),
-        ("age_bars", sql.AGE_GROUP, "target"),
-        ("histogram", _CHOLESTEROL_BIN, sql.CHOLESTEROL_CATEGORY),
-        ("heatmap", sql.AGE_GROUP, sql.CHOLESTEROL_CATEGORY),
-        ("gender_pie", "gender", "'All'"),
-        ("scatter", "resting_bp", "max_heart_rate"),
-        ("age_trend", "age", "gender"),
-        ("chest_pain", sql.CHEST_PAIN_CATEGORY, "target"),
-    ]
+    for chart, x, series in _CHART_AXES
+)
+
+
+def linked_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the headline numbers and every chart for each selection of clicked marks."""
+    patients, picks = read_patients(spark, data_dir), read_table(spark, data_dir, "chart_picks")
+    return publishing.linked_dashboard(patients, picks, output_folder(spark, output_dir))
+
+
+LINKED_DASHBOARD_SQL = f"""
+WITH selected AS (
+    SELECT DISTINCT selection_id, patients.* FROM patients JOIN chart_picks
+    ON coalesce(age_group = {sql.AGE_GROUP}, true) AND coalesce(cholesterol_category = {sql.CHOLESTEROL_CATEGORY}, true))
+""" + " UNION ALL ".join(
+    f"""SELECT selection_id, '{chart}' AS chart, x, series, {sql.COUNTS}, avg(age) AS avg_age
+    FROM (SELECT *, ({x})::VARCHAR AS x, ({series})::VARCHAR AS series FROM selected)
+    GROUP BY selection_id, x, series"""
+    for chart, x, series in _CHART_AXES
 )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import distributions, regions, trends
+from cohortlens.operators import distributions, prevention, regions, trends
 from cohortlens.queries import sql_terms as sql
 from cohortlens.queries.personal import RISK_PROGRESS_SQL
 from cohortlens.sources.tables import read_patients, read_table
@@ -143,3 +143,49 @@ GROUP BY 1, 2"""
 def approx_distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of people behind the records, by year and risk level and in total."""
     return distributions.approx_distinct_subjects(read_patients(spark, data_dir))
+
+
+def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's residents per year, the share of them examined, and known cases per 1,000."""
+    return regions.population_coverage(*_with_geography(spark, data_dir))
+
+
+POPULATION_COVERAGE_SQL = """
+WITH homes AS (
+    SELECT subject_id, region, year
+    FROM geography JOIN (SELECT DISTINCT year(observed_on)::INT AS year FROM patients) ON year(valid_from) <= year
+    QUALIFY row_number() OVER (PARTITION BY subject_id, year ORDER BY valid_from DESC, region NULLS LAST) = 1)
+SELECT region, year, count(DISTINCT homes.subject_id) AS residents,
+    count(DISTINCT homes.subject_id) FILTER (year(observed_on) = year) AS examined,
+    count(*) FILTER (observed_on IS NULL) AS never_examined,
+    count(DISTINCT homes.subject_id) FILTER (target = 1) AS known_cases,
+    examined / residents AS coverage, 1000 * known_cases / residents AS cases_per_1000
+FROM homes LEFT JOIN patients ON homes.subject_id = patients.subject_id AND year(observed_on) <= year
+GROUP BY region, year"""
+
+
+def prevention_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoking, obesity, cholesterol and blood pressure ranked by their excess cases, overall and per region."""
+    return prevention.prevention_priorities(*_with_geography(spark, data_dir))
+
+
+PREVENTION_PRIORITIES_SQL = f"""
+WITH members AS (
+    SELECT 'region' AS scope, * FROM {sql.RECORDS_WITH_REGION}
+    UNION ALL BY NAME SELECT 'all' AS scope, * FROM patients
+    UNION ALL BY NAME SELECT 'all' AS scope
+), exposures AS (
+    SELECT scope, region, gender, {sql.AGE_DECADE} AS age_decade, target, unnest([1, 2, 3, 4]) AS listed,
+        unnest(['smoker', 'obese', 'high_cholesterol', 'high_bp']) AS factor,
+        unnest([smoker = 1, bmi >= 30, cholesterol > 240, resting_bp > 140]) AS exposed
+    FROM members
+), strata AS (
+    SELECT scope, region, factor, listed, count(*) FILTER (exposed) AS n,
+        count(*) FILTER (exposed AND target = 1) AS cases, avg((target = 1)::INT) FILTER (NOT exposed) AS base_rate
+    FROM exposures GROUP BY scope, region, factor, listed, gender, age_decade)
+SELECT * EXCLUDE (listed),
+    row_number() OVER (PARTITION BY scope, region ORDER BY excess_cases DESC, listed)::INT AS priority
+FROM (
+    SELECT scope, region, factor, listed, sum(n)::BIGINT AS exposed_count, sum(cases)::BIGINT AS exposed_cases,
+        round(coalesce(sum(cases - n * base_rate), 0), 6) AS excess_cases
+    FROM strata GROUP BY ALL)"""

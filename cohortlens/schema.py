@@ -23,6 +23,15 @@ FIELD_TYPES = {
 }
 FIELDS = tuple(FIELD_TYPES)
 
+# What files may add about the person and the occasion. Views of people, places and time need these.
+CONTEXT_TYPES = {
+    "bmi": T.DecimalType(4, 1),
+    "smoker": _INT,
+    "area_type": _TEXT,
+    "subject_id": _LONG,
+    "observed_on": T.DateType(),
+}
+
 # Columns that every stored record must have.
 REQUIRED_COLUMNS = ("patient_id", "age", "gender", "target")
 
@@ -51,16 +60,7 @@ _TEXT_FIELDS = dict.fromkeys(FIELDS, _TEXT)
 TEXT_RECORD = _schema(**_TEXT_FIELDS)
 STORED_RECORD = _schema(patient_id=_LONG, **FIELD_TYPES, created_at=T.TimestampType())
 
-PATIENTS = _schema(
-    patient_id=_LONG,
-    **FIELD_TYPES,
-    created_at=T.TimestampType(),
-    bmi=T.DecimalType(4, 1),
-    smoker=_INT,
-    area_type=_TEXT,
-    subject_id=_LONG,
-    observed_on=T.DateType(),
-)
+PATIENTS = _schema(patient_id=_LONG, **FIELD_TYPES, created_at=T.TimestampType(), **CONTEXT_TYPES)
 GEOGRAPHY = _schema(subject_id=_LONG, region=_TEXT, valid_from=T.DateType())
 TREATMENTS = _schema(subject_id=_LONG, treatment=_TEXT, started_on=T.DateType())
 RAW_LINES = _schema(file_id=_LONG, line_no=_LONG, line=_TEXT, landed_at=T.TimestampType())

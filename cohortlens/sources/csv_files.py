@@ -1,14 +1,18 @@
 """CSV in and out. Fields are always read as text; :mod:`cohortlens.operators.cleaning` types them."""
 
+import csv
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortlens import storage
+from cohortlens.functions.columns import as_rows
 from cohortlens.operators.lines import RAW_MISSING_MARKER, split_lines
-from cohortlens.schema import FIELDS, MALFORMED_LINE
+from cohortlens.runtime import local_frame
+from cohortlens.schema import CONTEXT_TYPES, FIELDS, MALFORMED_LINE
 
 # Columns that the scans add on request. Together they identify a row and sort in input order.
 INPUT_ORDER = ("source_file", "source_offset", "source_row")
@@ -21,6 +25,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A parser that skips unused columns cannot tell whether a line has the right number of them.
+_PARSER = {**CSV_DIALECT, "columnNameOfCorruptRecord": MALFORMED_LINE, "columnPruning": False}
+_WHOLE_LINES = {**CSV_DIALECT, "sep": "\N{INFORMATION SEPARATOR ONE}" * 2, "quote": ""}
 
 
 def _with_input_order(scan: DataFrame) -> DataFrame:
@@ -36,6 +43,20 @@ def scan_raw_csv(
     return split_lines(_with_input_order(lines) if ordered else lines, missing)
 
 
+def scan_numbered_raw_csv(spark: SparkSession, path: str, missing: str = RAW_MISSING_MARKER) -> DataFrame:
+    """Like :func:`scan_raw_csv`, with each line's ``source_file`` and its ``line_no`` there, from 1.
+
+    A split does not know how many lines precede it, so this scans the files once more to count them.
+    """
+    file, offset, row = INPUT_ORDER
+    lines = _with_input_order(spark.read.schema("line string").text(path))
+    splits = lines.groupBy(file, offset).agg(F.count("*").alias("lines"), F.max(row).alias("last_row"))
+    last_line = F.sum("lines").over(Window.partitionBy(file).orderBy(offset))
+    shifts = storage.materialize(splits.select(file, offset, (last_line - F.col("last_row")).alias("shift")))
+    numbered = lines.join(shifts, [file, offset]).select(file, (F.col(row) + F.col("shift")).alias("line_no"), "line")
+    return split_lines(numbered, missing)
+
+
 def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
     for path in candidates:
         if storage.exists(spark, path):
@@ -43,41 +64,82 @@ def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
     raise FileNotFoundError(f"no input found; tried {', '.join(candidates)}")
 
 
-def scan_header_csv(spark: SparkSession, candidates: Sequence[str], ordered: bool = False) -> DataFrame:
+def _text_columns(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _cells_by_line(spark: SparkSession, path: str, header: str, width: int) -> DataFrame:
+    """Split each line on its own. Read as one column, the whole header is what Spark compares between files."""
+    lines = spark.read.schema(_text_columns([header])).options(**_WHOLE_LINES).csv(path, enforceSchema=False)
+    line, names = F.col("line"), [f"_c{index}" for index in range(width)]
+    corrupt = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+    options = {name: str(value) for name, value in CSV_DIALECT.items() if name != "header"}
+    parsed = F.when(line.contains('"'), F.from_csv(line, _text_columns([*names, corrupt]).toDDL(), options))
+    is_whole = F.col("parsed")[corrupt].isNull() & (F.regexp_count(line, F.lit('"')) % 2 == 0)
+    cells = F.when(F.isnull("parsed"), F.split(line, ",")).when(is_whole, F.array(*(f"parsed.{name}" for name in names)))
+    return (
+        _with_input_order(lines)
+        .toDF("line", *INPUT_ORDER)
+        .withColumn("parsed", parsed)
+        .select("line", *INPUT_ORDER, as_rows([{"cells": cells}]))
+        .withColumn(MALFORMED_LINE, F.when(~F.array_size("cells").eqNullSafe(width), line))
+    )
+
+
+def _cells_by_record(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Parse each file whole. Spark can compare the files' headers only if their names are all different."""
+    comparable = len({name.lower() for name in names} - {"", MALFORMED_LINE}) == len(names)
+    places = [f"_c{index}" for index in range(len(names))]
+    first_line = spark.read.text(path, lineSep="\n").first().value
+    scan = spark.read.schema(_text_columns([*(names if comparable else places), MALFORMED_LINE])).options(**_PARSER)
+    scan = scan.csv(path, multiLine=True, enforceSchema=not comparable, lineSep=None if "\r" in first_line else "\n")
+    return _with_input_order(scan).toDF(*places, MALFORMED_LINE, *INPUT_ORDER).withColumn("cells", F.array(*places))
+
+
+def scan_header_csv(
+    spark: SparkSession,
+    candidates: Sequence[str],
+    ordered: bool = False,
+    multi_line: bool = False,
+    optional: Sequence[str] = tuple(CONTEXT_TYPES),
+) -> DataFrame:
     """Read the first candidate path that exists, binding the 14 fields by their header names.
 
-    Extra columns are ignored. A line with too few or too many fields is kept in ``malformed_line``.
-    The files of a folder must agree on their header; the read fails if they do not.
+    The ``optional`` columns are read too if the header has them, and others are ignored. Of repeated
+    names the first counts. A line with too few or too many fields is kept in ``malformed_line``. So are
+    the pieces of a record with a line break in a quoted field, unless ``multi_line`` is set, which keeps
+    a file from being split. The files of a folder must agree on their header; the read fails if they do not.
     """
     path = first_existing(spark, candidates)
-    header = spark.read.options(**CSV_DIALECT).csv(path).schema
-    written_as = {name.strip(" "): name for name in reversed(header.names)}
-    lacking = [field for field in FIELDS if field not in written_as]
-    if lacking:
+    first = spark.read.schema("line string").options(**_WHOLE_LINES).csv(path, header=False).first()
+    header = first.line if first else ""
+    names = next(csv.reader([header]))
+    places = {name.strip(" "): place for place, name in reversed(list(enumerate(names)))}
+    if lacking := [field for field in FIELDS if field not in places]:
         raise ValueError(f"the header of {path} lacks {', '.join(lacking)}")
-    scan = (
-        spark.read.schema(StructType(header.fields[:]).add(MALFORMED_LINE, StringType()))
-        # A parser that skips unused columns cannot tell whether a line has the right number of them.
-        .options(**CSV_DIALECT, columnNameOfCorruptRecord=MALFORMED_LINE, columnPruning=False)
-        .csv(path, enforceSchema=False)
-    )
-    fields = [F.col(f"`{written_as[field]}`").alias(field) for field in FIELDS]
-    if ordered:
-        return _with_input_order(scan).select(*INPUT_ORDER, *fields, MALFORMED_LINE)
-    return scan.select(*fields, MALFORMED_LINE)
+    rows = _cells_by_record(spark, path, names) if multi_line else _cells_by_line(spark, path, header, len(names))
+    bound = (f"nullif(get(cells, {places[name]}), '') AS {name}" for name in (*FIELDS, *optional) if name in places)
+    return rows.selectExpr(*(INPUT_ORDER if ordered else ()), *bound, MALFORMED_LINE)
 
 
 def scan_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files in the subfolders of ``root``, each as one row under its folder's name.
+    """The files in the subfolders of ``root``, each as one row under its folder's name.
 
-    A file has to fit in memory. Read larger ones with :func:`scan_header_csv`, which splits them.
+    Every folder also has a row without a file, so that an empty one shows. ``folder_id`` is a number if all
+    names are. A file has to fit in memory; read larger ones with :func:`scan_header_csv`, which splits them.
     """
-    parts = F.split("path", "/")
-    return spark.read.load(f"{root}/*/*", format="binaryFile").select(
-        F.element_at(parts, -2).alias("folder_id"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.col("content").cast("string").alias("body"),
-    )
+    folders = [path.split("/")[-1] for path, size in storage.listing(spark, f"{root}/[!._]*").items() if size is None]
+    files = storage.listing(spark, f"{root}/[!._]*/[!._]*")
+    # Spark's own scan passes over empty files.
+    unread = [(folder, None, None) for folder in folders]
+    unread += [(*path.split("/")[-2:], "") for path, size in files.items() if size == 0]
+    rows = local_frame(spark, unread, "folder_id string, file_name string, body string")
+    if any(files.values()):
+        parts, depth = F.split("path", "/"), storage.qualified(spark, root).count("/") + 1
+        scan = spark.read.load(root, format="binaryFile", recursiveFileLookup=True).where(F.size(parts) == depth + 2)
+        rows = rows.union(scan.select(parts[depth], parts[depth + 1], F.col("content").cast("string")))
+    are_numbers = all(re.fullmatch(r"0|-?[1-9][0-9]{0,17}", folder) for folder in folders)
+    return rows.withColumn("folder_id", F.col("folder_id").cast("bigint" if are_numbers else "string"))
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -85,8 +147,8 @@ def write_csv(table: DataFrame, path: str) -> None:
     table.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder that :func:`write_csv` wrote, line breaks within fields included."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read a folder that :func:`write_csv` wrote. If no field holds a line break, unset ``multi_line`` to split files."""
     # An empty field is null under any marker. A marker that never occurs keeps a quoted "" as text.
-    exact = {"nullValue": "\N{NULL}null", "multiLine": True, "lineSep": "\n"}
+    exact = {"nullValue": "\N{NULL}null", "multiLine": multi_line, "lineSep": "\n"}
     return spark.read.schema(schema).options(**CSV_DIALECT | exact).csv(path)

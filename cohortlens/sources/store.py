@@ -1,23 +1,30 @@
 """The patient store: a typed Parquet table in the Spark catalog, with one partition per delivery.
 
-A delivery joins the table only once all its files are written and it is marked as loaded. A job that
-stops halfway therefore leaves nothing visible, and its rerun overwrites the leftovers. The marks live
-beside the data, so a store can be opened again from any catalog. A store has one writer at a time.
+A delivery joins the table only once all its files are written, checked and marked as loaded. A job that
+stops halfway therefore leaves nothing visible, and its rerun overwrites the leftovers. Replacing the table
+starts a new *generation* beside the old one, which stays current until that mark exists and is never
+deleted here. The marks live beside the data, so a store can be opened again from any catalog. A store has
+one writer at a time.
 """
 
+import logging
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import storage
-from cohortlens.schema import STORED_RECORD
+from cohortlens.schema import PATIENTS, REQUIRED_COLUMNS, STORED_RECORD
+
+log = logging.getLogger(__name__)
 
 FIRST_DELIVERY = "initial"
 SAVE_MODES = ("errorifexists", "append", "overwrite")
 
 # A mark's name ends in the delivery's largest key, so an append need not scan the table to find it.
 _LOADED_MARK = "_LOADED_"
+_PARTITION = r"generation=(\d+)/delivery=([^/]+)"
 
 
 def _checked(name: str, pattern: str) -> str:
@@ -39,8 +46,8 @@ class PatientStore:
         storage.make_folder(spark, self.location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :root", {"root": root})
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({STORED_RECORD.toDDL()}, delivery STRING) "
-            "USING parquet OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY (delivery) LOCATION :location",
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({PATIENTS.toDDL()}, generation INT, delivery STRING) "
+            "USING parquet PARTITIONED BY (generation, delivery) LOCATION :location",
             {"location": self.location},
         )
         details = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {self.name}").collect()}
@@ -48,17 +55,23 @@ class PatientStore:
             raise ValueError(f"{self.name} is stored at {details['Location']}, not at {self.location}")
         self._publish()
 
+    def _current(self) -> tuple[int, dict[str, int | None]]:
+        """The newest generation that has a loaded delivery, and its deliveries."""
+        generations = defaultdict(dict)
+        for path in storage.glob(self.spark, f"{self.location}/generation=*/delivery=*/{_LOADED_MARK}*"):
+            generation, delivery, largest = re.search(rf"{_PARTITION}/{_LOADED_MARK}([-\d]*)$", path).groups()
+            generations[int(generation)][delivery] = int(largest) if largest else None
+        newest = max(generations, default=1)
+        return newest, generations[newest]
+
     def deliveries(self) -> dict[str, int | None]:
         """The deliveries that are completely loaded, each with its largest key if it has records."""
-        found = {}
-        for path in storage.glob(self.spark, f"{self.location}/delivery=*/{_LOADED_MARK}*"):
-            folder, mark = path.split("/")[-2:]
-            largest = mark.removeprefix(_LOADED_MARK)
-            found[folder.removeprefix("delivery=")] = int(largest) if largest else None
-        return found
+        return self._current()[1]
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name).select(*STORED_RECORD.names)
+    def read(self, with_context: bool = False) -> DataFrame:
+        """The records; ``with_context`` adds person, day, body mass, smoking and area, null where never given."""
+        current = self.spark.table(self.name).where(F.col("generation") == self._published)
+        return current.select(*(PATIENTS if with_context else STORED_RECORD).names)
 
     def next_patient_id(self) -> int:
         return max((key for key in self.deliveries().values() if key is not None), default=0) + 1
@@ -73,33 +86,52 @@ class PatientStore:
         if mode == "append" and delivery in self.deliveries():
             raise FileExistsError(f"{self.name} already holds delivery {delivery!r}")
 
-    def save(self, patients: DataFrame, mode: str = "errorifexists", delivery: str = FIRST_DELIVERY) -> None:
-        """Store typed, keyed records as a delivery: the first one, one more, or in place of all."""
+    def save(
+        self, patients: DataFrame, mode: str = "errorifexists", delivery: str = FIRST_DELIVERY, fresh_keys: bool = False
+    ) -> None:
+        """Store typed, keyed records as a delivery: the first one, one more, or in place of all.
+
+        A null in a required column, or a key that is repeated or already stored, refuses the whole
+        delivery. ``fresh_keys`` vouches for keys that were just assigned, and spares comparing them.
+        """
         self.check_writable(mode, delivery)
-        written, folder = Observation(), f"{self.location}/delivery={delivery}"
-        rows = patients.to(STORED_RECORD).observe(written, F.max("patient_id").alias("largest"))
-        if mode == "overwrite":
-            rows.withColumn("delivery", F.lit(delivery)).write.insertInto(self.name, overwrite=True)
-        else:
-            rows.write.mode("overwrite").parquet(folder)
-        largest = written.get["largest"]
-        storage.touch(self.spark, f"{folder}/{_LOADED_MARK}{'' if largest is None else largest}")
+        generation, loaded = self._current()
+        replaces = mode == "overwrite" and bool(loaded)
+        written, folder = Observation(), f"{self.location}/generation={generation + replaces}/delivery={delivery}"
+        nulls = (F.count_if(F.isnull(name)).alias(name) for name in REQUIRED_COLUMNS)
+        span = F.min("patient_id").alias("smallest"), F.max("patient_id").alias("largest")
+        patients.to(PATIENTS).observe(written, *span, *nulls).write.mode("overwrite").parquet(folder)
+
+        found = written.get
+        if lacking := [name for name in REQUIRED_COLUMNS if found[name]]:
+            raise ValueError(f"delivery {delivery!r} has records without {', '.join(lacking)}")
+        if not fresh_keys and found["largest"] is not None:
+            keys = self.spark.read.schema("patient_id bigint").parquet(folder)
+            if mode == "append":
+                keys = keys.union(self.read().select("patient_id").where(F.col("patient_id") >= found["smallest"]))
+            if repeated := keys.groupBy("patient_id").count().where("count > 1").first():
+                raise ValueError(f"delivery {delivery!r} would store key {repeated.patient_id} twice")
+        storage.touch(self.spark, f"{folder}/{_LOADED_MARK}{'' if found['largest'] is None else found['largest']}")
         self._publish()
+        if replaces:
+            log.info("%s/generation=%d is replaced, and can go once nothing reads it", self.location, generation)
 
     def _publish(self) -> None:
-        """Make the catalog list exactly the deliveries that are marked as loaded."""
+        """Make the catalog list exactly the current generation's deliveries that are marked as loaded."""
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        listed = {row.partition.removeprefix("delivery=") for row in listing}
-        loaded = set(self.deliveries())
-        for change, names in (("DROP", listed - loaded), ("ADD", loaded - listed)):
-            for name in names:
-                self.spark.sql(f"ALTER TABLE {self.name} {change} PARTITION (delivery = :name)", {"name": name})
+        listed = {re.fullmatch(_PARTITION, row.partition).groups() for row in listing}
+        self._published, deliveries = self._current()
+        loaded = {(str(self._published), name) for name in deliveries}
+        for change, partitions in (("DROP", listed - loaded), ("ADD", loaded - listed)):
+            for generation, name in partitions:
+                statement = f"ALTER TABLE {self.name} {change} PARTITION (generation = {generation}, delivery = :name)"
+                self.spark.sql(statement, {"name": name})
         self.spark.catalog.refreshTable(self.name)
 
 
 def save_patients(
     patients: DataFrame, store: PatientStore, mode: str = "errorifexists", delivery: str = FIRST_DELIVERY
 ) -> DataFrame:
-    """Save records that are already typed and keyed, and return the table as it then is."""
+    """Save records that are already typed and keyed, and return the table, with all its columns, as it then is."""
     store.save(patients, mode, delivery)
-    return store.read()
+    return store.read(with_context=True)

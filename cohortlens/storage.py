@@ -1,5 +1,8 @@
 """Folders and marker files on whatever file system Spark is configured to reach."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -36,9 +39,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def listing(spark: SparkSession, pattern: str) -> dict[str, int | None]:
+    """The paths that match a pattern, each with its size in bytes, or None if it is a folder."""
     files, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+    # All statuses cross from the JVM as one text; asking each for its fields would take several calls apiece.
+    described = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(files.globStatus(location))
+    found = re.findall(r"FileStatus\{path=(.*?); isDirectory=(?:true|false; length=(\d+));", described, re.DOTALL)
+    return {path: int(length) if length else None for path, length in found}
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    return sorted(listing(spark, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -54,14 +65,19 @@ def marked_number(spark: SparkSession, prefix: str) -> int | None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    A local session without one gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
+    own_folder = tempfile.mkdtemp(prefix="cohortlens-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -71,5 +71,5 @@ def test_keys_are_consecutive_across_ranges(spark):
     rows = local_frame(spark, places, "file string, line long").repartition(5)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         keyed = assign_patient_id(rows, ["file", "line"], start=2**35)
-    assert len(keyed.inputFiles()) == 8
+    assert keyed.selectExpr("spark_partition_id()").distinct().count() == 8
     assert sorted(keyed.collect()) == [(key, *place) for key, place in enumerate(sorted(places), 2**35)]

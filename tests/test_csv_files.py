@@ -54,6 +54,21 @@ def test_short_and_long_lines_are_marked_whatever_is_selected(spark, tmp_path):
     assert column(marked, "malformed_line") == [LINE[3:], None, LINE + ",1"]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_the_first_of_repeated_names_counts_and_quotes_are_understood(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text(f'"age","a, b",{HEADER},AGE\r\n"6""0","x,y",{LINE},1\r\n61,,{LINE},\r\n')
+    records = scan_header_csv(spark, [str(tmp_path)], multi_line=multi_line)
+    assert records.select("age", "target", "malformed_line").collect() == [('6"0', "0", None), ("61", "0", None)]
+
+
+def test_a_quoted_line_break_is_read_on_request_and_its_pieces_are_set_aside_otherwise(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'{HEADER},note\n{line(age="1")},"two\nlines"\n{line(age="2")},plain\n')
+    whole = scan_header_csv(spark, [str(tmp_path)], multi_line=True)
+    assert whole.select("age", "malformed_line").collect() == [("1", None), ("2", None)]
+    split = scan_header_csv(spark, [str(tmp_path)])
+    assert column(split, "malformed_line") == [f'{line(age="1")},"two', 'lines"', None]
+
+
 def test_without_any_candidate_the_error_lists_them_all(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="one.csv.*two.csv"):
         scan_header_csv(spark, [f"{tmp_path}/one.csv", f"{tmp_path}/two.csv"])
@@ -65,8 +80,9 @@ def test_a_header_must_name_every_field(spark, tmp_path):
         scan_header_csv(spark, [str(tmp_path)])
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, multi_line):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
     (tmp_path / "b.csv").write_text(f"{','.join(reversed(FIELDS))}\n{LINE}\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        scan_header_csv(spark, [str(tmp_path)]).collect()
+        scan_header_csv(spark, [str(tmp_path)], multi_line=multi_line).collect()

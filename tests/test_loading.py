@@ -1,17 +1,24 @@
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cohortlens import storage
 from cohortlens.operators import analyses, deliveries
 from cohortlens.plans import chain, loading
 from cohortlens.plans.loading import LoadReport
 from cohortlens.plans.staging import stage_raw_files
-from cohortlens.runtime import local_frame
-from cohortlens.schema import FIELDS, STORED_RECORD, UPLOAD_FILES
-from cohortlens.sources.csv_files import INPUT_ORDER, scan_raw_csv
+from cohortlens.runtime import local_frame, settings
+from cohortlens.schema import CONTEXT_TYPES, FIELDS, STORED_RECORD, UPLOAD_FILES
+from cohortlens.sources.csv_files import (
+    INPUT_ORDER,
+    scan_delivery_folders,
+    scan_header_csv,
+    scan_numbered_raw_csv,
+    scan_raw_csv,
+)
 from cohortlens.sources.store import PatientStore
 from tests.rows import EDGE_LINES, HEADER, bag, column, line, patients, staged
 
@@ -103,11 +110,40 @@ def test_keys_continue_from_the_largest_stored_one_past_empty_deliveries(spark,
     assert column(store.read(), "patient_id", "patient_id") == [-9, -4, -3]
 
 
-def test_a_store_cannot_be_overwritten_from_itself(spark, store):
-    store.save(patients(spark, {}))
-    with pytest.raises(AnalysisException):
-        store.save(store.read(), "overwrite")
-    assert store.read().count() == 1
+def test_a_store_can_be_replaced_from_itself(spark, store):
+    store.save(patients(spark, {"age": 30}))
+    store.save(store.read().withColumn("age", F.col("age") + 1), "overwrite")
+    assert column(store.read(), "age") == column(spark.table(store.name), "age") == [31]
+
+
+def test_a_replace_that_fails_leaves_every_old_record(spark, store, tmp_path, database_name):
+    store.save(patients(spark, {}, {}))
+    store.save(patients(spark, {"patient_id": 3}), "append", "more")
+    before = bag(store.read())
+    failing = store.read().withColumn("age", F.expr("if(patient_id = 3, raise_error('lost'), age)"))
+    with pytest.raises(Exception, match="lost"):
+        store.save(failing, "overwrite")
+    assert bag(store.read()) == bag(PatientStore(spark, f"{tmp_path}/store", database_name).read()) == before
+
+
+@pytest.mark.parametrize(
+    ("changes", "complaint"),
+    [([{"patient_id": 5}] * 2, "key 5 twice"), ([{"patient_id": 2}], "key 2 twice"), ([{"age": None}], "without age")],
+)
+def test_repeated_keys_and_missing_required_values_never_become_visible(spark, store, changes, complaint):
+    store.save(patients(spark, {}, {}))
+    with pytest.raises(ValueError, match=complaint):
+        store.save(patients(spark, *changes), "append", "faulty")
+    assert list(store.deliveries()) == ["initial"] and store.read().count() == 2
+
+
+def test_optional_columns_are_typed_and_stored_where_files_have_them(spark, store, tmp_path):
+    lines = [f"subject_id,observed_on,{HEADER},bmi,area_type", f"{2**62},2020-02-29,{line()},24.95, rural"]
+    (tmp_path / "a.csv").write_text("\n".join([*lines, f'walk-in,2021-02-29,{line()},,""']))
+    records = scan_header_csv(spark, [f"{tmp_path}/a.csv"], ordered=True)
+    loading.load_patients(records, store, f"{tmp_path}/bad", INPUT_ORDER)
+    stored = store.read(with_context=True).orderBy("patient_id").select(*CONTEXT_TYPES)
+    assert stored.collect() == [(Decimal("25.0"), None, " rural", 2**62, date(2020, 2, 29)), (None,) * 5]
 
 
 def test_a_store_refuses_unsafe_names_and_a_second_location(spark, store, tmp_path, database_name):
@@ -126,9 +162,7 @@ def test_split_records_are_delivered_apart(spark, tmp_path):
     assert set(FIELDS) < set(refused.columns)
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 10**6])
-def test_only_the_first_candidate_of_a_folder_is_read(spark, store, tmp_path, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(deliveries, "_LARGE_FILE_BYTES", large_file_bytes)
+def test_only_the_first_candidate_of_a_folder_is_read(spark, store, tmp_path):
     files = [
         (9, "backup.csv", f"{HEADER}\n{line(age='1')}"),
         (9, "staged.csv", f"{HEADER}\r\n{line(age='52')}\r\n\r\n1,2\r\n{line(age='51')}\r\n"),
@@ -147,6 +181,51 @@ def test_only_the_first_candidate_of_a_folder_is_read(spark, store, tmp_path, mo
     assert folders == [(3, "revised.csv", "bad_header", tried), (4, None, "no_file", tried)]
 
 
+@pytest.mark.parametrize("source", ["folders", "uploads", "folders with a name"])
+def test_real_folders_load_like_a_table_of_uploads(spark, store, tmp_path, source):
+    files = [
+        (10, "staged.csv", f"{HEADER}\n{line(age='10')}"),
+        (2, "backup.csv", f"{HEADER}\n{line(age='2')}"),
+        (3, "revised.csv", ""),
+        (3, "backup.csv", f"{HEADER}\n{line(age='3')}"),
+        (4, None, None),
+    ]
+    root = tmp_path / "in box"
+    for folder, name, body in [*files, ("2/older", "revised.csv", HEADER), (".", "staged.csv", HEADER)]:
+        (root / str(folder)).mkdir(parents=True, exist_ok=True)
+        if name:
+            (root / str(folder) / name).write_text(body)
+    skipped = [(3, "revised.csv", "bad_header"), (4, None, "no_file")]
+    if source == "folders with a name":
+        (root / "misc").mkdir()
+        skipped = [(str(folder), *rest) for folder, *rest in [*skipped, ("misc", None, "no_file")]]
+    table = local_frame(spark, files, UPLOAD_FILES.toDDL())
+    uploads = table if source == "uploads" else scan_delivery_folders(spark, str(root))
+    assert loading.setup_patient_store(uploads, store, str(tmp_path)) == LoadReport(2, 0, 0, 0, 2)
+    assert column(store.read(), "age", "patient_id") == [2, 10]
+    assert spark.read.parquet(f"{tmp_path}/folders").drop("tried").orderBy("folder_id").collect() == skipped
+
+
+def test_the_chain_keeps_the_order_and_origin_of_lines_and_notices_new_ones(spark, tmp_path, database_name):
+    landing, work = tmp_path / "landing", tmp_path / "work"
+    landing.mkdir()
+    (landing / "a.csv").write_text(f"\n{line(age='0')}\n")
+    (landing / "b.csv").write_text("\n".join([*(line(age=str(age)) for age in range(1, 300)), "", line(age="x"), "1,2"]))
+
+    def run():
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            return chain.raw_to_extracts(scan_numbered_raw_csv(spark, str(landing)), str(work), database_name)
+
+    run()
+    assert column(spark.table(f"{database_name}.patients"), "age", "patient_id") == [*range(300)]
+    for kind, line_no in {"records": 301, "lines": 302}.items():
+        (refused,) = spark.read.parquet(f"{work}/quarantine/{kind}").collect()
+        assert (Path(refused.source_file).name, refused.line_no) == ("b.csv", line_no)
+    (landing / "c.csv").write_text(line())
+    with pytest.raises(ValueError, match="input has changed"):
+        run()
+
+
 @pytest.mark.parametrize("step", ["stage", "load", "export"])
 def test_the_chain_resumes_after_a_stop(spark, landing, tmp_path, database_name, monkeypatch, step):
     work, touch = tmp_path / "work", storage.touch

@@ -1,6 +1,7 @@
 """Parameters and corner cases that the comparisons with SQL do not reach."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.categories import age_group
 from cohortlens.operators import analyses, associations, charts, cohorts, personal, profiling, regions, segments
 from cohortlens.operators.cohorts import Cohort
+from cohortlens.operators.prevention import prevention_priorities
 from cohortlens.operators.tallies import disease_rate_by
 from cohortlens.operators.trends import disease_free_survival, disease_incidence, prevalence_over_time
 from cohortlens.runtime import local_frame
@@ -111,3 +113,36 @@ def test_meaningless_settings_are_refused(spark):
 def test_the_high_risk_list_is_part_of_the_high_risk_level(spark, odd_tables):
     listed = analyses.high_risk_patients(read_patients(spark, odd_tables))
     assert bag(cohorts.filter_risk_level(listed, ["High Risk"])) == bag(listed.where(F.col("age") > 50))
+
+
+def test_records_with_a_column_named_like_a_total_are_still_records(spark):
+    records = patients(spark, {}, {"target": 1}).withColumns(dict.fromkeys(["patient_count", "disease_count"], F.lit(9)))
+    assert disease_rate_by(records).collect() == [(2, 1, 0.5)]
+
+
+def test_the_story_can_name_smoking_and_body_mass(spark):
+    heavy_smoker = {"smoker": 1, "bmi": Decimal("31.0")}
+    records = patients(spark, *[heavy_smoker | {"target": 1}] * 30, *[heavy_smoker] * 10, *[{"target": 1}] * 10, *[{}] * 30)
+    found = charts.story_findings(records).select("dimension", "level", "excess_cases")
+    assert found.collect() == [("bmi_category", "Obese", 20), ("smoker", "1", 20)]
+
+
+def test_coverage_counts_residents_whether_or_not_they_were_examined(spark):
+    moves = [(1, "North", date(2019, 1, 1)), (1, "South", date(2021, 12, 31)), (2, "North", date(2020, 6, 1))]
+    records = patients(spark, {"target": 1}, {"target": 0}, {"subject_id": None, "observed_on": date(2021, 1, 1)})
+    found = regions.population_coverage(records, local_frame(spark, moves, GEOGRAPHY.toDDL()))
+    assert sorted(found.collect()) == [
+        ("North", 2020, 2, 1, 1, 1, 0.5, 500),
+        ("North", 2021, 1, 0, 1, 0, 0, 0),
+        ("South", 2021, 1, 0, 0, 1, 0, 1000),
+    ]
+
+
+def test_excess_cases_are_counted_at_equal_age(spark):
+    """Old smokers have one case more than their peers' rate gives. The young smoker has no peers to compare with."""
+    outcomes = [(70, 1, 1), (70, 1, 1), (70, 0, 1), (70, 0, 0), (30, 1, 1), (30, None, 0)]
+    records = patients(spark, *(dict(zip(["age", "smoker", "target"], values)) for values in outcomes))
+    found = prevention_priorities(records, local_frame(spark, [], GEOGRAPHY.toDDL())).where("priority <= 2")
+    assert sorted(found.drop("region").collect()) == [
+        (scope, *verdict) for scope in ("all", "region") for verdict in [("obese", 0, 0, 0, 2), ("smoker", 3, 3, 1, 1)]
+    ]

@@ -8,7 +8,8 @@ from cohortlens.operators import analyses
 from cohortlens.operators.cohorts import Cohort, select_cohort
 from cohortlens.operators.extracts import EXTRACTS
 from cohortlens.plans import publishing
-from cohortlens.runtime import settings
+from cohortlens.runtime import local_frame, settings
+from cohortlens.schema import CHART_PICKS
 from cohortlens.sources.clustered import read_clustered, write_clustered
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.tables import read_patients
@@ -57,6 +58,15 @@ def test_a_refresh_replaces_the_last_and_publishes_the_headline_numbers(spark, r
     assert totals == ([kpis.total_patients] * 8 if kpis.total_patients else [])
 
 
+def test_clicked_marks_filter_every_chart_and_card(spark, tmp_path):
+    records = patients(spark, {"age": 30, "target": 1}, {"age": 35, "cholesterol": 300}, {}, {"age": 20, "gender": "x"})
+    picks = local_frame(spark, [(1, "Under 40", None), (1, None, "High"), (2, "Over 60", None)], CHART_PICKS.toDDL())
+    marks = publishing.linked_dashboard(records, picks, str(tmp_path), Cohort(gender="Male"))
+    assert bag(marks.groupBy("selection_id", "chart").sum("patient_count").drop("chart")) == {(1, 2): 8}
+    kpis = spark.read.json(f"{tmp_path}/kpis").select("selection_id", "total_patients", "disease_prevalence", "avg_age")
+    assert sorted(kpis.collect()) == [(1, 2, 50, 32.5), (2, 0, None, None)]
+
+
 def test_the_clustered_copy_has_every_row_and_column(spark, records, tmp_path):
     write_clustered(patients(spark, {"target": 9}), str(tmp_path))
     write_clustered(records, str(tmp_path))

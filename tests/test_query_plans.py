@@ -46,6 +46,7 @@ def test_no_python_no_cross_join_and_no_window_over_everything(plan_of, name):
     ("name", "pushed"),
     [
         ("high_risk_patients", ["GreaterThan(cholesterol,240)", "GreaterThan(resting_bp,140)", "GreaterThan(age,50)"]),
+        ("cholesterol_by_age_gender", ["GreaterThan(cholesterol,0)"]),
         ("preview_rows", ["LessThanOrEqual(patient_id,"]),
         ("select_cohort", ["LessThanOrEqual(age,80)", "EqualTo(gender,Male)", "EqualTo(target,0)"]),
     ],
@@ -82,6 +83,7 @@ def test_row_level_outputs_do_not_shuffle_the_records(plan_of, name):
         "gender_share",
         "measure_quartiles",
         "prevalence_over_time",
+        "prevention_priorities",
         "regional_prevalence",
         "regional_trends",
         "risk_factor_combinations",
@@ -104,3 +106,10 @@ def test_the_address_history_is_never_forced_into_a_broadcast(plan_of, name):
 )
 def test_each_table_is_shuffled_by_person_only_once(plan_of, name, tables):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*subject_id", plan_of(name))) == tables
+
+
+@pytest.mark.parametrize(
+    "name", ["cholesterol_by_age_gender", "heart_rate_by_decade", "prevalence_by_chest_pain", "statistics_extract"]
+)
+def test_sorted_summaries_take_one_shuffle(plan_of, name):
+    assert len(re.findall(r"\bExchange", plan_of(name))) == 1
