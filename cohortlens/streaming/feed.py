@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -36,16 +37,25 @@ class Feed:
     max_files_per_batch: int = 10_000
     interval: str | None = None
 
+    @cached_property
+    def session(self) -> SparkSession:
+        """The copy of the session in which the stream runs, so that its state settings never reach other jobs."""
+        own = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items():
+            if own.conf.get(key, None) != value:
+                own.conf.set(key, value)
+        return own
+
     def read(self, schema: StructType) -> DataFrame:
         # By default Spark ignores a file that is a week older than the newest it has seen.
         options = {"maxFileAge": "36500d", "maxFilesPerTrigger": self.max_files_per_batch}
-        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+        reader = self.session.readStream.schema(schema).options(recursiveFileLookup=True, **options)
         return reader.parquet(self.landing_dir)
 
     def run(self, writer: DataStreamWriter, state: Mapping[str, str] | None = None) -> None:
         """Start the stream with the given state settings and wait for its end. Failures are raised."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with settings(self.spark, state or {}):
+        with settings(self.session, state or {}):
             query = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
         try:
             query.awaitTermination()

@@ -220,11 +220,13 @@ def test_arriving_records_are_scored_by_the_saved_model(spark, feed, output, sam
 
 
 def test_with_an_interval_a_stream_keeps_running(spark, feed, output):
+    feed = replace(feed, interval="100 milliseconds")
+    streams = feed.session.streams
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(figures.live_kpis, replace(feed, interval="100 milliseconds"), output)
-        while not (spark.streams.active or running.done()):
+        running = pool.submit(figures.live_kpis, feed, output)
+        while not (streams.active or running.done()):
             time.sleep(0.05)
-        (query,) = spark.streams.active
+        (query,) = streams.active
         try:
             for total in (1, 2):
                 land(feed, patients(spark, {}).toArrow())
