@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
-from cohortlens.llm.dom import Element, Page, stable_hash
+from cohortlens.llm.dom import Block, Element, Page, stable_hash
 from cohortlens.llm.frames import attach, splittable, url_host
 from cohortlens.llm.furniture import article_elements, declared_furniture
 from cohortlens.storage import materialize
@@ -134,6 +134,16 @@ def noisy_branches(tree: list[dict], settings: TreeSettings) -> list[int]:
     return [node["node"] for node in tree if node["node"] in noisy and node["parent"] not in noisy]
 
 
+def _within_article(page: Page, candidates: list[Block], important: list[Block]) -> list[Block]:
+    """Narrow the important blocks to a declared article, if that has the headline or most of their text."""
+    declared = article_elements(page)
+    inside = [block for block in important or candidates if block.element in declared]
+    has_most = 2 * sum(len(block.text) for block in inside) > sum(len(block.text) for block in important)
+    if not important or any(block.element.tag == "h1" for block in inside):
+        return inside
+    return [block for block in important if not has_most or block.element in declared or block.element.tag == "h1"]
+
+
 def main_text(page: Page, noise: Set[int], trust_markup: bool) -> str:
     furniture = declared_furniture(page) if trust_markup else set()
     removed = set()
@@ -142,10 +152,7 @@ def main_text(page: Page, noise: Set[int], trust_markup: bool) -> str:
             removed.add(element)
     candidates = [block for block in page.blocks if block.element not in furniture]
     kept = [block for block in candidates if block.element not in removed and _text_node(block.element) not in noise]
-    if not kept and trust_markup:
-        articles = article_elements(page)
-        kept = [block for block in candidates if block.element in articles]
-    return "\n".join(block.text for block in kept)
+    return "\n".join(block.text for block in (_within_article(page, candidates, kept) if trust_markup else kept))
 
 
 def _noise_by_host(trees: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -178,7 +185,8 @@ def extract_main_text(
 
     Blocks are joined in page order by LF, with character references decoded and white space reduced to
     single spaces; ``<br>`` ends a block. With ``trust_markup``, whatever a page itself declares as a menu,
-    advert, form or comment goes as well, and a declared article stays if nothing else would.
+    advert, form or comment goes as well, and so does what surrounds a declared article. That article stays
+    if nothing else would.
 
     Null or empty HTML gives an empty text, and HTML of any length, depth or validity is read whole. A page
     without a host, or on a very small one, has no tree and relies on its markup. Repeated rows count as

@@ -37,9 +37,12 @@ def unlabelled_page(draw: random.Random, number: int, paragraphs: list[str]) ->
         ("<div class='has-sidebar'>x<div id=cookieNotice>no</div><div class='a comment-list'>no</div></div>", "x"),
         ("<nav>no</nav><p hidden>no<p style='display: none'>no<p role=navigation>no<form>no</form>x", "x"),
         ("<form><div class=sidebar-layout><h1>Title</h1>The text<aside>no</aside></div></form>", "Title\nThe text"),
+        ("<article><h1>Title</h1>Short</article><div class=x7>A reader's far longer remark</div>", "Title\nShort"),
+        ("<h1>Title</h1><main>The text of the article</main><div>Remark</div>", "Title\nThe text of the article"),
+        ("<div>The text is not declared</div><article>Teaser</article>", "The text is not declared\nTeaser"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_a_page_on_its_own(html, text):
     assert main_text(Page(html), set(), trust_markup=True) == text
@@ -65,7 +68,7 @@ def test_the_tree_alone_finds_the_articles_of_each_host(spark):
 
 def test_importance_is_the_entropy_worked_out_by_hand(spark):
     bodies = ["<p>same", "<p>same", "<p>same", "<p>other</p><h2>rare</h2>"]
-    pages = corpus_table(spark, "pages", [(n, "http://a.example", f"<div>{body}</div>") for n, body in enumerate(bodies)])
+    pages = corpus_table(spark, "pages", [(1, "http://a.example", f"<div>{body}</div>") for body in bodies])
     arrangements = -(0.75 * math.log(0.75, 4) + 0.25 * math.log(0.25, 4))
     texts = 1 - math.log(3, 4) / 2
     assert column(site_style_trees(pages), "importance", "importance") == pytest.approx([0, arrangements, texts])
