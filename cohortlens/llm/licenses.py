@@ -41,7 +41,8 @@ def _identifiers(sentence: Column) -> Column:
 
 def _as_struct(rule: rules.Rule) -> str:
     sequence = "".join(f"<{name}>" for name in rule.sentences)
-    return f"struct('{rule.license}' AS license, {rules.CATEGORIES.index(rule.category)} AS rank, '{sequence}' AS needs)"
+    rank = rules.CATEGORIES.index(rule.category)
+    return f"struct('{rule.license}' AS license, {rank} AS rank, '{sequence}' AS needs)"
 
 
 def _matching_rules(sentence_ids: str) -> Column:

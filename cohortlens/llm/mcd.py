@@ -54,7 +54,9 @@ def with_distances(points: DataFrame, models: DataFrame, size: int, how: str = "
 def _model(centre: Sequence[str], scatter: Sequence[str], floors: Sequence[float]) -> Column:
     """A model from SQL terms for its centre and scatter. Sweeping every pivot inverts the matrix in place."""
     size = len(floors)
-    cells = [f"{cell} + {floors[at // size] ** 2}D" if at % (size + 1) == 0 else cell for at, cell in enumerate(scatter)]
+    cells = list(scatter)
+    for index, floor in enumerate(floors):
+        cells[index * (size + 1)] += f" + {floor**2}D"
     row, column, pivot = f"int(at div {size})", f"(at % {size})", f"done.cells[k * {size + 1}]"
     swept = f"""CASE WHEN {row} = k AND {column} = k THEN -1 / cell
                      WHEN {row} = k OR {column} = k THEN cell / {pivot}
@@ -83,7 +85,8 @@ def _moment_model(floors: Sequence[float], share: float = 1.0) -> Column:
 def _median_model(floors: Sequence[float]) -> Column:
     """Aggregate the medians, and a diagonal scatter from the quartiles."""
     quartiles = [f"percentile_approx(x{i}, array(0.25, 0.5, 0.75))" for i in range(len(floors))]
-    scatter = [f"pow(({a}[2] - {a}[0]) / {_IQR_PER_SIGMA}D, 2)" if a == b else "0D" for a in quartiles for b in quartiles]
+    pairs = product(quartiles, repeat=2)
+    scatter = [f"pow(({a}[2] - {a}[0]) / {_IQR_PER_SIGMA}D, 2)" if a == b else "0D" for a, b in pairs]
     return _model([f"{each}[1]" for each in quartiles], scatter, floors)
 
 

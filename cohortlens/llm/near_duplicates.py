@@ -72,7 +72,8 @@ def _pairs_across_components(entries: DataFrame, percent: int, folder: str) -> D
     suits_smaller = _reaches(F.col("rest"), 2 * F.col("size"), percent)
     counts = entries.groupBy("shingle", "root").agg(F.count("*").alias("count"), F.max(suits_smaller).alias("useful"))
     shingles = counts.groupBy("shingle").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"), (F.max("useful") & (F.count("*") > 1)).alias("useful")
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        (F.max("useful") & (F.count("*") > 1)).alias("useful"),
     )
     entries = entries.join(splittable(shingles.where("useful")), "shingle")
     entries = materialize(entries.withColumn("inside", F.expr("root = largest")).drop("largest", "useful"), folder)

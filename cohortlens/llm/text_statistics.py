@@ -14,13 +14,20 @@ def _window_at(words: Column, at: Column) -> list[Column]:
 
 
 def _with_equal_neighbour(ordered: Column, equal: Callable[[Column, Column], Column]) -> Column:
-    return F.filter(ordered, lambda own, rank: equal(own, F.get(ordered, rank - 1)) | equal(own, F.get(ordered, rank + 1)))
+    def has_one(own: Column, rank: Column) -> Column:
+        return equal(own, F.get(ordered, rank - 1)) | equal(own, F.get(ordered, rank + 1))
+
+    return F.filter(ordered, has_one)
 
 
 def _hashed_windows(words: Column) -> Column:
-    """A sorted number per run of ``REPEAT_WINDOW`` words, with its hash in the high half and its position in the low."""
+    """A sorted number per run of ``REPEAT_WINDOW`` words: its hash in the high half, its position in the low."""
+
+    def number(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_at(words, at)), 32).bitwiseOR(at)
+
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.sort_array(F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*_window_at(words, at)), 32).bitwiseOR(at)))
+    return F.sort_array(F.transform(firsts, number))
 
 
 def _suspect_windows(words: Column, hashed: Column) -> Column:

@@ -51,7 +51,12 @@ def test_nulls_ties_and_repeated_rows(rotate):
     turns = [(1, None, "A", "last"), (1, 1, "B", "b"), (1, 1, "A", None), (1, 0, None, "who"), (1, 1, "B", "b")]
     turns += [(2, 0, "system", "alone"), (2, 1, " ", ""), (None, None, None, None), (None, None, None, None)]
     nobody, a, _, alone = rotate(turns)
-    assert a.messages == [("user", "unknown", "who"), ("assistant", None, ""), ("user", "B", "b"), ("assistant", None, "last")]
+    assert a.messages == [
+        ("user", "unknown", "who"),
+        ("assistant", None, ""),
+        ("user", "B", "b"),
+        ("assistant", None, "last"),
+    ]
     assert (alone.perspective, alone.loss_mask, alone.loss_spans) == (None, [False, False], [])
     assert (nobody.conv_id, nobody.messages) == (None, [("user", "unknown", "")])
 

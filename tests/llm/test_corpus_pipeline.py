@@ -24,7 +24,8 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, da
     junk = {300: clean[0].upper(), 301: "too short", 302: None, 303: ""}
     copies = {400: clean[1], 401: f"{clean[2]} And more."}
     leaking = {500: f"{prose(draw, 150)} {QUESTION.replace('nine', 'ten')} {prose(draw, 50)}"}
-    texts = {doc: f"{text}\n{FOOTER}" if doc % 4 == 1 else text for doc, text in clean.items()} | junk | copies | leaking
+    texts = {doc: f"{text}\n{FOOTER}" if doc % 4 == 1 else text for doc, text in clean.items()}
+    texts |= junk | copies | leaking
     unnamed = prose(draw, 200)
     rows = [(doc, text, "en", "web", None) for doc, text in texts.items()] + [(None, unnamed, None, None, None)]
     names = ("kept", "leaks", "n_lines_dropped", "component_id", "pieces")

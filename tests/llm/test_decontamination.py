@@ -43,7 +43,8 @@ def test_verbatim_copies_of_every_length_are_always_found():
     items = [[f"{word}{length}" for word in words(draw, length)] for length in [*range(1, 100), 400]]
     texts = [planted(draw, item) for item in items for _ in range(10)]
     for at, (text, leaks) in enumerate(zip(texts, finder_for(items).leaks(texts))):
-        assert [(item, edits, text[start:end]) for item, edits, start, end in leaks] == [(at // 10, 0, " ".join(items[at // 10]))]
+        found = [(item, edits, text[start:end]) for item, edits, start, end in leaks]
+        assert found == [(at // 10, 0, " ".join(items[at // 10]))]
 
 
 @pytest.mark.parametrize("target_recall", [0.95, 0.99])
@@ -74,7 +75,7 @@ def test_odd_items_and_documents(spark, block_bytes):
     items = [(1, street), (1, street), (2, street), (None, "天气很好吗"), (4, None), (5, ""), (6, "?!")]
     texts = [None, "", "?!", f"Maß: {street.upper().replace(' ', ' | ')}", "今天天气很好吗？", f"{far}\n{street}"]
     rules = LeakRules(block_bytes=block_bytes)
-    rows = find_leaks(documents(spark, texts), corpus_table(spark, "benchmark", items), rules).orderBy("doc_id").collect()
+    rows = sorted(find_leaks(documents(spark, texts), corpus_table(spark, "benchmark", items), rules).collect())
     found = [[(leak.item_id, row.text[leak.start : leak.end]) for leak in row.leaks] for row in rows]
     shouted = "WIE | GROSS | IST | DIE | STRASSE, | BITTE"
     assert found == [[], [], [], [(1, shouted), (2, shouted)], [(None, "天气很好吗")], [(1, street[:-1]), (2, street[:-1])]]

@@ -29,7 +29,8 @@ def test_matches_counting_by_hand(spark, broadcast_limit):
     weights = [12, 4, 1, 9, 3, 6, *[1] * 40]
     hosts = ["big"] * 200 + ["small"] * 12 + ["tiny"] * 2 + [None] * 9
     pages = [(host, "\n".join(draw.choices(pool, weights, k=draw.randint(0, 7)))) for host in hosts]
-    pages += [("big", None), ("small", None), pages[0], pages[0], ("big", "\n".join(["menu", *map(str, range(30_000))]))]
+    pages += [("big", None), ("small", None), pages[0], pages[0]]
+    pages.append(("big", "\n".join(["menu", *map(str, range(30_000))])))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         result = drop_boilerplate_lines(local_frame(spark, pages, "site string, text string"), "site", max_ratio=0.15)
         assert bag(result) == by_hand(pages, 0.15, 3)

@@ -28,7 +28,8 @@ def families(draw: random.Random) -> list[str]:
         family = [words(draw, draw.choice([12, 40, 100]))]
         for _ in range(14):
             parent = draw.choice(family[-3:])
-            family.append(edited(draw, parent, draw.randint(0, len(parent) // 14 + 1)) + words(draw, draw.randint(0, 2)))
+            copy = edited(draw, parent, draw.randint(0, len(parent) // 14 + 1))
+            family.append(copy + words(draw, draw.randint(0, 2)))
         texts += map(" ".join, family)
     return draw.sample(texts, len(texts))
 
@@ -63,12 +64,13 @@ def test_groups_match_comparing_all_pairs(spark, monkeypatch):
     texts = [*families(draw), None, "", " \n", None, "One", "oNE\t", "É", "é", "a b c d e", "a b c d e f", "a b c d"]
     texts += [" ".join(long), " ".join(edited(draw, long, 500)), " ".join(long[:20_000] + words(draw, 20_000))]
     docs = with_extras(documents(spark, texts), "node", "root", "text_hash", "kept").repartition(3)
-    assert sorted(near_duplicate_groups(docs, MinHasher(2)).collect()) == brute_force.duplicate_groups(dict(enumerate(texts)), 2)
+    found = near_duplicate_groups(docs, MinHasher(2))
+    assert sorted(found.collect()) == brute_force.duplicate_groups(dict(enumerate(texts)), 2)
 
 
 def test_no_link_is_lost_when_everything_shares_one_bucket(spark, monkeypatch):
     sketch = MinHasher.sketch
-    monkeypatch.setattr(MinHasher, "sketch", lambda self, text: sketch(self, text).withField("buckets", F.expr("array(0L)")))
+    monkeypatch.setattr(MinHasher, "sketch", lambda *given: sketch(*given).withField("buckets", F.expr("array(0L)")))
     texts = families(random.Random(3))
     found = near_duplicate_groups(documents(spark, texts), MinHasher(2))
     assert sorted(found.collect()) == brute_force.duplicate_groups(dict(enumerate(texts)), 2)
@@ -97,7 +99,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = with_extras(documents(spark, [text for _, text in rows], [doc for doc, _ in rows]), *names)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and extras_survive(kept, *names)
-    assert bag(kept.select("doc_id", "text")) == dict.fromkeys([(3, a), (None, b), (4, c), (7, None), (8, ""), (9, "")], 1)
+    expected = [(3, a), (None, b), (4, c), (7, None), (8, ""), (9, "")]
+    assert bag(kept.select("doc_id", "text")) == dict.fromkeys(expected, 1)
 
 
 def test_an_empty_table_stays_empty(spark):

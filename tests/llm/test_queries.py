@@ -57,7 +57,7 @@ def test_every_licence_line_is_recognised(spark, sample_tables, texts):
 
 def test_pieces_carry_the_checksums_of_their_ids_and_fill_their_sequences(spark, sample_tables, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
-    ids = {doc: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for doc, text in texts.items()}
+    ids = {doc: np.array([*tokenizer.encode(text).ids, 1], "<u4") for doc, text in texts.items()}
     filled, covered = Counter(), Counter()
     for piece in queries.packed_pieces(spark, sample_tables).orderBy("offset").collect():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
@@ -96,7 +96,8 @@ def test_every_spoken_turn_is_trained_on_once(spark, sample_tables):
     turns = pq.read_table(table_path(sample_tables, "conversations")).to_pylist()
     expected = Counter((t["conv_id"], t["role"], t["text"] + "<|im_end|>") for t in turns if t["role"] != "system")
     rows = queries.chat_examples(spark, sample_tables).collect()
-    assert Counter((r.conv_id, r.perspective, r.text[start:end]) for r in rows for start, end in r.loss_spans) == expected
+    trained = ((row.conv_id, row.perspective, row.text[start:end]) for row in rows for start, end in row.loss_spans)
+    assert Counter(trained) == expected
 
 
 def test_duplicate_groups_match_comparing_all_pairs(spark, sample_tables, texts):
@@ -106,7 +107,7 @@ def test_duplicate_groups_match_comparing_all_pairs(spark, sample_tables, texts)
 def test_toxicity_is_accurate_on_held_out_documents(spark, sample_tables, texts):
     scores = queries.toxicity_scores(spark, sample_tables).toPandas().set_index("doc_id")
     assert dict(scores.held_out) == {doc: zlib.crc32(str(doc).encode()) % 3 == 1 for doc in texts}
-    unseen = scores[scores.held_out].assign(toxic=lambda s: s.index.map(by_id(sample_tables, "labels", "toxic"))).dropna()
+    unseen = scores.assign(toxic=scores.index.map(by_id(sample_tables, "labels", "toxic"))).query("held_out").dropna()
     assert area_under_roc(unseen.toxic, unseen.score) > 0.9 and np.mean(unseen.predicted == unseen.toxic) > 0.94
 
 

@@ -132,8 +132,8 @@ def test_records_survive_being_written_again(spark, tmp_path):
 
 def test_equal_large_payloads_are_stored_once(spark, tmp_path):
     large, small, huge = "é" * 50, "x" * 99, "<p>\r\n\r\nWARC/1.1\r\n" * 300_000
-    pages = [(9, "http://a", large), (10, None, large), (None, "http://c", large), (10, None, large), (9, "http://a", large)]
-    pages += [(1, "http://a\r\nWARC-Type: forged", small), (2, "", small), (3, None, None), (4, None, ""), (5, "é", huge)]
+    pages = [(9, "http://a", large), (10, None, large)] * 2 + [(None, "http://c", large), (5, "é", huge)]
+    pages += [(1, "http://a\r\nWARC-Type: forged", small), (2, "", small), (3, None, None), (4, None, "")]
     archive_pages(with_extras(corpus_table(spark, "pages", pages), "payload", "first", "record_id"), str(tmp_path))
 
     def expected(page_id, _, html):
