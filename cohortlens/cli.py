@@ -19,7 +19,7 @@ from cohortlens.plans import chain, database_loading, loading, modelling, publis
 from cohortlens.queries.catalog import named_queries
 from cohortlens.runtime import build_session
 from cohortlens.schema import PATIENTS
-from cohortlens.sources.csv_files import INPUT_ORDER, scan_delivery_folders, scan_header_csv, scan_numbered_raw_csv
+from cohortlens.sources.csv_files import INPUT_ORDER, scan_delivery_folders, scan_header_csv, scan_lines
 from cohortlens.sources.jdbc import Database, scan_jdbc
 from cohortlens.sources.store import PatientStore
 from cohortlens.streaming import figures, latest, records
@@ -224,7 +224,9 @@ def _dashboard(spark: SparkSession, args: Arguments):
     return marks.groupBy("chart").count().withColumnRenamed("count", "marks")
 
 
-@_command("linked-dashboard", _patient_source, _path("--picks", "a Parquet table of marks"), _OUTPUT, *_filters(Cohort()))
+@_command(
+    "linked-dashboard", _patient_source, _path("--picks", "a Parquet table of marks"), _OUTPUT, *_filters(Cohort())
+)
 def _linked_dashboard(spark: SparkSession, args: Arguments):
     """Publish the whole dashboard for each selection of clicked marks."""
     picks = spark.read.parquet(args.picks)
@@ -235,7 +237,7 @@ def _linked_dashboard(spark: SparkSession, args: Arguments):
 @_command("raw-to-extracts", _RAW_FILES, _path("--work-dir", "use the same folder to resume"), _DATABASE)
 def _raw_to_extracts(spark: SparkSession, args: Arguments):
     """Stage, load and export headerless files in one resumable run."""
-    return chain.raw_to_extracts(scan_numbered_raw_csv(spark, args.landing), args.work_dir, args.database)
+    return chain.raw_to_extracts(scan_lines(spark, args.landing), args.work_dir, args.database)
 
 
 @_command("train", _patient_source, _OUTPUT)

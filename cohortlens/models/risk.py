@@ -11,7 +11,7 @@ from cohortlens.models.features import ALL_FACTORS, CLINICAL_FACTORS, FOLDS, enc
 from cohortlens.models.logistic import fit_logistic, probability
 from cohortlens.operators.visits import disease_free_entrants
 from cohortlens.runtime import local_frame
-from cohortlens.storage import materialize
+from cohortlens.storage import materialize, scratch_folder
 
 HORIZON_DAYS = 730
 
@@ -51,8 +51,9 @@ def disease_onset_forecast(
     outcome = F.when(F.col("onset") & (days <= horizon_days), 1).when(days >= horizon_days, 0)
     people = disease_free_entrants(patients, ALL_FACTORS)
     people = people.select("*", outcome.alias("outcome"), fold_of(F.col("subject_id"), folds))
-    scored = cross_fitted(materialize(people), F.col("outcome"), folds)
-    return scored.select("subject_id", "outcome", "probability")
+    with scratch_folder(patients.sparkSession, "entrants") as scratch:
+        scored = cross_fitted(materialize(people, scratch), F.col("outcome"), folds)
+        return materialize(scored.select("subject_id", "outcome", "probability"))
 
 
 def train_risk_model(patients: DataFrame, model_dir: str) -> None:

@@ -72,9 +72,10 @@ def _matched_effects(people: DataFrame) -> DataFrame:
     """Each ``treatment``'s average effect on its treated, against the untreated of the same strata."""
     arms = _outcomes(people).groupBy("outcome", "stratum", "treatment")
     squares = F.var_pop("value") * F.count("*")
-    arms = arms.agg(F.struct(F.count("*").alias("size"), F.avg("value").alias("mean"), squares.alias("squares")).alias("arm"))
+    arm = F.struct(F.count("*").alias("size"), F.avg("value").alias("mean"), squares.alias("squares"))
+    arms = arms.agg(arm.alias("arm"))
     controls = F.max(F.when(F.isnull("treatment"), F.col("arm"))).over(Window.partitionBy("outcome", "stratum"))
-    unclassified = F.sum(F.when(F.isnull("stratum"), F.col("arm.size")).otherwise(0)).over(Window.partitionBy("outcome"))
+    unclassified = F.sum(F.expr("if(stratum IS NULL, arm.size, 0)")).over(Window.partitionBy("outcome"))
     strata = arms.withColumns({"unclassified": unclassified, "controls": controls}).where(F.isnotnull("treatment"))
     size, others = F.col("arm.size"), F.col("controls.size")
 
@@ -108,7 +109,8 @@ def treatment_effectiveness(patients: DataFrame, courses: DataFrame, landmark_da
     of follow-up. ``control_mean`` weights the controls to the mix of the treated. Left out are the treated
     without any control (``unmatched_count``) and all people without a check-up (``unclassified_count``).
     """
-    named = courses.withColumn("treatment", F.lower(F.trim("treatment"))).where("treatment <> '' AND started_on IS NOT NULL")
+    dated = courses.dropna(subset="started_on")
+    named = dated.withColumn("treatment", F.lower(F.trim("treatment"))).where("treatment <> ''")
     firsts = named.groupBy("subject_id").agg(F.min(F.struct("started_on", "treatment")).alias("course"))
     people = _histories(patients, landmark_days).join(firsts.select("subject_id", "course.*"), "subject_id", "left")
     return _matched_effects(people)

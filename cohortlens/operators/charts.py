@@ -5,7 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.categories import age_group, bmi_category, bp_category, chest_pain_category, cholesterol_category
+from cohortlens.functions.categories import (
+    age_group,
+    bmi_category,
+    bp_category,
+    chest_pain_category,
+    cholesterol_category,
+)
 from cohortlens.functions.columns import ColumnOrName, as_column, as_rows
 from cohortlens.functions.measures import bin_start, has_disease, measured, percentage, ratio
 from cohortlens.operators.analyses import KPI_TOTALS

@@ -51,7 +51,8 @@ def prevention_priorities(patients: DataFrame, geography: DataFrame) -> DataFram
     scopes = as_rows([{"scope": "region", "region": F.col("region")}, {"scope": "all", "region": None}])
     strata = regional.select(scopes, *stratum, *counters).groupBy(*population, *stratum).agg(*sums)
     # The whole table is a population even if it is empty.
-    strata = strata.unionByName(local_frame(patients.sparkSession, [("all",)], "scope string"), allowMissingColumns=True)
+    everyone = local_frame(patients.sparkSession, [("all",)], "scope string")
+    strata = strata.unionByName(everyone, allowMissingColumns=True)
     verdicts = strata.groupBy(*population).agg(F.array(*map(_verdict, CHANGEABLE_FACTORS)).alias("verdicts"))
     order = F.desc("excess_cases"), F.array_position(F.lit(list(CHANGEABLE_FACTORS)), F.col("factor"))
     priority = F.row_number().over(Window.partitionBy(*population).orderBy(*order))

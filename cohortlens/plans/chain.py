@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cohortlens import storage
 from cohortlens.functions.columns import fingerprint
 from cohortlens.operators.extracts import statistics_extract
+from cohortlens.operators.lines import split_lines
 from cohortlens.plans.loading import load_patients
 from cohortlens.plans.publishing import export_extracts
 from cohortlens.plans.staging import stage_records
-from cohortlens.schema import FIELDS, MALFORMED_LINE
-from cohortlens.sources.csv_files import INPUT_ORDER, read_csv, scan_header_csv
+from cohortlens.sources.csv_files import INPUT_ORDER, number_lines, read_csv, scan_header_csv
 from cohortlens.sources.store import PatientStore
 
 log = logging.getLogger(__name__)
@@ -20,11 +20,11 @@ log = logging.getLogger(__name__)
 _INPUT_MARK = "_INPUT_"
 
 
-def raw_to_extracts(records: DataFrame, work_dir: str, database: str = "cardiac") -> DataFrame:
-    """Stage, load and export split raw lines, and return the statistics extract as written.
+def raw_to_extracts(lines: DataFrame, work_dir: str, database: str = "cardiac") -> DataFrame:
+    """Stage, load and export raw lines, and return the statistics extract as written.
 
-    Columns besides the fields, such as a file and a line number, are the lines' origin. Keys follow
-    their order, and every quarantined line or record is named by them.
+    ``lines`` is computed once. It comes from ``scan_lines``, or has ``line`` and columns that identify it,
+    such as a file and a line number. Keys follow that order, and it names whatever is quarantined.
 
     Everything goes under ``work_dir``: ``staged``, ``quarantine``, ``store`` and ``extracts``. The job
     stops at the first step that fails. Started again on the same folder, it skips the steps that
@@ -33,24 +33,25 @@ def raw_to_extracts(records: DataFrame, work_dir: str, database: str = "cardiac"
     spark = records.sparkSession
     staged_dir, extracts_dir = f"{work_dir}/staged", f"{work_dir}/extracts"
     store = PatientStore(spark, f"{work_dir}/store", database)
-    origin = dict(records.drop(*FIELDS, MALFORMED_LINE).dtypes)
+    from_files = set(INPUT_ORDER) <= set(lines.columns)
+    origin = {"source_file": "string", "line_no": "bigint"} if from_files else dict(lines.drop("line").dtypes)
+    content = fingerprint(["source_file", "line"] if from_files else lines.columns)
     if storage.exists(spark, f"{work_dir}/_finished/stage"):
-        (current,) = records.agg(fingerprint(records.columns)).first()
-        if not storage.exists(spark, f"{staged_dir}/{_INPUT_MARK}{current}"):
+        if not storage.exists(spark, f"{staged_dir}/{_INPUT_MARK}{lines.agg(content).first().fingerprint}"):
             raise ValueError(f"the input has changed since it was staged in {work_dir}; use a new folder")
 
     def stage() -> None:
         seen = Observation()
         with storage.scratch_folder(spark, "lines") as scratch:
-            lines = storage.materialize(records.observe(seen, fingerprint(records.columns)), scratch)
-            stage_records(lines, staged_dir, f"{work_dir}/quarantine", list(origin))
+            stored = storage.materialize(lines.observe(seen, content), scratch)
+            records = split_lines(number_lines(stored) if from_files else stored)
+            stage_records(records, staged_dir, f"{work_dir}/quarantine", list(origin))
         storage.touch(spark, f"{staged_dir}/{_INPUT_MARK}{seen.get['fingerprint']}")
 
     def load() -> None:
-        staged = scan_header_csv(spark, [staged_dir], ordered=not origin, optional=list(origin))
+        staged = scan_header_csv(spark, [staged_dir], optional=list(origin))
         staged = staged.withColumns({name: F.col(name).cast(kind) for name, kind in origin.items()})
-        replace = bool(store.deliveries())
-        load_patients(staged, store, f"{work_dir}/quarantine/records", list(origin) or INPUT_ORDER, replace)
+        load_patients(staged, store, f"{work_dir}/quarantine/records", list(origin), replace=bool(store.deliveries()))
 
     steps = {
         "stage": stage,

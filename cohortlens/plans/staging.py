@@ -25,7 +25,9 @@ class StagingReport:
     preview: list[dict[str, str | None]]
 
 
-def stage_records(records: DataFrame, staged_dir: str, quarantine_dir: str, origin: Sequence[str] = ()) -> StagingReport:
+def stage_records(
+    records: DataFrame, staged_dir: str, quarantine_dir: str, origin: Sequence[str] = ()
+) -> StagingReport:
     """Replace the staged folder by the well-formed records, and the quarantine's ``lines`` by the others.
 
     The ``origin`` columns are staged after the fields. The counts are taken while writing, and cost no

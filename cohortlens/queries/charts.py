@@ -196,7 +196,8 @@ def linked_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
 LINKED_DASHBOARD_SQL = f"""
 WITH selected AS (
     SELECT DISTINCT selection_id, patients.* FROM patients JOIN chart_picks
-    ON coalesce(age_group = {sql.AGE_GROUP}, true) AND coalesce(cholesterol_category = {sql.CHOLESTEROL_CATEGORY}, true))
+    ON coalesce(age_group = {sql.AGE_GROUP}, true)
+        AND coalesce(cholesterol_category = {sql.CHOLESTEROL_CATEGORY}, true))
 """ + " UNION ALL ".join(
     f"""SELECT selection_id, '{chart}' AS chart, x, series, {sql.COUNTS}, avg(age) AS avg_age
     FROM (SELECT *, ({x})::VARCHAR AS x, ({series})::VARCHAR AS series FROM selected)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cohortlens import storage
 from cohortlens.functions.columns import as_rows
 from cohortlens.operators.lines import RAW_MISSING_MARKER, split_lines
-from cohortlens.runtime import local_frame
+from cohortlens.runtime import broadcast_if_small, local_frame
 from cohortlens.schema import CONTEXT_TYPES, FIELDS, MALFORMED_LINE
 
 # Columns that the scans add on request. Together they identify a row and sort in input order.
@@ -35,26 +35,29 @@ def _with_input_order(scan: DataFrame) -> DataFrame:
     return scan.withColumns(dict(zip(INPUT_ORDER, place)))
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of the files, with its place in the input order."""
+    return _with_input_order(spark.read.schema("line string").text(path))
+
+
 def scan_raw_csv(
     spark: SparkSession, path: str, missing: str = RAW_MISSING_MARKER, ordered: bool = False
 ) -> DataFrame:
     """Read headerless, unquoted files as the 14 fields by position, plus ``malformed_line``."""
-    lines = spark.read.schema("line string").text(path)
-    return split_lines(_with_input_order(lines) if ordered else lines, missing)
+    lines = scan_lines(spark, path)
+    return split_lines(lines if ordered else lines.select("line"), missing)
 
 
-def scan_numbered_raw_csv(spark: SparkSession, path: str, missing: str = RAW_MISSING_MARKER) -> DataFrame:
-    """Like :func:`scan_raw_csv`, with each line's ``source_file`` and its ``line_no`` there, from 1.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the places that :func:`scan_lines` gave by ``source_file`` and the ``line_no`` there, from 1.
 
-    A split does not know how many lines precede it, so this scans the files once more to count them.
+    The lines are read twice, and must have been stored: two scans of the files might split them differently.
     """
     file, offset, row = INPUT_ORDER
-    lines = _with_input_order(spark.read.schema("line string").text(path))
     splits = lines.groupBy(file, offset).agg(F.count("*").alias("lines"), F.max(row).alias("last_row"))
     last_line = F.sum("lines").over(Window.partitionBy(file).orderBy(offset))
-    shifts = storage.materialize(splits.select(file, offset, (last_line - F.col("last_row")).alias("shift")))
-    numbered = lines.join(shifts, [file, offset]).select(file, (F.col(row) + F.col("shift")).alias("line_no"), "line")
-    return split_lines(numbered, missing)
+    shifts = broadcast_if_small(splits.select(file, offset, (last_line - F.col("last_row")).alias("shift")))
+    return lines.join(shifts, [file, offset]).select(file, (F.col(row) + F.col("shift")).alias("line_no"), "line")
 
 
 def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
@@ -76,7 +79,8 @@ def _cells_by_line(spark: SparkSession, path: str, header: str, width: int) -> D
     options = {name: str(value) for name, value in CSV_DIALECT.items() if name != "header"}
     parsed = F.when(line.contains('"'), F.from_csv(line, _text_columns([*names, corrupt]).toDDL(), options))
     is_whole = F.col("parsed")[corrupt].isNull() & (F.regexp_count(line, F.lit('"')) % 2 == 0)
-    cells = F.when(F.isnull("parsed"), F.split(line, ",")).when(is_whole, F.array(*(f"parsed.{name}" for name in names)))
+    unquoted = F.array(*(f"parsed.{name}" for name in names))
+    cells = F.when(F.isnull("parsed"), F.split(line, ",")).when(is_whole, unquoted)
     return (
         _with_input_order(lines)
         .toDF("line", *INPUT_ORDER)
@@ -148,7 +152,7 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    """Read a folder that :func:`write_csv` wrote. If no field holds a line break, unset ``multi_line`` to split files."""
+    """Read a folder that :func:`write_csv` wrote. Without line breaks, unset ``multi_line`` to split the files."""
     # An empty field is null under any marker. A marker that never occurs keeps a quoted "" as text.
     exact = {"nullValue": "\N{NULL}null", "multiLine": multi_line, "lineSep": "\n"}
     return spark.read.schema(schema).options(**CSV_DIALECT | exact).csv(path)

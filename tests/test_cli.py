@@ -63,7 +63,7 @@ def test_through_a_relational_database(spark, run, tmp_path):
     with embedded_database(spark) as database:
         run(f"load-database --csv ~/staged.csv --jdbc-url {database.url} --quarantine ~/bad")
         assert "|master      |8 " in run(f"export --jdbc-url {database.url} --output ~/extracts")
-        reports = [run(f"commit-deliveries --csv ~/staged.csv --jdbc-url {database.url} --output ~/o") for _ in range(2)]
+        reports = map(run, [f"commit-deliveries --csv ~/staged.csv --jdbc-url {database.url} --output ~/out"] * 2)
         assert [report.split("|")[-2].strip() for report in reports] == ["8", "0"]
 
 
@@ -72,7 +72,8 @@ def test_scenarios_clicks_and_scores_from_a_freshly_loaded_store(spark, run, sma
     (tmp_path / "staged.csv").write_text("\n".join([f"{HEADER},subject_id,observed_on", *visits]))
     store = "--store ~/store --database $DB"
     run(f"load-to-scenarios --csv ~/staged.csv --geography {small_tables}/geography.parquet {store} --output ~/views")
-    assert column(spark.read.parquet(f"{tmp_path}/views/risk_progress"), "cholesterol_change", "patient_id") == [40, None]
+    progress = spark.read.parquet(f"{tmp_path}/views/risk_progress")
+    assert column(progress, "cholesterol_change", "patient_id") == [40, None]
     assert "heatmap" in run(f"linked-dashboard {store} --picks {small_tables}/chart_picks.parquet --output ~/board")
     run(f"select-model {store} --output ~/selected")
     run("score --csv ~/staged.csv --model ~/selected/model --output ~/scores")

@@ -12,13 +12,7 @@ from cohortlens.plans.loading import LoadReport
 from cohortlens.plans.staging import stage_raw_files
 from cohortlens.runtime import local_frame, settings
 from cohortlens.schema import CONTEXT_TYPES, FIELDS, STORED_RECORD, UPLOAD_FILES
-from cohortlens.sources.csv_files import (
-    INPUT_ORDER,
-    scan_delivery_folders,
-    scan_header_csv,
-    scan_numbered_raw_csv,
-    scan_raw_csv,
-)
+from cohortlens.sources.csv_files import INPUT_ORDER, scan_delivery_folders, scan_header_csv, scan_lines, scan_raw_csv
 from cohortlens.sources.store import PatientStore
 from tests.rows import EDGE_LINES, HEADER, bag, column, line, patients, staged
 
@@ -210,11 +204,12 @@ def test_the_chain_keeps_the_order_and_origin_of_lines_and_notices_new_ones(spar
     landing, work = tmp_path / "landing", tmp_path / "work"
     landing.mkdir()
     (landing / "a.csv").write_text(f"\n{line(age='0')}\n")
-    (landing / "b.csv").write_text("\n".join([*(line(age=str(age)) for age in range(1, 300)), "", line(age="x"), "1,2"]))
+    sound = [line(age=str(age)) for age in range(1, 300)]
+    (landing / "b.csv").write_text("\n".join([*sound, "", line(age="x"), "1,2"]))
 
     def run():
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-            return chain.raw_to_extracts(scan_numbered_raw_csv(spark, str(landing)), str(work), database_name)
+            return chain.raw_to_extracts(scan_lines(spark, str(landing)), str(work), database_name)
 
     run()
     assert column(spark.table(f"{database_name}.patients"), "age", "patient_id") == [*range(300)]
@@ -231,7 +226,7 @@ def test_the_chain_resumes_after_a_stop(spark, landing, tmp_path, database_name,
     work, touch = tmp_path / "work", storage.touch
 
     def run():
-        return chain.raw_to_extracts(scan_raw_csv(spark, landing), str(work), database_name)
+        return chain.raw_to_extracts(scan_lines(spark, landing), str(work), database_name)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(storage, "touch", lambda s, path: stop() if Path(path).name == step else touch(s, path))

@@ -116,13 +116,14 @@ def test_the_high_risk_list_is_part_of_the_high_risk_level(spark, odd_tables):
 
 
 def test_records_with_a_column_named_like_a_total_are_still_records(spark):
-    records = patients(spark, {}, {"target": 1}).withColumns(dict.fromkeys(["patient_count", "disease_count"], F.lit(9)))
+    records = patients(spark, {}, {"target": 1}).selectExpr("*", "9 AS patient_count", "9 AS disease_count")
     assert disease_rate_by(records).collect() == [(2, 1, 0.5)]
 
 
 def test_the_story_can_name_smoking_and_body_mass(spark):
     heavy_smoker = {"smoker": 1, "bmi": Decimal("31.0")}
-    records = patients(spark, *[heavy_smoker | {"target": 1}] * 30, *[heavy_smoker] * 10, *[{"target": 1}] * 10, *[{}] * 30)
+    ill = {"target": 1}
+    records = patients(spark, *[heavy_smoker | ill] * 30, *[heavy_smoker] * 10, *[ill] * 10, *[{}] * 30)
     found = charts.story_findings(records).select("dimension", "level", "excess_cases")
     assert found.collect() == [("bmi_category", "Obese", 20), ("smoker", "1", 20)]
 
