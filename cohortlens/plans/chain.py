@@ -30,7 +30,7 @@ def raw_to_extracts(lines: DataFrame, work_dir: str, database: str = "cardiac")
     stops at the first step that fails. Started again on the same folder, it skips the steps that
     finished and redoes the broken one from scratch. It fails if the input is no longer what was staged.
     """
-    spark = records.sparkSession
+    spark = lines.sparkSession
     staged_dir, extracts_dir = f"{work_dir}/staged", f"{work_dir}/extracts"
     store = PatientStore(spark, f"{work_dir}/store", database)
     from_files = set(INPUT_ORDER) <= set(lines.columns)
