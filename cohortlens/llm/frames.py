@@ -1,11 +1,14 @@
 """Joins, names and broadcasts that several corpus operators share."""
 
 import pickle
+from contextlib import AbstractContextManager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.runtime import settings
+
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -22,6 +25,11 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to Python in small batches for the length of a block. Both sides hold them outside the heap."""
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def spare_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of the frame's columns has, in any case."""
     taken = {name.lower() for name in frame.columns}

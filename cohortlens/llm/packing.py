@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.frames import broadcast_with_code
+from cohortlens.llm.frames import broadcast_with_code, small_batches
 from cohortlens.llm.tokenizing import TOKEN_TYPE, TextEncoder
 from cohortlens.storage import materialize, new_folder
 
@@ -166,7 +166,8 @@ def pack_documents(
     merge_group = F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE)
     windows = texts.mapInArrow(lambda batches: _as_batches(fill_windows(batches), arrow_schema), schema)
     windows = windows.withColumns({"sequence_id": even_id, "merge_group": merge_group})
-    windows.write.parquet(f"{folder}/windows", compression="zstd")
+    with small_batches(spark):
+        windows.write.parquet(f"{folder}/windows", compression="zstd")
     windows = spark.read.schema(windows.schema).parquet(f"{folder}/windows")
     merged = windows.where("NOT closed").groupBy("merge_group").applyInArrow(merge, schema)
     merged = materialize(merged.withColumn("sequence_id", even_id + 1), folder)

@@ -1,18 +1,18 @@
 """Fast, exact token ids for large amounts of text."""
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from cohortlens.llm.batches import runs, text_slices
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 * 1024**2
+_SLICE_BYTES = 2 * 1024**2
 _WORDS_PER_CALL = 256
 _MAX_KNOWN_WORDS = 1_000_000
 _MAX_KNOWN_IDS = 8_000_000
@@ -62,7 +62,7 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False)
 
     def _remember(self, words: list[str]) -> None:
-        """Add new words to the store. Encoding them as one text and cutting by offsets halves the time per word."""
+        """Store the ids of new words. Encoding them as one text and cutting by offsets halves the time per word."""
         ids, bounds = [], [self._bounds]
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL]
@@ -71,28 +71,36 @@ class TextEncoder:
             token_starts = [start for start, _ in encoding.offsets]
             bounds.append(len(self._ids) + len(ids) + np.searchsorted(token_starts, word_ends))
             ids += encoding.ids
-        self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words))))
         self._ids, self._bounds = np.concatenate([self._ids, np.array(ids, TOKEN_TYPE)]), np.concatenate(bounds)
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._bounds = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, TOKEN_TYPE)
+        """Start the store anew, with only the empty word. As arrays it takes a quarter of a dict's memory."""
+        self._words = pa.array([""], pa.large_string())
+        self._ids, self._bounds = np.zeros(0, TOKEN_TYPE), np.zeros(2, np.int64)
+        self._sorted_hashes, self._slot_by_hash = np.array([xxh3_64_intdigest(b"")], np.uint64), np.zeros(1, np.int32)
 
-    def _slots_of(self, words: list[str]) -> np.ndarray:
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
         """Where the store holds each of these distinct words, once the new ones are added."""
-        if len(self._slots) > _MAX_KNOWN_WORDS or len(self._ids) > _MAX_KNOWN_IDS:
+        if len(self._words) > _MAX_KNOWN_WORDS or len(self._ids) > _MAX_KNOWN_IDS:
             self._forget()
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._slots) + np.arange(len(missing))
-        self._remember([words[index] for index in missing.tolist()])
-        return slots
+        spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(words))
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        places = np.searchsorted(self._sorted_hashes, hashes)
+        slots = self._slot_by_hash.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._words.take(slots), words).to_numpy(zero_copy_only=False))
+        slots[new] = len(self._words) + np.arange(len(new))
+        self._sorted_hashes = np.insert(self._sorted_hashes, places[new], hashes[new])
+        self._slot_by_hash = np.insert(self._slot_by_hash, places[new], slots[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)], pa.system_memory_pool())
+        self._remember(words.take(new).to_numpy(zero_copy_only=False).tolist())
+        return slots[np.argsort(order)]
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         words = pc.ascii_split_whitespace(_plainer(texts))
         coded = words.flatten().dictionary_encode()
-        slots = self._slots_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        slots = self._slots_of(coded.dictionary)
         starts, ends = self._bounds[slots], self._bounds[slots + 1]
         occurrences = coded.indices.to_numpy()
         counts = (ends - starts)[occurrences]
