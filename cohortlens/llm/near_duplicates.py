@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components, with_roots
-from cohortlens.llm.frames import match_rows, spare_name, splittable
+from cohortlens.llm.frames import match_rows, small_batches, spare_name, splittable
 from cohortlens.llm.minhash import MinHasher
 from cohortlens.storage import materialize, scratch_folder
 
@@ -142,7 +142,7 @@ def near_duplicate_groups(
     whole. Repeated rows each get the same result, and rows that share an id are judged by their own
     texts. A null id ranks after all others. Other columns are ignored.
     """
-    with scratch_folder(docs.sparkSession, "near-duplicates") as folder:
+    with scratch_folder(docs.sparkSession, "near-duplicates") as folder, small_batches(docs.sparkSession):
         rows = _grouped(docs, hasher, min_percent, id_col, text_col, folder)
         rows = rows.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
         return materialize(rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
@@ -160,7 +160,7 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one stays. A tie of ids goes to the smaller hash of the text.
     """
     leads, text_hash = spare_name(docs, "leads"), spare_name(docs, "text_hash")
-    with scratch_folder(docs.sparkSession, "near-duplicates") as folder:
+    with scratch_folder(docs.sparkSession, "near-duplicates") as folder, small_batches(docs.sparkSession):
         rows = _grouped(docs, hasher, min_percent, id_col, text_col, folder)
         is_first = F.expr("doc_id <=> first.doc_id AND text_hash = first.text_hash").alias(leads)
         counted = rows.groupBy("doc_id", "text_hash", is_first).count()
