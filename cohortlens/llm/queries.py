@@ -66,16 +66,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_category", "license_sentences")
 
 
-def piece_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens, and list each piece with a checksum in place of its ids."""
+def pieces_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 2,048 tokens, and list each piece with its place, ids and their checksum."""
     pieces = sequence_pieces(pack_documents(docs, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    return piece_checksums(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
+    return pieces_with_checksums(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from cohortlens.llm.frames import spare_name
 from cohortlens.llm.line_dedup import drop_boilerplate_lines
 from cohortlens.llm.near_duplicates import drop_near_duplicates
 from cohortlens.llm.quality import drop_low_quality
-from cohortlens.llm.queries import piece_checksums
+from cohortlens.llm.queries import pieces_with_checksums
 from cohortlens.llm.tables import read_corpus_table
 from cohortlens.storage import materialize, scratch_folder
 
@@ -41,8 +41,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences in the shared folder, and return where each of their pieces lies."""
-    return piece_checksums(docs)
+    """Pack the documents into sequences, and return each piece with its token ids and its place in a sequence."""
+    return pieces_with_checksums(docs)
 
 
 STAGES = [
@@ -61,4 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_folder(spark, "corpus") as folder:
         for name, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return materialize(last_stage(spark, docs, sf_dir))
+        # Packing stores its sequences itself, so its result outlasts this folder.
+        return last_stage(spark, docs, sf_dir)
