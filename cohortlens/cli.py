@@ -198,11 +198,11 @@ def _commit_deliveries(spark: SparkSession, args: Arguments):
     return database_loading.commit_deliveries(staged, _database(args), args.table, args.output, file, order)
 
 
-@_command("load-to-scenarios", _staged_source, _GEOGRAPHY, _STORE, _DATABASE, _OUTPUT, _REPLACE)
+@_command("load-to-scenarios", _staged_source, _GEOGRAPHY, _STORE, _DATABASE, _OUTPUT)
 def _load_to_scenarios(spark: SparkSession, args: Arguments):
     """Load staged CSV into a new store, and publish the clinical, policy and personal views from it."""
     staged, geography = _staged(spark, args), spark.read.parquet(args.geography)
-    return scenarios.load_to_scenarios(staged, geography, _store(spark, args), args.output, args.replace)
+    return scenarios.load_to_scenarios(staged, geography, _store(spark, args), args.output)
 
 
 @_command("export", _patient_source, _OUTPUT)

@@ -44,7 +44,7 @@ def risk_model_selection(patients: DataFrame, output_dir: str) -> DataFrame:
 
 
 def batch_risk_scoring(records: DataFrame, model_dir: str, scores_dir: str) -> DataFrame:
-    """Score staged text records with the model that selection saved, and replace the table of scores.
+    """Score staged text records with the model that selection saved, and write a new table of scores.
 
     Incomplete and undiagnosed records are scored too: ``unknown_count`` counts the features that could not
     be read, and the ``probability`` is null only without age or gender. The diagnosis is passed on for
@@ -62,5 +62,5 @@ def batch_risk_scoring(records: DataFrame, model_dir: str, scores_dir: str) -> D
         F.when(F.isnotnull("age") & F.isnotnull("gender"), F.col("probability")).alias("probability"),
         F.lit(model.stages[-1].uid).alias("model"),
     )
-    scores.write.mode("overwrite").parquet(scores_dir)
+    scores.write.parquet(scores_dir)
     return spark.read.schema(scores.schema).parquet(scores_dir)

@@ -15,7 +15,7 @@ from cohortlens.sources.store import PatientStore
 
 
 def publish_scenarios(patients: DataFrame, geography: DataFrame, output_dir: str) -> None:
-    """Replace the five tables behind the three scenarios, each under its own name."""
+    """Write the five tables behind the three scenarios, each under its own name."""
     views = {
         "high_risk_segments": high_risk_segments(patients),
         "regional_prevalence": regional_prevalence(patients, geography),
@@ -23,15 +23,13 @@ def publish_scenarios(patients: DataFrame, geography: DataFrame, output_dir: str
         "benchmark_comparison": benchmark_comparison(patients),
         "risk_progress": risk_progress(patients),
     }
-    writes = (partial(view.write.parquet, f"{output_dir}/{name}", mode="overwrite") for name, view in views.items())
+    writes = (partial(view.write.parquet, f"{output_dir}/{name}") for name, view in views.items())
     concurrently(patients.sparkSession, *writes)
 
 
-def load_to_scenarios(
-    records: DataFrame, geography: DataFrame, store: PatientStore, output_dir: str, replace: bool = False
-) -> LoadReport:
+def load_to_scenarios(records: DataFrame, geography: DataFrame, store: PatientStore, output_dir: str) -> LoadReport:
     """Load an ordered scan of staged CSV with its optional columns, and publish the scenarios from the store."""
-    report = load_patients(records, store, f"{output_dir}/quarantine", INPUT_ORDER, replace)
+    report = load_patients(records, store, f"{output_dir}/quarantine", INPUT_ORDER)
     publish_scenarios(store.read(with_context=True), geography, output_dir)
     return report
 

@@ -163,13 +163,13 @@ def test_the_best_model_is_kept_and_can_be_applied_again(spark, records, small_t
     scored = selection.score_with_selected(others, PipelineModel.load(f"{tmp_path}/model")).toPandas()
     assert area_under_roc(scored.target, scored.probability) > 0.8
 
-    def batch(examinations):
-        return modelling.batch_risk_scoring(examinations, f"{tmp_path}/model", f"{tmp_path}/scores").toPandas()
+    def batch(examinations, name):
+        return modelling.batch_risk_scoring(examinations, f"{tmp_path}/model", f"{tmp_path}/{name}").toPandas()
 
-    arrivals = batch(read_table(spark, small_tables, "staged_records")).dropna()
+    arrivals = batch(read_table(spark, small_tables, "staged_records"), "arrivals").dropna()
     assert area_under_roc(arrivals.target, arrivals.probability) > 0.78 and arrivals.model.nunique() == 1
     changes = [{}, {"target": "3", "age": " 54.5"}, {"target": "?", "thal": "x", "oldpeak": "100"}, {"gender": "2"}]
-    by_hand = batch(staged(spark, *changes)).sort_values("record_no")
+    by_hand = batch(staged(spark, *changes), "by hand").sort_values("record_no")
     assert list(by_hand.unknown_count) == [0, 0, 2, 1] and list(by_hand.target.fillna(-1)) == [0, 1, -1, 0]
     assert list(by_hand.probability.isna()) == [False, False, False, True] and by_hand.probability[:2].nunique() == 1
 
