@@ -6,11 +6,14 @@ Documents with equal shingle sets become one *node* before any bucket is formed,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.columns import add_up
 from cohortlens.llm.components import connected_components, with_roots
 from cohortlens.llm.frames import match_rows, small_batches, spare_name, splittable
 from cohortlens.llm.minhash import MinHasher
 from cohortlens.storage import materialize, scratch_folder
 
+_PARITY_WORDS = 8
+
 
 def _reaches(overlap: Column, sizes: Column, percent: int) -> Column:
     """Whether two sets with this overlap and this sum of sizes are similar enough, in exact integers."""
@@ -40,25 +43,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
-    """``(node, root)`` in the buckets where a link that avoids the centre could still join two components."""
-    members = with_roots(stars, components)
+    """``(bucket, node, root)`` in the buckets where a link that avoids the centre could still join components."""
+    members = with_roots(stars.select("bucket", "node"), components)
     mixed = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    return members.join(splittable(mixed), "bucket", "left_semi").select("node", "root").distinct()
+    return members.join(splittable(mixed), "bucket", "left_semi")
+
+
+def _second_stars(unsettled: DataFrame) -> DataFrame:
+    """Edges across components to a random member of each bucket. They join up groups that have no central text."""
+    drawn = F.min(F.struct(F.xxhash64("bucket", "node"), "node", "root")).alias("centre")
+    stars = unsettled.join(splittable(unsettled.groupBy("bucket").agg(drawn)), "bucket")
+    return stars.where("root <> centre.root").selectExpr("node AS a", "centre.node AS b")
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """For each set, the shingles that could be the rarest one it shares with a partner in another component.
 
-    ``rest`` counts the set's shareable shingles from that one on, and so bounds the overlap.
+    ``rest`` counts the set's shareable shingles from that one on, and so bounds the overlap. ``parity`` is a
+    bitmap in which each of the ``shareable`` shingles flips one bit.
     """
     entries = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spread = entries.groupBy("shingle").agg(F.count("*").alias("sets"), (F.min("root") < F.max("root")).alias("mixed"))
+    flip = "bit_xor(if(pmod(shiftright(shingle, 6), {}) = {}, shiftleft(1L, int(shingle & 63)), 0L))"
+    parity = F.array(*(F.expr(flip.format(_PARITY_WORDS, word)) for word in range(_PARITY_WORDS))).alias("parity")
+    commonest_first = F.sort_array(F.collect_list(F.struct("sets", "shingle")), asc=False)["shingle"]
     return (
         entries.join(splittable(spread.where("mixed")), "shingle")
         .groupBy("node", "root", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle")), asc=False).alias("commonest_first"))
-        .select("node", "root", "size", F.posexplode("commonest_first.shingle").alias("place", "shingle"))
-        .select("shingle", "node", "root", "size", (F.col("place") + 1).cast("long").alias("rest"))
+        .agg(commonest_first.alias("ordered"), F.count("*").alias("shareable"), parity)
+        .select("*", F.posexplode("ordered").alias("place", "shingle"))
+        .withColumn("rest", F.col("place").cast("long") + 1)
+        .drop("ordered", "place")
         .where(100 * F.col("rest") >= percent * F.col("size").cast("long"))
     )
 
@@ -67,7 +82,8 @@ def _pairs_across_components(entries: DataFrame, percent: int, folder: str) -> D
     """Every pair from different components that the prefix and position bounds allow (Xiao et al., 2008).
 
     The join key keeps the members of a shingle's largest component from meeting each other, so a huge
-    group of near copies is held against its few outsiders only.
+    group of near copies is held against its few outsiders only. Sets differ in at least as many shingles as
+    their parities differ in bits, which rules out most near misses before any set is fetched.
     """
     suits_smaller = _reaches(F.col("rest"), 2 * F.col("size"), percent)
     counts = entries.groupBy("shingle", "root").agg(F.count("*").alias("count"), F.max(suits_smaller).alias("useful"))
@@ -80,11 +96,13 @@ def _pairs_across_components(entries: DataFrame, percent: int, folder: str) -> D
     smaller = entries.where(suits_smaller)
     may_meet = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
     larger = entries.withColumn("inside", F.explode(may_meet))
+    differing = add_up(F.expr(f"bit_count(a.parity[{word}] ^ b.parity[{word}])") for word in range(_PARITY_WORDS))
+    most_shared = F.least("a.rest", "b.rest", F.shiftright(F.col("a.shareable") + F.col("b.shareable") - differing, 1))
     return (
         smaller.alias("a")
         .join(larger.alias("b"), ["shingle", "inside"])
         .where("a.root <> b.root AND (a.size, a.node) < (b.size, b.node)")
-        .where(_reaches(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"), percent))
+        .where(_reaches(most_shared, F.col("a.size") + F.col("b.size"), percent))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
 
@@ -100,7 +118,10 @@ def _components(texts: DataFrame, nodes: DataFrame, hasher: MinHasher, percent:
     components = connected_components(star_links, folder)
 
     unsettled = materialize(_unsettled(stars, components), folder)
-    entries = materialize(_rarest_shingles(sets.join(unsettled, "node"), percent), folder)
+    components = connected_components(_confirmed(_second_stars(unsettled), sets, percent).union(components), folder)
+
+    remaining = materialize(_unsettled(unsettled, components).select("node", "root").distinct(), folder)
+    entries = materialize(_rarest_shingles(sets.join(remaining, "node"), percent), folder)
     further_links = _confirmed(_pairs_across_components(entries, percent, folder), sets, percent)
     return connected_components(further_links.union(components), folder)
 
@@ -135,8 +156,8 @@ def near_duplicate_groups(
 
     Documents are linked if their shingle sets have a Jaccard similarity of ``min_percent`` or more. Each
     bucket proposes a star of edges around one centre, and every edge is confirmed on the full sets. A star
-    can miss a link between two of its tips, so the buckets whose tips end up in different components go
-    through an exact search. No bucket is capped, and only the hasher's banding can lose a link.
+    can miss a link between two of its tips, so a bucket whose tips end up in different components gets
+    a second star, and then an exact search. No bucket is capped, and only the banding can lose a link.
 
     A null or empty text has no shingles, and is kept as its own component. Texts of any length count
     whole. Repeated rows each get the same result, and rows that share an id are judged by their own

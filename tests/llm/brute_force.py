@@ -16,8 +16,9 @@ def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     groups = {node: {node} for node in nodes}
     for a, b in links:
-        merged = groups[a] | groups[b]
-        groups.update(dict.fromkeys(merged, merged))
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
 
 

@@ -76,14 +76,30 @@ def test_no_link_is_lost_when_everything_shares_one_bucket(spark, monkeypatch):
     assert sorted(found.collect()) == brute_force.duplicate_groups(dict(enumerate(texts)), 2)
 
 
-def test_candidates_grow_with_a_large_group_and_not_with_its_square(spark, monkeypatch):
-    draw, confirm, proposed = random.Random(4), near_duplicates._confirmed, []
+@pytest.fixture
+def proposed(monkeypatch) -> list[int]:
+    """How many pairs each round holds against the full sets."""
+    confirm, counts = near_duplicates._confirmed, []
 
     def counting(pairs, *rest):
-        proposed.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_a_crowd_of_near_misses_without_a_central_text_is_not_confirmed_pair_by_pair(spark, proposed):
+    draw = random.Random(5)
+    originals = [words(draw, length) for length in (52, 70)]
+    texts = [" ".join(edited(draw, original, 1)) for original in originals for _ in range(600)]
+    found = near_duplicate_groups(documents(spark, texts))
+    assert sorted(found.collect()) == brute_force.duplicate_groups(dict(enumerate(texts)), 5)
+    assert sum(proposed) < 40 * len(texts)
+
+
+def test_candidates_grow_with_a_large_group_and_not_with_its_square(spark, proposed):
+    draw = random.Random(4)
     original = words(draw, 100)
     near_copies = [edited(draw, original, draw.randint(1, 2)) for _ in range(1000)]
     quoting = [original + words(draw, 60) for _ in range(500)]
