@@ -44,15 +44,15 @@ def chest_pain_category(code: ColumnOrName = "chest_pain_type", base: int = 0) -
 def cholesterol_category(cholesterol: ColumnOrName = "cholesterol") -> Column:
     """The band of a cholesterol reading in whole mg/dl."""
     cholesterol = as_column(cholesterol)
-    bands = {"Normal": cholesterol < 200, "Borderline High": cholesterol <= 239}
-    return first_label(bands, "High").alias("cholesterol_category")
+    bands = dict(zip(CHOLESTEROL_BANDS, (cholesterol < 200, cholesterol <= 239)))
+    return first_label(bands, CHOLESTEROL_BANDS[-1]).alias("cholesterol_category")
 
 
 def cholesterol_status(cholesterol: ColumnOrName = "cholesterol") -> Column:
     """The same bands for values with fractions, such as means: 239.5 is still borderline."""
     cholesterol = as_column(cholesterol)
-    bands = {"Normal": cholesterol < 200, "Borderline High": cholesterol < 240}
-    return first_label(bands, "High").alias("cholesterol_status")
+    bands = dict(zip(CHOLESTEROL_BANDS, (cholesterol < 200, cholesterol < 240)))
+    return first_label(bands, CHOLESTEROL_BANDS[-1]).alias("cholesterol_status")
 
 
 def bp_category(resting_bp: ColumnOrName = "resting_bp") -> Column:

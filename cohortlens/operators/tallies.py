@@ -7,6 +7,7 @@ on its totals, never by their names.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,17 +55,18 @@ def is_tally(rows: DataFrame) -> bool:
     return any(_TOTAL_MARK in column.metadata for column in rows.schema)
 
 
-def aggregates(rows: DataFrame, totals: Sequence[str]) -> list[Column]:
-    """The aggregate expressions that compute the named totals over ``rows``."""
-    merges = is_tally(rows)
+@cache
+def _aggregate(total: str, over_tally: bool) -> Column:
+    """Built once, because composing a dashboard's totals takes as long as running them on a small table."""
+    value, _, statistic = total.rpartition("_")
+    if over_tally:
+        return as_total(_OVER_TALLIES[statistic](total), total)
+    return as_total(_OVER_RECORDS[statistic](_VALUES[value]()), total)
 
-    def aggregate(total: str) -> Column:
-        value, _, statistic = total.rpartition("_")
-        if merges:
-            return _OVER_TALLIES[statistic](total)
-        return _OVER_RECORDS[statistic](_VALUES[value]())
 
-    return [as_total(aggregate(total), total) for total in totals]
+def aggregates(rows: DataFrame, totals: Sequence[str]) -> list[Column]:
+    """The aggregate expressions that compute the named totals over ``rows``."""
+    return [_aggregate(total, is_tally(rows)) for total in totals]
 
 
 def tally(rows: DataFrame, keys: Sequence[ColumnOrName], totals: Sequence[str] = COUNTS) -> DataFrame:
