@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.schema import PATIENTS
 
-_BAND_YEARS = 5
+_BAND_YEARS = 10
 _ROW_GROUP_BYTES = 16 * 1024**2
 
 
