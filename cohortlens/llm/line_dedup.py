@@ -16,12 +16,24 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_BLANKS)))
 
 
+def _is_among(ordered: Column, value: Column) -> Column:
+    """Whether a sorted, non-empty array holds the value. A binary search, as a long page can meet a long list."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= value, further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0))
+    return F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == value
+
+
 def boilerplate_lines(
     pages: DataFrame,
     host: ColumnOrName,
     text_col: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """``(host, line_hash, pages, host_pages)`` for each line on more than ``max_ratio`` of a host's pages.
 
@@ -32,6 +44,8 @@ def boilerplate_lines(
         raise ValueError("max_ratio must be above 0 and at most 1")
     hosted = pages.select(as_column(host).alias("host"), F.col(text_col).alias("text")).dropna(subset="host")
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    if copies_count_once:
+        hosted, hashes = hosted.select("host", hashes.alias("hashes")).distinct(), F.col("hashes")
     counts = (
         hosted.select("host", F.explode(hashes).alias("line_hash"))
         .where(F.col("line_hash") != _line_hash(F.lit("")))
@@ -50,6 +64,7 @@ def drop_boilerplate_lines(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     count_col: str = "n_lines_dropped",
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Every page without its host's boilerplate lines, and with their number in ``count_col``.
 
@@ -62,16 +77,20 @@ def drop_boilerplate_lines(
     within a page counts once. Blank lines always stay. A page with a null host is left alone. A null
     text stays null, and a page of nothing but boilerplate becomes empty. Texts may have any length.
 
+    With ``copies_count_once``, a host's pages with the same lines count as one, in both the share and the
+    total. A text then does not become boilerplate merely because it was fetched many times.
+
     A host's list cannot be longer than its mean lines per page divided by ``max_ratio``, however many
     pages it has. It is joined to the pages as one array, so texts are never exploded and regrouped.
     """
-    lines = boilerplate_lines(pages, host, text_col, max_ratio, min_pages)
-    lists = materialize(lines.groupBy("host").agg(F.collect_list("line_hash").alias("line_hashes")))
+    lines = boilerplate_lines(pages, host, text_col, max_ratio, min_pages, copies_count_once)
+    lists = materialize(lines.groupBy("host").agg(F.sort_array(F.collect_list("line_hash")).alias("line_hashes")))
     joined, listed = attach(pages, as_column(host), lists)
     before, after = spare_name(pages, "lines_before"), spare_name(pages, "lines_after")
 
     def stays(line: Column) -> Column:
-        return F.col(listed).isNull() | ~F.array_contains(listed, _line_hash(line))
+        # The array of one has the line hashed once, and not at every step of the search.
+        return F.col(listed).isNull() | ~F.exists(F.array(_line_hash(line)), lambda own: _is_among(F.col(listed), own))
 
     dropped = F.coalesce(F.array_size(before) - F.array_size(after), F.lit(0)).cast("long")
     return (

@@ -52,5 +52,17 @@ def test_a_page_of_boilerplate_becomes_empty_and_extra_columns_survive(spark):
     assert bag(result.select("text", "n_lines_dropped")) == {("", 1): 3}
 
 
+def test_long_pages_can_share_all_but_one_of_their_lines(spark):
+    shared = "\n".join(map(str, range(2**17 + 1)))
+    result = drop_boilerplate_lines(documents(spark, [f"{shared}\nown {n}" for n in range(3)]), "source")
+    assert bag(result.select("text", "n_lines_dropped")) == {(f"own {n}", 2**17 + 1): 1 for n in range(3)}
+
+
+def test_copies_that_count_once_keep_their_text_and_do_not_hide_a_footer(spark):
+    texts = ["story\nfooter"] * 50 + [" story\r\nfooter", "a\nfooter", "b\nfooter", None, ""] + ["other"] * 200
+    result = drop_boilerplate_lines(documents(spark, texts), "source", max_ratio=0.4, copies_count_once=True)
+    assert Counter(column(result, "text", "doc_id")) == Counter(text and text.partition("\n")[0] for text in texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_boilerplate_lines(documents(spark, []), "source").collect() == []
