@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.storage import materialize
+
 UNKNOWN_SPEAKER = "unknown"
 
 
@@ -47,13 +49,25 @@ class ChatTemplate:
         return F.aggregate(messages, nothing, advance)["spans"]
 
 
+def _with_stretches(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add each turn's ``stretch``: how many times ``max_turns`` numbers its dialogue has used before its range.
+
+    Only counts per range of numbers are added up, and only the ranges of long dialogues are joined back.
+    """
+    ranged = turns.withColumn("range", F.struct("conv_id", F.floor(F.greatest("turn", F.lit(0)) / max_turns)))
+    used = ranged.groupBy("range").agg(F.count_distinct("turn").alias("used"))
+    before = F.sum("used").over(Window.partitionBy("range.conv_id").orderBy("range")) - F.col("used")
+    later = materialize(used.select("range", F.floor(before / max_turns).alias("stretch")).where("stretch > 0"))
+    return ranged.join(later, "range", "left").fillna(0, "stretch").drop("range")
+
+
 def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
-    """One row per part of a dialogue, with at most ``max_turns`` turns in order. Takes one shuffle."""
+    """One row per part of a dialogue, with at most ``max_turns`` turns in order. Texts are shuffled once."""
     stretch = ["conv_id", "stretch"]
     order = Window.partitionBy(*stretch).orderBy(F.col("turn").asc_nulls_last(), "speaker", "content")
     turn = F.struct("turn", "speaker", "content")
     return (
-        turns.withColumn("stretch", F.floor(F.greatest("turn", F.lit(0)) / max_turns))
+        _with_stretches(turns, max_turns)
         .withColumn("repeated", F.lag(turn).over(order).eqNullSafe(turn))
         .where("NOT repeated")
         .withColumn("position", F.row_number().over(order) - 1)
@@ -80,9 +94,10 @@ def rotate_perspectives(
     mask as half-open ranges of code points in that text. System messages keep their role and are never
     trained on. Other input columns are ignored. Only built-in functions are used.
 
-    No dialogue is gathered whole or cut short. Turn numbers are divided into stretches of ``max_turns``,
-    which spread over the cluster, and a stretch that tied numbers overfill continues in further parts.
-    ``part`` sorts in dialogue order, and is rendered for everyone who speaks in it.
+    A dialogue of up to ``max_turns`` turns stays whole, whatever the gaps between its turn numbers. A longer
+    one is neither gathered whole nor cut short: it is divided into stretches of about that many turns, which
+    spread over the cluster, and an overfull stretch continues in further parts. ``part`` sorts in dialogue
+    order, and is rendered for everyone who speaks in it.
 
     Turns with equal numbers are ordered by speaker and text, and a repeated row counts once. Turns
     without a number end the first stretch. A null text is empty. A null or blank speaker appears as the

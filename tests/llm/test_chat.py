@@ -47,6 +47,15 @@ def test_long_dialogues_come_in_parts_that_train_on_every_turn_once(rotate):
     assert in_order == sorted(in_order)
 
 
+def test_gaps_in_the_turn_numbers_do_not_break_a_dialogue_up(rotate):
+    timed = [(conv, 1_700_000_000_000 + 5_000 * n, "AB"[n % 2], str(n)) for conv in (8, 20) for n in range(conv)]
+    from_one = [(1, n + 1, "AB"[n % 2], str(n)) for n in range(8)] * 3
+    examples = [example for example in rotate(timed + from_one, max_turns=8) if example.perspective == "A"]
+    parts = [(example.conv_id, [int(message.content) for message in example.messages]) for example in examples]
+    first = list(range(8))
+    assert parts == [(1, first), (8, first), (20, first), (20, list(range(8, 16))), (20, list(range(16, 20)))]
+
+
 def test_nulls_ties_and_repeated_rows(rotate):
     turns = [(1, None, "A", "last"), (1, 1, "B", "b"), (1, 1, "A", None), (1, 0, None, "who"), (1, 1, "B", "b")]
     turns += [(2, 0, "system", "alone"), (2, 1, " ", ""), (None, None, None, None), (None, None, None, None)]
