@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql.types import DataType
 
 from cohortlens.llm.batches import text_slices
 from cohortlens.llm.cgk import EditSearch, Sequences
-from cohortlens.llm.frames import broadcast_with_code, spare_name
+from cohortlens.llm.frames import attach, broadcast_with_code, spare_name
 from cohortlens.llm.words import WordHasher, unfolded_span
-from cohortlens.storage import materialize
+from cohortlens.storage import materialize, scratch_folder
 
 _SLICE_BYTES = 2 * 1024**2
 
@@ -72,6 +73,16 @@ def _leaks_of_block(items: DataFrame, text_col: str, rules: LeakRules) -> Column
     return leaks(text_col)
 
 
+def _leaks_by_digest(docs: DataFrame, blocks: Sequence[DataFrame], text_col: str, rules: LeakRules) -> DataFrame:
+    """``(digest, leaks)`` for the texts that hold an item. A pass searches for one block, and stores only its finds."""
+    with scratch_folder(docs.sparkSession, "leaks") as folder:
+        finds = []
+        for block in blocks:
+            leak = F.explode(_leaks_of_block(block, text_col, rules)).alias("leak")
+            finds.append(materialize(docs.select(F.sha2(text_col, 256).alias("digest"), leak).distinct(), folder))
+        return materialize(reduce(DataFrame.union, finds).groupBy("digest").agg(F.collect_list("leak").alias("leaks")))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -88,20 +99,22 @@ def find_leaks(
     looked up among those of the items, and every collision is verified by exact edit distance, so nothing
     beyond the limit is reported. The span, in code points, is the first of the closest passages found.
 
-    Documents are never shuffled, and each is judged by its text alone: copies, repeated rows and null ids
-    need no care, and a null or empty text has no leaks. Items without words are ignored, a repeated item
-    counts once, and equal items with different ids are all reported. Items and texts may have any length.
+    Each document is judged by its text alone: copies, repeated rows and null ids need no care, and a null or
+    empty text has no leaks. Items without words are ignored, a repeated item counts once, and equal items
+    with different ids are all reported. Items and texts may have any length.
+
+    The corpus is never stored. A benchmark of one block needs no shuffle; the finds of any further blocks
+    are joined to the documents once, by the digest of their text.
     """
     items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
     items = items.where(F.col("text") != "").distinct()
-    blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / rules.block_bytes), 1)
-    for block in range(blocks):
-        found = _leaks_of_block(items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block), text_col, rules)
-        if block:
-            # Storing the rows between passes keeps a single block in each task's memory.
-            docs, found = materialize(docs), F.concat(leaks_col, found)
-        docs = docs.withColumn(leaks_col, F.sort_array(found))
-    return docs
+    count = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / rules.block_bytes), 1)
+    first, *further = (items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block) for block in range(count))
+    found = _leaks_of_block(first, text_col, rules)
+    if not further:
+        return docs.withColumn(leaks_col, F.sort_array(found))
+    joined, more = attach(docs, F.sha2(text_col, 256), _leaks_by_digest(docs, further, text_col, rules))
+    return joined.withColumn(leaks_col, F.sort_array(F.concat(found, F.coalesce(more, F.array())))).drop(more)
 
 
 def drop_contaminated(

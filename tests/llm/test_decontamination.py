@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cohortlens.llm.cgk import closest_stretches
 from cohortlens.llm.decontamination import LeakFinder, LeakRules, drop_contaminated, find_leaks
+from cohortlens.storage import shared_root, size
 from tests.llm.brute_force import edit_distance
 from tests.llm.corpus import corpus_table, documents, extras_survive, with_extras, words
 from tests.rows import bag
@@ -81,6 +82,16 @@ def test_odd_items_and_documents(spark, block_bytes):
     assert found == [[], [], [], [(1, shouted), (2, shouted)], [(None, "天气很好吗")], [(1, street[:-1]), (2, street[:-1])]]
 
 
+def test_a_benchmark_of_many_blocks_stores_no_copy_of_the_corpus(spark):
+    draw = random.Random(5)
+    items = [" ".join(words(draw, 12)) for _ in range(6)]
+    texts = [" ".join([*words(draw, 20_000), *items[:count]]) for count in (0, 1, 6)] * 2
+    benchmark, before = corpus_table(spark, "benchmark", enumerate(items)), size(spark, shared_root(spark))
+    rows = sorted(find_leaks(documents(spark, texts), benchmark, LeakRules(block_bytes=150)).collect())
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[], [0], list(range(6))] * 2
+    assert size(spark, shared_root(spark)) - before < 20_000
+
+
 def test_rows_are_dropped_by_their_own_text_and_keep_their_columns(spark):
     docs = with_extras(documents(spark, ["a b c", "fine", "fine", "x a b c", None], [None, 1, 1, 1, None]), "leaks")
     kept = drop_contaminated(docs, with_extras(corpus_table(spark, "benchmark", [(1, "a b c")]), "doc_id"))
