@@ -1,6 +1,7 @@
 """A page's block elements and the text in them, read from HTML of any quality."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -17,6 +18,11 @@ BLOCKS = FLOWING | frozenset(
 RAW = "script|style|title|textarea|noscript|iframe"
 SILENT = frozenset("template svg select button object canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Classes and custom tags of inline elements that hold an advert, a notice or a hint for screen readers.
+INLINE_ASIDES = frozenset(
+    "ad ads advert advertisement adsbygoogle amp-ad sponsored cookie-banner cookie-notice cookie-consent "
+    "skip-link sr-only screen-reader-text visually-hidden".split()
+)
 # Start tags that end open elements: which ones, unless one of these lies nearer.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -34,6 +40,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DIGITS = re.compile(r"[0-9]+")
+_MAY_SILENCE = re.compile("class|style|hidden", re.IGNORECASE)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def stable_hash(text: str, seed: int = 0) -> int:
@@ -41,6 +49,10 @@ def stable_hash(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """``node`` stands for the path of labels from the root, and is equal on all pages that have this element."""
@@ -80,14 +92,14 @@ class Page:
         self._open = dict.fromkeys(BLOCKS, 0)
         self._pieces: list[str] = []
         self._in_link, self._linked_chars = False, 0
-        self._silent_tag, self._silent_depth = "", 0
+        self._silent_tag, self._open_in_silence = "", Counter()
 
         parts = iter(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
         self._text(next(parts))
         for _, closing, tag, attributes, text in zip(*[parts] * 5):
             if tag:
                 self._tag(tag.lower(), bool(closing), attributes)
-            if text and not self._silent_depth:
+            if text and not self._silent_tag:
                 self._text(text)
         self._end_block()
 
@@ -102,10 +114,19 @@ class Page:
                 self.blocks.append(Block(self._current, text, 5 * self._linked_chars >= 4 * len(text)))
             self._pieces, self._linked_chars = [], 0
 
+    def _silences(self, tag: str, closing: bool) -> bool:
+        """Whether a tag belongs to the open silent element. One that is never closed ends with the block around it."""
+        if not closing or self._open_in_silence[tag]:
+            self._open_in_silence[tag] += -1 if closing else 1
+            if not self._open_in_silence[self._silent_tag]:
+                self._silent_tag = ""
+        elif self._open.get(tag):
+            self._silent_tag = ""
+            return False
+        return True
+
     def _tag(self, tag: str, closing: bool, raw_attributes: str) -> None:
-        if self._silent_depth:
-            if tag == self._silent_tag:
-                self._silent_depth += -1 if closing else 1
+        if self._silent_tag and self._silences(tag, closing):
             return
         if closing:
             self._in_link &= tag != "a"
@@ -118,8 +139,8 @@ class Page:
                 self._end_block()
         elif tag in BLOCKS:
             self._start(tag, _attributes(raw_attributes))
-        elif tag in SILENT and not raw_attributes.endswith("/"):
-            self._silent_tag, self._silent_depth = tag, 1
+        elif _is_silent(tag, raw_attributes) and not raw_attributes.endswith("/"):
+            self._silent_tag, self._open_in_silence = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in raw_attributes.lower()
 
@@ -151,3 +172,14 @@ class Page:
 
 def _attributes(raw: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(raw)} if raw else {}
+
+
+def _is_silent(tag: str, raw_attributes: str) -> bool:
+    """Whether the text of an inline element is no part of its block."""
+    if tag in SILENT or tag in INLINE_ASIDES:
+        return True
+    # Some pages hide themselves until their scripts have run.
+    if tag in ("html", "body") or not _MAY_SILENCE.search(raw_attributes):
+        return False
+    attributes = _attributes(raw_attributes)
+    return is_hidden(attributes) or not INLINE_ASIDES.isdisjoint(attributes.get("class", "").split())

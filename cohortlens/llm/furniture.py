@@ -5,8 +5,9 @@ page has nothing to compare. No entropy reveals those, so the declarations below
 """
 
 import re
+from itertools import islice
 
-from cohortlens.llm.dom import Element, Page
+from cohortlens.llm.dom import Element, Page, is_hidden
 
 # Tags, accessibility roles, and words in ids and class names that mark the surroundings of an article.
 TAGS = frozenset("nav aside footer menu dialog".split())
@@ -18,10 +19,18 @@ WORDS = frozenset(
 )
 # Class names that begin like this describe a state or a topic, as in "has-sidebar" or "tag-social".
 QUALIFIERS = frozenset("has no with without is tag category".split())
+# So do those that end like this, as in "comments-open".
+STATES = frozenset("open closed enabled disabled free".split())
 ARTICLE_WORDS = frozenset("article entry post story content".split())
+# Headings, less their numbers and punctuation, that open a box of reader comments or of links to other pages.
+BOX_HEADINGS = frozenset(
+    "comment|comments|reader comments|replies|leave a comment|leave a reply|kommentare|commentaires|comentarios|"
+    "related articles|related posts|related stories|you may also like|most read|share this|advertisement".split("|")
+)
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NUMBERS_AND_MARKS = re.compile(r"[\W\d]+")
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 
 def article_elements(page: Page) -> set[Element]:
@@ -33,21 +42,37 @@ def article_elements(page: Page) -> set[Element]:
     return inside
 
 
-def _named_as_furniture(attributes: dict[str, str], in_article: bool) -> bool:
-    for name in f"{attributes.get('id', '')} {attributes.get('class', '')}".split():
+def headline_articles(page: Page) -> set[Element]:
+    """The ``<article>`` elements that have a headline, and all within them."""
+    outermost = {}
+    for element in page.elements:
+        outermost[element] = outermost.get(element.parent) or (element if element.tag == "article" else None)
+    headed = {outermost[element] for element in page.elements if element.tag == "h1"} - {None}
+    return {element for element, article in outermost.items() if article in headed}
+
+
+def _named_as_furniture(element: Element, in_article: bool) -> bool:
+    # The id of a heading is made from its text, as in "related-work".
+    anchor = "" if element.tag in _SUBHEADINGS or element.tag == "h1" else element.attributes.get("id", "")
+    for name in f"{anchor} {element.attributes.get('class', '')}".split():
         words = [word.lower() for word in _WORD.findall(name)]
         page_header = "header" in words and not in_article and ARTICLE_WORDS.isdisjoint(words)
-        if words and words[0] not in QUALIFIERS and (page_header or not WORDS.isdisjoint(words)):
+        if (page_header or not WORDS.isdisjoint(words)) and words[0] not in QUALIFIERS and words[-1] not in STATES:
             return True
     return False
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements around the main content, or around a headline and most of the text, whatever they are called."""
+    """The elements around the main content, or around a headline and most of the text, whatever they are called.
+
+    On a page without a headline, the first article stands in for it.
+    """
     sizes = dict.fromkeys(page.elements, 0)
     for block in page.blocks:
         sizes[block.element] += len(block.text)
     around = {"main": set(), "h1": set()}
+    if not any(element.tag == "h1" for element in page.elements):
+        around["h1"].update(islice((element for element in page.elements if element.tag == "article"), 1))
     for element in reversed(page.elements[1:]):
         sizes[element.parent] += sizes[element]
         for tag, holders in around.items():
@@ -56,17 +81,29 @@ def _wrappers(page: Page) -> set[Element]:
     return around["main"] | {element for element in around["h1"] if 2 * sizes[element] > sizes[page.elements[0]]}
 
 
+def _headed_boxes(page: Page) -> set[Element]:
+    """The elements whose first text is a heading of theirs from ``BOX_HEADINGS``, unless it opens the page."""
+    boxes, begun = set(), set()
+    for element, text, _ in page.blocks:
+        opens_box = element.tag in _SUBHEADINGS and _NUMBERS_AND_MARKS.sub(" ", text).strip().lower() in BOX_HEADINGS
+        if opens_box and begun and element.parent not in begun:
+            boxes.add(element.parent)
+        while element and element not in begun:
+            begun.add(element)
+            element = element.parent
+    return boxes
+
+
 def declared_furniture(page: Page) -> set[Element]:
     """The elements that are hidden or marked as menus, adverts, forms, comments and the like, and all within them."""
-    articles, wrappers, furniture = article_elements(page), _wrappers(page), set()
+    articles, wrappers, boxes, furniture = article_elements(page), _wrappers(page), _headed_boxes(page), set()
     for element in page.elements:
         tag, attributes, in_article = element.tag, element.attributes, element in articles
         certain = element.parent in furniture or tag in TAGS or (tag == "header" and not in_article)
-        likely = tag == "form"
+        likely = tag == "form" or element in boxes
         if attributes and not certain:
-            hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-            certain = hidden or attributes.get("role") in ROLES
-            likely = likely or _named_as_furniture(attributes, in_article)
+            certain = is_hidden(attributes) or attributes.get("role") in ROLES
+            likely = likely or _named_as_furniture(element, in_article)
         if certain or (likely and element not in wrappers):
             furniture.add(element)
     return furniture

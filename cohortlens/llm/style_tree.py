@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from cohortlens.llm.dom import Block, Element, Page, stable_hash
 from cohortlens.llm.frames import attach, splittable, url_host
-from cohortlens.llm.furniture import article_elements, declared_furniture
+from cohortlens.llm.furniture import article_elements, declared_furniture, headline_articles
 from cohortlens.storage import materialize
 
 _SIGHTINGS = pa.list_(
@@ -136,7 +136,9 @@ def noisy_branches(tree: list[dict], settings: TreeSettings) -> list[int]:
 
 def _within_article(page: Page, candidates: list[Block], important: list[Block]) -> list[Block]:
     """Narrow the important blocks to a declared article, if that has the headline or most of their text."""
-    declared = article_elements(page)
+    declared = headline_articles(page)
+    if not any(block.element in declared and block.element.tag != "h1" for block in candidates):
+        declared = article_elements(page)
     inside = [block for block in important or candidates if block.element in declared]
     has_most = 2 * sum(len(block.text) for block in inside) > sum(len(block.text) for block in important)
     if not important or any(block.element.tag == "h1" for block in inside):

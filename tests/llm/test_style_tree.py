@@ -41,8 +41,18 @@ def unlabelled_page(draw: random.Random, number: int, paragraphs: list[str]) ->
         ("<h1>Title</h1><main>The text of the article</main><div>Remark</div>", "Title\nThe text of the article"),
         ("<div>The text is not declared</div><article>Teaser</article>", "The text is not declared\nTeaser"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<p>a<span hidden>no<span>no</span>no</span>b <i class='x ad'>no</i><cookie-banner>no</cookie-banner>", "ab"),
+        ("<a class=skip-link href=#m>no</a><pre>x <span class=comment># why</span></pre>", "x # why"),
+        ("<nav><button><div>no</div>no</nav><div><svg><path></div><p>story", "story"),
+        ("<article><h2 id=related-work>Related work</h2><p>x<h2>Comments</h2><p>y", "Related work\nx\nComments\ny"),
+        ("<div class='post comments-open'><p>story</div><div><h3>Comments (2)</h3><p>no<p>no</div>", "story"),
+        ("<div class=content-sidebar-wrap><article><h2>T</h2>story</article><div class=sidebar>no</div>", "T\nstory"),
+        ("<article>story</article><div class=comments><article>A reader's far longer remark</article>", "story"),
+        ("<main><article><h1>T</h1>story</article><div><article>A reader's remark</article></div>", "T\nstory"),
+        ("<main><article><h1>T</h1></article><div>story</div></main>", "T\nstory"),
+        ("<html hidden><body style='display:none'><p>story", "story"),
     ],
-    ids=range(13),
+    ids=range(23),
 )
 def test_a_page_on_its_own(html, text):
     assert main_text(Page(html), set(), trust_markup=True) == text
