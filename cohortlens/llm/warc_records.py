@@ -5,6 +5,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -136,15 +137,20 @@ def _next_record(stream: BinaryIO, offset: int | None = None) -> Record | None:
     return None
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable archive, which may be plain, or compressed by record or as a whole.
+def _is_compressed(file: BinaryIO) -> bool:
+    file.seek(0)
+    return file.read(2) == _GZIP_WITH_EXTRA[:2]
+
+
+def read_records(file: BinaryIO, start: int = 0) -> Iterator[Record]:
+    """The records, from the one at ``start``, of a seekable archive: plain, or compressed by record or as a whole.
 
     An unread block is stepped over by seeking, if the archive is plain or its gzip members state their
     lengths. Otherwise it has to be inflated, in small chunks that are thrown away.
     """
-    compressed = file.read(2) == _GZIP_WITH_EXTRA[:2]
+    compressed = _is_compressed(file)
     end = file.seek(0, io.SEEK_END)
-    file.seek(0)
+    file.seek(start)
     while not compressed and (record := _next_record(file)):
         yield record
         record.skip()
@@ -162,6 +168,38 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
             record.skip()
 
 
+def _first_record_offset(file: BinaryIO, start: int, stop: int) -> int | None:
+    """The first offset in a range at which a record's headers can be read."""
+    magic = _GZIP_WITH_EXTRA[:3] if _is_compressed(file) else b"WARC/"
+    for chunk_start in range(start, stop, _CHUNK_BYTES):
+        file.seek(chunk_start)
+        chunk = file.read(min(_CHUNK_BYTES, stop - chunk_start) + len(magic) - 1)
+        for found in re.finditer(re.escape(magic), chunk):
+            offset = chunk_start + found.start()
+            with suppress(WarcError):
+                if (record := next(read_records(file, offset), None)) and record.offset == offset:
+                    return offset
+    return None
+
+
+def read_split(file: BinaryIO, start: int, stop: int) -> Iterator[Record]:
+    """The records that begin in a range of bytes. Ranges that cover a file return each of its records once.
+
+    A range starts at the first thing that reads as a record, which could also lie within a payload. The
+    range before it knows where its last record ends, and raises an error if that guess is wrong.
+    """
+    if (first := start and _first_record_offset(file, start, stop)) is None:
+        return
+    following, horizon = None, file.seek(0, io.SEEK_END)
+    for record in read_records(file, first):
+        if record.offset >= stop:
+            following, horizon = record.offset, record.offset + 1
+            break
+        yield record
+    if _first_record_offset(file, stop, horizon) != following:
+        raise WarcError(f"the payload around byte {stop} holds records itself; read this archive without splitting")
+
+
 def _field_lines(fields: Mapping[str, object]) -> bytes:
     """Fields that have a value, and a blank line. Line breaks in a value are percent-encoded."""
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)

@@ -2,12 +2,13 @@
 
 import operator
 import re
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from io import BufferedReader
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.warc_records import Record, WarcError, compressed_record, http_head, read_records
+from cohortlens.llm.warc_records import Record, WarcError, compressed_record, http_head, read_split
 
 COLUMNS = {
     "file": "string",
@@ -44,6 +45,7 @@ HEADER_NAMES = {
     "payload_digest": "WARC-Payload-Digest",
 }
 PARTITION_BYTES = 128 * 1024**2
+SPLIT_BYTES = 256 * 1024**2
 FILE_BYTES = 1024**3
 
 _BATCH_BYTES = 8 * 1024**2
@@ -103,13 +105,26 @@ def _holds(condition: ds.Filter, value: object) -> bool | None:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if re.match(r"\w+:/", path) else (fs.LocalFileSystem(), path)
+    """Arrow's file system for a path, and the path within it. What Hadoop calls s3a or s3n is s3 to Arrow."""
+    if not re.match(r"\w+:/", path):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+
+
+@dataclass
+class _Files(ds.InputPartition):
+    """Some whole files, or a range of bytes in one."""
+
+    value: list[str]
+    start: int = 0
+    stop: int = sys.maxsize
 
 
 class WarcReader(ds.DataSourceReader):
     def __init__(self, schema: StructType, options: dict):
         self.schema, self.path = to_arrow_schema(schema), options["path"]
         self.partition_bytes = int(options.get("partitionBytes", PARTITION_BYTES))
+        self.split_bytes = int(options.get("splitBytes", SPLIT_BYTES))
         self.min_partitions = int(options.get("minPartitions", 1))
         self.tolerant = options.get("ignoreCorruptFiles", "false").lower() == "true"
         self.conditions: list[tuple[str, ds.Filter]] = []
@@ -126,8 +141,8 @@ class WarcReader(ds.DataSourceReader):
         self.conditions.sort(key=lambda pushed: pushed[0].startswith("http_"))
         return remaining
 
-    def partitions(self) -> Sequence[ds.InputPartition]:
-        """Whole files, the largest first, with small ones sharing a partition. Conditions on ``file`` prune here."""
+    def _archives(self) -> list[fs.FileInfo]:
+        """The files that conditions on ``file`` leave, the largest first."""
         files, root = _locate(self.path)
         found = [files.get_file_info(root)]
         if not found[0].is_file:
@@ -136,19 +151,28 @@ class WarcReader(ds.DataSourceReader):
             found = [info for info in visible if info.is_file and info.path.endswith((".warc", ".warc.gz"))]
         on_file = [condition for column, condition in self.conditions if column == "file"]
         found = [info for info in found if all(_holds(condition, info.path) for condition in on_file)]
+        return sorted(found, key=lambda info: (-info.size, info.path))
+
+    def partitions(self) -> Sequence[_Files]:
+        """Large files are cut into ranges of bytes, and small ones share a partition."""
+        found = self._archives()
         target = min(self.partition_bytes, sum(info.size for info in found) / self.min_partitions)
-        groups, filled = [[]], 0
-        for info in sorted(found, key=lambda info: (-info.size, info.path)):
+        splits, groups, filled = [], [[]], 0
+        for info in found:
+            if 0 < self.split_bytes < info.size and not self.tolerant:
+                cuts = [*range(0, info.size, self.split_bytes), info.size]
+                splits += [_Files([info.path], start, stop) for start, stop in pairwise(cuts)]
+                continue
             if groups[-1] and filled + info.size > target:
                 groups.append([])
                 filled = 0
             groups[-1].append(info.path)
             filled += info.size
-        return [ds.InputPartition(group) for group in groups]
+        return splits + [_Files(group) for group in groups if group or not splits]
 
-    def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for size, row in chain.from_iterable(map(self._rows, partition.value)):
+        for size, row in chain.from_iterable(self._rows(file, partition) for file in partition.value):
             rows.append(row)
             held += size
             if held >= _BATCH_BYTES:
@@ -157,12 +181,12 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, file: str) -> Iterator[tuple[int, dict]]:
+    def _rows(self, file: str, partition: _Files) -> Iterator[tuple[int, dict]]:
         tests = [(_getter(column, file), condition) for column, condition in self.conditions]
         getters = {column: _getter(column, file) for column in self.schema.names}
         with BufferedReader(_locate(self.path)[0].open_input_file(file), _BUFFER_BYTES) as stream:
             try:
-                for record in read_records(stream):
+                for record in read_split(stream, partition.start, partition.stop):
                     if all(_holds(condition, get(record)) for get, condition in tests):
                         yield record.size, {column: get(record) for column, get in getters.items()}
             except WarcError as error:
@@ -210,6 +234,12 @@ class WarcWriter(ds.DataSourceArrowWriter):
         for name in chain.from_iterable(message.names for message in messages):
             files.move(f"{root}/_{name}", f"{root}/{name}")
 
+    def abort(self, messages: list[_Written | None]) -> None:
+        """Remove the hidden files of this write's finished tasks. That of a failed task stays, and is never read."""
+        files, root = _locate(self.path)
+        for name in chain.from_iterable(message.names for message in messages if message):
+            files.delete_file(f"{root}/_{name}")
+
 
 class WarcDataSource(ds.DataSource):
     """The format ``warc``. Any column besides ``COLUMNS`` stands for the header of that name, with hyphens.
@@ -250,20 +280,24 @@ def read_warc(
     where: Column | str = "true",
     partition_bytes: int = PARTITION_BYTES,
     ignore_corrupt_files: bool = False,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The records of one archive, or of all ``*.warc`` and ``*.warc.gz`` under a folder.
 
     ``where`` is any condition on ``columns``. Spark pushes its parts on the record type and other headers
     into the reader, which tests them as soon as a record's headers are parsed, and those on the HTTP head
-    next. A payload is read only if its record passes and ``columns`` asks for it. A file is never split,
-    because a payload can hold anything, including what looks like a record.
+    next. A payload is read only if its record passes and ``columns`` asks for it.
+
+    A file over ``split_bytes`` is read by several tasks. If a cut falls into a payload that holds records
+    itself, the read fails; 0 turns splitting off, and so does ``ignore_corrupt_files``.
 
     A missing header is null, repeated records are all returned, and an empty folder or file has no rows.
     Damage raises an error that names the file, unless ``ignore_corrupt_files`` settles for what precedes it.
     """
     register_warc(spark)
     reader = spark.read.format("warc").schema(_schema(columns)).option("ignoreCorruptFiles", ignore_corrupt_files)
-    records = reader.load(path, partitionBytes=partition_bytes, minPartitions=spark.sparkContext.defaultParallelism)
+    reader = reader.options(partitionBytes=partition_bytes, splitBytes=split_bytes)
+    records = reader.load(path, minPartitions=spark.sparkContext.defaultParallelism)
     # No later filter can be pushed past a nondeterministic one, which makes the result safe to use repeatedly.
     return records.where(where).where(F.spark_partition_id() >= 0)
 

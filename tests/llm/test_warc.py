@@ -8,13 +8,14 @@ import re
 from collections import Counter
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as ds
 from pyspark.sql.types import StructType
 
 from cohortlens.llm.archiving import archive_inventory, archive_pages
 from cohortlens.llm.warc_records import Record, WarcError, compressed_record, read_records
-from cohortlens.llm.warc_source import WarcReader, read_warc, write_warc
+from cohortlens.llm.warc_source import WarcReader, WarcWriter, read_warc, write_warc
 from tests.llm.corpus import corpus_table, with_extras
 from tests.rows import bag
 
@@ -107,6 +108,42 @@ def test_a_cut_archive_fails_unless_its_sound_part_is_asked_for(tmp_path, layout
     assert payloads(reader_of(tmp_path, ignoreCorruptFiles="true")) == PAYLOADS[:3]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 150, 1000])
+@pytest.mark.parametrize("layout", [*LAYOUTS, "own.warc.gz"])
+def test_ranges_of_a_large_file_return_each_record_once(tmp_path, layout, split_bytes):
+    draw = random.Random(2)
+    blocks = [b"WARC/1.1\r\n\r\n\x1f\x8b\x08" + draw.randbytes(size) for size in (0, 900, 40, 0, 300, 5)]
+    plain = [record("resource", block) for block in blocks]
+    own = [compressed_record({"WARC-Type": "resource"}, block) for block in blocks]
+    members = dict(zip(LAYOUTS, [plain, map(gzip.compress, plain), [gzip.compress(b"".join(plain))]]))
+    (tmp_path / layout).write_bytes(b"".join(members.get(layout, own)))
+    reader = reader_of(tmp_path, splitBytes=str(split_bytes))
+    assert len(reader.partitions()) > 1 and payloads(reader) == blocks
+
+
+@pytest.mark.parametrize("after", [[], [b"last"]])
+def test_a_cut_before_a_record_within_a_payload_is_noticed(tmp_path, after):
+    blocks = [b"x" * 500 + NESTED, *after]
+    (tmp_path / "a.warc").write_bytes(b"".join(record("resource", block) for block in blocks))
+    with pytest.raises(WarcError, match="without splitting"):
+        payloads(reader_of(tmp_path, splitBytes="200"))
+    assert payloads(reader_of(tmp_path, splitBytes="0")) == blocks
+
+
+def test_spark_reads_one_archive_with_many_tasks(spark, tmp_path):
+    records = spark.range(500, numPartitions=1).selectExpr("'resource' AS record_type", "binary(string(id)) AS payload")
+    write_warc(records, str(tmp_path))
+    found = read_warc(spark, str(tmp_path), records.columns, split_bytes=20_000)
+    assert bag(found) == bag(records) and found.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_an_aborted_write_removes_only_its_own_files(tmp_path):
+    (tmp_path / "_other.warc.gz").touch()
+    writer = WarcWriter({"path": str(tmp_path)})
+    writer.abort([writer.write(iter([pa.record_batch({"record_type": ["resource"]})])), None])
+    assert [file.name for file in tmp_path.iterdir()] == ["_other.warc.gz"]
+
+
 def test_spark_pushes_conditions_and_the_frame_can_be_used_again(spark, tmp_path, capsys):
     (tmp_path / "a.warc").write_bytes(LAYOUTS["plain.warc"] * 2)
     (tmp_path / "empty.warc").touch()
