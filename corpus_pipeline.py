@@ -24,9 +24,12 @@ def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that are boilerplate for a document's source, and update ``n_chars``. Every row stays."""
+    """Drop the lines that are boilerplate for a document's source, and update ``n_chars``. Every row stays.
+
+    Copies count once, so that a much-copied text reaches the next stage intact and survives there once.
+    """
     count_col = spare_name(docs, "n_lines_dropped")
-    stripped = drop_boilerplate_lines(docs, "source", count_col=count_col).drop(count_col)
+    stripped = drop_boilerplate_lines(docs, "source", count_col=count_col, copies_count_once=True).drop(count_col)
     return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
