@@ -22,7 +22,7 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, da
     draw = random.Random(1)
     clean = {doc: prose(draw, draw.randint(150, 400)) for doc in range(200)} | {200: prose(draw, 50_000)}
     junk = {300: clean[0].upper(), 301: "too short", 302: None, 303: ""}
-    copies = {400: clean[1], 401: f"{clean[2]} And more."}
+    copies = {400: clean[1], 401: f"{clean[2]} And more."} | dict.fromkeys(range(600, 700), clean[4])
     leaking = {500: f"{prose(draw, 150)} {QUESTION.replace('nine', 'ten')} {prose(draw, 50)}"}
     texts = {doc: f"{text}\n{FOOTER}" if doc % 4 == 1 else text for doc, text in clean.items()}
     texts |= junk | copies | leaking
