@@ -16,6 +16,7 @@ _SLICE_BYTES = 2 * 1024**2
 _WORDS_PER_CALL = 256
 _MAX_KNOWN_WORDS = 1_000_000
 _MAX_KNOWN_IDS = 8_000_000
+_FIRST_COMBINING_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 _PROBE = " It's 12.5  Words, U.S.A.,\tOr\n\nso...: É \N{COMBINING ACUTE ACCENT}x\r\n(The End.) "
 
 
@@ -26,7 +27,8 @@ def _plainer(texts: pa.Array) -> pa.Array:
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].copy()
     is_letter = (data | 0x20) - ord("a") < 26
-    data[1:] |= (is_letter[1:] & (data[:-1] == ord(" "))) * np.uint8(0x20)
+    # An initial stays before a combining mark, which may compose with only the small letter.
+    data[1:-1] |= (is_letter[1:-1] & (data[:-2] == ord(" ")) & (data[2:] < _FIRST_COMBINING_BYTE)) * np.uint8(0x20)
     stops = np.flatnonzero(is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
     offsets = offsets - offsets[0]
     buffers = offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))

@@ -34,6 +34,13 @@ def test_ids_equal_the_tokenizers_own(encoders, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])] == expected
 
 
+def test_capitals_with_combining_marks_keep_their_ids(encoders):
+    encoder, tokenizer = encoders
+    texts = [f"a {capital}{chr(mark)}b" for capital in "EHIJTWY" for mark in range(0x300, 0x370)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+
 def test_ids_stay_right_when_the_word_store_overflows(encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_KNOWN_WORDS", 20)
     monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 300)
