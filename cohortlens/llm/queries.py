@@ -91,6 +91,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+TEXTS_WITHOUT_BOILERPLATE_SQL = """
+    WITH split AS (
+        SELECT doc_id, source, string_split(text, chr(10)) AS lines, count(*) OVER (PARTITION BY source) AS total
+        FROM documents
+    ), lines AS (
+        SELECT doc_id, source, total, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
+    ), judged AS (
+        SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare,
+               count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS pages,
+               source IS NOT NULL AND bare <> '' AND pages >= 3 AND pages / total > 0.02 AS dropped
+        FROM lines
+    ), rebuilt AS (
+        SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS text,
+               count(*) FILTER (dropped) AS n_lines_dropped
+        FROM judged GROUP BY doc_id
+    )
+    SELECT doc_id, source, rebuilt.text, coalesce(n_lines_dropped, 0) AS n_lines_dropped
+    FROM documents LEFT JOIN rebuilt USING (doc_id)
+"""
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that are boilerplate for its source, which stands for its host."""
     docs = read_corpus_table(spark, data_dir, "documents")

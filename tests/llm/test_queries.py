@@ -27,11 +27,19 @@ def texts(sample_tables) -> dict[int, str]:
     return by_id(sample_tables, "documents", "text")
 
 
-def test_archived_pages_match_their_statement(spark, sample_tables):
+@pytest.mark.parametrize(
+    ("query", "statement", "table", "key"),
+    [
+        (queries.archived_pages, queries.ARCHIVED_PAGES_SQL, "pages", "page_id"),
+        (queries.texts_without_boilerplate, queries.TEXTS_WITHOUT_BOILERPLATE_SQL, "documents", "doc_id"),
+    ],
+    ids=["archived_pages", "texts_without_boilerplate"],
+)
+def test_queries_match_their_statements(spark, sample_tables, query, statement, table, key):
     with duckdb.connect() as connection:
-        connection.read_parquet(table_path(sample_tables, "pages")).create_view("pages")
-        expected = connection.sql(queries.ARCHIVED_PAGES_SQL).to_arrow_table().sort_by("page_id")
-    actual = queries.archived_pages(spark, sample_tables).toArrow().sort_by("page_id")
+        connection.read_parquet(table_path(sample_tables, table)).create_view(table)
+        expected = connection.sql(statement).to_arrow_table().sort_by(key)
+    actual = query(spark, sample_tables).toArrow().sort_by(key)
     assert actual.schema.types == expected.schema.types and actual.to_pylist() == expected.to_pylist()
 
 
