@@ -5,6 +5,9 @@ last return the columns that they were given. Nulls, repeated rows and empty or
 treated as each stage's operator describes, and an empty table passes through as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,9 @@ from cohortlens.llm.line_dedup import drop_boilerplate_lines
 from cohortlens.llm.near_duplicates import drop_near_duplicates
 from cohortlens.llm.quality import drop_low_quality
 from cohortlens.llm.queries import pieces_with_checksums
+from cohortlens.llm.resuming import run_resumably
 from cohortlens.llm.tables import read_corpus_table
+from cohortlens.runtime import build_session
 from cohortlens.storage import materialize, scratch_folder
 
 
@@ -66,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
         # Packing stores its sequences itself, so its result outlasts this folder.
         return last_stage(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages as a job that can be resumed, and print each one's rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--work-dir", required=True, help="folder for each stage's result; finished stages are skipped")
+    options, spark = parser.parse_args(arguments), build_session("corpus pipeline")
+    for name, folder in run_resumably(spark, STAGES, options.data, options.work_dir, ["benchmark"]).items():
+        print(f"{name}: {spark.read.parquet(folder).count():,} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
