@@ -15,9 +15,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from cohortlens.llm.dom import Block, Element, Page, stable_hash
-from cohortlens.llm.frames import attach, splittable, url_host
+from cohortlens.llm.frames import attach, url_host
 from cohortlens.llm.furniture import article_elements, declared_furniture, headline_articles
-from cohortlens.storage import materialize
+from cohortlens.storage import materialize, scratch_folder
+
+# A host's noisy nodes travel with each of its pages up to this number. More are joined to the pages that have them.
+MAX_SHARED_NODES = 512
 
 _SIGHTINGS = pa.list_(
     pa.struct(
@@ -37,19 +40,16 @@ _SIGHTINGS = pa.list_(
 class TreeSettings:
     """A branch is noise if the importance of all its nodes, from 0 to 1, is below ``threshold``.
 
-    ``attenuation`` is how much of an element's importance comes from its children. A node is judged only
-    if it is on ``min_pages`` pages and ``min_share`` of its host's, and is content otherwise. That also
-    bounds a host's tree by its mean nodes per page divided by ``min_share``, however many pages it has.
+    Every node that is on ``min_pages`` pages is judged, whatever the size of its host. A rarer one is content,
+    even in the midst of noise.
     """
 
     threshold: float = 0.5
-    attenuation: float = 0.9
     min_pages: int = 4
-    min_share: float = 0.05
 
     def __post_init__(self):
-        if self.min_pages < 2 or not 0 < self.min_share <= 1:
-            raise ValueError("min_pages must be at least 2, and min_share a share above 0")
+        if self.min_pages < 2:
+            raise ValueError("min_pages must be at least 2")
 
 
 def _text_node(element: Element) -> int:
@@ -77,6 +77,10 @@ def _sightings(page: Page) -> Iterator[tuple]:
                 weight = None
 
 
+def _hosted(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    return pages.select(url_host(url_col).alias("host"), F.coalesce(html_col, F.lit("")).alias("html")).dropna()
+
+
 def site_style_trees(
     pages: DataFrame, settings: TreeSettings = TreeSettings(), url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
@@ -90,7 +94,7 @@ def site_style_trees(
     def sightings(htmls: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([list(_sightings(Page(html.as_py())))], _SIGHTINGS) for html in htmls])
 
-    hosted = pages.select(url_host(url_col).alias("host"), F.coalesce(html_col, F.lit("")).alias("html")).dropna()
+    hosted = _hosted(pages, url_col, html_col)
     identity = ["host", "node", "parent", "is_text"]
     variants = (
         hosted.select("host", F.inline_outer(sightings("html")))
@@ -105,33 +109,16 @@ def site_style_trees(
         F.count("*").alias("variants"),
         F.expr(f"round(IF(is_text, {content}, {presentation}), 9)").alias("importance"),
     )
-    sizes = splittable(hosted.groupBy("host").agg((F.count("*") * settings.min_share).alias("least")))
-    return nodes.where(F.col("pages") >= settings.min_pages).join(sizes, "host").where("pages >= least").drop("least")
+    return nodes.where(F.col("pages") >= settings.min_pages)
 
 
-def noisy_branches(tree: list[dict], settings: TreeSettings) -> list[int]:
-    """The topmost nodes of one host's tree under which nothing is important.
+def noisy_texts(trees: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The ``host`` and ``node`` of each text node that lies in a noisy branch.
 
-    Children too rare to be judged count as fully important. They go with their branch only if together
-    they make up less than ``min_share`` of it.
+    Text nodes are the leaves. A branch is noise only if all its leaves are, and a noisy leaf is such a branch
+    itself. So the leaves decide which text goes, and no importance has to be passed up a tree of any depth.
     """
-    children = defaultdict(list)
-    for node in tree:
-        children[node["parent"]].append(node)
-    top_down = list(children[0])
-    for node in top_down:
-        top_down += children[node["node"]]
-    composite, noisy = {}, set()
-    for node in reversed(top_down):
-        below = children[node["node"]]
-        inherited = 1 - sum(child["weight"] * (1 - composite[child["node"]]) for child in below) / node["pages"]
-        share = 0 if node["is_text"] else settings.attenuation ** node["variants"]
-        composite[node["node"]] = (1 - share) * node["importance"] + share * inherited
-        rare = 0 if node["is_text"] else 1 - sum(child["weight"] for child in below) / node["pages"]
-        all_noise = rare < settings.min_share and all(child["node"] in noisy for child in below)
-        if composite[node["node"]] < settings.threshold and all_noise:
-            noisy.add(node["node"])
-    return [node["node"] for node in tree if node["node"] in noisy and node["parent"] not in noisy]
+    return trees.where(F.col("is_text") & (F.col("importance") < settings.threshold)).select("host", "node")
 
 
 def _within_article(page: Page, candidates: list[Block], important: list[Block]) -> list[Block]:
@@ -148,22 +135,34 @@ def _within_article(page: Page, candidates: list[Block], important: list[Block])
 
 def main_text(page: Page, noise: Set[int], trust_markup: bool) -> str:
     furniture = declared_furniture(page) if trust_markup else set()
-    removed = set()
-    for element in page.elements:
-        if element.node in noise or element.parent in removed:
-            removed.add(element)
     candidates = [block for block in page.blocks if block.element not in furniture]
-    kept = [block for block in candidates if block.element not in removed and _text_node(block.element) not in noise]
+    kept = [block for block in candidates if _text_node(block.element) not in noise]
     return "\n".join(block.text for block in (_within_article(page, candidates, kept) if trust_markup else kept))
 
 
-def _noise_by_host(trees: DataFrame, settings: TreeSettings) -> DataFrame:
+def _page_key(host: Column, html: Column) -> Column:
+    """Pages whose hashes collide only learn of more noisy nodes of their own host, which does no harm."""
+    return F.struct(host.alias("host"), F.xxhash64(html).alias("html_hash"))
+
+
+def _noise_by_page(hosted: DataFrame, noisy: DataFrame) -> DataFrame:
     @F.arrow_udf("array<bigint>")
-    def branches(whole_trees: pa.Array) -> pa.Array:
-        return pa.array([noisy_branches(tree.as_py(), settings) for tree in whole_trees], pa.list_(pa.int64()))
+    def text_nodes(htmls: pa.Array) -> pa.Array:
+        found = (list({_text_node(block.element) for block in Page(html.as_py()).blocks}) for html in htmls)
+        return pa.array(found, pa.list_(pa.int64()))
+
+    page = _page_key(F.col("host"), F.col("html")).alias("page")
+    nodes = hosted.select("host", page, text_nodes("html").alias("node")).withColumn("node", F.explode_outer("node"))
+    return nodes.join(noisy, ["host", "node"]).groupBy("page").agg(F.collect_set("node").alias("noise"))
+
 
-    node = F.struct(*trees.drop("host").columns)
-    return trees.groupBy("host").agg(F.collect_list(node).alias("tree")).select("host", branches("tree").alias("noise"))
+def _noise_lookups(hosted: DataFrame, noisy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored lists of noisy nodes: one per host that has few of them, and one per page of the other hosts."""
+    with scratch_folder(hosted.sparkSession, "style-tree") as folder:
+        noisy = materialize(noisy, folder)
+        large = materialize(noisy.groupBy("host").count().where(F.col("count") > MAX_SHARED_NODES), folder)
+        by_host = noisy.join(large, "host", "left_anti").groupBy("host").agg(F.collect_list("node").alias("noise"))
+        return materialize(by_host), materialize(_noise_by_page(hosted.join(large, "host", "left_semi"), noisy))
 
 
 def _main_texts(html: Column, noise: Column, trust_markup: bool) -> Column:
@@ -196,7 +195,11 @@ def extract_main_text(
 
     Only hashes are shuffled to build the trees, keyed by host, node and variant, so a large host spreads
     over all tasks. Pages are parsed a second time to apply them, which is cheaper than storing their trees.
+    No tree is gathered in one place. The pages move only if the lists of their noise are too large to broadcast.
     """
-    noise = materialize(_noise_by_host(site_style_trees(pages, settings, url_col, html_col), settings))
-    joined, noise_col = attach(pages, url_host(url_col), noise)
-    return joined.withColumn("text", _main_texts(F.col(html_col), F.col(noise_col), trust_markup)).drop(noise_col)
+    noisy = noisy_texts(site_style_trees(pages, settings, url_col, html_col), settings)
+    by_host, by_page = _noise_lookups(_hosted(pages, url_col, html_col), noisy)
+    joined, host_noise = attach(pages, url_host(url_col), by_host)
+    joined, page_noise = attach(joined, _page_key(url_host(url_col), F.col(html_col)), by_page)
+    texts = _main_texts(F.col(html_col), F.coalesce(host_noise, page_noise), trust_markup)
+    return joined.withColumn("text", texts).drop(host_noise, page_noise)

@@ -1,5 +1,6 @@
 import math
 import random
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -76,6 +77,60 @@ def test_the_tree_alone_finds_the_articles_of_each_host(spark):
     assert column(found, "text", "page_id") == [*map("\n".join, articles), *elsewhere]
 
 
+@pytest.mark.parametrize("menu_items", [1, 40], ids=["few noisy nodes", "many noisy nodes"])
+def test_every_layout_of_a_large_host_is_judged(spark, menu_items):
+    draw = random.Random(2)
+    layouts = [*ascii_lowercase * 4]
+    articles = [sentence(draw) for _ in layouts]
+    menu = "<div>Menu item</div>" * menu_items
+    htmls = [f"<div class={name}>{menu}<p>{text}</p>Imprint</div>" for name, text in zip(layouts, articles)]
+    pages = [(n, "http://a.example", html) for n, html in enumerate([*htmls, htmls[0], None])]
+    pages += [(200, "http://b.example", "<div class=a>Imprint</div>")]
+    found = extract_main_text(corpus_table(spark, "pages", pages))
+    assert column(found, "text", "page_id") == [*articles, articles[0], "", "Imprint"]
+
+
+@pytest.mark.parametrize("count", [1, 4], ids=["too rare to judge", "judged"])
+def test_rare_content_within_a_template_stays(spark, count):
+    draw = random.Random(3)
+    articles = [sentence(draw) for _ in range(count)] + [""] * 200
+    pages = [(n, "http://a.example", f"<div><div>Banner</div><p>{text}</div>") for n, text in enumerate(articles)]
+    assert column(extract_main_text(corpus_table(spark, "pages", pages)), "text", "page_id") == articles
+
+
+def test_texts_match_pruning_whole_branches_by_composite_importance(spark):
+    draw = random.Random(4)
+
+    def branch(path: str) -> str:
+        if len(path) == 4:
+            return sentence(draw) if path.startswith("aa") or path.endswith("cc") else "Template"
+        present = [name for name, chance in zip("abc", (0.95, 0.9, 0.1)) if draw.random() < chance]
+        return "".join(f"<div class={name}>{branch(path + name)}</div>" for name in present)
+
+    htmls = [branch("") for _ in range(150)]
+    pages = corpus_table(spark, "pages", [(n, "http://a.example", html) for n, html in enumerate(htmls)])
+    tree, noise = site_style_trees(pages).collect(), set()
+
+    def composite(node) -> float:
+        below = [child for child in tree if child.parent == node.node]
+        inherited = 1 - sum(child.weight * (1 - composite(child)) for child in below) / node.pages
+        share = 0 if node.is_text else 0.9**node.variants
+        importance = (1 - share) * node.importance + share * inherited
+        noisy_weight = sum(child.weight for child in below if child.node in noise)
+        if importance < 0.5 and (node.is_text or math.isclose(noisy_weight, node.pages)):
+            noise.add(node.node)
+        return importance
+
+    def pruned(element) -> bool:
+        return element is not None and (element.node in noise or pruned(element.parent))
+
+    for top in (node for node in tree if node.parent == 0):
+        composite(top)
+    assert any(node.node in noise and not node.is_text for node in tree)
+    kept = [[text for at, text, _ in Page(html).blocks if ~at.node not in noise and not pruned(at)] for html in htmls]
+    assert column(extract_main_text(pages, trust_markup=False), "text", "page_id") == [*map("\n".join, kept)]
+
+
 def test_importance_is_the_entropy_worked_out_by_hand(spark):
     bodies = ["<p>same", "<p>same", "<p>same", "<p>other</p><h2>rare</h2>"]
     pages = corpus_table(spark, "pages", [(1, "http://a.example", f"<div>{body}</div>") for body in bodies])
