@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.frames import attach
 from cohortlens.storage import materialize
 
 UNKNOWN_SPEAKER = "unknown"
@@ -34,19 +35,21 @@ class ChatTemplate:
     def render(self, messages: Column) -> Column:
         return F.concat_ws("", F.transform(messages, lambda m: F.concat(self.head(m), self.body(m), F.lit("\n"))))
 
-    def loss_spans(self, messages: Column) -> Column:
-        """Where the assistant's texts and their closing markers lie in the rendered dialogue."""
+    def loss_spans(self, messages: Column, mask: Column) -> Column:
+        """Where the texts that the mask selects, and their closing markers, lie in the rendered dialogue."""
 
-        def advance(done: Column, message: Column) -> Column:
+        def advance(done: Column, entry: Column) -> Column:
+            message = entry["message"]
             start = done["length"] + F.length(self.head(message))
             end = start + F.length(self.body(message))
             extended = F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(message["role"] == "assistant", extended).otherwise(done["spans"])
+            spans = F.when(entry["trained"], extended).otherwise(done["spans"])
             return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
         no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
         nothing = F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans"))
-        return F.aggregate(messages, nothing, advance)["spans"]
+        entries = F.zip_with(messages, mask, lambda m, trained: F.struct(m.alias("message"), trained.alias("trained")))
+        return F.aggregate(entries, nothing, advance)["spans"]
 
 
 def _with_stretches(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -61,14 +64,13 @@ def _with_stretches(turns: DataFrame, max_turns: int) -> DataFrame:
     return ranged.join(later, "range", "left").fillna(0, "stretch").drop("range")
 
 
-def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
+def _gather(stretched: DataFrame, max_turns: int) -> DataFrame:
     """One row per part of a dialogue, with at most ``max_turns`` turns in order. Texts are shuffled once."""
     stretch = ["conv_id", "stretch"]
     order = Window.partitionBy(*stretch).orderBy(F.col("turn").asc_nulls_last(), "speaker", "content")
     turn = F.struct("turn", "speaker", "content")
     return (
-        _with_stretches(turns, max_turns)
-        .withColumn("repeated", F.lag(turn).over(order).eqNullSafe(turn))
+        stretched.withColumn("repeated", F.lag(turn).over(order).eqNullSafe(turn))
         .where("NOT repeated")
         .withColumn("position", F.row_number().over(order) - 1)
         .groupBy(*stretch, F.floor(F.col("position") / max_turns).alias("overflow"))
@@ -77,6 +79,44 @@ def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
     )
 
 
+def _first_run(turns: Column, speaker: str) -> Column:
+    """A speaker's first turns that no one else interrupts. Null if the speaker has none."""
+    own = F.filter(turns, lambda turn: turn["speaker"] == speaker)
+
+    def extend(run: Column, turn: Column) -> Column:
+        follows = turn["position"] == F.element_at(run, -1)["position"] + 1
+        return F.when(follows, F.array_append(run, turn)).otherwise(run)
+
+    return F.when(F.size(own) > 0, F.aggregate(own, F.array(F.get(own, 0)), extend))
+
+
+def _prompts(stretched: DataFrame, max_turns: int, system_speaker: str) -> DataFrame:
+    """The earlier turns that each later part repeats, as a stored lookup by dialogue and part.
+
+    Only long dialogues are gathered for this, and each part passes on only the turns that may be repeated.
+    """
+    keyed = stretched.withColumn("dialogue", F.struct("conv_id"))
+    long = materialize(keyed.groupBy("dialogue").count().where(F.col("count") > max_turns))
+    ends = _gather(keyed.join(long, "dialogue", "left_semi"), max_turns).select(
+        "conv_id",
+        "part",
+        _first_run(F.col("turns"), system_speaker).alias("system"),
+        F.slice("turns", -1, 1).alias("last"),
+    )
+    order = Window.partitionBy("conv_id").orderBy("part")
+    system = F.first("system", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    prompt = F.array_union(F.coalesce(system, F.array()), F.lag("last").over(order))
+    return materialize(ends.select(F.struct("conv_id", "part").alias("key"), prompt.alias("prompt")).dropna())
+
+
+def _prompted_parts(turns: DataFrame, max_turns: int, system_speaker: str) -> DataFrame:
+    """Each part with its own ``turns`` and the ``prompt`` before them, which is empty for a dialogue's first."""
+    stretched = _with_stretches(turns, max_turns)
+    prompts = _prompts(stretched, max_turns, system_speaker)
+    parts, prompt = attach(_gather(stretched, max_turns), F.struct("conv_id", "part"), prompts)
+    return parts.withColumn("prompt", F.coalesce(prompt, F.array())).drop(prompt)
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conversation_col: str = "conv_id",
@@ -97,7 +137,9 @@ def rotate_perspectives(
     A dialogue of up to ``max_turns`` turns stays whole, whatever the gaps between its turn numbers. A longer
     one is neither gathered whole nor cut short: it is divided into stretches of about that many turns, which
     spread over the cluster, and an overfull stretch continues in further parts. ``part`` sorts in dialogue
-    order, and is rendered for everyone who speaks in it.
+    order, and is rendered for everyone who speaks in it. Before its own turns, each later part repeats the
+    dialogue's system message (the first unbroken run of them, if that came earlier) and the preceding turn.
+    These repeats are masked out of the loss, so every turn is trained on once.
 
     Turns with equal numbers are ordered by speaker and text, and a repeated row counts once. Turns
     without a number end the first stretch. A null text is empty. A null or blank speaker appears as the
@@ -121,15 +163,18 @@ def rotate_perspectives(
         name = F.when(role.isNull(), F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)))
         return F.struct(role.otherwise("user").alias("role"), name.alias("name"), turn["content"].alias("content"))
 
+    def is_trained(message: Column, index: Column) -> Column:
+        return (message["role"] == "assistant") & (index >= F.size("prompt"))
+
     messages = F.col("messages")
     return (
-        _gather(tidy, max_turns)
+        _prompted_parts(tidy, max_turns, system_speaker)
         .withColumn("perspective", F.explode_outer(participants))
-        .select("conv_id", "part", "perspective", F.transform("turns", as_message).alias("messages"))
+        .withColumn("messages", F.transform(F.concat("prompt", "turns"), as_message))
+        .select("conv_id", "part", "perspective", messages, F.transform(messages, is_trained).alias("loss_mask"))
         .select(
             "*",
-            F.transform(messages, lambda message: message["role"] == "assistant").alias("loss_mask"),
             template.render(messages).alias("text"),
-            template.loss_spans(messages).alias("loss_spans"),
+            template.loss_spans(messages, F.col("loss_mask")).alias("loss_spans"),
         )
     )

@@ -1,6 +1,7 @@
 """The dialogues here are made up for the tests."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -37,11 +38,13 @@ def test_long_dialogues_come_in_parts_that_train_on_every_turn_once(rotate):
     draw = random.Random(1)
     turns = [(n % 2, draw.choice([n // 2, 7, None]), draw.choice("ABCD"), f"turn {n}") for n in range(600)]
     examples = rotate(turns, max_turns=16)
-    assert max(len(example.messages) for example in examples) == 16
+    assert max(len(example.messages) for example in examples if example.part == (0, 0)) == 16
+    assert max(len(example.messages) for example in examples if example.part != (0, 0)) == 1 + 16
     trained = [(e.conv_id, e.perspective, text) for e in examples for text in trained_text(e)]
     assert sorted(trained) == sorted((conv, speaker, text) for conv, _, speaker, text in turns)
 
     parts = {e.part: [message.content for message in e.messages] for e in examples if e.conv_id == 0}
+    assert all(later[0] == earlier[-1] for earlier, later in pairwise(parts.values()))
     numbers = {text: number for _, number, _, text in turns}
     in_order = [numbers[text] for part in parts.values() for text in part if numbers[text] is not None]
     assert in_order == sorted(in_order)
@@ -53,7 +56,27 @@ def test_gaps_in_the_turn_numbers_do_not_break_a_dialogue_up(rotate):
     examples = [example for example in rotate(timed + from_one, max_turns=8) if example.perspective == "A"]
     parts = [(example.conv_id, [int(message.content) for message in example.messages]) for example in examples]
     first = list(range(8))
-    assert parts == [(1, first), (8, first), (20, first), (20, list(range(8, 16))), (20, list(range(16, 20)))]
+    assert parts == [(1, first), (8, first), (20, first), (20, list(range(7, 16))), (20, list(range(15, 20)))]
+
+
+@pytest.mark.parametrize("conv", [1, None])
+def test_later_parts_repeat_the_system_message_and_the_preceding_turn_untrained(rotate, conv):
+    spoken = [("system", "Be kind."), ("A", "a1"), ("B", "b1"), ("A", "a2"), ("B", "b2"), ("A", "a3"), ("B", "b3")]
+    turns = [(conv, number, *turn) for number, turn in enumerate(spoken)] + [(2, 0, "A", "short")]
+    _, _, a, b, last, short = rotate(turns, max_turns=3)
+    assert a.messages[:3] == [("system", None, "Be kind."), ("user", "B", "b1"), ("assistant", None, "a2")]
+    assert b.messages[1] == ("assistant", None, "b1") and b.loss_mask == [False, False, False, True, False]
+    assert [message.content for message in last.messages] == ["Be kind.", "a3", "b3"]
+    assert [trained_text(example) for example in (a, b, last)] == [["a2", "a3"], ["b2"], ["b3"]]
+    assert short.messages == [("assistant", None, "short")]
+
+
+def test_system_messages_are_repeated_once_and_never_ahead_of_their_place(rotate):
+    dialogues = {1: "SSASAAA", 2: "AASAAAA"}
+    turns = [(conv, n, speaker, str(n)) for conv, speakers in dialogues.items() for n, speaker in enumerate(speakers)]
+    examples = rotate(turns, max_turns=2, system_speaker="S")
+    parts = ["".join(message.content for message in example.messages) for example in examples]
+    assert parts == ["01", "0123", "01345", "0156", "01", "123", "2345", "256"]
 
 
 def test_nulls_ties_and_repeated_rows(rotate):
