@@ -10,12 +10,14 @@ from typing import NamedTuple
 CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "reserved")
 PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, RESTRICTED, RESERVED = CATEGORIES
 
-# A lower-case text or sentence without any of these says nothing about its licence.
+# A lower-case sentence with one of these is a legal one, even if it is none of the known sentences or notices.
 LEGAL_TERMS = (
     *("licens", "licenc", "copyright", "©", "rights reserved", "public domain", "creative commons", "creativecommons"),
     *("permission", "redistribut", "warrant", "liable", "advertising", "misrepresented"),
     *("cc by", "cc-by", "cc0", "gpl", "apache", "bsd", "under mit", "under mpl"),
 )
+# Whatever matches SENTENCES or GRANT must hold one of these words, or a legal term of one word.
+CUE_WORDS = ("under", "subject", "governed", "distribute", "provided", "endorse", "domain", "reserved")
 
 # The telling words of each sentence in common licence texts and headers.
 SENTENCES = {

@@ -39,6 +39,11 @@ def _identifiers(sentence: Column) -> Column:
     return F.regexp_replace(F.array_join(known, " "), "^$", rules.UNKNOWN_SENTENCE)
 
 
+def _is_known(lower_sentence: Column) -> Column:
+    has_cue = any_of(lower_sentence.contains(word) for word in rules.CUE_WORDS)
+    return has_cue & (_identifiers(_normalised(lower_sentence)) != rules.UNKNOWN_SENTENCE)
+
+
 def _as_struct(rule: rules.Rule) -> str:
     sequence = "".join(f"<{name}>" for name in rule.sentences)
     rank = rules.CATEGORIES.index(rule.category)
@@ -62,9 +67,10 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Every row with its ``license_sentences``, its sorted ``licenses`` and their strictest ``license_category``.
 
     The whole text is split into sentences, across line wraps and comment marks. Those with a legal term
-    are normalised and mapped to identifiers, ``Unknown`` if they are none of the known ones. The ordered
-    rules then look for their sequences of identifiers, so a mere mention or a denial of a licence is no
-    match, and clauses count only in their proper order. This is one pass with built-in functions.
+    are normalised and mapped to identifiers, ``Unknown`` if they are none of the known ones. A known sentence
+    or notice counts without such a term too. The ordered rules then look for their sequences of identifiers,
+    so a mere mention or a denial of a licence is no match, and clauses count only in their proper order. This
+    is one pass with built-in functions.
 
     A text without a recognised licence, also a null or empty one, has no licences and a null category.
     A licence stated twice is listed once. Rows are judged one by one, at any length, so repeated rows and
@@ -72,9 +78,10 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     lower, matched = spare_name(docs, "lower_text"), spare_name(docs, "matched_rules")
     sentences = F.transform(F.split(lower, _SENTENCE_END), lambda raw: F.regexp_replace(raw, rf"\r?{_LINE_WRAP}", " "))
-    normalised = F.transform(F.filter(sentences, _is_legal), _normalised)
+    normalised = F.transform(F.filter(sentences, lambda each: _is_legal(each) | _is_known(each)), _normalised)
     identifiers = F.flatten(F.transform(normalised, lambda sentence: F.split(_identifiers(sentence), " ")))
-    may_be_legal = any_of(F.col(lower).contains(max(term.split(), key=len)) for term in rules.LEGAL_TERMS)
+    telling_words = {max(term.split(), key=len) for term in rules.LEGAL_TERMS + rules.CUE_WORDS}
+    may_be_legal = any_of(F.col(lower).contains(word) for word in sorted(telling_words))
     return (
         docs.withColumn(lower, F.lower(text_col))
         .withColumn("license_sentences", F.when(may_be_legal, identifiers).otherwise(F.array()))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cohortlens.llm.license_rules import NAMES
 from cohortlens.llm.licenses import scan_licenses
 from tests.llm.corpus import documents, extras_survive, prose, with_extras
 from tests.rows import bag
@@ -45,6 +46,17 @@ CASES = {
     "This is not licensed under the MIT License. It isn't released under the GPL.": ([], None),
     "They studied at MIT and like the Apache License, Version 2.0.": ([], None),
     prose(random.Random(1), 100_000) + "\nReleased under the MIT License.": (["MIT"], "permissive"),
+    "Text is available under the GFDL.": (["GFDL"], "copyleft"),
+    "Released under the MPL 2.0.": (["MPL-2.0"], "weak-copyleft"),
+    "Distributed under EPL-2.0.": (["EPL-2.0"], "weak-copyleft"),
+    "# Released\n# under: ISC.": (["ISC"], "permissive"),
+    "Subject to the terms of the EPL 1.0. Its use is governed by Zlib.": (["EPL-1.0", "Zlib"], "weak-copyleft"),
+    "All  rights  reserved.": (["LicenseRef-All-Rights-Reserved"], "reserved"),
+    "Released into the public-domain.": (["LicenseRef-Public-Domain"], "public-domain"),
+    BSD_GRANT + SOURCE + BINARY + NAME.replace("permission", "consent"): (["BSD-3-Clause"], "permissive"),
+    MIT_GRANT + 'The software is provided "as is".': (["MIT-0"], "permissive"),
+    MIT_GRANT + "Help is available under the first menu. " + MIT_NOTICE: (["MIT"], "permissive"),
+    "This is not released under ISC.": ([], None),
     "": ([], None),
     None: ([], None),
 }
@@ -67,6 +79,13 @@ def test_sentences_become_identifiers_in_their_order(scanned):
     assert scanned[None].license_sentences == []
 
 
+def test_every_name_is_found_without_the_word_license(spark):
+    # Without a version or that word, "Apache" names no licence.
+    names = [name.license for name in NAMES if name.license != "Apache"]
+    found = scan_licenses(documents(spark, [f"Released under {name}." for name in names])).orderBy("doc_id")
+    assert [row.licenses for row in found.collect()] == [[name] for name in names]
+
+
 def test_repeated_rows_null_ids_and_extra_columns(spark):
     names = ("lower_text", "matched_rules", "rule", "state", "phrase")
     result = scan_licenses(with_extras(documents(spark, ["License: MIT"] * 2, [None, None]), *names, "licenses"))
