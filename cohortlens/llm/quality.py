@@ -19,7 +19,8 @@ COORDINATES = {
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
     "asin(sqrt(n_non_letters / word_chars))": 0.06,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    # The base rules end this one at pi / 4, so a floor above 0.107 would keep it from ever passing the limit.
+    "asin(sqrt(n_repeat_words / n_words))": 0.1,
 }
 
 

@@ -67,6 +67,19 @@ def test_junk_goes_and_what_is_normal_depends_on_the_group(spark):
     assert [verdict.doc_id for verdict in verdicts if verdict.distance is None] == [len(cases) - 2, len(cases) - 1]
 
 
+def test_repetition_alone_rejects_a_text_where_nothing_else_repeats(spark):
+    draw = random.Random(4)
+
+    def text(length: int, repeated: int = 0) -> str:
+        own = words(draw, length - repeated)
+        return " ".join(own + own[:repeated])
+
+    texts = [*map(text, range(170, 230)), text(200, 20), text(200, 49)]
+    *others, repetitive = judge_quality(documents(spark, texts)).orderBy("doc_id").collect()
+    assert all(verdict.kept and verdict.distance is not None for verdict in others)
+    assert (repetitive.n_repeat_words, repetitive.base_failed, repetitive.kept) == (98, False, False)
+
+
 def test_without_a_model_the_base_rules_decide_row_by_row(spark):
     unique = [f"{word}{number}" for number, word in enumerate(words(random.Random(3), 60))]
     fifty, half_repeated = " ".join(unique[:50]), " ".join(unique[:45] + unique[:15])
