@@ -4,6 +4,7 @@ MLlib seeds and fits the centres on all records. It can leave a cluster empty an
 centres move, so plain aggregations then refill such clusters and check how many records would still move.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -15,6 +16,7 @@ from cohortlens.functions.columns import any_of
 from cohortlens.functions.measures import disease_fraction
 from cohortlens.models.scaling import Scaling
 from cohortlens.operators.tallies import COUNTS, aggregates
+from cohortlens.runtime import cached
 
 CLUSTERED_READINGS = ("age", "cholesterol", "resting_bp", "max_heart_rate", "bmi")
 
@@ -41,6 +43,25 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _fit(readings: DataFrame, scaling: Scaling, clusters: int, seed: int, points_per_task: int) -> list[Centre]:
+    """MLlib's centres for all the readings, which are dealt out evenly first if any task would get too many.
+
+    Scans are split by their compressed bytes, which says little here: MLlib caches over 100 bytes a point.
+    """
+
+    def centres(rows: DataFrame) -> list[Centre]:
+        vectors = rows.select(array_to_vector(F.array(*scaling.standardised())).alias("features"))
+        return KMeans(k=clusters, seed=seed, tol=0.02, maxIter=30).fit(vectors).clusterCenters()
+
+    sizes = readings.groupBy(F.spark_partition_id()).count()
+    if sizes.agg(F.max("count")).first()[0] <= points_per_task:
+        return centres(readings)
+    # Seeds are drawn by position, so the order in which shuffled rows happen to arrive must not show.
+    spread = readings.repartition(math.ceil(scaling.count / points_per_task)).sortWithinPartitions(*readings.columns)
+    with cached(spread, keep_partitioning=True):
+        return centres(spread)
+
+
 def _settle(points: DataFrame, centres: list[Centre], clusters: int, count: int) -> list[Centre]:
     """Lloyd's iteration. Each pass also checks the centres of the pass before, by counting who moves.
 
@@ -67,15 +88,18 @@ def _settle(points: DataFrame, centres: list[Centre], clusters: int, count: int)
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
-def cluster_records(patients: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Add a ``cluster`` number to the records that have all readings, which are standardised first."""
+def cluster_records(patients: DataFrame, clusters: int = 5, seed: int = 0, points_per_task: int = 250_000) -> DataFrame:
+    """Add a ``cluster`` number to the records that have all readings, which are standardised first.
+
+    All of them are fitted, in tasks of up to about ``points_per_task``. The first centres are drawn partition
+    by partition, so a ``seed`` repeats its clusters only for records that are partitioned alike.
+    """
     records = patients.where(F.col("cholesterol") > 0).dropna(subset=list(CLUSTERED_READINGS))
     scaling = Scaling.of(records, CLUSTERED_READINGS)
     if scaling.count == 0:
         return records.withColumn("cluster", F.lit(0))
     points = records.withColumns(dict(zip(_AXES, scaling.standardised())))
-    vectors = points.select(array_to_vector(F.array(*_AXES)).alias("features"))
-    fitted = KMeans(k=clusters, seed=seed, tol=0.02, maxIter=30).fit(vectors).clusterCenters()
+    fitted = _fit(records.select(*CLUSTERED_READINGS), scaling, clusters, seed, points_per_task)
     return points.withColumn("cluster", _nearest(_settle(points, fitted, clusters, scaling.count))).drop(*_AXES)
 
 

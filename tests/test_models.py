@@ -129,6 +129,36 @@ def test_clusters_are_seeded_and_fitted_on_every_record(spark, monkeypatch):
     assert sizes == [120_000]
 
 
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_crowded_partition_is_shared_out_before_clusters_are_fitted(spark, monkeypatch, partitions):
+    fit, sizes = clusters.KMeans.fit, []
+
+    def watched_fit(self, rows):
+        sizes.extend(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(self, rows)
+
+    monkeypatch.setattr(clusters.KMeans, "fit", watched_fit)
+    readings = (f"1 + pmod(hash(id, '{name}'), 200) AS {name}" for name in clusters.CLUSTERED_READINGS)
+    first_partition = spark.range(0, 260_000 * partitions, numPartitions=partitions).where("id < 260000")
+    assert clusters.cluster_records(first_partition.selectExpr(*readings)).count() == 260_000
+    assert sizes == [130_000, 130_000]
+
+
+def test_copies_of_one_point_are_shared_out_and_stay_in_one_cluster(spark, monkeypatch):
+    fit, tasks = clusters.KMeans.fit, []
+
+    def watched_fit(self, rows):
+        tasks.extend([tuple(row.features) for row in task] for task in rows.rdd.glom().collect())
+        return fit(self, rows)
+
+    monkeypatch.setattr(clusters.KMeans, "fit", watched_fit)
+    records = patients(spark, *[{}] * 496, *({"age": age} for age in (90, 31, 30, 20))).coalesce(1)
+    found = clusters.cluster_records(records, points_per_task=100).select("age", "cluster").distinct()
+    assert column(found, "cluster", "cluster") == [0, 1, 2, 3, 4]
+    assert [len(task) for task in tasks] == [100] * 5
+    assert all(task == sorted(task) for task in tasks)
+
+
 def test_learned_segments_tile_all_values_and_separate_the_rates(records):
     segments = cutoffs.learned_risk_segments(records).toPandas()
     used = records.where("cholesterol > 0 AND resting_bp IS NOT NULL").toPandas()
