@@ -27,10 +27,13 @@ def benchmark_comparison(patients: DataFrame, limits: Mapping[str, float] = HEAL
     return patients.select("patient_id", readings).withColumns(compared)
 
 
-def risk_progress(patients: DataFrame) -> DataFrame:
-    """For every visit, how the readings and risk level changed since the person's visit before."""
+def risk_progress(patients: DataFrame, row_count: int | None = None) -> DataFrame:
+    """For every visit, how the readings and risk level changed since the person's visit before.
+
+    A known ``row_count`` spares a scan to count the records. It decides only how the work is divided.
+    """
     level_before = risk_level("previous.cholesterol", "previous.resting_bp")
-    return with_previous_visit(patients, ["cholesterol", "resting_bp"]).select(
+    return with_previous_visit(patients, ["cholesterol", "resting_bp"], row_count).select(
         "patient_id",
         "subject_id",
         "observed_on",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.categories import age_group, bmi_category, cholesterol_category
 from cohortlens.functions.columns import ColumnOrName
-from cohortlens.operators.tallies import COUNTS, disease_rate_by, grand_totals
+from cohortlens.operators.tallies import COUNTS, aggregates, disease_rate_by, grand_totals, is_tally
 from cohortlens.operators.visits import latest_visits
 from cohortlens.runtime import broadcast_if_small
 
@@ -18,10 +18,23 @@ def _segment() -> list[ColumnOrName]:
     return [age_group(), "gender", bmi_category(), cholesterol_category(), "smoker"]
 
 
+def segment_and_day_tally(patients: DataFrame) -> DataFrame:
+    """Records and cases per segment and per examination day, from one scan, as two tallies told apart by ``is_day``.
+
+    Days are not crossed with segments, so there are only as many rows as segments and days together.
+    """
+    labelled = patients.select(*_segment(), "observed_on", "target")
+    return labelled.groupingSets([SEGMENT_KEYS, ["observed_on"]], *SEGMENT_KEYS, "observed_on").agg(
+        (F.grouping("observed_on") == 0).alias("is_day"), *aggregates(labelled, COUNTS)
+    )
+
+
 def high_risk_segments(patients: DataFrame, min_size: int = 10, top: int = 20) -> DataFrame:
     """The segments with the highest disease rate. Ties go to the larger segment, then by its labels."""
     order = [F.desc("disease_fraction"), F.desc("patient_count"), *SEGMENT_KEYS]
-    rates = disease_rate_by(patients, *_segment()).where(F.col("patient_count") >= min_size)
+    is_labelled = is_tally(patients) and set(SEGMENT_KEYS) <= set(patients.columns)
+    segment = SEGMENT_KEYS if is_labelled else _segment()
+    rates = disease_rate_by(patients, *segment).where(F.col("patient_count") >= min_size)
     leaders = rates.orderBy(*order).limit(top)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 

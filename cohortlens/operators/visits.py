@@ -37,11 +37,11 @@ def latest_visits(patients: DataFrame, columns: Sequence[str]) -> DataFrame:
     return visits(patients).groupBy("subject_id").agg(latest).select("subject_id", "visit.*")
 
 
-def with_previous_visit(patients: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_previous_visit(patients: DataFrame, columns: Sequence[str], row_count: int | None = None) -> DataFrame:
     """Each visit with the given columns, and in ``previous`` the same of the person's visit before."""
     carried = [*VISIT_ORDER, *columns]
     rows = visits(patients).select("subject_id", *carried)
-    return with_previous(rows, "subject_id", VISIT_ORDER, carried, patients.count())
+    return with_previous(rows, "subject_id", VISIT_ORDER, carried, patients.count() if row_count is None else row_count)
 
 
 def disease_free_entrants(patients: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,34 +3,39 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.operators.personal import benchmark_comparison, risk_progress
 from cohortlens.operators.regions import current_regions, regional_prevalence
-from cohortlens.operators.segments import high_risk_segments
+from cohortlens.operators.segments import high_risk_segments, segment_and_day_tally
 from cohortlens.operators.trends import prevalence_over_time
 from cohortlens.plans.loading import LoadReport, load_patients
-from cohortlens.runtime import concurrently
+from cohortlens.runtime import cached, concurrently
 from cohortlens.sources.csv_files import INPUT_ORDER
 from cohortlens.sources.store import PatientStore
 
 
-def publish_scenarios(patients: DataFrame, geography: DataFrame, output_dir: str) -> None:
-    """Write the five tables behind the three scenarios, each under its own name."""
-    views = {
-        "high_risk_segments": high_risk_segments(patients),
-        "regional_prevalence": regional_prevalence(patients, geography),
-        "prevalence_over_time": prevalence_over_time(patients),
-        "benchmark_comparison": benchmark_comparison(patients),
-        "risk_progress": risk_progress(patients),
-    }
-    writes = (partial(view.write.parquet, f"{output_dir}/{name}") for name, view in views.items())
-    concurrently(patients.sparkSession, *writes)
+def publish_scenarios(patients: DataFrame, geography: DataFrame, output_dir: str, row_count: int | None = None) -> None:
+    """Write the five tables behind the three scenarios, each under its own name.
+
+    The segments and the trend share one scan of the records, and a known ``row_count`` spares another.
+    """
+    with cached(segment_and_day_tally(patients)) as cells:
+        views = {
+            "high_risk_segments": high_risk_segments(cells.where(~F.col("is_day"))),
+            "regional_prevalence": regional_prevalence(patients, geography),
+            "prevalence_over_time": prevalence_over_time(cells.where(F.col("is_day"))),
+            "benchmark_comparison": benchmark_comparison(patients),
+            "risk_progress": risk_progress(patients, row_count),
+        }
+        writes = (partial(view.write.parquet, f"{output_dir}/{name}") for name, view in views.items())
+        concurrently(patients.sparkSession, *writes)
 
 
 def load_to_scenarios(records: DataFrame, geography: DataFrame, store: PatientStore, output_dir: str) -> LoadReport:
     """Load an ordered scan of staged CSV with its optional columns, and publish the scenarios from the store."""
     report = load_patients(records, store, f"{output_dir}/quarantine", INPUT_ORDER)
-    publish_scenarios(store.read(with_context=True), geography, output_dir)
+    publish_scenarios(store.read(with_context=True), geography, output_dir, report.rows_loaded)
     return report
 
 
