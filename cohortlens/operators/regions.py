regional_trends: shuffle the records once

Symptom: Placing each record in its region shuffled 68 MB for 45 MB of input.
Evidence: Records were shuffled to be tallied per person and day, which still left 2,161,132 rows of 2,500,000, and then again with the moves (35 MB) to be sorted into timelines.
Fix: Records join one row of dated moves per person and find their own by binary search. Nothing is broadcast. A very frequent subject is no longer tallied first; Spark splits its records over tasks once they pass the skew threshold.
Effect: at 1 GB of input CPU 310 -> 248 s, shuffle 0.72 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 50 MB; at 6 GB of input CPU 965 -> 629 s, shuffle 4.39 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 239 -> 250 s, shuffle 0.63 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 50 MB.

@@ -1,8 +1,8 @@
 """Disease rates by where people live.
 
-The address history grows with the population, so it is never assumed to be small. Records are
-tallied per person before they meet it, which also shrinks a very frequent subject to a few rows.
-Records that cannot be placed form the null region.
+The address history grows with the population, so it is never assumed to be small. Unless their days
+matter, records are tallied per person before they meet it, which also shrinks a very frequent subject
+to a few rows. Records that cannot be placed form the null region.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from cohortlens.functions.categories import AGE_GROUPS, age_group
 from cohortlens.functions.columns import ColumnOrName, as_rows, first_label
 from cohortlens.functions.measures import disease_fraction, has_disease, ratio
-from cohortlens.operators.tallies import COUNTS, aggregates, as_total, disease_rate_by, sum_or_zero, tally
+from cohortlens.operators.skew import with_stretch
+from cohortlens.operators.tallies import COUNTS, aggregates, as_total, disease_rate_by, sum_or_zero
 from cohortlens.operators.trends import with_change
 
 AREAS = ("Rural", "Urban", "Other")
 
+_LONGEST_ARRAY = 2**31 - 1
+
 
 def area(area_type: ColumnOrName = "area_type") -> Column:
     """``Rural`` or ``Urban`` whatever the case and padding; anything else is ``Other``."""
@@ -103,29 +106,34 @@ def age_standardized_prevalence(patients: DataFrame, geography: DataFrame) -> Da
     return regions.select("region", *COUNTS, disease_fraction(), standardized.alias("standardized_fraction"))
 
 
+def _address_histories(geography: DataFrame) -> DataFrame:
+    """One row per ``resident``: the ``days`` on which they moved, in order, and the ``regions`` they moved to.
+
+    Moves are first reduced to one per person and day, so no list is longer than the calendar has days.
+    """
+    keys = ["subject_id", "valid_from"]
+    moves = geography.dropna(subset=keys).groupBy(*keys).agg(F.min("region").alias("region"))
+    in_order = F.sort_array(F.collect_list(F.struct("valid_from", "region")))
+    people = moves.groupBy("subject_id").agg(in_order.alias("moves"))
+    return people.selectExpr("subject_id AS resident", "moves.valid_from AS days", "moves.region AS regions")
+
+
 def regional_trends(patients: DataFrame, geography: DataFrame) -> DataFrame:
     """Each region's yearly disease rate, with every record placed where the person lived that day.
 
-    Moves and examinations are merged into one timeline with a row per person and day, along which
-    the last move is carried forward. No person has more rows than the calendar has days, and no
-    record is paired with more than one address.
+    The records are shuffled once and never sorted. Each meets one row with its person's moves, and finds
+    its own by binary search. A join on ranges of days would compare it with every one of those moves.
     """
-    examinations = patients.where(F.isnotnull("observed_on")).select(
-        "subject_id", F.col("observed_on").alias("day"), "target", F.lit(False).alias("is_move")
-    )
-    moves = geography.dropna(subset=["subject_id", "valid_from"]).select(
-        "subject_id", F.col("valid_from").alias("day"), "region", F.lit(True).alias("is_move")
-    )
-    days = tally(examinations, ["subject_id", "day", "is_move"]).unionByName(
-        moves.groupBy("subject_id", "day", "is_move").agg(F.min("region").alias("region")),
-        allowMissingColumns=True,
-    )
-    timeline = Window.partitionBy("subject_id").orderBy("day", F.desc("is_move"))
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The struct tells a move to an unnamed region from no move at all.
-    home = F.last(F.when(F.col("is_move"), F.struct("region")), ignorenulls=True).over(so_far)
-    placed = days.withColumn("region", home["region"]).where(~F.col("is_move"))
-    return with_change(disease_rate_by(placed, "region", F.year("day").alias("year")), "region", "year")
+    records = patients.where(F.isnotnull("observed_on")).select("subject_id", "observed_on", "target")
+    # No resident is null. The null-safe key makes Spark shuffle the histories afresh, without which it cannot
+    # split the records of a very frequent subject over tasks.
+    same_person = F.col("subject_id").eqNullSafe(F.col("resident"))
+    joined = records.join(_address_histories(geography).hint("shuffle_hash"), same_person, "left")
+    # A record's stretch is the number of moves up to and including its day.
+    search = {"_cuts": F.col("days"), "_at": F.date_add("observed_on", 1)}
+    home = F.get("regions", F.col("_stretch") - 1)
+    placed = with_stretch(joined.withColumns(search), _LONGEST_ARRAY).withColumn("region", home)
+    return with_change(disease_rate_by(placed, "region", F.year("observed_on").alias("year")), "region", "year")
 
 
 def population_coverage(patients: DataFrame, geography: DataFrame) -> DataFrame:

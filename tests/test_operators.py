@@ -86,6 +86,19 @@ def test_records_are_placed_where_the_person_lived_that_day(spark):
     assert column(trends, "region", "year") == [None, "A", "A", None]
 
 
+def test_null_keys_and_repeated_rows_place_each_record_once(spark):
+    day, later = date(2020, 1, 1), date(2020, 1, 2)
+    moves = [(None, "A", day), (0, "B", day), (1, "C", None), (2, None, day), (2, "D", day), (2, "D", day)]
+    moves += [(3, "", date(1969, 1, 1)), (3, "E", later)]
+    people = [{"subject_id": person, "patient_id": 1} for person in (None, 0, 1, 2, 2, 3, 4)]
+    records = patients(spark, *people, {"subject_id": 2, "observed_on": None}, {"subject_id": 2, "target": None})
+    trends = regions.regional_trends(records, local_frame(spark, moves, GEOGRAPHY.toDDL()))
+    assert dict(trends.select("region", "patient_count").collect()) == {None: 3, "B": 1, "D": 3, "": 1}
+    assert regions.regional_trends(records, local_frame(spark, [], GEOGRAPHY.toDDL())).collect() == [
+        (None, 2020, 8, 0, 0, None)
+    ]
+
+
 def test_survival_worked_out_by_hand(spark):
     endings = [(11, 1), (11, 0), (21, 1), (31, 0)]
     first = [{"subject_id": person} for person in range(4)]

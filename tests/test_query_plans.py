@@ -108,6 +108,11 @@ def test_each_table_is_shuffled_by_person_only_once(plan_of, name, tables):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*subject_id", plan_of(name))) == tables
 
 
+def test_regional_trends_shuffle_the_records_once(plan_of):
+    above_records, _ = plan_of("regional_trends").split("patients.parquet")
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*subject_id", above_records)) == 1
+
+
 @pytest.mark.parametrize(
     "name", ["cholesterol_by_age_gender", "heart_rate_by_decade", "prevalence_by_chest_pain", "statistics_extract"]
 )

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlens import runtime
-from cohortlens.operators import personal, profiling, segments, skew
+from cohortlens.operators import personal, profiling, regions, segments, skew
 from cohortlens.sources.tables import read_patients
 from tests.rows import bag, column, patients
 
@@ -41,6 +41,26 @@ def test_hot_values_are_found(crowded):
     assert skew.hot_values(crowded, F.col("key"), ROWS) == [-1]
 
 
+def test_a_subject_with_many_records_and_moves_is_placed_by_several_tasks(spark, capsys):
+    """Every examination comes with a move, so each record lies in the region of its own day."""
+    rows = spark.range(ROWS, numPartitions=8).selectExpr(
+        "if(id % 7 = 0, id, -1) AS subject_id",
+        "date_from_unix_date(int(id % 3000)) AS day",
+        "string(id % 3) AS region",
+        "1 AS target",
+    )
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with runtime.settings(spark, small_tasks):
+        records, moves = rows.withColumnRenamed("day", "observed_on"), rows.withColumnRenamed("day", "valid_from")
+        counts = regions.regional_trends(records, moves).select("region", "year", "patient_count")
+        assert bag(counts) == bag(rows.groupBy("region", F.year("day")).count())
+        counts.explain()
+    assert "Join(skew=true)" in capsys.readouterr().out
+
+
 def test_records_that_share_only_a_fingerprint_are_not_copies(spark):
     # Hashing skips nulls, so these two kinds of record collide.
     kinds = [{"slope": 5, "num_major_vessels": None}, {"slope": None, "num_major_vessels": 5}]
